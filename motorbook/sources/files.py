@@ -1,0 +1,114 @@
+"""Listing and moving files, and small text files, on any file system that Spark can reach.
+
+PySpark has no public interface for this, so it goes through the session's Hadoop classes. Only
+names and markers pass through here; table contents are always read and written by Spark.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import SparkSession
+
+
+def literal_path(path: str) -> str:
+    """The path with its glob characters escaped, for Spark's readers."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+class Files:
+    """File operations by path or URI."""
+
+    def __init__(self, spark: SparkSession):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._settings = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def _locate(self, path: str):
+        location = self._path(path)
+        return location.getFileSystem(self._settings), location
+
+    def qualified(self, path: str) -> str:
+        """The path as an absolute URI."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
+    def exists(self, path: str) -> bool:
+        system, location = self._locate(path)
+        return system.exists(location)
+
+    def is_file(self, path: str) -> bool:
+        system, location = self._locate(path)
+        return system.isFile(location)
+
+    def size(self, path: str) -> int:
+        """Bytes in a file, or in all files below a folder."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
+
+    def _matches(self, folder: str, pattern: str):
+        system, location = self._locate(f"{literal_path(folder)}/{pattern}")
+        return system.globStatus(location) or []
+
+    def count(self, folder: str, pattern: str = "*") -> int:
+        """How many entries of the folder match a glob; 0 if there is no such folder."""
+        return len(self._matches(folder, pattern))
+
+    def names(self, folder: str, pattern: str = "*") -> list[str]:
+        """The sorted names of the folder's entries that match a glob."""
+        return sorted(entry.getPath().getName() for entry in self._matches(folder, pattern))
+
+    def sequence_length(self, path_of: Callable[[int], str]) -> int:
+        """How many of the paths numbered 0, 1, 2 and so on exist, found without listing them."""
+        low, high = 0, 1
+        while self.exists(path_of(high - 1)):
+            low, high = high, high * 2
+        while high - low > 1:
+            middle = (low + high) // 2
+            low, high = (middle, high) if self.exists(path_of(middle - 1)) else (low, middle)
+        return low
+
+    def read_text(self, path: str) -> str:
+        system, location = self._locate(path)
+        stream = system.open(location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create(self, path: str, text: str = "") -> bool:
+        """Make a file that appears whole or not at all. False if the path is already taken."""
+        folder, _, name = path.rpartition("/")
+        draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+        system, location = self._locate(draft)
+        stream = system.create(location, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        created = self.move(draft, path)
+        if not created:
+            system.delete(location, False)
+        return created
+
+    def move(self, source: str, target: str) -> bool:
+        """Move a file or folder. False, with both left as they are, if the target is taken."""
+        system, origin = self._locate(source)
+        destination = self._path(target)
+        if system.exists(destination):
+            return False
+        system.mkdirs(destination.getParent())
+        if system.rename(origin, destination):
+            return True
+        if system.exists(destination):
+            return False
+        raise OSError(f"could not move {source} to {target}")
+
+    def temporary_folder(self, parent: str, label: str) -> str:
+        """Make a new, uniquely named folder in ``parent`` that goes when the application ends."""
+        path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        system, location = self._locate(path)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+        return path

@@ -1,0 +1,44 @@
+"""Intermediate tables in the cluster's shared folder, where they survive the loss of executors."""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from motorbook.errors import MissingSettingError
+from motorbook.session import is_local
+from motorbook.sources.files import Files
+
+
+def scratch_folder(spark: SparkSession, label: str = "work") -> str:
+    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application.
+
+    Only a local session may leave that setting out; it then uses the machine's temporary folder.
+    """
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not is_local(spark):
+        raise MissingSettingError("spark.checkpoint.dir must name a folder that all executors share")
+    return Files(spark).temporary_folder(shared or tempfile.gettempdir(), f"motorbook-{label}")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and return them as a written table, cut off from their lineage."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
+    """A handful of figures as a table of literals, which needs no Python workers to be read."""
+    records = [F.struct(*map(F.lit, row)).cast(StructType.fromDDL(schema)) for row in rows]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*records))) if records else no_rows(spark, schema)
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
