@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FRAME_SCHEMA = "items array<map<string,string>>, damaged string"
+from motorbook.functions.columns import text_array
+
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -23,23 +26,34 @@ def wire_text(value: Column) -> Column:
     return F.coalesce(value.cast("string"), F.lit(""))
 
 
-def decode_object(payload: Column) -> Column:
-    """The payload's keys and values; null unless it is UTF-8 text of exactly one JSON object.
+def decode_object(payload: Column, keys: Sequence[str]) -> Column:
+    """A struct of the texts under ``keys``; null unless the payload is one standard JSON object in UTF-8.
 
     ``from_json`` stops at the end of the first value, so on its own it would accept ``{} junk``.
-    The text is therefore parsed as the middle item of a list, between two marks. The mark is the
+    The text is therefore parsed as the middle item of a list, between two seals. The seal is the
     payload's own hash, so a payload can't supply it and close the list early.
     """
-    text = payload.cast("string")
-    seal = F.xxhash64(payload).cast("string")
+    text, seal = payload.cast("string"), F.xxhash64(payload).cast("string")
     framed = F.concat(
-        F.lit('{"items":[{"seal":"'), seal, F.lit('"},'), text, F.lit(',{"seal":"'), seal, F.lit('"}]}')
+        F.lit('{"items":[{"_seal":"'), seal, F.lit('"},'), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}')
     )
+    fields = ", ".join(f"{key} string" for key in (*keys, "_seal"))
+    parsed = F.from_json(framed, f"items array<struct<{fields}>>, damaged string", _STANDARD_JSON)
 
     def middle_item(frame: Column) -> Column:
-        items = frame["items"]
-        sealed = (F.get(items, 0)["seal"] == seal) & (F.get(items, 2)["seal"] == seal)
-        return F.when(frame["damaged"].isNull() & sealed, F.get(items, 1))
+        before, record, after = (F.get(frame["items"], place) for place in range(3))
+        return F.when(frame["damaged"].isNull() & (before["_seal"] == seal) & (after["_seal"] == seal), record)
+
+    return F.when(F.is_valid_utf8(text), F.transform(F.array(parsed), middle_item)[0])
 
-    parsed = F.array(F.from_json(framed, _FRAME_SCHEMA, _STANDARD_JSON))
-    return F.when(F.is_valid_utf8(text), F.transform(parsed, middle_item)[0])
+
+def other_keys(payload: Column, record: Column, keys: Sequence[str]) -> Column:
+    """The sorted keys of a payload besides ``keys``, given what ``decode_object`` made of it.
+
+    Every key comes with a colon. A payload is only parsed again if it has colons to spare.
+    """
+    text = payload.cast("string")
+    colons = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(":")))
+    known = sum(record[key].isNotNull().cast("int") for key in keys)
+    others = F.sort_array(F.array_except(F.json_object_keys(text), text_array(keys)))
+    return F.when(record.isNotNull() & (colons > known), others).otherwise(text_array([]))

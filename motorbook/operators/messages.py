@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorbook.functions.columns import once, text_array
-from motorbook.functions.json_text import decode_object, encode_object, wire_text
+from motorbook.functions.json_text import decode_object, encode_object, other_keys, wire_text
 from motorbook.functions.rating import STANDARD, Tariff
 from motorbook.functions.values import blank_to_null
 from motorbook.operators.conform import drop_incomplete, read_fields
@@ -33,10 +33,7 @@ def inspect(messages: DataFrame, layout: Layout, strict: bool = False) -> DataFr
     null for a message that lands. With ``strict``, a message that can't land fails the job.
     """
     payload, record = F.col("payload"), F.col("record")
-    unknown = text_array([])
-    if layout.closed:
-        surplus = F.sort_array(F.array_except(F.map_keys(record), text_array(layout.headers)))
-        unknown = F.coalesce(surplus, unknown)
+    unknown = other_keys(payload, record, layout.headers) if layout.closed else text_array([])
     reason = (
         F.when(record.isNotNull(), F.when(F.size("unknown_keys") > 0, "unknown_key"))
         .when(payload.isNull() | (F.length(payload) == 0), "empty")
@@ -47,7 +44,7 @@ def inspect(messages: DataFrame, layout: Layout, strict: bool = False) -> DataFr
         complaint = F.format_string("message %d can't land: %s", "msg_offset", reason)
         reason = F.when(reason.isNotNull(), F.raise_error(complaint).cast("string"))
     return (
-        messages.withColumn("record", once(decode_object(payload)))
+        messages.withColumn("record", once(decode_object(payload, layout.headers)))
         .withColumn("unknown_keys", unknown)
         .withColumn("reason", reason)
     )
@@ -55,7 +52,7 @@ def inspect(messages: DataFrame, layout: Layout, strict: bool = False) -> DataFr
 
 def landed_text(inspected: DataFrame, layout: Layout) -> DataFrame:
     """The messages that land, with their fields as text. Missing and blank fields are null."""
-    fields = [blank_to_null(F.col("record")[header]).alias(header) for header in layout.headers]
+    fields = [blank_to_null(F.col(f"record.{header}")).alias(header) for header in layout.headers]
     return inspected.where(F.isnull("reason")).select(*ENVELOPE, *fields)
 
 
@@ -68,7 +65,8 @@ def refused(inspected: DataFrame, layout: Layout) -> DataFrame:
 
 def typed_messages(messages: DataFrame, layout: Layout) -> DataFrame:
     """The messages that land, with their fields converted by the value rules."""
-    return read_fields(landed_text(inspect(messages, layout), layout), layout, keep=ENVELOPE)
+    landing = inspect(messages, layout).where(F.isnull("reason")).select(*ENVELOPE, "record.*")
+    return read_fields(landing, layout, keep=ENVELOPE)
 
 
 def rated_messages(messages: DataFrame, tariff: Tariff = STANDARD) -> DataFrame:

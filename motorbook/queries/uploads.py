@@ -113,7 +113,7 @@ def _published(spark: SparkSession, folder: str, feed: Layout) -> DataFrame:
     publish_lines(data.upload_lines(feed), feed, topic)
     return inspect(topic.sent(), feed).select(
         F.col("payload").cast("string").alias("payload"),
-        F.size("record").alias("key_count"),
+        F.size(F.json_object_keys(F.col("payload").cast("string"))).alias("key_count"),
         *[F.col("record")[field.header].alias(field.name) for field in feed.fields],
     )
 
