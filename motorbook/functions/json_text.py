@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from motorbook.functions.columns import text_array
 
+_DAMAGED = "_damaged"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damaged",
+    "columnNameOfCorruptRecord": _DAMAGED,
 }
 
 
@@ -26,34 +27,30 @@ def wire_text(value: Column) -> Column:
     return F.coalesce(value.cast("string"), F.lit(""))
 
 
-def decode_object(payload: Column, keys: Sequence[str]) -> Column:
-    """A struct of the texts under ``keys``; null unless the payload is one standard JSON object in UTF-8.
+def decode_object(text: Column, keys: Sequence[str]) -> Column:
+    """A struct of the texts under ``keys``. It can be trusted only where ``is_one_object`` holds."""
+    return F.from_json(text, ", ".join(f"{key} string" for key in (*keys, _DAMAGED)), _STANDARD_JSON)
 
-    ``from_json`` stops at the end of the first value, so on its own it would accept ``{} junk``.
-    The text is therefore parsed as the middle item of a list, between two seals. The seal is the
-    payload's own hash, so a payload can't supply it and close the list early.
-    """
-    text, seal = payload.cast("string"), F.xxhash64(payload).cast("string")
-    framed = F.concat(
-        F.lit('{"items":[{"_seal":"'), seal, F.lit('"},'), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}')
-    )
-    fields = ", ".join(f"{key} string" for key in (*keys, "_seal"))
-    parsed = F.from_json(framed, f"items array<struct<{fields}>>, damaged string", _STANDARD_JSON)
 
-    def middle_item(frame: Column) -> Column:
-        before, record, after = (F.get(frame["items"], place) for place in range(3))
-        return F.when(frame["damaged"].isNull() & (before["_seal"] == seal) & (after["_seal"] == seal), record)
+def is_one_object(text: Column, decoded: Column) -> Column:
+    """Whether the text is exactly one standard JSON object, given what ``decode_object`` made of it.
 
-    return F.when(F.is_valid_utf8(text), F.transform(F.array(parsed), middle_item)[0])
+    ``from_json`` stops after the first value, so on its own it would accept ``{} junk``. Nothing
+    follows the object if the text ends at its first closing brace. The few other texts are parsed
+    again as the start of a list, which must have one item, and two once another is added.
+    """
+    ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
+    alone, with_another = (F.json_array_length(F.concat(F.lit("["), text, F.lit(end))) for end in ("]", ",0]"))
+    nothing_follows = ends_at_first_brace | (alone.eqNullSafe(1) & with_another.eqNullSafe(2))
+    return decoded.isNotNull() & decoded[_DAMAGED].isNull() & nothing_follows
 
 
-def other_keys(payload: Column, record: Column, keys: Sequence[str]) -> Column:
-    """The sorted keys of a payload besides ``keys``, given what ``decode_object`` made of it.
+def other_keys(text: Column, decoded: Column, keys: Sequence[str]) -> Column:
+    """The sorted keys of an object besides ``keys``, given what ``decode_object`` made of it.
 
-    Every key comes with a colon. A payload is only parsed again if it has colons to spare.
+    Every key comes with a colon, so a text is only parsed again if it has colons to spare.
     """
-    text = payload.cast("string")
     colons = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(":")))
-    known = sum(record[key].isNotNull().cast("int") for key in keys)
+    known = sum(decoded[key].isNotNull().cast("int") for key in keys)
     others = F.sort_array(F.array_except(F.json_object_keys(text), text_array(keys)))
-    return F.when(record.isNotNull() & (colons > known), others).otherwise(text_array([]))
+    return F.when(colons > known, others).otherwise(text_array([]))

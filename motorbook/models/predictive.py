@@ -1,7 +1,9 @@
 """Who takes up an offer, who claims, and how much: three linear models with shared features.
 
-Features are hashed, so null, odd and unseen values need no vocabulary and can't fail scoring. A
-stored model contains its feature expressions and scores plain clean rows.
+The features are the commonest categories of each rating factor, so their number has a fixed bound
+and null, rare or unseen values can't fail scoring. With so few features a fit can use reweighted
+least squares, which takes a handful of passes over the rows where gradient descent takes dozens.
+A stored model contains its feature expressions and scores plain clean rows.
 """
 
 from __future__ import annotations
@@ -12,15 +14,14 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorbook.operators.skew import salted_join
+from motorbook.session import side_by_side
 from motorbook.sources.files import Files
 from motorbook.sources.scratch import materialize
 
@@ -42,6 +43,8 @@ _POLICY_CATEGORIES = {
 _CLAIM_CATEGORIES = {**_POLICY_CATEGORIES, "branch": "branch", "year": "year(claim_date)"}
 _LOG_PREMIUM = "CASE WHEN annual_premium > 0 THEN ln(annual_premium / 30000) ELSE 0 END"
 
+_MAX_CATEGORIES = 500
+
 # The ridge penalty, in examples. It shrinks rare categories and fades as the data grows.
 _PRIOR_WEIGHT = 5.0
 
@@ -101,10 +104,13 @@ def train(rows: DataFrame, customer: str, target: Target, folder: str) -> Traini
         blanks = rows.sparkSession.range(2).select(F.col("id").cast("double").alias("label"))
         examples, count, mean = examples.unionByName(blanks, allowMissingColumns=True), 2, 0.5
 
-    _estimator(target, count).fit(examples).save(folder)
-    scored = score(labelled, target, folder)
+    model = _fit(examples, count, target)
+    scored = _predict(model, labelled, target)
     held_out = scored.where(F.col("held_out") & F.col("label").isNotNull())
-    quality = (_binary_quality if target.is_binary else _amount_quality)(held_out, F.col(target.output), mean)
+    measure = _binary_quality if target.is_binary else _amount_quality
+    quality, _ = side_by_side(
+        rows.sparkSession, lambda: measure(held_out, F.col(target.output), mean), lambda: model.save(folder)
+    )
     Files(rows.sparkSession).create(f"{folder}/quality.json", json.dumps(quality))
     log.info("stored a model in %s; on held-out rows: %s", folder, quality)
     return Training(scored.drop("label"), quality)
@@ -112,22 +118,34 @@ def train(rows: DataFrame, customer: str, target: Target, folder: str) -> Traini
 
 def score(rows: DataFrame, target: Target, folder: str) -> DataFrame:
     """Add the prediction of a stored model to new rows."""
-    prediction = vector_to_array(F.col("probability"))[1] if target.is_binary else F.exp("prediction")
-    return PipelineModel.load(folder).transform(rows).select(*rows.columns, prediction.alias(target.output))
-
-
-def _estimator(target: Target, examples: int) -> Pipeline:
-    features = {f"x_{name}": f"coalesce(CAST({sql} AS STRING), '')" for name, sql in target.categories.items()}
-    features["x_log_premium"] = _LOG_PREMIUM
-    columns = ", ".join(f"{sql} AS {name}" for name, sql in features.items())
-    ridge = {"regParam": _PRIOR_WEIGHT / examples, "standardization": False, "maxIter": 50, "tol": 1e-5}
-    return Pipeline(
-        stages=[
-            SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
-            FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=1 << 14),
-            LogisticRegression(**ridge) if target.is_binary else LinearRegression(solver="l-bfgs", **ridge),
-        ]
+    return _predict(PipelineModel.load(folder), rows, target)
+
+
+def _predict(model: PipelineModel, rows: DataFrame, target: Target) -> DataFrame:
+    prediction = F.col("prediction") if target.is_binary else F.exp("prediction")
+    return model.transform(rows).select(*rows.columns, prediction.alias(target.output))
+
+
+def _fit(examples: DataFrame, count: int, target: Target) -> PipelineModel:
+    named = ", ".join(f"concat_ws('=', '{name}', CAST({sql} AS STRING))" for name, sql in target.categories.items())
+    describe = SQLTransformer(
+        statement=f"SELECT *, array({named}) AS categories, {_LOG_PREMIUM} AS log_premium FROM __THIS__"
+    )
+    frequencies = describe.transform(examples).select(F.explode("categories").alias("name")).groupBy("name").count()
+    commonest = [row.name for row in frequencies.orderBy(F.desc("count"), "name").take(_MAX_CATEGORIES)]
+    preparation = [
+        describe,
+        CountVectorizerModel.from_vocabulary(commonest, inputCol="categories", outputCol="indicators"),
+        VectorAssembler(inputCols=["indicators", "log_premium"], outputCol="features"),
+    ]
+    regression = GeneralizedLinearRegression(
+        family="binomial" if target.is_binary else "gaussian", regParam=_PRIOR_WEIGHT / count, maxIter=12, tol=1e-3
     )
+    features = PipelineModel(preparation).transform(examples).select("features", "label").persist()
+    try:
+        return PipelineModel([*preparation, regression.fit(features)])
+    finally:
+        features.unpersist()
 
 
 def _binary_quality(held_out: DataFrame, probability: Column, rate: float) -> dict[str, float | None]:

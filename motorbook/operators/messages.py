@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorbook.functions.columns import once, text_array
-from motorbook.functions.json_text import decode_object, encode_object, other_keys, wire_text
+from motorbook.functions.json_text import decode_object, encode_object, is_one_object, other_keys, wire_text
 from motorbook.functions.rating import STANDARD, Tariff
 from motorbook.functions.values import blank_to_null
 from motorbook.operators.conform import drop_incomplete, read_fields
@@ -27,27 +27,23 @@ def encode_rows(rows: DataFrame, layout: Layout) -> DataFrame:
 
 
 def inspect(messages: DataFrame, layout: Layout, strict: bool = False) -> DataFrame:
-    """Add the decoded ``record``, the ``reason`` why a message can't land, and its ``unknown_keys``.
+    """Add the decoded ``record`` and the ``reason`` why a message can't land.
 
     The reason is ``empty``, ``not_utf8``, ``not_object``, ``unknown_key`` (closed layouts only), or
     null for a message that lands. With ``strict``, a message that can't land fails the job.
     """
-    payload, record = F.col("payload"), F.col("record")
-    unknown = other_keys(payload, record, layout.headers) if layout.closed else text_array([])
+    text, record = F.col("payload").cast("string"), F.col("record")
     reason = (
-        F.when(record.isNotNull(), F.when(F.size("unknown_keys") > 0, "unknown_key"))
-        .when(payload.isNull() | (F.length(payload) == 0), "empty")
-        .when(~F.is_valid_utf8(payload.cast("string")), "not_utf8")
-        .otherwise("not_object")
+        F.when(text.isNull() | (text == ""), "empty")
+        .when(~F.is_valid_utf8(text), "not_utf8")
+        .when(~is_one_object(text, record), "not_object")
     )
+    if layout.closed:
+        reason = reason.when(F.size(other_keys(text, record, layout.headers)) > 0, "unknown_key")
     if strict:
         complaint = F.format_string("message %d can't land: %s", "msg_offset", reason)
         reason = F.when(reason.isNotNull(), F.raise_error(complaint).cast("string"))
-    return (
-        messages.withColumn("record", once(decode_object(payload, layout.headers)))
-        .withColumn("unknown_keys", unknown)
-        .withColumn("reason", reason)
-    )
+    return messages.withColumn("record", once(decode_object(text, layout.headers))).withColumn("reason", once(reason))
 
 
 def landed_text(inspected: DataFrame, layout: Layout) -> DataFrame:
@@ -58,8 +54,10 @@ def landed_text(inspected: DataFrame, layout: Layout) -> DataFrame:
 
 def refused(inspected: DataFrame, layout: Layout) -> DataFrame:
     """The messages that don't land, with the cause and their original bytes."""
+    others = other_keys(F.col("payload").cast("string"), F.col("record"), layout.headers)
+    unknown_keys = F.when(F.col("reason") == "unknown_key", others).otherwise(text_array([]))
     return inspected.where(F.col("reason").isNotNull()).select(
-        F.lit(layout.name).alias("topic"), *ENVELOPE, "payload", "reason", "unknown_keys"
+        F.lit(layout.name).alias("topic"), *ENVELOPE, "payload", "reason", unknown_keys.alias("unknown_keys")
     )
 
 

@@ -1,8 +1,8 @@
-"""Choosing one row per key, the same one whatever the order and partitioning of the input."""
+"""Choosing one row per key by a given order, so that the input's own order doesn't matter."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,23 +18,24 @@ def first_row(order: Sequence[str], carried: Sequence[str] = ()) -> Column:
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key the row that comes first by ``order``, ascending with nulls last.
-
-    This is an aggregate, so each task reduces its own copies of a key before the shuffle.
-    """
-    carried = [name for name in rows.columns if name not in (*keys, *order)]
-    return _one_per_key(rows, keys, first_row(order, carried))
+    """Per key the row that comes first by ``order``, ascending with nulls last."""
+    return _one_per_key(rows, keys, order, F.asc_nulls_last)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key the row that is highest by ``order``; null is lower than any value."""
-    carried = [name for name in rows.columns if name not in (*keys, *order)]
-    return _one_per_key(rows, keys, F.max(F.struct(*order, *carried)))
+    return _one_per_key(rows, keys, order, F.desc_nulls_last)
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], chosen: Column) -> DataFrame:
-    columns = [name if name in keys else f"_chosen.{name}" for name in rows.columns]
-    return rows.groupBy(*keys).agg(chosen.alias("_chosen")).select(*columns)
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], direction: Callable[[str], Column]
+) -> DataFrame:
+    """Spark plans the test for the first place as a group limit on both sides of the shuffle.
+
+    Each task therefore sends one row per key, however many copies of a hot key it has read.
+    """
+    copies = Window.partitionBy(*keys).orderBy(*map(direction, order))
+    return rows.withColumn("_place", F.row_number().over(copies)).where("_place = 1").drop("_place")
 
 
 def mark_copies(rows: DataFrame, key: str, order: Sequence[str], compared: Sequence[str]) -> DataFrame:

@@ -41,6 +41,7 @@ def _headers(lines: DataFrame, layout: Layout) -> DataFrame:
         "file_name",
         F.col("line_no").alias("header_line"),
         "names",
+        (F.array_distinct(names) == names).alias("names_differ"),
         places.alias("places"),
         (F.size(faults) == 0).alias("accepted"),
         missing.alias("missing_columns"),
@@ -103,8 +104,10 @@ class Uploads:
         Values stay unchanged, absent ones are blank, and fields beyond the header are dropped.
         """
         names, keys = F.col("names"), F.array_distinct("names")
-        values = F.transform(keys, lambda key: wire_text(F.get("fields", _place(names, key))))
-        payload = encode_object(F.map_from_arrays(keys, values))
+        fitted = F.transform(keys, lambda key: wire_text(F.get("fields", _place(names, key))))
+        fits = F.col("names_differ") & (F.size("fields") == F.size(names))
+        record = F.when(fits, F.map_from_arrays(names, "fields")).otherwise(F.map_from_arrays(keys, fitted))
+        payload = encode_object(record)
         return self._records().select(*DELIVERY_ORDER, payload.alias("payload"))
 
     def validation(self) -> DataFrame:

@@ -20,6 +20,7 @@ from motorbook.plans.jobs import write_claim_totals, write_premiums, write_risk_
 from motorbook.plans.loading import load_result
 from motorbook.plans.run_log import Counts, Run, RunLog, RunOptions
 from motorbook.schemas import CLAIM, CLAIM_TOTAL, FEEDS, POLICY, PREMIUM, RESULTS, RISK, Layout
+from motorbook.session import for_each, side_by_side
 from motorbook.sources.files import Files
 from motorbook.sources.scratch import materialize
 from motorbook.sources.serving import LoadReport, Serving
@@ -64,14 +65,13 @@ def run_from_topics(
 
     Every stage is safe to repeat, so after a stop a new run simply starts from the beginning.
     """
-    spark = serving.spark
+    spark, topics = serving.spark, {POLICY: policy_topic, CLAIM: claims_topic}
 
-    def drain(topic: Topic, feed: Layout) -> Counts:
-        return asdict(land(topic, feed, zones.landed(feed)))
+    def drain(feed: Layout) -> Counts:
+        return asdict(land(topics[feed], feed, zones.landed(feed)))
 
     with RunLog(spark, zones.status(TOPIC_RUNS)).run(options, resume=False) as run:
-        run.stage("land_policy", drain, policy_topic, POLICY)
-        run.stage("land_claims", drain, claims_topic, CLAIM)
+        for_each(spark, FEEDS, lambda feed: run.stage(f"land_{feed.name}", drain, feed))
         policies, claims = (read_fields(read_landed(spark, zones.landed(feed), feed), feed) for feed in FEEDS)
         _compute(run, zones, tariff, policies, rank_by_branch(claims), POLICY.value_names, CLAIM_ORDER)
         reports = _load(run, zones, serving)
@@ -79,13 +79,19 @@ def run_from_topics(
 
 
 def _validate(zones: Zones, intake: Store) -> Counts:
+    spark = intake.spark
     with intake.change() as change:
+
+        def take_in(feed: Layout) -> None:
+            uploads = Uploads(UploadFolder(spark, zones.raw(feed)).lines(), feed)
+            side_by_side(
+                spark,
+                lambda: change.append(VALIDATION, uploads.validation()),
+                lambda: change.replace(rows_table(feed), uploads.rows()),
+            )
+
         change.clear(VALIDATION)
-        for feed in FEEDS:
-            if Files(intake.spark).exists(zones.raw(feed)):
-                uploads = Uploads(UploadFolder(intake.spark, zones.raw(feed)).lines(), feed)
-                change.append(VALIDATION, uploads.validation())
-                change.replace(rows_table(feed), uploads.rows())
+        for_each(spark, [feed for feed in FEEDS if Files(spark).exists(zones.raw(feed))], take_in)
     totals = intake.read(VALIDATION).agg(
         F.count("*").alias("files"),
         F.count_if(~F.col("accepted")).alias("rejected_files"),
@@ -97,12 +103,13 @@ def _validate(zones: Zones, intake: Store) -> Counts:
 def _move_uploads(zones: Zones, intake: Store, run_id: str, accepted: bool) -> Counts:
     """Each run has its own archive folder, so senders may use a file name again."""
     verdicts = intake.read(VALIDATION).where(F.col("accepted") == accepted)
-    moved = 0
-    for feed in FEEDS:
+
+    def move(feed: Layout) -> int:
         target = f"{zones.archive(feed) if accepted else zones.rejected(feed)}/{run_id}"
         names = verdicts.where(F.col("feed") == feed.name).select("file_name").toLocalIterator()
-        moved += UploadFolder(intake.spark, zones.raw(feed)).move((name, target) for (name,) in names)
-    return {"files": moved}
+        return UploadFolder(intake.spark, zones.raw(feed)).move((name, target) for (name,) in names)
+
+    return {"files": sum(for_each(intake.spark, FEEDS, move))}
 
 
 def _compute(
@@ -114,15 +121,21 @@ def _compute(
     policy_order: Sequence[str],
     claim_order: Sequence[str],
 ) -> None:
+    """The claims job runs beside the two policy jobs, which share one cleaning of the policies."""
+
     @cache
     def clean() -> DataFrame:
-        """Pricing and scoring share one cleaning of the policies."""
         return materialize(clean_policies(policies, policy_order).select(*POLICY.required_names))
 
-    kept_claims = clean_claims(claims, claim_order)
-    run.stage("premium", lambda: write_premiums(clean(), zones.result(PREMIUM), tariff).counts)
-    run.stage("claims", lambda: write_claim_totals(kept_claims, policies, zones.result(CLAIM_TOTAL)).counts)
-    run.stage("risk", lambda: write_risk_scores(clean(), zones.result(RISK), tariff).counts)
+    def rate_policies() -> None:
+        run.stage("premium", lambda: write_premiums(clean(), zones.result(PREMIUM), tariff).counts)
+        run.stage("risk", lambda: write_risk_scores(clean(), zones.result(RISK), tariff).counts)
+
+    def total_claims() -> None:
+        kept = clean_claims(claims, claim_order)
+        run.stage("claims", lambda: write_claim_totals(kept, policies, zones.result(CLAIM_TOTAL)).counts)
+
+    side_by_side(policies.sparkSession, rate_policies, total_claims)
 
 
 def _load(run: Run, zones: Zones, serving: Serving) -> dict[str, LoadReport]:

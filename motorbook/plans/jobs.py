@@ -17,11 +17,18 @@ from motorbook.errors import require_columns, require_settings
 from motorbook.functions.columns import or_zero
 from motorbook.functions.rating import STANDARD, Tariff
 from motorbook.operators.claims import claimants, clean_claims
-from motorbook.operators.conform import strict_fields
 from motorbook.operators.policies import clean_policies, premiums, risk_scores
 from motorbook.schemas import CLAIM_TOTAL, POLICY, PREMIUM, RISK, Layout
-from motorbook.sources.csv_files import PLAIN, Dialect, read_branches, read_table, read_text, replace_result
-from motorbook.sources.files import Files, literal_path
+from motorbook.sources.csv_files import (
+    PLAIN,
+    Dialect,
+    read_branches,
+    read_table,
+    read_text,
+    replace_result,
+    written_result,
+)
+from motorbook.sources.files import Files
 
 log = logging.getLogger(__name__)
 
@@ -91,12 +98,6 @@ def write_claim_totals(clean: DataFrame, policies: DataFrame, output: str) -> Jo
     return _write(customers.where(is_known), output, CLAIM_TOTAL, counted)
 
 
-def written_result(spark: SparkSession, output: str, layout: Layout) -> DataFrame:
-    """The result that a job wrote to ``output``."""
-    text = spark.read.schema(layout.text_schema).options(**PLAIN).csv(literal_path(output))
-    return strict_fields(text, layout)
-
-
 def _check_locations(spark: SparkSession, output: str, **inputs: str) -> None:
     require_settings(**inputs, output=output)
     files = Files(spark)
@@ -116,5 +117,5 @@ def _write(rows: DataFrame, output: str, layout: Layout, counted: Observation) -
     replace_result(rows, output, layout)
     preview = written_result(rows.sparkSession, output, layout).take(PREVIEW_ROWS)
     report = JobReport(output, dict(counted.get), preview)
-    log.info("wrote %s to %s: %s", layout.name, output, report.counts)
+    log.info("wrote %s to %s: %s; first rows: %s", layout.name, output, report.counts, preview)
     return report

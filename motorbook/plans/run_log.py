@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import logging
+import threading
 import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -15,6 +16,7 @@ from datetime import datetime, timezone
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from motorbook.errors import ConcurrentChangeError
 from motorbook.schemas import TOTAL
@@ -62,6 +64,7 @@ class Run:
         self._files = files
         self._folder = folder
         self._options = options
+        self._recording = threading.Lock()
         names = files.names(folder, "[0-9]*.json")
         self._events = [json.loads(files.read_text(f"{folder}/{name}")) for name in names]
 
@@ -94,21 +97,23 @@ class Run:
         return counts
 
     def record(self, stage: str, status: str, counts: Counts | None = None, message: str | None = None) -> None:
-        starts = sum((event["stage"], event["status"]) == (stage, "started") for event in self._events)
-        event = {
-            "run_id": self.id,
-            "event_no": len(self._events) + 1,
-            "stage": stage,
-            "attempt": starts + (status == "started"),
-            "status": status,
-            "counts": dict(counts or {}),
-            "message": message,
-            "recorded_at": datetime.now(timezone.utc).isoformat(),
-        }
-        text = json.dumps(event, default=str)
-        if not self._files.create(f"{self._folder}/{event['event_no']:05d}.json", text):
-            raise ConcurrentChangeError(f"{self.id} is being run by someone else")
-        self._events.append(json.loads(text))
+        """Add an event to the history. Stages that run side by side take turns."""
+        with self._recording:
+            starts = sum((event["stage"], event["status"]) == (stage, "started") for event in self._events)
+            event = {
+                "run_id": self.id,
+                "event_no": len(self._events) + 1,
+                "stage": stage,
+                "attempt": starts + (status == "started"),
+                "status": status,
+                "counts": dict(counts or {}),
+                "message": message,
+                "recorded_at": datetime.now(timezone.utc).isoformat(),
+            }
+            text = json.dumps(event, default=str)
+            if not self._files.create(f"{self._folder}/{event['event_no']:05d}.json", text):
+                raise ConcurrentChangeError(f"{self.id} is being run by someone else")
+            self._events.append(json.loads(text))
 
     def finish(self, error: Exception | None = None) -> None:
         """Record the end of the run and announce it."""
@@ -148,6 +153,15 @@ class RunLog:
             return no_rows(self.spark, EVENT_SCHEMA)
         return self.spark.read.json(literal_path(self.path), EVENT_SCHEMA, recursiveFileLookup=True)
 
+    def attempts(self) -> DataFrame:
+        """One row per attempt at a stage or at a whole run, with how it stands or ended."""
+        events = self.history().groupBy("run_id", "stage", "attempt")
+        return events.agg(
+            *[F.max_by(name, "event_no").alias(name) for name in ("status", "counts", "message")],
+            F.min("recorded_at").alias("started_at"),
+            F.max(F.when(F.col("status") != "started", F.col("recorded_at"))).alias("ended_at"),
+        )
+
     def _folder(self, number: int) -> str:
         return f"{self.path}/run-{number + 1:06d}"
 

@@ -5,19 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from motorbook.operators.policies import clean_policies, premiums, risk_scores
-from motorbook.plans.jobs import (
-    PREVIEW_ROWS,
-    run_claims_job,
-    run_premium_job,
-    run_risk_job,
-    write_premiums,
-    written_result,
-)
+from motorbook.plans.jobs import PREVIEW_ROWS, run_claims_job, run_premium_job, run_risk_job, write_premiums
 from motorbook.queries import rules_sql as sql
 from motorbook.queries.rehearsal import Rehearsal
 from motorbook.schemas import CLAIM, CLAIM_TOTAL, POLICY, PREMIUM, RISK
+from motorbook.session import side_by_side
 from motorbook.sources import csv_files
-from motorbook.sources.csv_files import EXACT
+from motorbook.sources.csv_files import EXACT, written_result
 from motorbook.sources.warehouse import Warehouse
 
 
@@ -34,7 +28,8 @@ PREMIUM_JOB_SQL = sql.PREMIUMS
 def claims_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each known customer's total, as the claims job writes it from the branch and policy files."""
     data = Rehearsal(spark, folder)
-    report = run_claims_job(spark, data.branch_files(), data.policy_file(), data.location("claims"), EXACT)
+    branches, policies = side_by_side(spark, data.branch_files, data.policy_file)
+    report = run_claims_job(spark, branches, policies, data.location("claims"), EXACT)
     return written_result(spark, report.output, CLAIM_TOTAL)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from motorbook.schemas import CLAIM, FEEDS, POLICY, Layout
+from motorbook.session import for_each
 from motorbook.sources.csv_files import write_table
 from motorbook.sources.files import Files
 from motorbook.sources.scratch import scratch_folder
@@ -46,13 +47,12 @@ class Rehearsal(Warehouse):
     def zones_with_uploads(self) -> Zones:
         """Zones with both feeds' uploaded files in the raw area."""
         zones = Zones(self.location("zones"))
-        for feed in FEEDS:
-            UploadFolder(self.spark, zones.raw(feed)).restore(self.upload_lines(feed))
+        folders = {feed: UploadFolder(self.spark, zones.raw(feed)) for feed in FEEDS}
+        for_each(self.spark, FEEDS, lambda feed: folders[feed].restore(self.upload_lines(feed)))
         return zones
 
     def serving(self, *restored: Layout) -> ParquetServing:
         """Serving tables: the named ones as the warehouse has them, the others empty."""
         serving = ParquetServing(self.spark, self.location("serving"))
-        for result in restored:
-            serving.restore(result, self.served(result))
+        serving.restore({result: self.served(result) for result in restored})
         return serving

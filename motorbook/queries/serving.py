@@ -20,7 +20,9 @@ from motorbook.queries.rating import premium_output, risk_output
 from motorbook.queries.rehearsal import Rehearsal
 from motorbook.reports import quality
 from motorbook.schemas import CLAIM, CLAIM_TOTAL, POLICY, PREMIUM, RESULTS, RISK, TOTAL, Layout
+from motorbook.session import for_each, side_by_side
 from motorbook.sources.scratch import small_table
+from motorbook.sources.serving import Serving
 from motorbook.sources.warehouse import Warehouse
 from motorbook.sources.zones import Zones
 
@@ -28,9 +30,9 @@ RESULT_SQL = {PREMIUM: sql.PREMIUMS, CLAIM_TOTAL: sql.CLAIM_TOTALS, RISK: sql.RI
 
 
 def _loaded(data: Rehearsal, result: Layout, write: Callable[[str], JobReport]) -> DataFrame:
-    serving = data.serving(result)
+    serving, job = side_by_side(data.spark, lambda: data.serving(result), lambda: write(data.location(result.name)))
     before = serving.read(result)
-    load_result(serving, result, write(data.location(result.name)).output)
+    load_result(serving, result, job.output)
     return mark_absent(serving.read(result), before, result.key).withColumnRenamed("is_absent", "inserted")
 
 
@@ -114,24 +116,31 @@ SERVING_DRIFT_SQL = " UNION ALL ".join(
 )
 
 
+def _before_upload_run(spark: SparkSession, folder: str) -> tuple[Zones, Serving]:
+    data = Rehearsal(spark, folder)
+    zones, serving = side_by_side(spark, data.zones_with_uploads, lambda: data.serving(*RESULTS))
+    return zones, serving
+
+
 def full_run_from_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """What a full run from the uploaded files offers to and inserts into each serving table."""
-    data = Rehearsal(spark, folder)
-    serving = data.serving(*RESULTS)
-    loads = run_from_uploads(data.zones_with_uploads(), serving)
+    zones, serving = _before_upload_run(spark, folder)
+    loads = run_from_uploads(zones, serving)
+    sizes = for_each(spark, RESULTS, lambda result: serving.read(result).count())
     rows = [
-        (name, load.rows_offered, load.rows_inserted, serving.read(result).count(), load.offered_total, load.inserted_total)
-        for result, (name, load) in zip(RESULTS, loads.items())
+        (name, load.rows_offered, load.rows_inserted, size, load.offered_total, load.inserted_total)
+        for (name, load), size in zip(loads.items(), sizes)
     ]
     counts = "rows_offered bigint, rows_inserted bigint, rows_after bigint"
     return small_table(spark, rows, f"table_name string, {counts}, offered_total {TOTAL}, inserted_total {TOTAL}")
 
 
+_UPLOADED_CLAIMS = sql.clean_claims(sql.uploaded(CLAIM), "file_name, line_no")
 FULL_RUN_FROM_UPLOADS_SQL = f"""
     WITH uploaded_policies AS ({sql.uploaded(POLICY)}),
         premium AS ({sql.rated(sql.clean_policies("FROM uploaded_policies", "file_name, line_no"))}),
         risk AS (FROM premium),
-        claims AS ({sql.claim_totals(sql.clean_claims(sql.uploaded(CLAIM), "file_name, line_no"), "FROM uploaded_policies")})
+        claims AS ({sql.claim_totals(_UPLOADED_CLAIMS, "FROM uploaded_policies")})
     """ + " UNION ALL ".join(
     f"""SELECT '{result.name}' AS table_name, count(*) AS rows_offered, count(*) FILTER (is_new) AS rows_inserted,
             rows_inserted + (SELECT count(*) FROM served_{result.name}) AS rows_after,
@@ -166,10 +175,9 @@ FULL_RUN_FROM_TOPICS_SQL = f"""
 def run_status_log(spark: SparkSession, folder: str) -> DataFrame:
     """The status history of a full run from the uploads: each stage's attempts, counts and errors.
 
-    The last event carries the completion notice.
+    The row of the run as a whole carries the completion notice.
     """
-    data = Rehearsal(spark, folder)
-    zones = data.zones_with_uploads()
-    run_from_uploads(zones, data.serving(*RESULTS))
-    history = RunLog(spark, zones.status(UPLOAD_RUNS)).history()
-    return history.withColumn("counts", F.to_json("counts")).drop("recorded_at")
+    zones, serving = _before_upload_run(spark, folder)
+    run_from_uploads(zones, serving)
+    attempts = RunLog(spark, zones.status(UPLOAD_RUNS)).attempts()
+    return attempts.withColumn("counts", F.to_json("counts")).drop("started_at", "ended_at")

@@ -16,6 +16,7 @@ from motorbook.queries import rules_sql as sql
 from motorbook.queries.rating import premium_output
 from motorbook.queries.rehearsal import Rehearsal
 from motorbook.schemas import CLAIM, FEEDS, MESSAGE_SCHEMA, POLICY, PREMIUM, RISK, Layout
+from motorbook.session import for_each
 from motorbook.sources.scratch import materialize, small_table
 from motorbook.streaming import monitoring
 from motorbook.streaming.claims import (
@@ -70,8 +71,9 @@ CLAIMS_LAND_SQL = f"SELECT * EXCLUDE (msg_offset, sent_at) FROM ({sql.landed(CLA
 def stream_drain(spark: SparkSession, folder: str) -> DataFrame:
     """What the consumer of each topic reports when it has drained the backlog and stopped."""
     data = Rehearsal(spark, folder)
-    reports = [(feed.name, *astuple(land(data.topic(feed), feed, data.location("landing")))) for feed in FEEDS]
-    return small_table(spark, reports, "topic string, consumed bigint, landed bigint, quarantined bigint")
+    reports = for_each(spark, FEEDS, lambda feed: land(data.topic(feed), feed, data.location("landing")))
+    rows = [(feed.name, *astuple(report)) for feed, report in zip(FEEDS, reports)]
+    return small_table(spark, rows, "topic string, consumed bigint, landed bigint, quarantined bigint")
 
 
 STREAM_DRAIN_SQL = " UNION ALL ".join(

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorbook.operators.messages import inspect
 from motorbook.operators.uploads import Uploads
 from motorbook.plans.intake import read_uploads, validate_uploads
 from motorbook.plans.publishing import Pace, publish_lines
 from motorbook.queries import rules_sql as sql
 from motorbook.queries.rehearsal import Rehearsal
 from motorbook.schemas import CLAIM, FEEDS, POLICY, Layout
+from motorbook.session import for_each
 from motorbook.sources.warehouse import Warehouse
 from motorbook.streaming.promotion import promote, promotion_report
 
@@ -22,7 +22,7 @@ _RECORDS = " UNION ALL ".join(
 
 
 def _both_feeds(spark: SparkSession, folder: str) -> list[Uploads]:
-    return [Uploads(Warehouse(spark, folder).upload_lines(feed), feed) for feed in FEEDS]
+    return for_each(spark, FEEDS, lambda feed: Uploads(Warehouse(spark, folder).upload_lines(feed), feed))
 
 
 def policy_csv_read(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,10 +111,11 @@ def _published(spark: SparkSession, folder: str, feed: Layout) -> DataFrame:
     data = Rehearsal(spark, folder)
     topic = data.empty_topic()
     publish_lines(data.upload_lines(feed), feed, topic)
-    return inspect(topic.sent(), feed).select(
-        F.col("payload").cast("string").alias("payload"),
-        F.size(F.json_object_keys(F.col("payload").cast("string"))).alias("key_count"),
-        *[F.col("record")[field.header].alias(field.name) for field in feed.fields],
+    sent = topic.sent().select(F.col("payload").cast("string").alias("payload"))
+    return sent.withColumn("record", F.from_json("payload", "map<string,string>")).select(
+        "payload",
+        F.size("record").alias("key_count"),
+        *[F.col(f"record.{field.header}").alias(field.name) for field in feed.fields],
     )
 
 
@@ -159,8 +160,7 @@ STREAM_RATE_LIMIT_SQL = f"""
 def zone_promotion(spark: SparkSession, folder: str) -> DataFrame:
     """Each upload's outcome and stored rows after it has been promoted from the raw area."""
     zones = Rehearsal(spark, folder).zones_with_uploads()
-    for feed in FEEDS:
-        promote(spark, zones, feed)
+    for_each(spark, FEEDS, lambda feed: promote(spark, zones, feed))
     return promotion_report(spark, zones, POLICY).union(promotion_report(spark, zones, CLAIM))
 
 

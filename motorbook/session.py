@@ -1,12 +1,20 @@
-"""Spark session settings. Every job also runs on a session that the caller built."""
+"""Building and sharing a Spark session. Every job also runs on a session that the caller built."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import Any, TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+_MAX_ACTIONS_AT_ONCE = 8
+
 
 def build_session(
     name: str = "motorbook", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -27,14 +35,16 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session hasn't chosen itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Submit independent Spark actions together, so that no executor idles while one tails off.
+
+    Returns their results in order. If one fails, the others still end before its error is raised.
+    """
+    with ThreadPoolExecutor(_MAX_ACTIONS_AT_ONCE) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
+def for_each(spark: SparkSession, items: Iterable[Item], action: Callable[[Item], Result]) -> list[Result]:
+    """The same action for each of a few feeds or tables, ``side_by_side``."""
+    return side_by_side(spark, *[partial(action, item) for item in items])

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import csv
+import uuid
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from datetime import datetime, timezone
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from motorbook.errors import require_columns
+from motorbook.errors import ConcurrentChangeError, require_columns
 from motorbook.operators.conform import cast_fields, merge_sources, strict_fields, with_headers
 from motorbook.schemas import CLAIM, Layout
+from motorbook.session import for_each
 from motorbook.sources.files import Files, literal_path
 from motorbook.sources.scratch import no_rows
 
@@ -54,7 +58,7 @@ def read_table(spark: SparkSession, path: str, layout: Layout, dialect: Dialect
 
 def read_branches(spark: SparkSession, paths: Sequence[str], dialect: Dialect = PLAIN) -> DataFrame:
     """The branches' claim files as one typed table; ``source_rank`` is the place in ``paths``."""
-    merged = merge_sources([read_text(spark, path, dialect) for path in paths])
+    merged = merge_sources(for_each(spark, paths, lambda path: read_text(spark, path, dialect)))
     return cast_fields(merged, CLAIM, keep=["source_rank"])
 
 
@@ -64,16 +68,33 @@ def write_table(rows: DataFrame, path: str, layout: Layout, split_by: Sequence[s
     writer.partitionBy(*split_by).csv(path)
 
 
+def versions_of(path: str) -> str:
+    """The hidden folder beside a result that holds the results it replaced, and unfinished ones."""
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}_{name}_versions"
+
+
 def replace_result(rows: DataFrame, path: str, layout: Layout) -> None:
     """Write a job's result as headered CSV parts in place of its previous result.
 
-    A location that holds anything but such parts is refused, so a mistyped path destroys nothing.
+    The new result takes that place only once it is whole, so a job that fails leaves the previous
+    one standing. Nothing is deleted: the previous result is kept in ``versions_of(path)``. A location
+    that holds anything but a result is refused, in case the path was mistyped.
     """
     files = Files(rows.sparkSession)
-    own = sum(files.count(path, pattern) for pattern in (_PARTS, "_SUCCESS", "_temporary"))
-    if files.is_file(path) or files.count(path) > own:
+    if files.is_file(path) or files.count(path) > files.count(path, f"{{{_PARTS},_SUCCESS}}"):
         raise FileExistsError(f"{path} holds something other than an earlier result")
-    with_headers(rows, layout).write.options(**WRITTEN).csv(path, mode="overwrite")
+    version = f"{versions_of(path)}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    write_table(rows, f"{version}-unfinished", layout)
+    if files.exists(path):
+        files.move(path, f"{version}-replaced")
+    if not files.move(f"{version}-unfinished", path):
+        raise ConcurrentChangeError(f"another job is writing to {path}")
+
+
+def written_result(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
+    """What ``replace_result`` wrote to a folder, typed."""
+    return strict_fields(_read_parts(spark, folder, layout.headers), layout)
 
 
 def read_result(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
@@ -83,26 +104,34 @@ def read_result(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     """
     if not Files(spark).count(folder, _PARTS):
         return no_rows(spark, layout.schema)
-    groups = [
-        require_columns(read_text(spark, paths), layout.headers).select(*layout.headers)
-        for paths in _parts_by_header(spark, folder)
-    ]
-    return strict_fields(reduce(DataFrame.union, groups, no_rows(spark, layout.text_schema)), layout)
+    part = F.col("_metadata.file_name")
+    usual, others = _read_parts(spark, folder, layout.headers), []
+    for header, parts in _unusual_headers(spark, folder, layout).items():
+        usual = usual.where(~part.isin(parts))
+        others.append(require_columns(_read_parts(spark, folder, header), layout.headers).where(part.isin(parts)))
+    return strict_fields(reduce(DataFrame.union, [text.select(*layout.headers) for text in (usual, *others)]), layout)
+
+
+def _read_parts(spark: SparkSession, folder: str, header: Sequence[str]) -> DataFrame:
+    """The parts as text. One that is read and has another header fails the scan."""
+    schema = StructType([StructField(name, StringType()) for name in header])
+    return spark.read.schema(schema).options(**PLAIN, pathGlobFilter=_PARTS).csv(literal_path(folder))
 
 
-def _parts_by_header(spark: SparkSession, folder: str) -> list[list[str]]:
-    """The part files, grouped so that one CSV scan can read each group.
+def _unusual_headers(spark: SparkSession, folder: str, layout: Layout) -> dict[tuple[str, ...], list[str]]:
+    """The headers that order or quote the columns in their own way, with the parts that have them.
 
-    Executors read the first lines. What comes back is a hash for each entry of the file listing.
+    Executors look for them. What comes back is at most a line per part, and usually nothing.
     """
-    first_lines = (
+    line = F.col("value")
+    unusual = (
         spark.read.text(literal_path(folder), pathGlobFilter=_PARTS)
-        .where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
-        .groupBy("file_path")
-        .agg(F.min_by(F.xxhash64("value"), "place"))
+        .where(F.col("_metadata.file_block_start") == 0)
+        .where(line.contains(layout.headers[-1]) & (line != ",".join(layout.headers)))
+        .groupBy("_metadata.file_name")
+        .agg(F.min(line))
     )
-    groups = defaultdict(list)
-    for uri, header in first_lines.collect():
-        groups[header].append(literal_path(unquote(uri)))
-    return list(groups.values())
+    parts = defaultdict(list)
+    for name, header in unusual.collect():
+        parts[tuple(next(csv.reader([header])))].append(name)
+    return parts

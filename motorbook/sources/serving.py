@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 from typing import Protocol
@@ -13,6 +14,7 @@ from motorbook.functions.columns import money_sum
 from motorbook.operators.merging import mark_absent, merge
 from motorbook.operators.survivors import first_per_key
 from motorbook.schemas import Layout
+from motorbook.session import for_each
 from motorbook.sources.scratch import materialize
 from motorbook.sources.store import Store, Table
 
@@ -94,10 +96,10 @@ class ParquetServing:
     def read(self, layout: Layout) -> DataFrame:
         return self.store.read(_table(layout))
 
-    def restore(self, layout: Layout, rows: DataFrame) -> None:
-        """Make ``rows``, one per key, the whole table."""
+    def restore(self, tables: Mapping[Layout, DataFrame]) -> None:
+        """Put these tables, each with one row per key, in place of the stored ones."""
         with self.store.change() as change:
-            change.replace(_table(layout), rows)
+            for_each(self.spark, tables, lambda layout: change.replace(_table(layout), tables[layout]))
 
     def insert_absent(self, layout: Layout, offered: DataFrame) -> LoadReport:
         with self.store.change() as change:

@@ -44,7 +44,7 @@ def count_transfers(topics: Mapping[Layout, Topic], store: Store) -> DataFrame:
     """Count new messages by topic, UTC day of sending and fate, and return all counts so far."""
     reason = F.col("reason")
     counts = (
-        _all_topics(topics, inspect)
+        _all_topics(topics, lambda stream, feed: inspect(stream, feed).drop("record"))
         .groupBy("topic", utc_day("sent_at").alias("sent_day"))
         .agg(
             F.count("*").alias("consumed"),

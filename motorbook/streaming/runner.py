@@ -5,16 +5,17 @@ A stream's progress is kept inside its output folder, so the two are never resto
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from motorbook.session import default_settings
 from motorbook.sources.store import Change, Store
 
-# State lives on disk rather than on the heap, and a run reports on all of its batches.
+# Unless the session says otherwise, state lives on disk rather than on the heap, and a run reports
+# on all of its batches.
 _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,14 +24,25 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.numRecentProgressUpdates": "1000000",
 }
+_starting = threading.Lock()
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """A stream copies the session's settings as it starts, so ours are only set for that moment."""
+    with _starting, ExitStack() as borrowed:
+        for key, value in _STREAM_SETTINGS.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+                borrowed.callback(spark.conf.unset, key)
+        return writer.trigger(availableNow=True).start()
 
 
 def drain(spark: SparkSession, *writers: DataStreamWriter) -> list[StreamingQuery]:
     """Run the streams side by side on what is available now. If one fails, all are stopped."""
-    with default_settings(spark, _STREAM_SETTINGS), ExitStack() as running:
+    with ExitStack() as running:
         queries = []
         for writer in writers:
-            queries.append(writer.trigger(availableNow=True).start())
+            queries.append(_start(spark, writer))
             running.callback(queries[-1].stop)
         for query in queries:
             query.awaitTermination()
