@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -26,6 +26,13 @@ def require_settings(**settings: object) -> None:
         raise MissingSettingError(f"not set: {', '.join(unset)}")
 
 
+def require_each(kind: str, locations: Sequence[str | None]) -> None:
+    """Like ``require_settings``, for a list of locations of one kind. There must be at least one."""
+    if isinstance(locations, str):
+        raise TypeError(f"expected a list with a path per {kind}")
+    require_settings(**{f"{kind} {number}": path for number, path in enumerate(locations or [None], start=1)})
+
+
 def require_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """Return ``rows``, or raise one error that names every absent column. Case matters."""
     present = set(rows.columns)

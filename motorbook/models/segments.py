@@ -78,7 +78,9 @@ def fit_segments(rated: DataFrame, restless_share: float = 0.01, max_passes: int
     points = materialize(scaled.groupBy(*_AXES).agg(F.count("*").alias("policies")))
 
     octant = sum((F.col(axis) > 0).cast("int") * 2**place for place, axis in enumerate(_AXES))
-    centres = [row.centre for row in _regroup(points, octant, octant)] or [[0.0] * len(_AXES)]
+    centres = [row.centre for row in _regroup(points, octant, octant)]
+    if not centres:
+        return Segmentation(means, scales, [[0.0] * len(_AXES)])
     centres = _fill_up(points, centres)
     segments = _regroup(points, _nearest(centres), octant)
     for _ in range(max_passes):

@@ -14,7 +14,7 @@ from motorbook.functions.rating import STANDARD, Tariff
 from motorbook.operators.claims import CLAIM_ORDER, clean_claims, rank_by_branch
 from motorbook.operators.conform import read_fields
 from motorbook.operators.policies import clean_policies
-from motorbook.operators.uploads import DELIVERY_ORDER, Uploads
+from motorbook.operators.uploads import DELIVERY_ORDER
 from motorbook.plans.intake import VALIDATION, rows_table
 from motorbook.plans.jobs import write_claim_totals, write_premiums, write_risk_scores
 from motorbook.plans.loading import load_result
@@ -83,7 +83,7 @@ def _validate(zones: Zones, intake: Store) -> Counts:
     with intake.change() as change:
 
         def take_in(feed: Layout) -> None:
-            uploads = Uploads(UploadFolder(spark, zones.raw(feed)).lines(), feed)
+            uploads = UploadFolder(spark, zones.raw(feed)).uploads(feed)
             side_by_side(
                 spark,
                 lambda: change.append(VALIDATION, uploads.validation()),

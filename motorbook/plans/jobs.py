@@ -10,10 +10,10 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from motorbook.errors import require_columns, require_settings
+from motorbook.errors import require_columns, require_each, require_settings
 from motorbook.functions.columns import or_zero
 from motorbook.functions.rating import STANDARD, Tariff
 from motorbook.operators.claims import claimants, clean_claims
@@ -41,14 +41,14 @@ class JobReport:
 
     output: str
     counts: dict[str, int]
-    preview: list[Row]
+    preview: list[dict[str, object]]
 
 
 def run_premium_job(
     spark: SparkSession, policies: str, output: str, tariff: Tariff = STANDARD, dialect: Dialect = PLAIN
 ) -> JobReport:
     """Read, check and clean the policy file, and write each policy's final premium and status."""
-    _check_locations(spark, output, policies=policies)
+    _check_locations(spark, output, policies)
     return write_premiums(clean_policies(read_table(spark, policies, POLICY, dialect)), output, tariff)
 
 
@@ -56,7 +56,7 @@ def run_risk_job(
     spark: SparkSession, policies: str, output: str, tariff: Tariff = STANDARD, dialect: Dialect = PLAIN
 ) -> JobReport:
     """Read, check and clean the policy file, and write each policy's risk score and level."""
-    _check_locations(spark, output, policies=policies)
+    _check_locations(spark, output, policies)
     return write_risk_scores(clean_policies(read_table(spark, policies, POLICY, dialect)), output, tariff)
 
 
@@ -68,9 +68,8 @@ def run_claims_job(
     When several branches file the same claim, the one that comes first in ``branches`` wins. Of the
     policy file only the ids are needed.
     """
-    require_settings(branches=branches)
-    numbered = {f"branch {number}": path for number, path in enumerate(branches, start=1)}
-    _check_locations(spark, output, policies=policies, **numbered)
+    require_each("branch", branches)
+    _check_locations(spark, output, policies, *branches)
     policy_text = require_columns(read_text(spark, policies, dialect), ["id"])
     ids = policy_text.select(F.col("id").try_cast("bigint").alias("id"))
     return write_claim_totals(clean_claims(read_branches(spark, branches, dialect)), ids, output)
@@ -98,12 +97,12 @@ def write_claim_totals(clean: DataFrame, policies: DataFrame, output: str) -> Jo
     return _write(customers.where(is_known), output, CLAIM_TOTAL, counted)
 
 
-def _check_locations(spark: SparkSession, output: str, **inputs: str) -> None:
-    require_settings(**inputs, output=output)
+def _check_locations(spark: SparkSession, output: str, policies: str, *other_inputs: str) -> None:
+    require_settings(policies=policies, output=output)
     files = Files(spark)
     target = f"{files.qualified(output)}/"
-    if any(f"{files.qualified(path)}/".startswith(target) for path in inputs.values()):
-        raise ValueError(f"writing to {output} would replace one of the job's inputs")
+    if any(f"{files.qualified(path)}/".startswith(target) for path in (policies, *other_inputs)):
+        raise FileExistsError(f"writing to {output} would replace one of the job's inputs")
 
 
 def _write_rating(rated: DataFrame, output: str, layout: Layout) -> JobReport:
@@ -115,7 +114,7 @@ def _write_rating(rated: DataFrame, output: str, layout: Layout) -> JobReport:
 
 def _write(rows: DataFrame, output: str, layout: Layout, counted: Observation) -> JobReport:
     replace_result(rows, output, layout)
-    preview = written_result(rows.sparkSession, output, layout).take(PREVIEW_ROWS)
+    preview = [row.asDict() for row in written_result(rows.sparkSession, output, layout).take(PREVIEW_ROWS)]
     report = JobReport(output, dict(counted.get), preview)
     log.info("wrote %s to %s: %s; first rows: %s", layout.name, output, report.counts, preview)
     return report

@@ -12,10 +12,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from motorbook.errors import require_settings
+from motorbook.errors import require_each
 from motorbook.operators.ordered import in_order, position
 from motorbook.operators.uploads import DELIVERY_ORDER, Uploads
-from motorbook.schemas import CLAIM, POLICY, Layout
+from motorbook.schemas import Layout
+from motorbook.session import for_each
 from motorbook.sources.files import Files
 from motorbook.sources.scratch import scratch_folder
 from motorbook.sources.topics import Topic
@@ -54,24 +55,20 @@ class Pace:
             yield spark.read.schema(rows.schema).parquet(f"{folder}/batch_no={number}")
 
 
-def publish_policies(location: str, topic: Topic, pace: Pace | None = None) -> int:
-    """Publish a policy file, or a folder of them. Returns the number of messages sent."""
-    require_settings(location=location)
-    return publish_lines(UploadFolder(topic.spark, location).lines(), POLICY, topic, pace)
-
-
-def publish_claims(branches: Sequence[str], topic: Topic, pace: Pace | None = None) -> int:
-    """Publish every branch's claim file or folder on one topic. Returns the number of messages sent."""
-    require_settings(branches=branches)
-    require_settings(**{f"branch {number}": path for number, path in enumerate(branches, start=1)})
-    # Branches may use the same file names, so each name is prefixed with its branch's place.
-    lines = [
-        UploadFolder(topic.spark, path)
-        .lines()
-        .withColumn("file_name", F.concat(F.lit(f"{place:06d}/"), "file_name"))
-        for place, path in enumerate(branches)
-    ]
-    return publish_lines(reduce(DataFrame.union, lines), CLAIM, topic, pace)
+def publish(locations: Sequence[str], feed: Layout, topic: Topic, pace: Pace | None = None) -> int:
+    """Publish the policy file, or every branch's claim file, on one topic, and count the messages.
+
+    Each location is a CSV file or a folder of them.
+    """
+    require_each("location", locations)
+
+    def lines(place: int) -> DataFrame:
+        """Branches may use the same file names, so each name is prefixed with its location's place."""
+        found = UploadFolder(topic.spark, locations[place]).lines()
+        return found.withColumn("file_name", F.concat(F.lit(f"{place:06d}/"), "file_name"))
+
+    all_lines = reduce(DataFrame.union, for_each(topic.spark, range(len(locations)), lines))
+    return publish_lines(all_lines, feed, topic, pace)
 
 
 def publish_lines(lines: DataFrame, feed: Layout, topic: Topic, pace: Pace | None = None) -> int:

@@ -19,14 +19,7 @@ from motorbook.schemas import CLAIM, FEEDS, MESSAGE_SCHEMA, POLICY, PREMIUM, RIS
 from motorbook.session import for_each
 from motorbook.sources.scratch import materialize, small_table
 from motorbook.streaming import monitoring
-from motorbook.streaming.claims import (
-    CLEAN_CLAIMS,
-    BranchWindows,
-    ClaimView,
-    CustomerTotals,
-    PremiumAlerts,
-    consume_claims,
-)
+from motorbook.streaming.claims import BranchWindows, ClaimView, CustomerTotals, PremiumAlerts, consume_claims
 from motorbook.streaming.landing import divert_dead_letters, land, read_dead_letters, read_landed
 from motorbook.streaming.matching import match_claims
 from motorbook.streaming.policies import keep_risk_current, rate_policies
@@ -191,9 +184,7 @@ def _claim_view(data: Rehearsal, view: ClaimView) -> DataFrame:
 def stream_claims_clean(spark: SparkSession, folder: str) -> DataFrame:
     """The claims topic cleaned as it arrived, with each claim passed on once."""
     data = Rehearsal(spark, folder)
-    store = data.store()
-    consume_claims(data.topic(CLAIM), store)
-    return store.read(CLEAN_CLAIMS)
+    return consume_claims(data.topic(CLAIM), data.store())
 
 
 STREAM_CLAIMS_CLEAN_SQL = f"SELECT {sql.CLAIM_COLUMNS}, msg_offset, sent_at FROM ({sql.TOPIC_CLAIMS})"

@@ -13,6 +13,11 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+}
 _MAX_ACTIONS_AT_ONCE = 8
 
 
@@ -20,9 +25,7 @@ def build_session(
     name: str = "motorbook", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session in UTC. Sizing is left to the cluster's own configuration."""
-    builder = SparkSession.builder.appName(name).config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

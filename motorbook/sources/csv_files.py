@@ -25,9 +25,12 @@ Dialect = Mapping[str, str]
 # One record per line and inner quotes doubled. Any blank field is null. Large files are split.
 PLAIN: Dialect = {"header": "true", "escape": '"', "enforceSchema": "false"}
 
-# Reads back exactly what WRITTEN wrote: values may hold line breaks, and "" is the empty text
-# because the null marker is a Unicode noncharacter. Each file is read whole by one task.
-EXACT: Dialect = {**PLAIN, "multiLine": "true", "lineSep": "\n", "nullValue": "\ufdd0"}
+# Quoted values may hold line breaks, so a file can't be split and has to be of moderate size.
+MULTILINE: Dialect = {**PLAIN, "multiLine": "true"}
+
+# Reads back exactly what WRITTEN wrote, whose files have a bounded size. The null marker is a
+# Unicode noncharacter, so that "" stays the empty text.
+EXACT: Dialect = {**MULTILINE, "lineSep": "\n", "nullValue": "\ufdd0"}
 
 WRITTEN: Dialect = {
     "header": "true",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from motorbook.errors import require_settings
 from motorbook.schemas import Layout
-from motorbook.sources.scratch import no_rows
+from motorbook.sources.scratch import materialize, no_rows
 from motorbook.sources.serving import AbsentRows, LoadReport, MergeReport, plan_merge
 
 
@@ -59,7 +59,8 @@ class JdbcServing:
 
     def insert_absent(self, layout: Layout, offered: DataFrame) -> LoadReport:
         absent = AbsentRows(offered, self.read(layout), layout)
-        with self._staged(absent.rows, layout) as staging:
+        # Spark's JDBC writer reports no observed counts, so the rows pass through the shared folder.
+        with self._staged(materialize(absent.rows), layout) as staging:
             self._execute(_insert_absent(layout, staging))
         return absent.report()
 

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from motorbook.errors import require_settings
 from motorbook.operators.skew import Lookup
+from motorbook.operators.uploads import Uploads
+from motorbook.schemas import Layout
 from motorbook.sources.files import Files, literal_path
 from motorbook.sources.scratch import materialize
 
@@ -40,6 +42,10 @@ class UploadFolder:
         """The lines of all uploads that are here now."""
         return number_lines(self._scan(self.spark.read))
 
+    def uploads(self, feed: Layout) -> Uploads:
+        """The uploads that are here now, as files of a feed."""
+        return Uploads(self.lines(), feed)
+
     def stream(self) -> DataFrame:
         """The text of new uploads as they arrive. Pass each batch to ``number_lines``."""
         return self._scan(self.spark.readStream)

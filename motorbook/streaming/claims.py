@@ -24,7 +24,9 @@ from motorbook.sources.store import Change, Store, Table
 from motorbook.sources.topics import Topic
 from motorbook.streaming.runner import drain_into
 
-CLEAN_CLAIMS = Table("clean_claims", f"{CLAIM.schema}, msg_offset bigint, sent_at timestamp")
+CLEAN_CLAIMS = Table("clean_claims", f"{CLAIM.schema}, msg_offset bigint, sent_at timestamp, batch_no bigint")
+
+_STREAM = "claims"
 
 
 class ClaimView(Protocol):
@@ -36,23 +38,40 @@ class ClaimView(Protocol):
         """Take in claims that it hasn't seen, all of which arrived after those that it has."""
 
 
-def consume_claims(topic: Topic, store: Store, views: Sequence[ClaimView] = ()) -> None:
-    """Append each new claim to ``CLEAN_CLAIMS`` once, and update the views with it.
+def consume_claims(topic: Topic, store: Store, views: Sequence[ClaimView] = ()) -> DataFrame:
+    """Append each new claim to ``CLEAN_CLAIMS`` once, update the views, and return all clean claims.
+
+    A view that is new to the store, or was left out of some runs, first catches up on the stored
+    claims that it has missed.
+    """
+
+    def update(view: ClaimView, claims: DataFrame, change: Change) -> None:
+        view.update(claims, change)
+        change.marks[view.table.name] = change.marks[_STREAM]
+
+    def apply(batch: DataFrame, change: Change) -> None:
+        claims = change.append(CLEAN_CLAIMS, batch.withColumn("batch_no", F.lit(change.marks[_STREAM])))
+        for view in views:
+            update(view, claims, change)
+
+    marks = store.snapshot().marks
+    for view in views:
+        if (seen := marks.get(view.table.name, -1)) < marks.get(_STREAM, -1):
+            with store.change() as change:
+                update(view, change.read(CLEAN_CLAIMS).where(F.col("batch_no") > seen), change)
+    drain_into(store, _STREAM, _new_claims(topic.stream()), apply, "update")
+    return store.read(CLEAN_CLAIMS).drop("batch_no")
+
 
-    The first message of a claim id decides, and is dropped if it is incomplete. Ids are remembered
-    without a watermark, because losses are reported and sent again months later. A view that is
-    new to the store first catches up on the stored claims; from then on, pass it on every run.
+def _new_claims(messages: DataFrame) -> DataFrame:
+    """The first message of each claim id, if it is complete, in the batch that brings it.
+
+    ``dropDuplicates`` keeps an arbitrary copy within a batch, so the first is found by a stateful
+    aggregate. That emits every id that a batch touches; the new ones were seen in that batch only.
+    Ids are remembered without a watermark, because losses are sent again months later.
     """
-    stored = store.snapshot()
-    behind = [view for view in views if stored.has(CLEAN_CLAIMS) and not stored.has(view.table)]
-    for view in behind:
-        with store.change() as change:
-            view.update(change.read(CLEAN_CLAIMS), change)
-
-    # dropDuplicates keeps an arbitrary copy within a batch, so the first is found by aggregating.
-    # The aggregate emits every id that a batch touches; the new ones were seen in that batch only.
     touched = (
-        typed_messages(topic.stream(), CLAIM)
+        typed_messages(messages, CLAIM)
         .dropna(subset="claim_id")
         .withColumn("batch_time", F.current_timestamp())
         .groupBy("claim_id")
@@ -61,14 +80,7 @@ def consume_claims(topic: Topic, store: Store, views: Sequence[ClaimView] = ())
             (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
         )
     )
-    clean = drop_incomplete(touched.where("is_new").select("claim_id", "first.*"), CLAIM)
-
-    def apply(batch: DataFrame, change: Change) -> None:
-        claims = change.append(CLEAN_CLAIMS, batch)
-        for view in views:
-            view.update(claims, change)
-
-    drain_into(store, "claims", clean, apply, "update")
+    return drop_incomplete(touched.where("is_new").select("claim_id", "first.*"), CLAIM)
 
 
 def _fold_totals(rows: DataFrame) -> DataFrame:

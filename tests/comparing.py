@@ -34,10 +34,13 @@ def _kind(data_type: pa.DataType) -> str:
     return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type)
 
 
+def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def bag(rows: DataFrame | pa.Table) -> Counter:
     """The rows with their repeats and without their order. Doubles count to twelve digits."""
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    return Counter(zip(*map(_values, table.columns)))
+    return Counter(zip(*map(_values, _as_arrow(rows).columns)))
 
 
 def assert_same(rows: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
@@ -46,9 +49,9 @@ def assert_same(rows: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> N
     assert not surplus and not lacking, f"{len(surplus)} surplus {surplus[:3]}; {len(lacking)} lacking {lacking[:3]}"
 
 
-def assert_matches_sql(rows: DataFrame, folder: str | Path, statement: str) -> None:
+def assert_matches_sql(rows: DataFrame | pa.Table, folder: str | Path, statement: str) -> None:
     """The same column names, types and rows."""
-    got, wanted = rows.toArrow(), run_sql(folder, statement)
+    got, wanted = _as_arrow(rows), run_sql(folder, statement)
     assert got.column_names == wanted.column_names
     if wanted.num_rows:
         assert list(map(_kind, got.schema.types)) == list(map(_kind, wanted.schema.types)), (got.schema, wanted.schema)
