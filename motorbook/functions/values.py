@@ -9,16 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from motorbook.functions.columns import text_array
+
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _NUMBER = r"\A *[+-]?[0-9]+(\.[0-9]+)? *\z"
 _DATE = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
 
 
-def is_number(text: Column) -> Column:
-    """Whether the text is an optional sign, digits and optionally a point and more digits."""
-    return text.rlike(_NUMBER)
-
-
 def blank_to_null(text: Column) -> Column:
     """Null for the empty text. A lone space is a value."""
     return F.when(text != "", text)
@@ -39,6 +36,24 @@ def read_value(text: Column, data_type: str) -> Column:
     return F.when(readable, value)
 
 
+def narrowest_type(text: Column) -> Column:
+    """The first of int, bigint, double, date and string that the text can be read as."""
+    return (
+        F.when(~text.rlike(_NUMBER), F.when(read_value(text, "date").isNull(), "string").otherwise("date"))
+        .when(text.contains("."), "double")
+        .when(text.try_cast("int").isNotNull(), "int")
+        .when(text.try_cast("bigint").isNotNull(), "bigint")
+        .otherwise("double")
+    )
+
+
+def common_type(types: Column) -> Column:
+    """The narrowest type that fits values of all these types; ``string`` if there are none."""
+    holds = {"int": ["int"], "bigint": ["int", "bigint"], "double": ["int", "bigint", "double"], "date": ["date"]}
+    fitting = [F.when(F.size(F.array_except(types, text_array(held))) == 0, name) for name, held in holds.items()]
+    return F.coalesce(*fitting, F.lit("string"))
+
+
 def require_value(text: Column, data_type: str, label: str) -> Column:
     """Like ``read_value``, but a number or date that is blank or unreadable fails the job."""
     value = read_value(text, data_type)

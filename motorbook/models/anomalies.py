@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorbook.functions.columns import ratio
-from motorbook.operators.claims import claims_per_customer
-from motorbook.operators.ordered import in_order, position
+from motorbook.operators.ordered import Ranking
 from motorbook.operators.skew import salted_join
-from motorbook.reports.claims import with_trailing_record
+from motorbook.reports.claims import CUSTOMER_DAY, daily_records
 from motorbook.sources.scratch import materialize
 
 SIGNALS = ("size", "size_for_customer", "haste", "surge")
@@ -25,9 +24,10 @@ def claim_signals(valid: DataFrame) -> DataFrame:
     so a fleet account isn't suspect merely for being large.
     """
     claims = materialize(valid.select("claim_id", "customer_id", "claim_amount", "claim_date"))
-    active_days = F.greatest(F.datediff("last_date", "first_date"), F.lit(365))
-    paces = claims_per_customer(claims).select("customer_id", (active_days / F.col("claims")).alias("usual_gap"))
-    history = salted_join(with_trailing_record(claims), paces, ["customer_id"], probe=claims)
+    customer = Window.partitionBy("customer_id")
+    active_days = F.datediff(F.max("claim_date").over(customer), F.min("claim_date").over(customer))
+    usual_gap = F.greatest(active_days, F.lit(365)) / F.sum("claims").over(customer)
+    history = salted_join(claims, daily_records(claims).withColumn("usual_gap", usual_gap), CUSTOMER_DAY)
     size = F.log("claim_amount")
     return history.select(
         *claims.columns,
@@ -59,7 +59,6 @@ def rank_anomalies(valid: DataFrame) -> DataFrame:
         F.struct((F.abs(name) / float(spread)).alias("deviation"), F.lit(name).alias("name"))
         for name, spread in zip(SIGNALS, np.sqrt(covariance.diagonal()))
     ]
-    scored = centred.withColumns(
-        {"anomaly_score": F.round(F.sqrt(F.abs(squared)), 4), "main_signal": F.greatest(*deviations)["name"]}
-    ).drop(*SIGNALS)
-    return in_order(scored, [], [-F.col("anomaly_score"), "claim_id"], review_rank=position())
+    score = F.rint(F.sqrt(F.abs(squared)) * 10_000) / 10_000
+    scored = centred.withColumns({"anomaly_score": score, "main_signal": F.greatest(*deviations)["name"]})
+    return Ranking(scored.drop(*SIGNALS), [F.desc("anomaly_score"), "claim_id"]).with_place("review_rank")

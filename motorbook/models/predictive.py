@@ -1,33 +1,31 @@
-"""Who takes up an offer, who claims, and how much: three linear models with shared features.
+"""Who takes up an offer, who claims, and how much: three generalized linear models on rating factors.
 
-The features are the commonest categories of each rating factor, so their number has a fixed bound
-and null, rare or unseen values can't fail scoring. With so few features a fit can use reweighted
-least squares, which takes a handful of passes over the rows where gradient descent takes dozens.
-A stored model contains its feature expressions and scores plain clean rows.
+Examples that agree in every factor are first added up to one weighted cell, so the fit's few passes
+run over cells rather than over the book. The outcome is a rating table, which scores rows with
+plain expressions. Null, rare and unseen values simply have no effect in it.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motorbook.functions.columns import text_array
+from motorbook.models.evaluation import Quality, amount_quality, chance_quality
 from motorbook.operators.skew import salted_join
-from motorbook.session import side_by_side
 from motorbook.sources.files import Files
 from motorbook.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-_POLICY_CATEGORIES = {
+_POLICY_FACTORS = {
     "age_band": "floor(age / 5)",
     "senior": "age > 60",
     "gender": "gender",
@@ -38,14 +36,14 @@ _POLICY_CATEGORIES = {
     "vehicle_age": "vehicle_age",
     "damage": "vehicle_damage",
     "damaged_uninsured": "vehicle_damage = 'Yes' AND previously_insured = 0",
-    "premium_band": "floor(ln(greatest(annual_premium, 1)))",
+    "premium_band": "floor(2 * ln(greatest(double(annual_premium), 1)))",
 }
-_CLAIM_CATEGORIES = {**_POLICY_CATEGORIES, "branch": "branch", "year": "year(claim_date)"}
-_LOG_PREMIUM = "CASE WHEN annual_premium > 0 THEN ln(annual_premium / 30000) ELSE 0 END"
+_CLAIM_FACTORS = {**_POLICY_FACTORS, "branch": "branch", "year": "year(claim_date)"}
 
-_MAX_CATEGORIES = 500
+# Only the commonest levels get an effect of their own, which bounds the size of a model.
+_MAX_LEVELS = 500
 
-# The ridge penalty, in examples. It shrinks rare categories and fades as the data grows.
+# The ridge penalty, in examples. It shrinks the effects of rare levels and fades as the data grows.
 _PRIOR_WEIGHT = 5.0
 
 
@@ -55,130 +53,116 @@ class Target:
 
     label: str
     output: str
-    categories: Mapping[str, str]
-    is_binary: bool
+    factors: Mapping[str, str]
+    is_chance: bool
 
 
-RESPONSE = Target("CASE WHEN response IN (0, 1) THEN response END", "probability", _POLICY_CATEGORIES, True)
-PROPENSITY = Target("claimed", "probability", _POLICY_CATEGORIES, True)
-SEVERITY = Target("ln(claim_amount)", "predicted_amount", _CLAIM_CATEGORIES, False)
+RESPONSE = Target("CASE WHEN response IN (0, 1) THEN response END", "probability", _POLICY_FACTORS, True)
+PROPENSITY = Target("claimed", "probability", _POLICY_FACTORS, True)
+SEVERITY = Target("ln(claim_amount)", "predicted_amount", _CLAIM_FACTORS, False)
+
+
+@dataclass(frozen=True)
+class RatingTable:
+    """A fitted model: what each level of each factor adds to the log odds or the log amount."""
+
+    target: Target
+    intercept: float
+    effects: Mapping[str, Mapping[str, float]]
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the prediction to clean rows."""
+        total = F.lit(self.intercept)
+        for factor, levels in self.effects.items():
+            value = F.expr(self.target.factors[factor])
+            typed_levels = text_array(levels).cast(rows.select(F.array(value)).dtypes[0][1])
+            effect = F.try_element_at(F.map_from_arrays(typed_levels, F.lit(list(levels.values()))), value)
+            total += F.coalesce(effect, F.lit(0.0))
+        prediction = 1 / (1 + F.exp(-total)) if self.target.is_chance else F.exp(total)
+        return rows.withColumn(self.target.output, prediction)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        if not Files(spark).create(path, json.dumps(asdict(self), indent=1)):
+            raise FileExistsError(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> RatingTable:
+        stored = json.loads(Files(spark).read_text(path))
+        return cls(Target(**stored.pop("target")), **stored)
 
 
 @dataclass(frozen=True)
 class Training:
-    """All rows with ``held_out`` and their prediction, and the quality on the held-out ones."""
+    """A model, all rows with ``held_out`` and their prediction, and the quality on the held-out ones."""
 
+    model: RatingTable
     scored: DataFrame
-    quality: dict[str, float | None]
+    quality: Quality
 
 
-def train_response(clean: DataFrame, folder: str) -> Training:
+def train_response(clean: DataFrame, path: str) -> Training:
     """Learn the chance that a policyholder takes up an offer."""
-    return train(clean, "id", RESPONSE, folder)
+    return train(clean, "id", RESPONSE, path)
 
 
-def train_propensity(clean: DataFrame, clean_claims: DataFrame, folder: str) -> Training:
+def train_propensity(clean: DataFrame, clean_claims: DataFrame, path: str) -> Training:
     """Learn the chance that a policy has any claim."""
     claimants = clean_claims.select(F.col("customer_id").alias("id")).distinct().withColumn("claimed", F.lit(True))
-    return train(clean.join(claimants, "id", "left").fillna({"claimed": False}), "id", PROPENSITY, folder)
+    return train(clean.join(claimants, "id", "left").fillna({"claimed": False}), "id", PROPENSITY, path)
 
 
-def train_severity(clean: DataFrame, clean_claims: DataFrame, folder: str) -> Training:
-    """Learn the typical (geometric mean) amount of a claim from its policy and branch."""
-    losses = materialize(clean_claims.where(F.col("claim_amount") > 0).drop("claim_status", "source_rank"))
-    rows = salted_join(losses, clean.withColumnRenamed("id", "customer_id"), ["customer_id"])
-    return train(rows, "customer_id", SEVERITY, folder)
+def train_severity(clean: DataFrame, clean_claims: DataFrame, path: str, probe: DataFrame | None = None) -> Training:
+    """Learn a claim's typical (geometric mean) amount. See ``salted_join`` for ``probe``."""
+    losses = clean_claims.where(F.col("claim_amount") > 0).drop("claim_status", "source_rank")
+    policies = clean.withColumnRenamed("id", "customer_id").drop("vintage", "response")
+    return train(salted_join(losses, policies, ["customer_id"], probe=probe), "customer_id", SEVERITY, path)
 
 
-def train(rows: DataFrame, customer: str, target: Target, folder: str) -> Training:
-    """Fit a model and store it with its quality in a new folder.
+def train(rows: DataFrame, customer: str, target: Target, path: str) -> Training:
+    """Fit a model and store it as a new JSON file.
 
     Every fifth customer is held out, so that no customer is on both sides.
     """
-    label = F.expr(target.label).cast("double")
-    labelled = materialize(rows.withColumns({"held_out": F.col(customer) % 5 == 0, "label": label}))
-    examples = labelled.where(~F.col("held_out") & F.col("label").isNotNull())
-    count, mean = examples.agg(F.count("*"), F.avg("label")).first()
-    if not count:
-        # Nothing to learn from: one blank example of each kind gives a model without an opinion.
-        blanks = rows.sparkSession.range(2).select(F.col("id").cast("double").alias("label"))
-        examples, count, mean = examples.unionByName(blanks, allowMissingColumns=True), 2, 0.5
-
-    model = _fit(examples, count, target)
-    scored = _predict(model, labelled, target)
-    held_out = scored.where(F.col("held_out") & F.col("label").isNotNull())
-    measure = _binary_quality if target.is_binary else _amount_quality
-    quality, _ = side_by_side(
-        rows.sparkSession, lambda: measure(held_out, F.col(target.output), mean), lambda: model.save(folder)
+    book = materialize(rows).withColumn("held_out", F.col(customer) % 5 == 0)
+    labelled = book.withColumn("label", F.expr(target.label).cast("double")).dropna(subset="label")
+    cells = materialize(
+        labelled.where(~F.col("held_out"))
+        .groupBy(*[F.expr(value).alias(factor) for factor, value in target.factors.items()])
+        .agg(F.count("*").alias("examples"), F.avg("label").alias("label"))
     )
-    Files(rows.sparkSession).create(f"{folder}/quality.json", json.dumps(quality))
-    log.info("stored a model in %s; on held-out rows: %s", folder, quality)
-    return Training(scored.drop("label"), quality)
+    examples, label_sum = cells.agg(F.sum("examples"), F.sum(F.col("label") * F.col("examples"))).first()
+    model = _fit(cells, examples, target) if examples else RatingTable(target, 0.0, {})
+    model.save(rows.sparkSession, path)
 
+    measure = chance_quality if target.is_chance else amount_quality
+    baseline = label_sum / examples if examples else 0.5
+    quality = measure(model.score(labelled.where("held_out")), F.col(target.output), baseline)
+    log.info("stored a model in %s; on held-out rows: %s", path, quality)
+    return Training(model, model.score(book), quality)
 
-def score(rows: DataFrame, target: Target, folder: str) -> DataFrame:
-    """Add the prediction of a stored model to new rows."""
-    return _predict(PipelineModel.load(folder), rows, target)
 
+def _fit(cells: DataFrame, examples: int, target: Target) -> RatingTable:
+    named = [F.concat(F.lit(f"{factor}="), F.col(factor).cast("string")) for factor in target.factors]
+    described = cells.select(F.array_compact(F.array(*named)).alias("levels"), "examples", "label")
+    frequencies = described.select(F.explode("levels").alias("level"), "examples").groupBy("level").sum()
+    levels = [row.level for row in frequencies.orderBy(F.desc("sum(examples)"), "level").take(_MAX_LEVELS)]
 
-def _predict(model: PipelineModel, rows: DataFrame, target: Target) -> DataFrame:
-    prediction = F.col("prediction") if target.is_binary else F.exp("prediction")
-    return model.transform(rows).select(*rows.columns, prediction.alias(target.output))
-
-
-def _fit(examples: DataFrame, count: int, target: Target) -> PipelineModel:
-    named = ", ".join(f"concat_ws('=', '{name}', CAST({sql} AS STRING))" for name, sql in target.categories.items())
-    describe = SQLTransformer(
-        statement=f"SELECT *, array({named}) AS categories, {_LOG_PREMIUM} AS log_premium FROM __THIS__"
-    )
-    frequencies = describe.transform(examples).select(F.explode("categories").alias("name")).groupBy("name").count()
-    commonest = [row.name for row in frequencies.orderBy(F.desc("count"), "name").take(_MAX_CATEGORIES)]
-    preparation = [
-        describe,
-        CountVectorizerModel.from_vocabulary(commonest, inputCol="categories", outputCol="indicators"),
-        VectorAssembler(inputCols=["indicators", "log_premium"], outputCol="features"),
-    ]
+    indicators = CountVectorizerModel.from_vocabulary(levels, inputCol="levels", outputCol="features")
     regression = GeneralizedLinearRegression(
-        family="binomial" if target.is_binary else "gaussian", regParam=_PRIOR_WEIGHT / count, maxIter=12, tol=1e-3
+        family="binomial" if target.is_chance else "gaussian",
+        weightCol="examples",
+        regParam=_PRIOR_WEIGHT / examples,
+        maxIter=12,
+        tol=1e-3,
     )
-    features = PipelineModel(preparation).transform(examples).select("features", "label").persist()
+    features = indicators.transform(described).drop("levels").persist()
     try:
-        return PipelineModel([*preparation, regression.fit(features)])
+        fitted = regression.fit(features)
     finally:
         features.unpersist()
 
-
-def _binary_quality(held_out: DataFrame, probability: Column, rate: float) -> dict[str, float | None]:
-    """Log loss against always predicting the training rate, and the ROC area from 1,001 score bins."""
-
-    def loss(chance: Column) -> Column:
-        of_outcome = F.when(F.col("label") == 1, chance).otherwise(1 - chance)
-        return F.sum(-F.log(F.greatest(of_outcome, F.lit(1e-15))))
-
-    bins = held_out.groupBy(F.floor(probability * 1000).alias("bin")).agg(
-        F.count_if(F.col("label") == 1).alias("positives"),
-        F.count_if(F.col("label") == 0).alias("negatives"),
-        loss(probability).alias("log_loss"),
-        loss(F.lit(rate)).alias("baseline_log_loss"),
-    )
-    bins = sorted(bins.collect())
-    positives = negatives = ranked_right = 0
-    for row in bins:
-        ranked_right += row.positives * (negatives + row.negatives / 2)
-        positives, negatives = positives + row.positives, negatives + row.negatives
-    rows = positives + negatives
-    losses = {
-        name: math.fsum(row[name] for row in bins) / rows if rows else None
-        for name in ("log_loss", "baseline_log_loss")
-    }
-    return {"rows": rows, **losses, "roc_area": ranked_right / (positives * negatives) if positives * negatives else None}
-
-
-def _amount_quality(held_out: DataFrame, amount: Column, mean: float) -> dict[str, float | None]:
-    """Mean squared error of the logarithms, against always predicting the training mean."""
-    errors = held_out.agg(
-        F.count("*").alias("rows"),
-        F.avg((F.log(amount) - F.col("label")) ** 2).alias("squared_log_error"),
-        F.avg((F.lit(mean) - F.col("label")) ** 2).alias("baseline_squared_log_error"),
-    )
-    return errors.first().asDict()
+    effects: dict[str, dict[str, float]] = {}
+    for level, effect in zip(levels, fitted.coefficients.toArray().tolist()):
+        factor, _, value = level.partition("=")
+        effects.setdefault(factor, {})[value] = effect
+    return RatingTable(target, fitted.intercept, effects)

@@ -71,7 +71,15 @@ def claimants(clean: DataFrame, policies: DataFrame) -> DataFrame:
     return claims_per_customer(clean).join(known, "customer_id", "left").fillna({"is_known": False})
 
 
+def only_known(customers: DataFrame, policies: DataFrame) -> DataFrame:
+    """The known ones among rows that have been added up per customer.
+
+    A semi join would say the same, but Spark moves those below the aggregate, where all of a fleet
+    account's claims would meet in one task.
+    """
+    return customers.join(known_customers(policies), "customer_id")
+
+
 def claim_totals(clean: DataFrame, policies: DataFrame) -> DataFrame:
     """The claims result: each known customer's total."""
-    totals = claims_per_customer(clean).select(*CLAIM_TOTAL.names)
-    return totals.join(known_customers(policies), "customer_id", "left_semi")
+    return only_known(claims_per_customer(clean), policies).select(*CLAIM_TOTAL.names)

@@ -17,22 +17,25 @@ _TRACKED = ("base_premium", "final_premium", "risk_score")
 def policy_versions(rated: DataFrame) -> DataFrame:
     """One row per run of a policy's rated messages with the same values, with its validity period.
 
-    Messages count by when they were sent, so a late one takes its place in the past.
+    Messages count by when they were sent, so a late one takes its place in the past. ``rated`` is read
+    several times, so it should be a stored table.
     """
     messages = in_order(
         rated.select("id", *SENDING_ORDER, *_TRACKED),
         ["id"],
         SENDING_ORDER,
+        probe=rated,
         place=position(),
         before=predecessor(*_TRACKED),
     )
     starts = messages.where(~F.struct(*_TRACKED).eqNullSafe(F.col("before")))
     # Each start closes the version before it. One more mark per id closes its current version.
-    ends = messages.groupBy("id").agg((F.count("*") + 1).alias("place"))
+    ends = rated.groupBy("id").agg((F.count("*") + 1).alias("place"))
     marks = in_order(
         starts.select("id", "place", "sent_at", *_TRACKED).unionByName(ends, allowMissingColumns=True),
         ["id"],
         ["place"],
+        probe=rated,
         mark_no=position(),
         opened=predecessor("place", "sent_at", *_TRACKED),
     )

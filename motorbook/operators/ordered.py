@@ -1,19 +1,25 @@
-"""Running totals and predecessors over groups that are too large for one task.
+"""Places, running totals and predecessors in groups that are too large for one task.
 
 A plain window sorts each group in a single task. Here the rows are first cut into ranges of even
 size, called slices, so a large group spans many of them. The window runs inside each slice. Only a
 slice's last group can go on into the next one, so what has to be carried over is one row per
-slice, whatever the size of the data.
+slice, whatever the size of the data. Every range ends at a row of the data, so the slices that
+have rows are numbered from 0 without gaps.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from bisect import bisect_left
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from motorbook.operators.skew import hot_key_test
+from motorbook.session import shuffle_partitions
 from motorbook.sources.scratch import materialize
 
 
@@ -64,20 +70,38 @@ def predecessor(*columns: str) -> Measure:
 
 
 def in_order(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **measures: Measure
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    probe: DataFrame | None = None,
+    **measures: Measure,
 ) -> DataFrame:
     """``rows`` with one more column per measure. ``order`` must be unique within a group.
 
-    The sliced rows are written to the shared folder, so the slices are fixed once and for all.
+    Where groups are usually small, pass as ``probe`` a cheap table with a similar spread of groups.
+    If it shows no large one, a plain window does the job with a single shuffle.
     """
+    if probe is not None and hot_key_test(probe, group) is None:
+        whole = Window.partitionBy(*group).orderBy(*order)
+        return rows.withColumns({name: measure.within(whole) for name, measure in measures.items()})
+    return _carry_over(_slice(rows, group, order, measures), group, measures).select(*rows.columns, *measures)
+
+
+def _slice(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    """The measures within each slice. They are written, so that the slices are fixed once and for all."""
     inside = Window.partitionBy("_slice", *group).orderBy(*order)
-    sliced = materialize(
+    return materialize(
         rows.repartitionByRange(*group, *order)
         .withColumn("_slice", F.spark_partition_id())
+        .repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
         .withColumns({name: measure.within(inside) for name, measure in measures.items()})
         .withColumn("_is_last", F.lead(F.lit(False), 1, True).over(inside))
     )
 
+
+def _carry_over(sliced: DataFrame, group: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
     group_value = F.struct(F.lit(0).alias("_all"), *group)
     last_rows = (
         sliced.where("_is_last")
@@ -85,7 +109,6 @@ def in_order(
         .agg(F.max_by(F.struct(*sliced.columns), group_value).alias("last"))
         .select("last.*")
     )
-    # Every range ends at a row of the data, so no empty slice lies between two others.
     slices = Window.partitionBy(*group).orderBy("_slice")
     handed_over = [m.hand_over(F.col(name), slices).alias(name) for name, m in measures.items()]
     carried = last_rows.select(
@@ -95,8 +118,35 @@ def in_order(
     )
 
     continues = (F.col("_slice") == F.col("_into")) & (group_value == F.col("_group"))
-    combined = [
-        measure.combine(F.col(name), F.col(f"_carried.{name}")).alias(name)
-        for name, measure in measures.items()
-    ]
-    return sliced.join(F.broadcast(carried), continues, "left").select(*rows.columns, *combined)
+    combined = {name: m.combine(F.col(name), F.col(f"_carried.{name}")) for name, m in measures.items()}
+    return sliced.join(F.broadcast(carried), continues, "left").withColumns(combined)
+
+
+class Ranking:
+    """Rows in one overall order, with exact places from 1. It takes one range sort and no window.
+
+    Each task stamps its slice's rows with consecutive numbers. One count per slice then relates
+    stamps to places.
+    """
+
+    def __init__(self, rows: DataFrame, order: Sequence[Column | str]):
+        stamps = {"_slice": F.spark_partition_id(), "_stamp": F.monotonically_increasing_id()}
+        self._columns = rows.columns
+        self._stamped = materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(stamps))
+        slices = self._stamped.groupBy("_slice").agg(F.count("*").alias("rows"), F.max("_stamp").alias("last"))
+        slices = sorted(slices.collect())
+        self._last_places = list(accumulate(part.rows for part in slices))
+        self._shifts = [place - part.last for place, part in zip(self._last_places, slices)]
+        self.size = sum(part.rows for part in slices)
+
+    def with_place(self, name: str) -> DataFrame:
+        shifts = F.from_json(F.lit(json.dumps(self._shifts)), "array<bigint>")
+        return self._stamped.select(*self._columns, (F.col("_stamp") + shifts[F.col("_slice")]).alias(name))
+
+    def between(self, first: int, last: int) -> DataFrame:
+        """The rows from one place to another. The scan skips the others by their stamps."""
+        places = [max(first, 1), min(last, self.size)]
+        if places[0] > places[1]:
+            return self._stamped.select(*self._columns).limit(0)
+        stamps = [place - self._shifts[bisect_left(self._last_places, place)] for place in places]
+        return self._stamped.where(F.col("_stamp").between(*stamps)).select(*self._columns)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from motorbook.functions.columns import or_zero
 from motorbook.session import shuffle_partitions
 from motorbook.sources.scratch import materialize
 
@@ -17,25 +19,34 @@ BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 _PROBE_SHARE = 0.02
 _MIN_PROBE_HITS = 10
 
+# A hot key is cut into pieces well below a partition's size, so that they pack evenly.
+_PIECES_PER_PARTITION = 16
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for the keys that would each fill half a shuffle partition; None if there are none.
+
+def _hot_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """By their hashes, the keys that would each fill half a shuffle partition, and their shares.
 
     There can be at most two such keys per partition, which bounds what is collected.
     """
     most = 2 * shuffle_partitions(rows.sparkSession)
-    key_hash = F.xxhash64(*keys)
     counts = dict(
-        rows.select(key_hash.alias("key"))
+        rows.select(*keys)
         .sample(_PROBE_SHARE, seed=1)
+        .select(F.xxhash64(*keys).alias("key"))
         .rollup("key")
         .count()
+        .where(F.col("count") >= _MIN_PROBE_HITS)
         .orderBy(F.desc("count"), "key")
         .take(most + 1)
     )
-    threshold = max(_MIN_PROBE_HITS, counts.pop(None, 0) / most)
-    hot = [key for key, hits in counts.items() if hits >= threshold]
-    return key_hash.isin(hot) if hot else None
+    total = counts.pop(None, 0)
+    return {key: hits / total for key, hits in counts.items() if hits * most >= total}
+
+
+def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A test for the keys that are too frequent for one task; None if there are none."""
+    shares = _hot_shares(rows, keys)
+    return F.xxhash64(*keys).isin(*shares) if shares else None
 
 
 def salted_join(
@@ -47,9 +58,9 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join of ``rows`` to a table with one row per key.
 
-    Both sides may be of any size. The rows of a hot key are spread over all tasks and its one
-    table row is repeated for each; other keys are joined as usual. The salt is the partition that
-    a row comes from, so a task that is run again sends every row to the same place.
+    Both sides may be of any size. A hot key's rows are cut into pieces in proportion to its share,
+    and its one table row is repeated for each; other keys are joined as usual. A row's piece follows
+    from its values and its partition, so a task that is run again sends it to the same place.
 
     Finding the hot keys reads the keys of ``rows``. If they are costly to compute, pass a cheaper
     table with a similar spread of keys as ``probe``.
@@ -57,16 +68,24 @@ def salted_join(
     probe = rows if probe is None else probe
     if not rows.select(*keys).dtypes == table.select(*keys).dtypes == probe.select(*keys).dtypes:
         raise TypeError(f"join keys must have the same types on both sides: {', '.join(keys)}")
-    is_hot = hot_key_test(probe, keys)
-    if is_hot is None:
+    shares = _hot_shares(probe, keys)
+    if not shares:
         return rows.join(table, list(keys), how)
-    salts = shuffle_partitions(rows.sparkSession)
-    spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    key_hash, all_pieces = F.xxhash64(*keys), _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    counts = F.lit([math.ceil(share * all_pieces) for share in shares.values()])
+    pieces = F.when(key_hash.isin(*shares), F.map_from_arrays(F.lit(list(shares)), counts)[key_hash]).otherwise(1)
+    spread = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def _row_bytes(table: DataFrame) -> Column:
+    """About what a row takes in a broadcast: two words per column, and all text and nested values."""
+    varying = [name for name, kind in table.dtypes if kind.startswith(("string", "binary", "array", "map", "struct"))]
+    sizes = [or_zero(F.octet_length(F.col(name).cast("string"))) for name in varying]
+    return sum(sizes, F.lit(16 * len(table.columns)))
+
+
 class Lookup:
     """A table with one row per key that is usually small but has no fixed bound.
 
@@ -76,8 +95,7 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         measured = Observation()
-        size = F.sum(F.octet_length(F.to_json(F.struct(*table.columns))))
-        self.table = materialize(table.observe(measured, size.alias("bytes")))
+        self.table = materialize(table.observe(measured, F.sum(_row_bytes(table)).alias("bytes")))
         self.keys = list(keys)
         self.bytes = measured.get["bytes"] or 0
 

@@ -38,6 +38,16 @@ def _one_per_key(
     return rows.withColumn("_place", F.row_number().over(copies)).where("_place = 1").drop("_place")
 
 
+def repeated_rows(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs more than once. A hot key plainly does, so its rows skip the window."""
+    keyed = rows.dropna(subset=key)
+    is_hot = hot_key_test(keyed, [key])
+    ordinary = keyed if is_hot is None else keyed.where(~is_hot)
+    counted = ordinary.withColumn("_copies", F.count("*").over(Window.partitionBy(key)))
+    repeated = counted.where("_copies > 1").drop("_copies")
+    return repeated if is_hot is None else repeated.union(keyed.where(is_hot))
+
+
 def mark_copies(rows: DataFrame, key: str, order: Sequence[str], compared: Sequence[str]) -> DataFrame:
     """Every row, with ``is_survivor`` and with ``like_survivor``: equal to it in ``compared``.
 

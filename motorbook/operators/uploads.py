@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from motorbook.functions.columns import all_present, once, or_zero, text_array
 from motorbook.functions.csv_text import split_fields
 from motorbook.functions.json_text import encode_object, wire_text
-from motorbook.functions.values import is_number, read_value
+from motorbook.functions.values import common_type, narrowest_type, read_value
 from motorbook.operators.conform import read_fields
 from motorbook.operators.skew import Lookup
 from motorbook.operators.survivors import first_per_key
@@ -149,24 +149,15 @@ class Uploads:
 
     def inferred_types(self) -> DataFrame:
         """Per file and column, the narrowest type that fits all of its filled values."""
-        value = F.col("value")
-        fits = {
-            "int": read_value(value, "int").isNotNull(),
-            "bigint": read_value(value, "bigint").isNotNull(),
-            "double": is_number(value),
-            "date": read_value(value, "date").isNotNull(),
-        }
         seen = (
             self._records()
             .select("file_name", F.posexplode("fields").alias("place", "value"))
-            .where(value != "")
+            .where(F.col("value") != "")
+            .groupBy("file_name", "place", narrowest_type(F.col("value")).alias("type"))
+            .count()
             .groupBy("file_name", "place")
-            .agg(
-                F.count("*").alias("filled_values"),
-                *[F.bool_and(fit).alias(f"fits_{name}") for name, fit in fits.items()],
-            )
+            .agg(F.sum("count").alias("filled_values"), F.collect_set("type").alias("types"))
         )
-        narrowest = F.coalesce(*[F.when(F.col(f"fits_{name}"), name) for name in fits], F.lit("string"))
         columns = self._headers.table.select(
             "file_name", F.posexplode("names").alias("place", "column_name")
         )
@@ -175,6 +166,6 @@ class Uploads:
             "file_name",
             (F.col("place") + 1).alias("column_no"),
             "column_name",
-            narrowest.alias("inferred_type"),
+            common_type(F.col("types")).alias("inferred_type"),
             or_zero("filled_values").alias("filled_values"),
         )

@@ -48,7 +48,7 @@ class IncrementalTotals:
         opening = {"opening_total": F.col("total_claim_amount"), "added_claims": F.lit(0)}
         with self.store.change() as change:
             change.replace(TOTALS, claim_totals(clean_claims(claims), policies).withColumns(opening))
-            change.replace(SEEN, claims.select("claim_id").dropna().distinct())
+            change.replace(SEEN, claims.select("claim_id").dropna())
 
     def apply(self, delivery: DataFrame, policies: DataFrame) -> None:
         """Add a delivery's typed upload rows. Only the first row ever seen of a claim id can count."""
@@ -56,7 +56,7 @@ class IncrementalTotals:
         delivered = Lookup(first, ["claim_id"])
         with self.store.change() as change:
             # Asking the long history about the short delivery spares the history a shuffle.
-            repeats = delivered.attach(change.read(SEEN), "left_semi")
+            repeats = delivered.attach(change.read(SEEN), "left_semi").distinct()
             new = materialize(delivered.table.join(repeats, "claim_id", "left_anti"))
             added = claimants(drop_incomplete(new, CLAIM), policies).where("is_known")
             change.append(SEEN, new)

@@ -13,12 +13,10 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from motorbook.errors import require_each
-from motorbook.operators.ordered import in_order, position
+from motorbook.operators.ordered import Ranking
 from motorbook.operators.uploads import DELIVERY_ORDER, Uploads
 from motorbook.schemas import Layout
 from motorbook.session import for_each
-from motorbook.sources.files import Files
-from motorbook.sources.scratch import scratch_folder
 from motorbook.sources.topics import Topic
 from motorbook.sources.upload_files import UploadFolder
 
@@ -42,17 +40,13 @@ class Pace:
         return cls(max(10_000, math.ceil(messages / 10)), seconds)
 
     def batches(self, rows: DataFrame, order: Sequence[str]) -> Iterator[DataFrame]:
-        """Hand out ``rows`` in order, at this pace. They are cut once, so a batch reads only itself."""
-        spark = rows.sparkSession
-        folder = f"{scratch_folder(spark)}/batches"
-        batch_no = F.call_function("div", F.col("place") - 1, F.lit(self.messages))
-        cut = in_order(rows, [], order, place=position()).withColumn("batch_no", batch_no)
-        cut.drop("place").write.partitionBy("batch_no").parquet(folder)
+        """Hand out ``rows`` in order, at this pace. They are sorted once, so a batch reads only itself."""
+        ranking = Ranking(rows, order)
         due = time.monotonic()
-        for number in range(Files(spark).count(folder, "batch_no=*")):
+        for sent in range(0, ranking.size, self.messages):
             time.sleep(max(0.0, due - time.monotonic()))
             due = time.monotonic() + self.seconds
-            yield spark.read.schema(rows.schema).parquet(f"{folder}/batch_no={number}")
+            yield ranking.between(sent + 1, sent + self.messages)
 
 
 def publish(locations: Sequence[str], feed: Layout, topic: Topic, pace: Pace | None = None) -> int:
@@ -74,8 +68,9 @@ def publish(locations: Sequence[str], feed: Layout, topic: Topic, pace: Pace | N
 def publish_lines(lines: DataFrame, feed: Layout, topic: Topic, pace: Pace | None = None) -> int:
     """Publish a table of CSV lines: all tasks at once, or in file order if there is a pace."""
     payloads = Uploads(lines, feed).payloads()
+    batches = (rows.sort(*DELIVERY_ORDER) for rows in pace.batches(payloads, DELIVERY_ORDER)) if pace else [payloads]
     sent = 0
-    for batch in pace.batches(payloads, DELIVERY_ORDER) if pace else [payloads]:
+    for batch in batches:
         counted = Observation()
         topic.send(batch.observe(counted, F.count("*").alias("messages")))
         sent += counted.get["messages"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorbook.operators.ordered import in_order, position
+from motorbook.operators.ordered import Ranking
 from motorbook.operators.uploads import Uploads
 from motorbook.plans.incremental import IncrementalTotals
 from motorbook.plans.ledger import ClaimLedger, corrections, monthly_changes
@@ -14,6 +14,7 @@ from motorbook.queries.cleaning import claims_known_customers, claims_total
 from motorbook.queries.rehearsal import Rehearsal
 from motorbook.reports import claims, review
 from motorbook.schemas import CLAIM
+from motorbook.session import side_by_side
 from motorbook.sources.warehouse import Warehouse
 
 _LOSSES = f"({sql.VALID_CLAIMS} AND claim_amount > 0)"
@@ -69,7 +70,7 @@ CLAIMS_TRAILING_YEAR_SQL = f"""
 
 def double_claims(spark: SparkSession, folder: str) -> DataFrame:
     """Losses that seem to be filed twice under different claim ids."""
-    return review.double_claims(claims_known_customers(spark, folder))
+    return review.double_claims(claims_known_customers(spark, folder), probe=Warehouse(spark, folder).claims())
 
 
 DOUBLE_CLAIMS_SQL = f"""
@@ -130,17 +131,23 @@ LINKED_CUSTOMERS_SQL = """
         USING (customer_id)"""
 
 
+def _two_deliveries(data: Warehouse) -> list[DataFrame]:
+    """The typed rows of the earlier half of the uploaded claim files, and those of the later half."""
+    uploads = Uploads(data.upload_lines(CLAIM), CLAIM)
+    files = Ranking(uploads.verdicts().select("file_name"), ["file_name"])
+    middle = files.between(1, files.size // 2).agg(F.max("file_name")).first()[0]
+    rows, is_early = uploads.rows(), F.col("file_name") <= (middle or "")
+    return [rows.where(is_early), rows.where(~is_early)]
+
+
 def claims_incremental_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Customers' totals after the uploaded claim files were added to them in two deliveries."""
     data = Rehearsal(spark, folder)
     totals = IncrementalTotals(spark, data.location("totals"))
-    totals.open(data.claims(), data.policies())
-    uploads = Uploads(data.upload_lines(CLAIM), CLAIM)
-    files = in_order(uploads.verdicts().select("file_name"), [], ["file_name"], place=position())
-    middle = files.where(F.col("place") * 2 <= files.count()).agg(F.max("file_name")).first()[0]
-    is_early = F.col("file_name") <= (middle or "")
-    rows = uploads.rows()
-    for delivery in (rows.where(is_early), rows.where(~is_early)):
+    _, deliveries = side_by_side(
+        spark, lambda: totals.open(data.claims(), data.policies()), lambda: _two_deliveries(data)
+    )
+    for delivery in deliveries:
         totals.apply(delivery, data.policies())
     return totals.read()
 
@@ -158,9 +165,13 @@ def claims_ledger_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Each month of the claim ledger before and after the topic's corrections were merged into it."""
     data = Rehearsal(spark, folder)
     ledger = ClaimLedger(spark, data.location("ledger"))
-    ledger.open(claims_known_customers(spark, folder))
+    _, corrected = side_by_side(
+        spark,
+        lambda: ledger.open(claims_known_customers(spark, folder)),
+        lambda: corrections(data.messages(CLAIM), data.policies()),
+    )
     before = ledger.read()
-    changed = ledger.merge(corrections(data.messages(CLAIM), data.policies()))
+    changed = ledger.merge(corrected)
     return monthly_changes(before, ledger.read(), changed)
 
 

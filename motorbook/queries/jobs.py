@@ -97,7 +97,7 @@ def serving_cast(spark: SparkSession, folder: str) -> DataFrame:
     """The written premiums' text converted to the serving types, where a malformed number fails."""
     data = Rehearsal(spark, folder)
     report = write_premiums(clean_policies(data.policies()), data.location("premium"))
-    return written_result(spark, report.output, PREMIUM)
+    return csv_files.read_result(spark, report.output, PREMIUM)
 
 
 SERVING_CAST_SQL = sql.PREMIUMS

@@ -17,22 +17,24 @@ from motorbook.sources.warehouse import Warehouse
 
 def response_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each clean policy's learned chance of taking up an offer."""
-    model = Rehearsal(spark, folder).location("model")
+    model = Rehearsal(spark, folder).location("model.json")
     training = predictive.train_response(policy_clean(spark, folder), model)
     return training.scored.select("id", "held_out", "probability")
 
 
 def claim_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each clean policy's learned chance of having a claim."""
-    model = Rehearsal(spark, folder).location("model")
+    model = Rehearsal(spark, folder).location("model.json")
     training = predictive.train_propensity(policy_clean(spark, folder), claims_clean(spark, folder), model)
     return training.scored.select("id", "claimed", "held_out", "probability")
 
 
 def claim_severity_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each claim's learned typical amount, as a first reserve."""
-    model = Rehearsal(spark, folder).location("model")
-    training = predictive.train_severity(policy_clean(spark, folder), claims_clean(spark, folder), model)
+    data = Rehearsal(spark, folder)
+    training = predictive.train_severity(
+        policy_clean(spark, folder), claims_clean(spark, folder), data.location("model.json"), probe=data.claims()
+    )
     return training.scored.select("claim_id", "claim_amount", "held_out", "predicted_amount")
 
 

@@ -146,7 +146,8 @@ STREAM_FEED_BURSTS_SQL = f"""
     WITH gaps AS (
             SELECT *, epoch_us(sent_at) - epoch_us(lag(sent_at) OVER (PARTITION BY topic ORDER BY sent_at)) AS gap
             FROM ({sql.ALL_MESSAGES})),
-        numbered AS (SELECT *, count(*) FILTER (gap > 10e6) OVER (PARTITION BY topic ORDER BY sent_at) AS burst FROM gaps)
+        numbered AS (
+            SELECT *, count(*) FILTER (gap > 10e6) OVER (PARTITION BY topic ORDER BY sent_at) AS burst FROM gaps)
     SELECT topic, min(sent_at) AS first_sent, max(sent_at) AS last_sent, count(*) AS messages,
         min(msg_offset) AS min_offset, max(msg_offset) AS max_offset
     FROM numbered GROUP BY topic, burst"""

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorbook.functions.columns import money_sum, or_zero, ratio
-from motorbook.operators.ordered import in_order, position
+from motorbook.operators.ordered import Ranking
 from motorbook.operators.skew import salted_join
 from motorbook.schemas import TOTAL
 from motorbook.sources.scratch import materialize
 
 STATUSES = ("Approved", "Rejected", "Pending")
+CUSTOMER_DAY = ("customer_id", "claim_date")
 
 
 def branch_months(valid: DataFrame) -> DataFrame:
@@ -30,8 +31,8 @@ def branch_months(valid: DataFrame) -> DataFrame:
 
 def concentration(totals: DataFrame, bands: int = 100) -> DataFrame:
     """Customers in equal bands by exact rank of their total, with each band's cumulative share."""
-    ranked = in_order(totals, [], [-F.col("total_claim_amount"), "customer_id"], place=position())
-    customers = max(ranked.count(), 1)
+    ranking = Ranking(totals, [F.desc("total_claim_amount"), "customer_id"])
+    ranked, customers = ranking.with_place("place"), max(ranking.size, 1)
     band = F.call_function("div", F.col("place") * bands + customers - 1, F.lit(customers))
     banded = ranked.groupBy(band.cast("int").alias("band")).agg(
         F.count("*").alias("customers"),
@@ -45,33 +46,37 @@ def concentration(totals: DataFrame, bands: int = 100) -> DataFrame:
     return banded.withColumn("cumulative_share", ratio(total.over(so_far), total.over(overall)))
 
 
-def with_trailing_record(valid: DataFrame, days: int = 365) -> DataFrame:
-    """Add the count and sum of the customer's claims in the ``days`` before, and the gap to the last.
+def daily_records(claims: DataFrame, days: int = 365) -> DataFrame:
+    """Per customer and day of loss: that day's ``claims``, and the record of the ``days`` before.
 
     Claims of one day don't count for each other, so the window runs over a customer's days rather
     than their claims. That bounds it by the calendar, even for a fleet account.
     """
-    claims = materialize(valid)
-    day = F.unix_date("claim_date")
     timeline = Window.partitionBy("customer_id").orderBy("day")
     until_today = timeline.rangeBetween(Window.unboundedPreceding, -1)
     too_old = timeline.rangeBetween(Window.unboundedPreceding, -days - 1)
 
-    def trailing(name: str, data_type: str):
+    def trailing(name: str, data_type: str) -> Column:
         """Two growing frames take one addition per day, where a sliding frame re-adds a whole year."""
         recent, old = (or_zero(F.sum(name).over(frame), data_type) for frame in (until_today, too_old))
         return (recent - old).cast(data_type)
 
-    record = (
-        claims.groupBy("customer_id", "claim_date")
+    return (
+        claims.groupBy(*CUSTOMER_DAY)
         .agg(F.count("*").alias("claims"), F.sum("claim_amount").alias("amount"))
-        .withColumn("day", day)
+        .withColumn("day", F.unix_date("claim_date"))
         .select(
-            "customer_id",
-            "claim_date",
+            *CUSTOMER_DAY,
+            "claims",
             trailing("claims", "bigint").alias("prior_claims"),
             trailing("amount", TOTAL).alias("prior_amount"),
             (F.col("day") - F.lag("day").over(timeline)).alias("days_since_previous"),
         )
     )
-    return salted_join(claims, record, ["customer_id", "claim_date"]).select(*valid.columns, *record.columns[2:])
+
+
+def with_trailing_record(valid: DataFrame, days: int = 365) -> DataFrame:
+    """Add the count and sum of the customer's claims in the ``days`` before, and the gap to the last."""
+    claims = materialize(valid)
+    joined = salted_join(claims, daily_records(claims, days), CUSTOMER_DAY)
+    return joined.select(*valid.columns, "prior_claims", "prior_amount", "days_since_previous")

@@ -44,9 +44,9 @@ def premium_quantiles(priced: DataFrame, percentiles: Sequence[int] = PERCENTILE
         F.percentile_approx(cents, [pct / 100 for pct in percentiles], 1000).alias("cents"),
     )
     found = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "cents")).alias("pct", "cents")
-    return groups.select("scope", "region_code", "policies", found).select(
-        "scope", "region_code", "pct", "policies", (F.col("cents").cast("decimal(16,0)") / 100).cast(PRICE).alias("premium")
-    )
+    premium = (F.col("cents").cast("decimal(16,0)") / 100).cast(PRICE).alias("premium")
+    listed = groups.select("scope", "region_code", "policies", found)
+    return listed.select("scope", "region_code", "pct", "policies", premium)
 
 
 def screen_customers(claims: DataFrame, known_filter: str) -> DataFrame:

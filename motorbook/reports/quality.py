@@ -13,7 +13,7 @@ from motorbook.functions.values import fold_text
 from motorbook.operators.claims import CLAIM_ORDER, claims_per_customer, known_customers
 from motorbook.operators.merging import compare
 from motorbook.operators.policies import deduplicate_policies, with_rating
-from motorbook.operators.survivors import first_row
+from motorbook.operators.survivors import first_row, repeated_rows
 from motorbook.schemas import CLAIM, POLICY, TOTAL, Layout
 
 
@@ -64,7 +64,7 @@ def policy_conflicts(policies: DataFrame, tariff: Tariff = STANDARD) -> DataFram
     """
     is_complete = F.col("is_complete")
     variants = (
-        policies.where(F.col("id").isNotNull())
+        repeated_rows(policies, "id")
         .groupBy(*POLICY.names)
         .count()
         .withColumn("is_complete", all_present(POLICY.required_names))
@@ -91,7 +91,7 @@ def policy_conflicts(policies: DataFrame, tariff: Tariff = STANDARD) -> DataFram
 
 def claim_conflicts(claims: DataFrame) -> DataFrame:
     """The claims filed by several branches or in differing versions, with the amounts at stake."""
-    keyed = claims.where(F.col("claim_id").isNotNull()).withColumn("is_complete", all_present(CLAIM.names))
+    keyed = repeated_rows(claims, "claim_id").withColumn("is_complete", all_present(CLAIM.names))
     survivor = first_row(CLAIM_ORDER, ["is_complete"])
     summary = keyed.groupBy("claim_id").agg(
         F.count("*").alias("copies"),

@@ -9,6 +9,7 @@ from motorbook.operators.claims import of_known_customers
 from motorbook.operators.components import connected_components
 from motorbook.operators.ordered import in_order, predecessor, running_sum
 from motorbook.operators.skew import Lookup, salted_join
+from motorbook.operators.survivors import repeated_rows
 from motorbook.schemas import PRICE, TOTAL
 from motorbook.sources.scratch import materialize
 
@@ -18,12 +19,16 @@ def _losses(valid: DataFrame) -> DataFrame:
     return valid.where(F.col("claim_amount") > 0)
 
 
-def double_claims(valid: DataFrame, days: int = 7) -> DataFrame:
-    """Claims that follow one of the same customer and amount within ``days``, under another id."""
+def double_claims(valid: DataFrame, days: int = 7, probe: DataFrame | None = None) -> DataFrame:
+    """Claims that follow one of the same customer and amount within ``days``, under another id.
+
+    See ``in_order`` for ``probe``; the raw claims make a good one.
+    """
     paired = in_order(
         _losses(valid).drop("claim_status"),
         ["customer_id", "claim_amount"],
         ["claim_date", "claim_id"],
+        probe,
         previous=predecessor("claim_id", "claim_date", "branch"),
     )
     return paired.select(
@@ -70,7 +75,7 @@ def audit_sample(valid: DataFrame, interval: int = 500_000, start: int = 250_000
         raise ValueError("the first point must lie within the first interval")
 
     def points_up_to(amount: Column) -> Column:
-        return F.call_function("div", amount + (interval - start), F.lit(interval))
+        return F.call_function("div", amount.cast("bigint") + (interval - start), F.lit(interval))
 
     claims = _losses(valid).select("claim_id", "branch", "claim_date", "claim_amount")
     running = in_order(claims, ["branch"], ["claim_date", "claim_id"], reached=running_sum("claim_amount"))
@@ -90,10 +95,9 @@ def linked_customers(claims: DataFrame, policies: DataFrame) -> DataFrame:
     Each customer of a shared claim is linked to its lowest customer only, which connects them all
     without listing pairs.
     """
-    keyed = claims.select("claim_id", "customer_id").dropna()
-    # Few claims name two customers. Narrowing down to those first keeps every later step small.
-    disputed = salted_join(keyed, _shared_claims(keyed), ["claim_id"], "left_semi").distinct()
-    bookings = materialize(of_known_customers(disputed, policies, probe=keyed))
+    # Few claim ids are repeated. Narrowing down to those first keeps every later step small.
+    repeated = materialize(repeated_rows(claims.select("claim_id", "customer_id"), "claim_id").distinct())
+    bookings = materialize(of_known_customers(repeated, policies))
     shared = materialize(salted_join(bookings, _shared_claims(bookings), ["claim_id"]))
     groups = connected_components(shared, "customer_id", "lowest").toDF("customer_id", "group_id", "group_size")
     return groups.join(shared.groupBy("customer_id").agg(F.count("*").alias("shared_claims")), "customer_id")

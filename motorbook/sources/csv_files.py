@@ -97,7 +97,7 @@ def replace_result(rows: DataFrame, path: str, layout: Layout) -> None:
 
 def written_result(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     """What ``replace_result`` wrote to a folder, typed."""
-    return strict_fields(_read_parts(spark, folder, layout.headers), layout)
+    return spark.read.schema(layout.schema).options(**WRITTEN).csv(literal_path(folder), mode="FAILFAST")
 
 
 def read_result(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:

@@ -87,9 +87,12 @@ class Change(Snapshot):
         self.folders[table.name] = []
 
     def replace_parts(self, table: Table, rows: DataFrame, part: Column, parts: Collection[str] = ()) -> None:
-        """Put ``rows``, divided by ``part``, in place of the named parts. Others stay untouched."""
-        folder = self._new_folder(table)
-        divided = _conformed(rows, table).withColumn("part", part).hint("rebalance", "part")
+        """Put ``rows``, divided by ``part``, in place of the named parts. Others stay untouched.
+
+        Tasks take even ranges of part and first column, so a large part is written by many.
+        """
+        folder, typed = self._new_folder(table), _conformed(rows, table)
+        divided = typed.withColumn("part", part).repartitionByRange("part", typed.columns[0])
         divided.write.partitionBy("part").parquet(f"{self.path}/{folder}")
         written = Files(self.spark).names(f"{self.path}/{folder}", "part=*")
         kept = [old for old in self.folders.get(table.name, []) if _part_of(old) not in parts]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorbook.functions.columns import MICROS_PER_DAY, money_sum, or_zero, time_bucket
-from motorbook.operators.claims import known_customers
+from motorbook.operators.claims import only_known
 from motorbook.operators.conform import drop_incomplete
 from motorbook.operators.messages import ENVELOPE, typed_messages
 from motorbook.operators.ordered import in_order, position, running_sum
@@ -105,10 +105,10 @@ class CustomerTotals:
     table = Table("customer_totals", _TOTALS_SCHEMA, fold=_fold_totals)
 
     def __init__(self, policies: DataFrame):
-        self._known = known_customers(policies)
+        self._policies = policies
 
     def update(self, claims: DataFrame, change: Change) -> None:
-        change.append(self.table, _totals(claims).join(self._known, "customer_id", "left_semi"))
+        change.append(self.table, only_known(_totals(claims), self._policies))
 
 
 def _fold_windows(rows: DataFrame) -> DataFrame:
@@ -168,6 +168,7 @@ class PremiumAlerts:
             self._at_risk(claims, change).attach(amounts),
             ["customer_id"],
             ["msg_offset"],
+            probe=claims,
             added=running_sum("claim_amount"),
             place=position(),
         ).withColumns(

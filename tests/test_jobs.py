@@ -86,7 +86,8 @@ def test_the_claims_job_merges_branches_by_column_name(spark, policy_file, outpu
         "Mumbai,C4,400.00,3,Approved,2024-01-08",
         "Mumbai,C5,500.00,99,Approved,2024-01-08",
     )
-    report = run_claims_job(spark, [first, second, write_lines(tmp_path / "none.csv", CLAIM_HEADER)], policy_file, output)
+    idle = write_lines(tmp_path / "idle.csv", CLAIM_HEADER)
+    report = run_claims_job(spark, [first, second, idle], policy_file, output)
     assert rows_of(written_result(spark, output, CLAIM_TOTAL)) == [(1, Decimal("300.30")), (3, 400)]
     assert report.counts == {"clean_claims": 4, "valid_claims": 3, "customers": 2}
 

@@ -59,8 +59,8 @@ def test_the_propensity_model_ranks_better_than_the_fixed_points(spark, warehous
 def test_the_severity_model_beats_the_typical_amount(spark, warehouses):
     scored = models.claim_severity_model(spark, warehouses["medium"]).toArrow().to_pandas()
     actual, unseen = np.log(scored.claim_amount.astype(float)), scored.held_out
-    errors = [((guess - actual)[unseen] ** 2).mean() for guess in (np.log(scored.predicted_amount), actual[~unseen].mean())]
-    assert errors[0] < 0.9 * errors[1]
+    error = ((np.log(scored.predicted_amount) - actual)[unseen] ** 2).mean()
+    assert error < 0.9 * ((actual[~unseen].mean() - actual[unseen]) ** 2).mean()
 
 
 def test_held_out_labels_change_no_prediction_and_a_stored_model_scores_alike(spark, warehouses, tmp_path):
@@ -69,7 +69,7 @@ def test_held_out_labels_change_no_prediction_and_a_stored_model_scores_alike(sp
     training = predictive.train_response(clean, f"{tmp_path}/plain")
     predictive.train_response(flipped, f"{tmp_path}/flipped")
     chances = dict(rows_of(training.scored, "id", "probability"))
-    rescored = predictive.score(clean.drop("response"), predictive.RESPONSE, f"{tmp_path}/flipped")
+    rescored = predictive.RatingTable.load(spark, f"{tmp_path}/flipped").score(clean.drop("response"))
     assert dict(rows_of(rescored, "id", "probability")) == pytest.approx(chances, abs=1e-9)
     assert all(0 < chance < 1 for chance in chances.values())
 
@@ -92,7 +92,8 @@ def test_a_book_with_next_to_nothing_to_learn_from_is_still_scored(spark, tmp_pa
 
 @pytest.mark.parametrize("name", [name for name, query in all_queries().items() if query.__module__ == models.__name__])
 def test_an_empty_book_is_no_error(spark, warehouses, name):
-    assert all_queries()[name](spark, warehouses["empty"]).count() == (len(TERMS) if name == "balanced_surcharges" else 0)
+    result = all_queries()[name](spark, warehouses["empty"])
+    assert len(result.collect()) == (len(TERMS) if name == "balanced_surcharges" else 0)
 
 
 @pytest.mark.parametrize("warehouse", ["medium", "awkward"])
@@ -124,7 +125,9 @@ def test_a_planted_claim_is_ranked_first_for_review(spark):
 
 @pytest.mark.parametrize("warehouse", ["small", "awkward"])
 def test_the_factors_balance_every_term(spark, warehouses, warehouse):
-    losses = f"SELECT customer_id AS id, sum(claim_amount) AS loss FROM ({sql.VALID_CLAIMS}) WHERE claim_amount > 0 GROUP BY 1"
+    losses = f"""
+        SELECT customer_id AS id, sum(claim_amount) AS loss
+        FROM ({sql.VALID_CLAIMS}) WHERE claim_amount > 0 GROUP BY customer_id"""
     statement = f"""
         SELECT true AS base, * REPLACE (coalesce(loss, 0) AS loss)
         FROM ({sql.RATED_POLICIES}) LEFT JOIN ({losses}) USING (id) WHERE annual_premium > 0"""

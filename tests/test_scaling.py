@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from motorbook.errors import MissingSettingError
 from motorbook.operators import skew
 from motorbook.operators.components import connected_components
-from motorbook.operators.ordered import in_order, position, predecessor, running_max, running_sum
+from motorbook.operators.ordered import Ranking, in_order, position, predecessor, running_max, running_sum
 from motorbook.queries import cleaning, rating
 from motorbook.session import side_by_side
 from motorbook.sources import scratch
@@ -58,6 +58,16 @@ def test_measures_across_slices_equal_a_plain_window(skewed, configure, group, c
     assert_same(*(rows.withColumn("before", F.col("before.id")) for rows in (sliced, plain)))
 
 
+@pytest.mark.parametrize("slices", [1, 17])
+def test_a_ranking_equals_a_plain_sort(skewed, configure, slices):
+    configure("spark.sql.shuffle.partitions", slices)
+    ordered = [key for _, key in sorted((-amount, key) for amount, key in rows_of(skewed, "amount", "id"))]
+    ranking = Ranking(skewed, [F.desc("amount"), "id"])
+    assert rows_of(ranking.with_place("place"), "place", "id") == list(enumerate(ordered, start=1))
+    for first, last in [(1, 1), (300, 4000), (5990, 7000), (1, 0)]:
+        assert {key for (key,) in rows_of(ranking.between(first, last), "id")} == set(ordered[first - 1 : last])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     accounts = spark.range(300).selectExpr("id AS key", "-id AS balance")
@@ -107,6 +117,13 @@ def test_the_customer_check_reads_only_policy_ids(spark, warehouses, plan_of):
     assert "PushedFilters: [IsNotNull(id)], ReadSchema: struct<id:bigint>" in plan
 
 
+@pytest.mark.parametrize("broadcast_limit", [-1, 10**7])
+def test_claims_are_added_up_before_their_customers_are_checked(spark, warehouses, plan_of, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    plan = plan_of(cleaning.claims_total(spark, warehouses["small"]))
+    assert plan.index("Join") < plan.index("partial_sum")
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     written = scratch.materialize(spark.range(3))
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in written.inputFiles())

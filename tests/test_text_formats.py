@@ -66,7 +66,7 @@ def fate(content, layout):
 def test_damaged_payloads_are_judged_like_a_strict_parser_does(spark, layout):
     invent = random.Random(3)
     sound = [payload(policy(1)), payload(claim("a}:b")), b"{}", b'{"id": {"a": [1, {}]}, "branch": [null, -1.5e3]}']
-    splinters = [b"", b" ", b"\n", b"\x00", b"\xff", b"NaN", b"{}", b",0]", b"//", *(bytes([c]) for c in b"{}[],:\"'\\0")]
+    splinters = [b"", b"NaN", b"{}", b",0]", b"//", *(bytes([code]) for code in b"{}[],:\"'\\0 \n\x00\xff")]
     contents = [*sound, b'{"_damaged": "x"}']
     for _ in range(4000):
         content = invent.choice(sound)

@@ -71,7 +71,8 @@ _UNTIDY_VALUES = [
     *["05/01/2024", "2024-02-30", "2024-2-3", " 2024-02-29 ", "0000-01-01", "2024-01-01T00:00"],
 ]
 _BAD_PAYLOADS = [
-    *[None, b"", b" ", b"null", b"[]", b'"ping"', b"7", b"{}", b" {} \n", b"{} {}", b"{},{}", b"{} junk", b"{'id': '1'}"],
+    *[None, b"", b" ", b"null", b"[]", b'"ping"', b"7", b"{}", b" {} \n", b"{} {}", b"{},{}", b"{} junk"],
+    b"{'id': '1'}",
     *[b'{"id": NaN}', b'{"id": "1",}', b'{"id": "\\x"}', b'{"id": "a\nb"}', b'{"id": 01}', b"\xef\xbb\xbf{}"],
     *[b'{"id": "\xe9"}', b'{"id": "\xed\xa0\x80"}', b'{}]}', b'{}],"items":[{}', b'{"z": "", "B": "", "z": ""}'],
 ]
@@ -98,7 +99,7 @@ class _Inventor(random.Random):
             self.mostly(1, [None, 0]),
             self.mostly(float(self.randrange(4)), _ODD_CODES, 0.2),
             self.mostly(self.randrange(2), [None, 9]),
-            self.text("> 2 Years", "> 2 Years", "1-2 Year", "> 2　YEARS", "> 2 Years​"),
+            self.text("> 2 Years", "> 2 Years", "1-2 Year", ">\u00a02\u3000YEARS", "> 2 Years\u200b"),
             self.text("Yes", "Yes", "No", "yes\u0085", "Yeſ"),
             self.mostly(Decimal(premium).scaleb(-2), _ODD_MONEY),
             self.mostly(float(self.randrange(3)), _ODD_CODES),
@@ -154,9 +155,10 @@ class _Inventor(random.Random):
 
     def messages(self, feed: Layout) -> list[tuple]:
         payloads = list(_BAD_PAYLOADS)
+        odd_fields = [{"note": "x"}, {"Branch": "x"}, {feed.headers[1]: None}, {feed.headers[2]: 61}]
         for _ in range(1800):
             record = self.record(feed)
-            record.update(self.mostly({}, [{"note": "x"}, {"Branch": "x"}, {feed.headers[1]: None}, {feed.headers[2]: 61}]))
+            record.update(self.mostly({}, odd_fields))
             record.pop(self.mostly(None, feed.headers), None)
             payloads.append(json.dumps(record, ensure_ascii=self.random() < 0.5).encode())
         self.shuffle(payloads)
