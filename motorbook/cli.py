@@ -28,9 +28,10 @@ from motorbook.sources.topics import FolderTopic, KafkaTopic, Topic
 from motorbook.sources.upload_files import UploadFolder
 from motorbook.sources.zones import Zones
 from motorbook.streaming.claims import BranchWindows, CustomerTotals, consume_claims
-from motorbook.streaming.landing import land
+from motorbook.streaming.landing import land, quarantine_of
 from motorbook.streaming.policies import keep_risk_current
 from motorbook.streaming.promotion import promote
+from motorbook.streaming.replay import redrive
 
 PASSWORD_VARIABLE = "MOTORBOOK_DB_PASSWORD"
 SHOWN_ROWS = 20
@@ -108,6 +109,12 @@ def _land(spark: SparkSession, given: Namespace) -> object:
     return land(_topic(spark, given, given.topic), _FEEDS[given.feed], given.landing, given.strict)
 
 
+def _redrive(spark: SparkSession, given: Namespace) -> object:
+    """Send the quarantined messages that can be mended to a topic."""
+    redrive(quarantine_of(given.landing), _FEEDS[given.feed], _topic(spark, given, given.topic))
+    return {"sent_to": given.topic}
+
+
 def _load(spark: SparkSession, given: Namespace) -> object:
     """Insert the three results' new keys into the serving tables."""
     return load_results(_serving(spark, given), given.premium, given.claims, given.risk)
@@ -170,6 +177,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], object], str]] =
     "risk": (_risk, "--policies --output --multiline"),
     "publish": (_publish, "feed locations --topic --kafka --batch-messages --batch-seconds"),
     "land": (_land, "feed --topic --kafka --landing --strict"),
+    "redrive": (_redrive, "feed --landing --topic --kafka"),
     "load": (_load, "--premium --claims --risk --serving --user"),
     "validate": (_validate, "feed locations --store"),
     "promote": (_promote, "feed --zones"),

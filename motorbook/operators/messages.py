@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorbook.functions.columns import once, text_array
 from motorbook.functions.json_text import decode_object, encode_object, is_one_object, other_keys, wire_text
 from motorbook.functions.rating import STANDARD, Tariff
-from motorbook.functions.values import blank_to_null
+from motorbook.functions.values import blank_to_null, fold_text
 from motorbook.operators.conform import drop_incomplete, read_fields
 from motorbook.operators.policies import with_rating
 from motorbook.operators.survivors import first_per_key
@@ -20,10 +23,10 @@ ENVELOPE = ("msg_offset", "sent_at")
 SENDING_ORDER = ("sent_at", "msg_offset")
 
 
-def encode_rows(rows: DataFrame, layout: Layout) -> DataFrame:
+def encode_rows(rows: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> DataFrame:
     """One ``payload`` per typed row."""
     record = F.struct(*[wire_text(F.col(field.name)).alias(field.header) for field in layout.fields])
-    return rows.select(encode_object(record).alias("payload"))
+    return rows.select(*keep, encode_object(record).alias("payload"))
 
 
 def inspect(messages: DataFrame, layout: Layout, strict: bool = False) -> DataFrame:
@@ -61,6 +64,26 @@ def refused(inspected: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def mended(letters: DataFrame, layout: Layout, other_charset: str = "ISO-8859-1") -> DataFrame:
+    """The refused messages that can be mended without inventing a value, in a form that lands.
+
+    Bytes that aren't UTF-8 are read in ``other_charset``. A column takes the first filled value whose
+    key matches it apart from case and spacing, and other keys are dropped. What still isn't one JSON
+    object is beyond repair.
+    """
+    text = F.col("payload").cast("string")
+    recoded = F.when(F.is_valid_utf8(text), text).otherwise(F.decode("payload", other_charset))
+    readable = inspect(letters.withColumn("payload", recoded.cast("binary")), replace(layout, closed=False))
+    entries = F.map_entries(F.from_json(text, "map<string,string>"))
+
+    def value(name: str) -> Column:
+        matching = F.filter("entries", lambda entry: (fold_text(entry["key"]) == name) & (entry["value"] != ""))
+        return F.get(matching, 0)["value"].alias(name)
+
+    objects = readable.where(F.isnull("reason")).withColumn("entries", once(entries))
+    return encode_rows(objects.select(*ENVELOPE, *map(value, layout.names)), layout, keep=ENVELOPE)
+
+
 def typed_messages(messages: DataFrame, layout: Layout) -> DataFrame:
     """The messages that land, with their fields converted by the value rules."""
     landing = inspect(messages, layout).where(F.isnull("reason")).select(*ENVELOPE, "record.*")

@@ -14,8 +14,11 @@ from motorbook.operators.skew import salted_join
 from motorbook.operators.survivors import mark_copies
 from motorbook.schemas import CLAIM, POLICY, Layout
 
+REASONS = ("missing_id", "incomplete", "duplicate", "conflict")
 
-def _with_reason(rows: DataFrame, layout: Layout, order: Sequence[str]) -> DataFrame:
+
+def triage(rows: DataFrame, layout: Layout, order: Sequence[str]) -> DataFrame:
+    """Every row with one of the ``REASONS``, or null if it is its key's complete survivor."""
     has_key = F.col(layout.key).isNotNull()
     reason = (
         F.when(F.col("is_survivor"), F.when(~all_present(layout.required_names), "incomplete"))
@@ -33,7 +36,7 @@ def triage_policies(policies: DataFrame) -> DataFrame:
     The others are ``missing_id``, an ``incomplete`` survivor, a ``duplicate`` of the survivor, or
     in ``conflict`` with it.
     """
-    return _with_reason(require_columns(policies, POLICY.names), POLICY, POLICY.value_names)
+    return triage(require_columns(policies, POLICY.names), POLICY, POLICY.value_names)
 
 
 def triage_claims(claims: DataFrame, policies: DataFrame) -> DataFrame:
@@ -41,7 +44,7 @@ def triage_claims(claims: DataFrame, policies: DataFrame) -> DataFrame:
 
     The reasons are those for policies, and ``unknown_customer`` for a complete survivor.
     """
-    judged = _with_reason(require_columns(claims, CLAIM.names), CLAIM, CLAIM_ORDER)
+    judged = triage(require_columns(claims, CLAIM.names), CLAIM, CLAIM_ORDER)
     known = known_customers(policies).withColumn("is_known", F.lit(True))
     checked = salted_join(judged, known, ["customer_id"], "left", probe=claims)
     reason = F.coalesce("reason", F.when(F.isnull("is_known"), "unknown_customer"))

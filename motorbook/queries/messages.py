@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motorbook.operators.conform import drop_incomplete
 from motorbook.operators.history import ratings_as_of
 from motorbook.operators.messages import (
     ENVELOPE,
+    SENDING_ORDER,
     encode_rows,
     first_claims,
     inspect,
@@ -16,11 +18,12 @@ from motorbook.operators.messages import (
     typed_messages,
 )
 from motorbook.operators.policies import with_rating
+from motorbook.operators.survivors import latest_per_key
 from motorbook.plans.history import rebuild_policy_history
 from motorbook.queries import rules_sql as sql
 from motorbook.queries.cleaning import claims_clean, policy_clean
 from motorbook.queries.rehearsal import Rehearsal
-from motorbook.reports import feeds
+from motorbook.reports import development, feeds
 from motorbook.schemas import CLAIM, FEEDS, POLICY, Layout
 from motorbook.sources.warehouse import Warehouse
 
@@ -146,7 +149,7 @@ TOPIC_LATENESS_SQL = f"""
 
 def claims_delay_triangle(spark: SparkSession, folder: str) -> DataFrame:
     """The topic's claims by month of loss and months until they were reported."""
-    return feeds.delay_triangle(first_claims(Warehouse(spark, folder).messages(CLAIM)))
+    return development.delay_triangle(first_claims(Warehouse(spark, folder).messages(CLAIM)))
 
 
 CLAIMS_DELAY_TRIANGLE_SQL = f"""
@@ -157,3 +160,49 @@ CLAIMS_DELAY_TRIANGLE_SQL = f"""
               count(*) AS claims, {sql.total("claim_amount")} AS amount
           FROM ({sql.TOPIC_CLAIMS}) GROUP BY ALL)
     WINDOW so_far AS (PARTITION BY loss_month ORDER BY delay_months)"""
+
+
+def claims_unreported_reserve(spark: SparkSession, folder: str) -> DataFrame:
+    """What each month's losses will still add once they are reported, by the chain-ladder method."""
+    return development.chain_ladder(claims_delay_triangle(spark, folder))
+
+
+CLAIMS_UNREPORTED_RESERVE_SQL = f"""
+    WITH dated AS (
+            SELECT *, loss_month + to_months(delay_months) AS reported FROM ({CLAIMS_DELAY_TRIANGLE_SQL})),
+        cells AS (
+            SELECT *, least(date_diff('month', loss_month, (SELECT max(reported) FROM dated)), 12)::INT AS age
+            FROM dated WHERE loss_month >= (SELECT min(reported) FROM dated) AND delay_months BETWEEN 0 AND 12),
+        steps AS (
+            SELECT step, sum(amount) FILTER (delay_months <= step) AS reached,
+                sum(amount) FILTER (delay_months < step) AS started
+            FROM (SELECT *, unnest(range(1, age + 1)) AS step FROM cells) GROUP BY step HAVING started > 0)
+    SELECT *, (reported_amount::DOUBLE * (development_factor - 1))::DECIMAL(22,2) AS unreported_amount
+    FROM (SELECT loss_month, age AS months_developed, {sql.total("amount")} AS reported_amount,
+              (SELECT coalesce(product(reached::DOUBLE / started::DOUBLE), 1) FROM steps WHERE step > age)
+                  AS development_factor
+          FROM cells GROUP BY loss_month, age)"""
+
+
+def policy_feed_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the mix of the policies on the topic has shifted from that of the policy file."""
+    arriving = latest_per_key(drop_incomplete(json_decode(spark, folder), POLICY), ["id"], SENDING_ORDER)
+    return feeds.drift(with_rating(policy_clean(spark, folder)), with_rating(arriving))
+
+
+_LEVEL_COUNTS = " UNION ALL ".join(
+    f"""SELECT '{factor}' AS factor, count(*) FILTER (in_book) + 0.5 AS filed,
+            count(*) FILTER (NOT in_book) + 0.5 AS sent
+        FROM sides GROUP BY {factor}"""
+    for factor in feeds.DRIFT_FACTORS
+)
+POLICY_FEED_DRIFT_SQL = f"""
+    WITH sides AS (
+        SELECT *, true AS in_book FROM ({sql.RATED_POLICIES}) UNION ALL BY NAME
+        SELECT *, false AS in_book FROM ({sql.first(sql.RATED_MESSAGES, "id", "sent_at DESC, msg_offset DESC")}))
+    SELECT factor, count(*) AS levels, count(*) FILTER (filed < 1) AS new_levels,
+        round(sum((new_share - old_share) * ln(new_share / old_share)), 6) AS stability_index
+    FROM (SELECT *, filed / sum(filed) OVER (PARTITION BY factor) AS old_share,
+              sent / sum(sent) OVER (PARTITION BY factor) AS new_share
+          FROM ({_LEVEL_COUNTS}))
+    GROUP BY factor"""

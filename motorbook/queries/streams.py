@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorbook.operators.conform import read_fields
+from motorbook.operators.messages import typed_messages
 from motorbook.operators.policies import clean_policies
 from motorbook.plans.jobs import write_premiums
 from motorbook.plans.loading import load_result
@@ -23,7 +24,7 @@ from motorbook.streaming.claims import BranchWindows, ClaimView, CustomerTotals,
 from motorbook.streaming.landing import divert_dead_letters, land, read_dead_letters, read_landed
 from motorbook.streaming.matching import match_claims
 from motorbook.streaming.policies import keep_risk_current, rate_policies
-from motorbook.streaming.replay import replay
+from motorbook.streaming.replay import redrive, replay
 from motorbook.streaming.runner import appending, drain
 
 
@@ -136,6 +137,15 @@ STREAM_DEAD_LETTERS_SQL = f"""
     FROM ({sql.ALL_MESSAGES}) WHERE reason IS NOT NULL"""
 
 
+def dead_letter_redrive(spark: SparkSession, folder: str) -> DataFrame:
+    """The claims that are won back from the dead letters by mending their encoding and their keys."""
+    data = Rehearsal(spark, folder)
+    letters, retries = data.location("dead_letters"), data.empty_topic()
+    divert_dead_letters({CLAIM: data.topic(CLAIM)}, letters)
+    redrive(letters, CLAIM, retries)
+    return typed_messages(retries.sent(), CLAIM)
+
+
 def stream_feed_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """The senders' runs on each topic: bursts of messages that end after ten seconds of silence."""
     data = Rehearsal(spark, folder)

@@ -10,6 +10,7 @@ from motorbook.plans.intake import read_uploads, validate_uploads
 from motorbook.plans.publishing import Pace, publish_lines
 from motorbook.queries import rules_sql as sql
 from motorbook.queries.rehearsal import Rehearsal
+from motorbook.reports.feeds import delivery_yield
 from motorbook.schemas import CLAIM, FEEDS, POLICY, Layout
 from motorbook.session import for_each
 from motorbook.sources.warehouse import Warehouse
@@ -107,6 +108,27 @@ CSV_UNREADABLE_VALUES_SQL = f"WITH policy AS ({sql.records(POLICY)}), claims AS
 )
 
 
+def upload_yield(spark: SparkSession, folder: str) -> DataFrame:
+    """What each accepted upload adds, and how much of it repeats or contradicts earlier deliveries."""
+    feeds = _both_feeds(spark, folder)
+    policy, claims = for_each(spark, feeds, lambda uploads: delivery_yield(uploads.rows(), uploads.layout))
+    return policy.union(claims)
+
+
+UPLOAD_YIELD_SQL = " UNION ALL ".join(
+    f"""SELECT '{feed.name}' AS feed, file_name, count(*) AS records,
+            count(*) FILTER (place = 1 AND {complete}) AS kept,
+            count(*) - count(place) AS missing_id, count(*) FILTER (place = 1 AND NOT {complete}) AS incomplete,
+            count(*) FILTER (place > 1 AND alike) AS duplicate, count(*) FILTER (place > 1 AND NOT alike) AS conflict
+        FROM (SELECT *, CASE WHEN {feed.key} IS NOT NULL THEN row_number() OVER copies END AS place,
+                  content IS NOT DISTINCT FROM first(content) OVER copies AS alike
+              FROM (SELECT *, row({", ".join(feed.names)}) AS content FROM ({sql.uploaded(feed)}))
+              WINDOW copies AS (PARTITION BY {feed.key} ORDER BY file_name, line_no))
+        GROUP BY file_name"""
+    for feed, complete in zip(FEEDS, (sql.COMPLETE_POLICY, sql.COMPLETE_CLAIM))
+)
+
+
 def _published(spark: SparkSession, folder: str, feed: Layout) -> DataFrame:
     data = Rehearsal(spark, folder)
     topic = data.empty_topic()

@@ -1,18 +1,34 @@
-"""How complete and how timely the topics are."""
+"""How complete, how timely and how typical the topics and the uploads are."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorbook.functions.columns import MICROS_PER_SECOND, money_sum, utc_day
+from motorbook.functions.columns import MICROS_PER_SECOND, money_sum
 from motorbook.operators.merging import compare
 from motorbook.operators.ordered import in_order, running_max
-from motorbook.schemas import CLAIM, TOTAL
+from motorbook.operators.quarantine import REASONS, triage
+from motorbook.operators.uploads import DELIVERY_ORDER
+from motorbook.schemas import CLAIM, Layout
+from motorbook.sources.scratch import materialize
 
 # The most seconds of lateness that each band allows.
 LATENESS_BANDS = {"none": 0, "minute": 60, "hour": 3_600, "day": 86_400, "week": 604_800}
 
+DRIFT_FACTORS = (
+    "age",
+    "region_code",
+    "policy_sales_channel",
+    "previously_insured",
+    "vehicle_age",
+    "vehicle_damage",
+    "premium_status",
+    "risk_level",
+)
+
 
 def reconcile_claims(from_files: DataFrame, from_topic: DataFrame) -> DataFrame:
     """Per branch and month, the clean claims that are on one side only, equal on both, or different."""
@@ -46,17 +62,42 @@ def lateness(messages: DataFrame) -> DataFrame:
     )
 
 
-def delay_triangle(from_topic: DataFrame) -> DataFrame:
-    """The development triangle: claims by month of loss and calendar months until they were reported."""
-    reported, lost = utc_day("sent_at"), F.col("claim_date")
-    delay = (F.year(reported) - F.year(lost)) * 12 + F.month(reported) - F.month(lost)
-    cells = from_topic.groupBy(F.trunc(lost, "month").alias("loss_month"), delay.alias("delay_months")).agg(
-        F.count("*").alias("claims"), money_sum("claim_amount").alias("amount")
+def delivery_yield(rows: DataFrame, feed: Layout) -> DataFrame:
+    """Per uploaded file, how many of its typed rows count, and why the others don't.
+
+    The first delivery of a key decides, so a file that was sent twice shows as all ``duplicate``.
+    """
+    return (
+        triage(materialize(rows), feed, DELIVERY_ORDER)
+        .groupBy(F.lit(feed.name).alias("feed"), "file_name")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(F.isnull("reason")).alias("kept"),
+            *[F.count_if(F.col("reason") == reason).alias(reason) for reason in REASONS],
+        )
+    )
+
+
+def drift(book: DataFrame, arriving: DataFrame, factors: Sequence[str] = DRIFT_FACTORS) -> DataFrame:
+    """Per factor, the population stability index of the arriving policies against the book.
+
+    Above about 0.25 the mix has shifted enough to look at the feed or the tariff again. Each level
+    counts half a policy more on both sides, so one that is new doesn't make the index infinite.
+    """
+    levels = (
+        book.select(*factors, F.lit(True).alias("in_book"))
+        .union(arriving.select(*factors, F.lit(False)))
+        .groupingSets([[name] for name in factors], *factors)
+        .agg(
+            F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in factors]).alias("factor"),
+            (F.count_if("in_book") + 0.5).alias("before"),
+            (F.count_if(~F.col("in_book")) + 0.5).alias("after"),
+        )
     )
-    so_far = Window.partitionBy("loss_month").orderBy("delay_months")
-    return cells.withColumns(
-        {
-            "cumulative_claims": F.sum("claims").over(so_far),
-            "cumulative_amount": F.sum("amount").over(so_far).cast(TOTAL),
-        }
+    before, after = F.col("before"), F.col("after")
+    among_new, among_old = (F.sum(side * F.log(after / before)) / F.sum(side) for side in (after, before))
+    return levels.groupBy("factor").agg(
+        F.count("*").alias("levels"),
+        F.count_if(before < 1).alias("new_levels"),
+        F.round(among_new - among_old, 6).alias("stability_index"),
     )

@@ -10,21 +10,25 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Iterable
+from itertools import batched
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from motorbook.errors import require_settings
 from motorbook.operators.skew import Lookup
 from motorbook.operators.uploads import Uploads
 from motorbook.schemas import Layout
+from motorbook.session import for_each
 from motorbook.sources.files import Files, literal_path
 from motorbook.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 _IN_PARTS = "file_name="
+_MOVES_PER_THREAD = 10
 _URI_PREFIX = r"^[^:/]+:(//[^/]*)?"
 
 
@@ -47,8 +51,11 @@ class UploadFolder:
         return Uploads(self.lines(), feed)
 
     def stream(self) -> DataFrame:
-        """The text of new uploads as they arrive. Pass each batch to ``number_lines``."""
-        return self._scan(self.spark.readStream)
+        """The text of new uploads as they arrive. Pass each batch to ``number_lines``.
+
+        Spark would pass over files dated a week before the newest, but a copied file keeps its date.
+        """
+        return self._scan(self.spark.readStream.option("maxFileAge", "36500d"))
 
     def restore(self, lines: DataFrame) -> None:
         """Write a table of lines back as uploads. Large files are written in parts, by many tasks."""
@@ -62,18 +69,22 @@ class UploadFolder:
         """
         in_parts = self._files.names(self._base, f"{_IN_PARTS}*")
         entries = {unquote(entry.removeprefix(_IN_PARTS)): entry for entry in in_parts}
-        moved = 0
-        for name, folder in destinations:
-            entry = entries.get(name, name)
-            if not self._files.exists(f"{self._base}/{entry}"):
-                continue
-            if self._files.move(f"{self._base}/{entry}", f"{folder}/{entry}"):
-                moved += 1
-            else:
-                log.warning("%s stays in %s: %s already holds an upload of that name", name, self._base, folder)
+
+        def move_some(some: Iterable[tuple[str, str]]) -> int:
+            return sum(self._move_entry(entries.get(name, name), folder) for name, folder in some)
+
+        return sum(for_each(self.spark, batched(destinations, _MOVES_PER_THREAD), move_some))
+
+    def _move_entry(self, entry: str, folder: str) -> bool:
+        source = f"{self._base}/{entry}"
+        if not self._files.exists(source):
+            return False
+        moved = self._files.move(source, f"{folder}/{entry}")
+        if not moved:
+            log.warning("%s stays where it is: %s already holds an upload of that name", source, folder)
         return moved
 
-    def _scan(self, reader) -> DataFrame:
+    def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         text = reader.text(literal_path(self.path), lineSep="\n", recursiveFileLookup=True)
         return text.select(
             F.col("_metadata.file_path").alias("uri"),

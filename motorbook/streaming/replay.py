@@ -1,14 +1,19 @@
-"""Forwarding a topic at a limited pace, so that a backlog doesn't swamp the receiver."""
+"""Sending messages again: a backlog at a pace that the receiver can take, and mended dead letters."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from motorbook.errors import require_settings
+from motorbook.operators.messages import mended
 from motorbook.plans.publishing import Pace
+from motorbook.schemas import Layout
 from motorbook.sources.topics import Topic
+from motorbook.streaming.landing import DEAD_LETTER_SCHEMA
 from motorbook.streaming.runner import drain
 
 
@@ -19,10 +24,26 @@ def replay(source: Topic, target: Topic, progress: str, pace: Pace) -> None:
     a folder topic pass over what it already holds.
     """
     require_settings(progress=progress)
-    sender = uuid.uuid5(uuid.NAMESPACE_URL, progress).hex
 
-    def forward(backlog: DataFrame, backlog_no: int) -> None:
+    def forward(backlog: DataFrame, label: str) -> None:
         for number, batch in enumerate(pace.batches(backlog, ["msg_offset"])):
-            target.forward(batch, f"{sender}-{backlog_no}-{pace.messages}-{number}")
+            target.forward(batch, f"{label}-{pace.messages}-{number}")
+
+    _drain_labelled(source.stream(), progress, forward)
+
+
+def redrive(dead_letters: str, feed: Layout, target: Topic) -> None:
+    """Forward a feed's new dead letters that can be mended, with their original offsets and times.
 
-    drain(source.spark, source.stream().writeStream.foreachBatch(forward).option("checkpointLocation", progress))
+    ``dead_letters`` is a dead-letter table or a landing folder's quarantine. It keeps the originals.
+    """
+    require_settings(dead_letters=dead_letters)
+    letters = target.spark.readStream.schema(DEAD_LETTER_SCHEMA).parquet(dead_letters)
+    messages = mended(letters.where(F.col("topic") == feed.name), feed)
+    _drain_labelled(messages, f"{dead_letters}/_redriven/{feed.name}", target.forward)
+
+
+def _drain_labelled(messages: DataFrame, progress: str, forward: Callable[[DataFrame, str], None]) -> None:
+    sender = uuid.uuid5(uuid.NAMESPACE_URL, progress).hex
+    writer = messages.writeStream.foreachBatch(lambda batch, batch_no: forward(batch, f"{sender}-{batch_no}"))
+    drain(messages.sparkSession, writer.option("checkpointLocation", progress))

@@ -35,6 +35,6 @@ def test_query_matches_its_sql(results, warehouses, name, warehouse):
     assert_matches_sql(results[name, warehouse].result(), warehouses[warehouse], STATEMENTS[name])
 
 
-def test_only_estimates_models_and_the_status_log_lack_sql():
-    lacking = {QUERIES[name].__module__ for name in QUERIES.keys() - STATEMENTS.keys() - {"run_status_log"}}
-    assert lacking == {"motorbook.queries.estimates", "motorbook.queries.models"}
+def test_the_queries_without_sql_are_those_that_are_tested_otherwise():
+    lacking = QUERIES.keys() - STATEMENTS.keys() - {"run_status_log", "dead_letter_redrive"}
+    assert {QUERIES[name].__module__ for name in lacking} == {"motorbook.queries.estimates", "motorbook.queries.models"}

@@ -1,5 +1,6 @@
 """Streams give the same result however their topics are cut into runs, and whenever they die."""
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -8,8 +9,9 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from motorbook.errors import MissingSettingError
+from motorbook.operators.messages import typed_messages
 from motorbook.plans.publishing import Pace
-from motorbook.queries import streams as expected
+from motorbook.queries import streams
 from motorbook.queries.rating import premium_output
 from motorbook.schemas import CLAIM, FEEDS, POLICY, RISK
 from motorbook.sources.store import Store
@@ -27,9 +29,9 @@ from motorbook.streaming.landing import (
 from motorbook.streaming.matching import match_claims
 from motorbook.streaming.monitoring import count_transfers, find_bursts
 from motorbook.streaming.policies import keep_risk_current, rate_policies
-from motorbook.streaming.replay import replay
+from motorbook.streaming.replay import redrive, replay
 from tests.builders import CLAIM_HEADER, claim, forget_last_batches, messages, policies, policy, rows_of
-from tests.comparing import assert_matches_sql, assert_same
+from tests.comparing import assert_matches_sql, assert_same, run_sql
 
 
 class Site:
@@ -49,45 +51,45 @@ def landing(site):
     for feed in FEEDS:
         land(site.topics[feed], feed, f"{site.output}/{feed.name}")
     landed = [read_landed(site.spark, f"{site.output}/{feed.name}", feed).toDF(*feed.names) for feed in FEEDS]
-    return zip(landed, [expected.POLICY_LAND_SQL, expected.CLAIMS_LAND_SQL])
+    return zip(landed, [streams.POLICY_LAND_SQL, streams.CLAIMS_LAND_SQL])
 
 
 def dead_letters(site):
     divert_dead_letters(site.topics, site.output)
-    return [(read_dead_letters(site.spark, site.output), expected.STREAM_DEAD_LETTERS_SQL)]
+    return [(read_dead_letters(site.spark, site.output), streams.STREAM_DEAD_LETTERS_SQL)]
 
 
 def transfer_counts(site):
-    return [(count_transfers(site.topics, site.store), expected.STREAM_TRANSFER_COUNTS_SQL)]
+    return [(count_transfers(site.topics, site.store), streams.STREAM_TRANSFER_COUNTS_SQL)]
 
 
 def bursts(site):
-    return [(find_bursts(site.topics, site.store), expected.STREAM_FEED_BURSTS_SQL)]
+    return [(find_bursts(site.topics, site.store), streams.STREAM_FEED_BURSTS_SQL)]
 
 
 def rating(site):
-    return [(rate_policies(site.topics[POLICY], site.output), expected.STREAM_POLICY_RATING_SQL)]
+    return [(rate_policies(site.topics[POLICY], site.output), streams.STREAM_POLICY_RATING_SQL)]
 
 
 def current_risk(site):
     current = keep_risk_current(site.topics[POLICY], site.store, site.data.served(RISK))
-    return [(current, expected.STREAM_RISK_UPSERT_SQL)]
+    return [(current, streams.STREAM_RISK_UPSERT_SQL)]
 
 
 def claim_views(site):
     views = {
-        CustomerTotals(site.data.policies()): expected.STREAM_CLAIM_TOTALS_SQL,
-        BranchWindows(): expected.STREAM_BRANCH_WINDOWS_SQL,
-        PremiumAlerts(premium_output(site.spark, site.data.folder)): expected.STREAM_PREMIUM_EXCEEDED_SQL,
+        CustomerTotals(site.data.policies()): streams.STREAM_CLAIM_TOTALS_SQL,
+        BranchWindows(): streams.STREAM_BRANCH_WINDOWS_SQL,
+        PremiumAlerts(premium_output(site.spark, site.data.folder)): streams.STREAM_PREMIUM_EXCEEDED_SQL,
     }
     clean = consume_claims(site.topics[CLAIM], site.store, list(views))
     kept = [(site.store.read(view.table), statement) for view, statement in views.items()]
-    return [(clean, expected.STREAM_CLAIMS_CLEAN_SQL), *kept]
+    return [(clean, streams.STREAM_CLAIMS_CLEAN_SQL), *kept]
 
 
 def matching(site):
     outcomes = match_claims(site.topics[POLICY], site.topics[CLAIM], site.store)
-    return [(outcomes, expected.STREAM_CLAIMS_AWAIT_POLICY_SQL)]
+    return [(outcomes, streams.STREAM_CLAIMS_AWAIT_POLICY_SQL)]
 
 
 def run_interrupted(job, data, folder):
@@ -180,3 +182,33 @@ def test_a_replay_that_dies_midway_forwards_each_message_once(spark, topic, tmp_
     replay(topic, target, f"{tmp_path}/progress", Pace(4))
     assert_same(target.sent().drop("batch_no"), sent)
     assert rows_of(target.sent(), "msg_offset", "batch_no") == [(offset * 3, offset // 4) for offset in range(10)]
+
+
+def test_dead_letters_are_mended_and_sent_again_once(spark, topic, tmp_path):
+    made_up = [
+        b'{"claim_id": "caf\xe9", "branch": "Mumbai"}',
+        b'{"claim_id": "", " CLAIM_ID": "b", "note": "x", "note": "y", "Customer_Id": 7}',
+        b'{"claim_id": "cut',
+        b'{"claim_id": "\xe9"} junk',
+        None,
+    ]
+    sent = [(offset, 0, content) for offset, content in enumerate([*made_up, claim("sound")])]
+    topic.forward(messages(spark, *sent), "all")
+    land(topic, CLAIM, f"{tmp_path}/landing")
+    retries = FolderTopic(spark, f"{tmp_path}/retries")
+    redrive(quarantine_of(f"{tmp_path}/landing"), CLAIM, retries)
+    forget_last_batches(tmp_path)
+    redrive(quarantine_of(f"{tmp_path}/landing"), CLAIM, retries)
+    won_back = rows_of(typed_messages(retries.sent(), CLAIM), "msg_offset", "claim_id", "customer_id", "branch")
+    assert won_back == [(0, "café", None, "Mumbai"), (1, "b", 7, None)]
+
+
+@pytest.mark.parametrize("warehouse", ["medium", "awkward", "empty"])
+def test_every_refused_object_is_won_back(spark, warehouses, warehouse):
+    folder, objects = warehouses[warehouse], {}
+    for letter in run_sql(folder, f"FROM ({streams.STREAM_DEAD_LETTERS_SQL}) WHERE topic = 'claims'").to_pylist():
+        if letter["reason"] in ("not_utf8", "unknown_key"):
+            record = json.loads(letter["payload"].decode("latin-1" if letter["reason"] == "not_utf8" else "utf-8"))
+            branches = [value for key, value in record.items() if key.lower() == "branch" and value]
+            objects[letter["msg_offset"]] = next(iter(branches), None)
+    assert rows_of(streams.dead_letter_redrive(spark, folder), "msg_offset", "branch") == sorted(objects.items())

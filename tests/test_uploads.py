@@ -1,6 +1,7 @@
 """Real uploaded files: numbering their lines, publishing them and promoting them."""
 
 import json
+import os
 import time
 from pathlib import Path
 
@@ -109,3 +110,11 @@ def test_promotion_takes_each_file_once_however_it_is_interrupted(spark, tmp_pat
         ("b.csv", "rejected", 0, 0),
         ("c.csv", "processed", 1, 10.5),
     ]
+
+
+def test_a_file_with_an_old_date_is_promoted_too(spark, tmp_path):
+    zones = Zones(str(tmp_path))
+    write_lines(f"{zones.raw(CLAIM)}/new.csv", CLAIM_HEADER, RECORD)
+    promote(spark, zones, CLAIM)
+    os.utime(write_lines(f"{zones.raw(CLAIM)}/old.csv", CLAIM_HEADER, RECORD), (10**9, 10**9))
+    assert promote(spark, zones, CLAIM) == 1
