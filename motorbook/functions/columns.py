@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import operator
+import json
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,12 +18,12 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def all_present(names: Iterable[Column | str]) -> Column:
-    return reduce(operator.and_, (_column(name).isNotNull() for name in names))
+def all_present(names: Iterable[str]) -> Column:
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
 
 
 def or_zero(value: Column | str, data_type: str = "bigint") -> Column:
-    return F.coalesce(_column(value).cast(data_type), F.lit(0).cast(data_type))
+    return F.coalesce(value, F.lit(0)).cast(data_type)
 
 
 def money_sum(amount: Column | str) -> Column:
@@ -38,14 +37,20 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
     return F.when(whole > 0, part.cast("double") / whole.cast("double"))
 
 
-def text_array(values: Iterable[str]) -> Column:
-    return F.lit(list(values)).cast("array<string>")
+def array_of(values: Iterable[object], item_type: str = "string") -> Column:
+    """A constant array, which reaches Spark in one call however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{item_type}>")
+
+
+def quotient(dividend: Column, divisor: int) -> Column:
+    """Exact whole-number division, where ``/`` would go through doubles."""
+    return F.call_function("div", dividend, F.lit(divisor))
 
 
 def time_bucket(instant: Column | str, micros: int) -> Column:
     """The number of whole periods of ``micros`` between the epoch and the instant."""
-    elapsed, period = F.unix_micros(instant), F.lit(micros)
-    return F.call_function("div", elapsed - F.pmod(elapsed, period), period)
+    elapsed = F.unix_micros(instant)
+    return quotient(elapsed - F.pmod(elapsed, micros), micros)
 
 
 def utc_day(instant: Column | str) -> Column:

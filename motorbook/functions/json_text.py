@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from motorbook.functions.columns import text_array
+from motorbook.functions.columns import array_of
 
 _DAMAGED = "_damaged"
 _STANDARD_JSON = {
@@ -52,5 +52,5 @@ def other_keys(text: Column, decoded: Column, keys: Sequence[str]) -> Column:
     """
     colons = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(":")))
     known = sum(decoded[key].isNotNull().cast("int") for key in keys)
-    others = F.sort_array(F.array_except(F.json_object_keys(text), text_array(keys)))
-    return F.when(colons > known, others).otherwise(text_array([]))
+    others = F.sort_array(F.array_except(F.json_object_keys(text), array_of(keys)))
+    return F.when(colons > known, others).otherwise(array_of([]))

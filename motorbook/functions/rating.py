@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from decimal import Decimal
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -55,17 +53,14 @@ class Tariff:
 
     def rules(self) -> dict[str, Column]:
         """Whether each rule is met. A missing value meets no rule."""
-        return {
-            "senior": (F.col("age") > self.senior_above).eqNullSafe(True),
-            "old_vehicle": F.col("vehicle_age").eqNullSafe(OLD_VEHICLE),
-            "damaged": F.col("vehicle_damage").eqNullSafe(DAMAGED),
-            "uninsured": F.col("previously_insured").eqNullSafe(0),
-            "high_premium": (F.col("annual_premium") > self.high_premium_above).eqNullSafe(True),
-        }
+        return {rule: F.expr(f"({condition}) IS TRUE") for rule, condition in self._conditions().items()}
 
     def adjustment(self) -> Column:
         """The share that is added to the base premium. Surcharges add up and never compound."""
-        return self._add_up(self.surcharges, Decimal(0))
+        shares = self.surcharges.values()
+        places = max([2, *(-share.as_tuple().exponent for share in shares)])
+        whole_digits = len(str(int(sum(map(abs, shares)))))
+        return self._add_up(self.surcharges).cast(f"decimal({whole_digits + places},{places})")
 
     def final_premium(self) -> Column:
         """The price after surcharges, rounded to cents with halves away from zero."""
@@ -75,16 +70,26 @@ class Tariff:
         return _band(final_premium, {"Normal": self.high_status_above}, above="High")
 
     def risk_score(self) -> Column:
-        return self._add_up(self.risk_points, 0)
+        return self._add_up(self.risk_points)
 
     def risk_level(self, score: Column) -> Column:
         limits = {"Low": self.low_risk_up_to, "Medium": self.medium_risk_up_to}
         return _band(score, limits, above="High")
 
-    def _add_up(self, weights: Mapping[str, Decimal | int], zero: Decimal | int) -> Column:
-        met = self.rules()
-        terms = (F.when(met[rule], weight).otherwise(zero) for rule, weight in weights.items())
-        return reduce(operator.add, terms, F.lit(zero))
+    def _conditions(self) -> dict[str, str]:
+        return {
+            "senior": f"age > {self.senior_above:d}",
+            "old_vehicle": f"vehicle_age = '{OLD_VEHICLE}'",
+            "damaged": f"vehicle_damage = '{DAMAGED}'",
+            "uninsured": "previously_insured = 0",
+            "high_premium": f"annual_premium > {self.high_premium_above:f}",
+        }
+
+    def _add_up(self, weights: Mapping[str, Decimal | int]) -> Column:
+        """Written without an exponent, a weight is an exact decimal or an integer to Spark."""
+        met = self._conditions()
+        terms = [f"if({met[rule]}, {Decimal(weight):f}, 0)" for rule, weight in weights.items()]
+        return F.expr(" + ".join(terms) or "0")
 
 
 def _band(value: Column, limits: Mapping[str, Decimal | int], above: str) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from motorbook.functions.columns import text_array
+from motorbook.functions.columns import array_of
 
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _NUMBER = r"\A *[+-]?[0-9]+(\.[0-9]+)? *\z"
@@ -50,13 +50,23 @@ def narrowest_type(text: Column) -> Column:
 def common_type(types: Column) -> Column:
     """The narrowest type that fits values of all these types; ``string`` if there are none."""
     holds = {"int": ["int"], "bigint": ["int", "bigint"], "double": ["int", "bigint", "double"], "date": ["date"]}
-    fitting = [F.when(F.size(F.array_except(types, text_array(held))) == 0, name) for name, held in holds.items()]
+    fitting = [F.when(F.size(F.array_except(types, array_of(held))) == 0, name) for name, held in holds.items()]
     return F.coalesce(*fitting, F.lit("string"))
 
 
+def cast_value(text: Column, data_type: str) -> Column:
+    """Convert text that a program wrote; null if that can't be done.
+
+    Programs may use exponents, and write ``28.0`` for a whole number once its column has a gap.
+    """
+    if data_type in ("int", "bigint"):
+        text = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
+    return text.try_cast(data_type)
+
+
 def require_value(text: Column, data_type: str, label: str) -> Column:
-    """Like ``read_value``, but a number or date that is blank or unreadable fails the job."""
-    value = read_value(text, data_type)
+    """Like ``cast_value``, but a number or date that is blank or malformed fails the job."""
+    value = cast_value(text, data_type)
     if data_type == "string":
         return value
     complaint = F.concat_ws("", F.lit(f"malformed {label}: '"), text, F.lit("'"))

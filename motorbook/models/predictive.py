@@ -17,7 +17,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorbook.functions.columns import text_array
+from motorbook.functions.columns import array_of
 from motorbook.models.evaluation import Quality, amount_quality, chance_quality
 from motorbook.operators.skew import salted_join
 from motorbook.sources.files import Files
@@ -72,12 +72,12 @@ class RatingTable:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the prediction to clean rows."""
+        values = {factor: F.expr(self.target.factors[factor]) for factor in self.effects}
         total = F.lit(self.intercept)
-        for factor, levels in self.effects.items():
-            value = F.expr(self.target.factors[factor])
-            typed_levels = text_array(levels).cast(rows.select(F.array(value)).dtypes[0][1])
-            effect = F.try_element_at(F.map_from_arrays(typed_levels, F.lit(list(levels.values()))), value)
-            total += F.coalesce(effect, F.lit(0.0))
+        for (factor, levels), (_, level_type) in zip(self.effects.items(), rows.select(*values.values()).dtypes):
+            typed_levels = array_of(levels).cast(f"array<{level_type}>")
+            table = F.map_from_arrays(typed_levels, array_of(levels.values(), "double"))
+            total += F.coalesce(F.try_element_at(table, values[factor]), F.lit(0.0))
         prediction = 1 / (1 + F.exp(-total)) if self.target.is_chance else F.exp(total)
         return rows.withColumn(self.target.output, prediction)
 
@@ -142,7 +142,7 @@ def train(rows: DataFrame, customer: str, target: Target, path: str) -> Training
 
 
 def _fit(cells: DataFrame, examples: int, target: Target) -> RatingTable:
-    named = [F.concat(F.lit(f"{factor}="), F.col(factor).cast("string")) for factor in target.factors]
+    named = [F.expr(f"'{factor}=' || string({factor})") for factor in target.factors]
     described = cells.select(F.array_compact(F.array(*named)).alias("levels"), "examples", "label")
     frequencies = described.select(F.explode("levels").alias("level"), "examples").groupBy("level").sum()
     levels = [row.level for row in frequencies.orderBy(F.desc("sum(examples)"), "level").take(_MAX_LEVELS)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from motorbook.errors import LayoutError, require_columns
 from motorbook.functions.columns import all_present
-from motorbook.functions.values import read_value, require_value
+from motorbook.functions.values import cast_value, read_value, require_value
 from motorbook.schemas import Layout
 
 
@@ -33,12 +33,8 @@ def cast_fields(text: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> Da
     A value that can't be cast becomes null, so cleaning drops and counts its row.
     """
     present = set(require_columns(text, layout.required_headers).columns)
-    typed = [
-        (F.col(field.header) if field.header in present else F.lit(None))
-        .try_cast(field.type)
-        .alias(field.name)
-        for field in layout.fields
-    ]
+    texts = [F.col(header) if header in present else F.lit(None) for header in layout.headers]
+    typed = [cast_value(value, field.type).alias(field.name) for value, field in zip(texts, layout.fields)]
     return text.select(*typed, *keep)
 
 

@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motorbook.functions.columns import once, text_array
+from motorbook.functions.columns import array_of, once
 from motorbook.functions.json_text import decode_object, encode_object, is_one_object, other_keys, wire_text
 from motorbook.functions.rating import STANDARD, Tariff
 from motorbook.functions.values import blank_to_null, fold_text
@@ -58,7 +58,7 @@ def landed_text(inspected: DataFrame, layout: Layout) -> DataFrame:
 def refused(inspected: DataFrame, layout: Layout) -> DataFrame:
     """The messages that don't land, with the cause and their original bytes."""
     others = other_keys(F.col("payload").cast("string"), F.col("record"), layout.headers)
-    unknown_keys = F.when(F.col("reason") == "unknown_key", others).otherwise(text_array([]))
+    unknown_keys = F.when(F.col("reason") == "unknown_key", others).otherwise(array_of([]))
     return inspected.where(F.col("reason").isNotNull()).select(
         F.lit(layout.name).alias("topic"), *ENVELOPE, "payload", "reason", unknown_keys.alias("unknown_keys")
     )

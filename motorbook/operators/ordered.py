@@ -9,7 +9,6 @@ have rows are numbered from 0 without gaps.
 
 from __future__ import annotations
 
-import json
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -18,6 +17,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from motorbook.functions.columns import array_of
 from motorbook.operators.skew import hot_key_test
 from motorbook.session import shuffle_partitions
 from motorbook.sources.scratch import materialize
@@ -140,7 +140,7 @@ class Ranking:
         self.size = sum(part.rows for part in slices)
 
     def with_place(self, name: str) -> DataFrame:
-        shifts = F.from_json(F.lit(json.dumps(self._shifts)), "array<bigint>")
+        shifts = array_of(self._shifts, "bigint")
         return self._stamped.select(*self._columns, (F.col("_stamp") + shifts[F.col("_slice")]).alias(name))
 
     def between(self, first: int, last: int) -> DataFrame:

@@ -62,11 +62,10 @@ def risk_scores(clean: DataFrame, tariff: Tariff = STANDARD) -> DataFrame:
 
 def rule_breakdown(clean: DataFrame, tariff: Tariff = STANDARD) -> DataFrame:
     """Per policy, which rules it meets and what they add to its price and score."""
-    places = max([2, *(-share.as_tuple().exponent for share in tariff.surcharges.values())])
     return clean.select(
         "id",
         *[met.alias(rule) for rule, met in tariff.rules().items()],
-        tariff.adjustment().cast(f"decimal({places + 1},{places})").alias("adjustment"),
+        tariff.adjustment().alias("adjustment"),
         (tariff.final_premium() - F.col("annual_premium")).cast(PRICE).alias("surcharge_amount"),
         tariff.risk_score().alias("risk_score"),
     )

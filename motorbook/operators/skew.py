@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from motorbook.functions.columns import or_zero
+from motorbook.functions.columns import array_of
 from motorbook.session import shuffle_partitions
 from motorbook.sources.scratch import materialize
 
@@ -72,8 +72,9 @@ def salted_join(
     if not shares:
         return rows.join(table, list(keys), how)
     key_hash, all_pieces = F.xxhash64(*keys), _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    counts = F.lit([math.ceil(share * all_pieces) for share in shares.values()])
-    pieces = F.when(key_hash.isin(*shares), F.map_from_arrays(F.lit(list(shares)), counts)[key_hash]).otherwise(1)
+    counts = array_of((math.ceil(share * all_pieces) for share in shares.values()), "int")
+    pieces_by_key = F.map_from_arrays(array_of(shares, "bigint"), counts)
+    pieces = F.when(key_hash.isin(*shares), pieces_by_key[key_hash]).otherwise(1)
     spread = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
@@ -82,8 +83,8 @@ def salted_join(
 def _row_bytes(table: DataFrame) -> Column:
     """About what a row takes in a broadcast: two words per column, and all text and nested values."""
     varying = [name for name, kind in table.dtypes if kind.startswith(("string", "binary", "array", "map", "struct"))]
-    sizes = [or_zero(F.octet_length(F.col(name).cast("string"))) for name in varying]
-    return sum(sizes, F.lit(16 * len(table.columns)))
+    sizes = [f"ifnull(octet_length(string(`{name}`)), 0)" for name in varying]
+    return F.expr(" + ".join([str(16 * len(table.columns)), *sizes]))
 
 
 class Lookup:

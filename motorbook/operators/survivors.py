@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,23 +19,23 @@ def first_row(order: Sequence[str], carried: Sequence[str] = ()) -> Column:
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key the row that comes first by ``order``, ascending with nulls last."""
-    return _one_per_key(rows, keys, order, F.asc_nulls_last)
+    return _one_per_key(rows, keys, order, "ASC")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key the row that is highest by ``order``; null is lower than any value."""
-    return _one_per_key(rows, keys, order, F.desc_nulls_last)
+    return _one_per_key(rows, keys, order, "DESC")
 
 
-def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], direction: Callable[[str], Column]
-) -> DataFrame:
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], direction: str) -> DataFrame:
     """Spark plans the test for the first place as a group limit on both sides of the shuffle.
 
     Each task therefore sends one row per key, however many copies of a hot key it has read.
     """
-    copies = Window.partitionBy(*keys).orderBy(*map(direction, order))
-    return rows.withColumn("_place", F.row_number().over(copies)).where("_place = 1").drop("_place")
+    group = ", ".join(f"`{name}`" for name in keys)
+    ranking = ", ".join(f"`{name}` {direction} NULLS LAST" for name in order)
+    place = F.expr(f"row_number() OVER (PARTITION BY {group} ORDER BY {ranking})")
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def repeated_rows(rows: DataFrame, key: str) -> DataFrame:

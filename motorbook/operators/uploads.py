@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motorbook.functions.columns import all_present, once, or_zero, text_array
+from motorbook.functions.columns import all_present, array_of, once, or_zero
 from motorbook.functions.csv_text import split_fields
 from motorbook.functions.json_text import encode_object, wire_text
 from motorbook.functions.values import common_type, narrowest_type, read_value
@@ -32,10 +32,10 @@ def _first_lines(lines: DataFrame) -> DataFrame:
 
 def _headers(lines: DataFrame, layout: Layout) -> DataFrame:
     names = F.col("names")
-    missing = F.sort_array(F.array_except(text_array(layout.required_headers), names))
-    unknown = F.sort_array(F.array_except(names, text_array(layout.headers)))
+    missing = F.sort_array(F.array_except(array_of(layout.required_headers), names))
+    unknown = F.sort_array(F.array_except(names, array_of(layout.headers)))
     faults = F.concat(missing, unknown) if layout.closed else missing
-    places = F.transform(text_array(layout.headers), lambda name: _place(names, name))
+    places = F.transform(array_of(layout.headers), lambda name: _place(names, name))
     split = _first_lines(lines).withColumn("names", split_fields(F.col("line_text")))
     return split.select(
         "file_name",
@@ -73,12 +73,8 @@ class Uploads:
 
     def _text(self) -> DataFrame:
         """The records with a text column for each of the layout's headers."""
-        return self._records().withColumns(
-            {
-                header: F.get("fields", F.col("places")[index])
-                for index, header in enumerate(self.layout.headers)
-            }
-        )
+        texts = {name: F.expr(f"get(fields, places[{index}])") for index, name in enumerate(self.layout.headers)}
+        return self._records().withColumns(texts)
 
     def verdicts(self) -> DataFrame:
         """Per file, whether it is accepted and which columns are missing or unknown."""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from motorbook.errors import require_columns, require_each, require_settings
 from motorbook.functions.columns import or_zero
 from motorbook.functions.rating import STANDARD, Tariff
+from motorbook.functions.values import cast_value
 from motorbook.operators.claims import claimants, clean_claims
 from motorbook.operators.policies import clean_policies, premiums, risk_scores
 from motorbook.schemas import CLAIM_TOTAL, POLICY, PREMIUM, RISK, Layout
@@ -71,7 +72,7 @@ def run_claims_job(
     require_each("branch", branches)
     _check_locations(spark, output, policies, *branches)
     policy_text = require_columns(read_text(spark, policies, dialect), ["id"])
-    ids = policy_text.select(F.col("id").try_cast("bigint").alias("id"))
+    ids = policy_text.select(cast_value(F.col("id"), "bigint").alias("id"))
     return write_claim_totals(clean_claims(read_branches(spark, branches, dialect)), ids, output)
 
 

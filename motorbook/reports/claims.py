@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from motorbook.functions.columns import money_sum, or_zero, ratio
+from motorbook.functions.columns import money_sum, or_zero, quotient, ratio
 from motorbook.operators.ordered import Ranking
 from motorbook.operators.skew import salted_join
 from motorbook.schemas import TOTAL
@@ -33,7 +33,7 @@ def concentration(totals: DataFrame, bands: int = 100) -> DataFrame:
     """Customers in equal bands by exact rank of their total, with each band's cumulative share."""
     ranking = Ranking(totals, [F.desc("total_claim_amount"), "customer_id"])
     ranked, customers = ranking.with_place("place"), max(ranking.size, 1)
-    band = F.call_function("div", F.col("place") * bands + customers - 1, F.lit(customers))
+    band = quotient(F.col("place") * bands + customers - 1, customers)
     banded = ranked.groupBy(band.cast("int").alias("band")).agg(
         F.count("*").alias("customers"),
         money_sum("total_claim_amount").alias("band_total"),

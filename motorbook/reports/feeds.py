@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorbook.functions.columns import MICROS_PER_SECOND, money_sum
+from motorbook.functions.columns import MICROS_PER_SECOND, money_sum, quotient
 from motorbook.operators.merging import compare
 from motorbook.operators.ordered import in_order, running_max
 from motorbook.operators.quarantine import REASONS, triage
@@ -58,7 +58,7 @@ def lateness(messages: DataFrame) -> DataFrame:
     bands = [F.when(late <= seconds * MICROS_PER_SECOND, band) for band, seconds in LATENESS_BANDS.items()]
     return timed.groupBy("topic", F.coalesce(*bands, F.lit("more")).alias("band")).agg(
         F.count("*").alias("messages"),
-        F.call_function("div", F.max(late), F.lit(1000)).alias("max_lateness_ms"),
+        quotient(F.max(late), 1000).alias("max_lateness_ms"),
     )
 
 

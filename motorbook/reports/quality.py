@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motorbook.functions.columns import all_present, or_zero, text_array
+from motorbook.functions.columns import all_present, array_of, or_zero
 from motorbook.functions.rating import DAMAGED, OLD_VEHICLE, STANDARD, Tariff
 from motorbook.functions.values import fold_text
 from motorbook.operators.claims import CLAIM_ORDER, claims_per_customer, known_customers
@@ -146,7 +146,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
         .groupBy("column_name", "as_string", "as_bigint", "as_double")
         .count()
     )
-    every_column = rows.sparkSession.range(1).select(F.explode(text_array(rows.columns)).alias("column_name"))
+    every_column = rows.sparkSession.range(1).select(F.explode(array_of(rows.columns)).alias("column_name"))
     number = F.coalesce(F.col("as_bigint").cast("double"), "as_double")
     is_filled = number.isNotNull() | F.col("as_string").isNotNull()
     comparable = F.when(~F.isnan(number), number)

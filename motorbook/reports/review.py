@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motorbook.functions.columns import quotient
 from motorbook.operators.claims import of_known_customers
 from motorbook.operators.components import connected_components
 from motorbook.operators.ordered import in_order, predecessor, running_sum
@@ -75,7 +76,7 @@ def audit_sample(valid: DataFrame, interval: int = 500_000, start: int = 250_000
         raise ValueError("the first point must lie within the first interval")
 
     def points_up_to(amount: Column) -> Column:
-        return F.call_function("div", amount.cast("bigint") + (interval - start), F.lit(interval))
+        return quotient(amount.cast("bigint") + (interval - start), interval)
 
     claims = _losses(valid).select("claim_id", "branch", "claim_date", "claim_amount")
     running = in_order(claims, ["branch"], ["claim_date", "claim_id"], reached=running_sum("claim_amount"))

@@ -14,7 +14,6 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from motorbook.errors import ConcurrentChangeError, require_settings
@@ -167,5 +166,4 @@ def _part_of(folder: str) -> str:
 
 
 def _conformed(rows: DataFrame, table: Table) -> DataFrame:
-    fields = StructType.fromDDL(table.schema)
-    return rows.select(*[F.col(field.name).cast(field.dataType).alias(field.name) for field in fields])
+    return rows.to(StructType.fromDDL(table.schema))

@@ -63,6 +63,11 @@ def test_a_job_that_fails_leaves_the_previous_result(spark, policy_file, output,
     assert rows_of(written_result(spark, output, RISK), "id") == [(1,), (2,)]
 
 
+def test_numbers_are_read_as_other_programs_export_them(spark, output, tmp_path):
+    exported = write_lines(tmp_path / "exported.csv", POLICY_HEADER, "1.0,61.0,0.0,x,No,1.2E7", "2,61.5,0,x,No,1")
+    assert run_risk_job(spark, exported, output).preview == [{"id": 1, "risk_score": 55, "risk_level": "Medium"}]
+
+
 def test_quoted_line_breaks_need_the_multiline_dialect(spark, output, tmp_path):
     noted = write_lines(tmp_path / "noted.csv", f"Note,{POLICY_HEADER}", '"two', 'lines",1,61,1,x,No,1')
     assert run_risk_job(spark, noted, output, dialect=MULTILINE).preview == [

@@ -4,8 +4,10 @@ import json
 import os
 import time
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql.streaming import DataStreamReader
 
 from motorbook.errors import MissingSettingError
 from motorbook.plans.intake import read_uploads
@@ -77,12 +79,19 @@ def test_batches_wait_their_turn(spark):
     assert starts[2] - starts[0] > 0.8
 
 
-def test_kafka_offsets_become_unique_and_keep_each_partitions_order(spark):
+def test_kafka_is_read_from_the_start_with_offsets_that_are_unique(spark, monkeypatch):
     records = [(partition, offset, NEW_YEAR, bytes([offset, partition])) for offset in (0, 1) for partition in (0, 1)]
-    converted = KafkaTopic.as_messages(
-        table(spark, records, "partition int, offset bigint, timestamp timestamp, value binary")
-    )
-    assert list(dict(rows_of(converted, "msg_offset", "payload")).values()) == [record[-1] for record in records]
+    load = Mock(return_value=table(spark, records, "partition int, offset bigint, timestamp timestamp, value binary"))
+    monkeypatch.setattr(DataStreamReader, "load", load)
+    received = KafkaTopic(spark, "servers", "policy", {"maxOffsetsPerTrigger": "5"}).stream()
+    assert list(dict(rows_of(received, "msg_offset", "payload")).values()) == [record[-1] for record in records]
+    assert load.call_args.kwargs == {
+        "format": "kafka",
+        "kafka.bootstrap.servers": "servers",
+        "subscribe": "policy",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "5",
+    }
 
 
 def names(folder):

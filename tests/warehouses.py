@@ -60,7 +60,7 @@ def write_warehouse(folder: Path, files_per_table: int = 1, **tables: list[tuple
 
 FLEET = 7
 _ODD_IDS = [None, 0, -1, -5, 2**31, 2**53 + 1, 2**53 + 2, 2**63 - 1, -(2**63)]
-_ODD_TEXT = [None, "", " ", '"', '""', 'a,"b"', "back\\", '\\"', "#x", "null", "\t", "Ｙ", "\U0001f697"]
+_ODD_TEXT = [None, "", " ", '"', '""', 'a,"b"', "back\\", '\\"', "#x", "null", "\t", "\0", "a\0b", "Ｙ", "\U0001f697"]
 _LINE_BREAKS = ["a\nb", "a\r\nb", "\r", "end\n"]
 _ODD_MONEY = [None, *map(Decimal, ["0", "-0.01", "-20660.50", "20660.50", "9999999999.99", "-9999999999.99"])]
 _ODD_CODES = [None, float("nan"), float("inf"), -float("inf"), 1e21, 1e-7]
