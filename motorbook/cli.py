@@ -13,9 +13,11 @@ from dataclasses import asdict, is_dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from motorbook.errors import LayoutError, MissingSettingError
-from motorbook.plans import full_runs, jobs, publishing
+from motorbook.operators.pacing import Pace
+from motorbook.plans import full_runs, jobs
 from motorbook.plans.intake import validate_uploads
 from motorbook.plans.loading import load_results
+from motorbook.plans.publishing import publish
 from motorbook.plans.run_log import RunLog, RunOptions
 from motorbook.queries.catalog import all_queries
 from motorbook.schemas import FEEDS, POLICY, Layout
@@ -100,8 +102,8 @@ def _claims(spark: SparkSession, given: Namespace) -> object:
 
 def _publish(spark: SparkSession, given: Namespace) -> object:
     """Send each record of CSV files as a JSON message."""
-    pace = None if given.batch_messages is None else publishing.Pace(given.batch_messages, given.batch_seconds)
-    return {"sent": publishing.publish(given.locations, _FEEDS[given.feed], _topic(spark, given, given.topic), pace)}
+    pace = None if given.batch_messages is None else Pace(given.batch_messages, given.batch_seconds)
+    return {"sent": publish(given.locations, _FEEDS[given.feed], _topic(spark, given, given.topic), pace)}
 
 
 def _land(spark: SparkSession, given: Namespace) -> object:

@@ -10,7 +10,7 @@ from motorbook.functions.columns import ratio
 from motorbook.operators.ordered import Ranking
 from motorbook.operators.skew import salted_join
 from motorbook.reports.claims import CUSTOMER_DAY, daily_records
-from motorbook.sources.scratch import materialize
+from motorbook.scratch import materialize
 
 SIGNALS = ("size", "size_for_customer", "haste", "surge")
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from motorbook.functions.columns import money_sum
 from motorbook.functions.rating import STANDARD, Tariff
-from motorbook.reports.portfolio import with_experience
+from motorbook.operators.claims import with_experience
 from motorbook.schemas import TOTAL
-from motorbook.sources.scratch import materialize, small_table
+from motorbook.scratch import materialize, small_table
 
 log = logging.getLogger(__name__)
 

@@ -17,11 +17,11 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motorbook.files import Files
 from motorbook.functions.columns import array_of
 from motorbook.models.evaluation import Quality, amount_quality, chance_quality
 from motorbook.operators.skew import salted_join
-from motorbook.sources.files import Files
-from motorbook.sources.scratch import materialize
+from motorbook.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +44,7 @@ _CLAIM_FACTORS = {**_POLICY_FACTORS, "branch": "branch", "year": "year(claim_dat
 _MAX_LEVELS = 500
 
 # The ridge penalty, in examples. It shrinks the effects of rare levels and fades as the data grows.
-_PRIOR_WEIGHT = 5.0
+_PRIOR_WEIGHT = 15.0
 
 
 @dataclass(frozen=True)

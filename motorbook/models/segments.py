@@ -13,8 +13,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from motorbook.sources.files import Files
-from motorbook.sources.scratch import materialize
+from motorbook.files import Files
+from motorbook.scratch import materialize
 
 SEGMENTS = 8
 

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motorbook.sources.files import Files, literal_path
+from motorbook.files import Files, literal_path
 
 _WORDS = tuple(f"word{number}" for number in range(8))
 _SCHEMA = ", ".join(f"{name} bigint" for name in ("block", *_WORDS))

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorbook.errors import require_columns
-from motorbook.functions.columns import money_sum
+from motorbook.functions.columns import money_sum, or_zero
 from motorbook.operators.conform import drop_incomplete
 from motorbook.operators.skew import salted_join
 from motorbook.operators.survivors import first_per_key
-from motorbook.schemas import BRANCHES, CLAIM, CLAIM_TOTAL
+from motorbook.schemas import BRANCHES, CLAIM, CLAIM_TOTAL, TOTAL
 
 # Which copy of a claim survives: the one from the first source, with ties settled by its values.
 CLAIM_ORDER = ("source_rank", "claim_date", "claim_amount", "customer_id", "claim_status", "branch")
@@ -83,3 +83,17 @@ def only_known(customers: DataFrame, policies: DataFrame) -> DataFrame:
 def claim_totals(clean: DataFrame, policies: DataFrame) -> DataFrame:
     """The claims result: each known customer's total."""
     return only_known(claims_per_customer(clean), policies).select(*CLAIM_TOTAL.names)
+
+
+def with_experience(policies: DataFrame, clean_claims: DataFrame) -> DataFrame:
+    """Policies, one per id, with their ``claims``, ``total_claim_amount`` and ``last_claim_date``.
+
+    Claims are added up before the join, so it is one to one whatever the size of an account.
+    """
+    experience = claims_per_customer(clean_claims).withColumnRenamed("customer_id", "id")
+    return policies.join(experience, "id", "left").select(
+        *policies.columns,
+        or_zero("claims").alias("claims"),
+        or_zero("total_claim_amount", TOTAL).alias("total_claim_amount"),
+        F.col("last_date").alias("last_claim_date"),
+    )

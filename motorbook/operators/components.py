@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorbook.operators.skew import salted_join
-from motorbook.sources.scratch import materialize
+from motorbook.scratch import materialize
 
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:

@@ -9,7 +9,7 @@ from motorbook.functions.columns import utc_day
 from motorbook.operators.messages import SENDING_ORDER
 from motorbook.operators.ordered import in_order, position, predecessor
 from motorbook.operators.skew import salted_join
-from motorbook.sources.scratch import materialize
+from motorbook.scratch import materialize
 
 _TRACKED = ("base_premium", "final_premium", "risk_score")
 

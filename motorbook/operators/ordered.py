@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from motorbook.functions.columns import array_of
 from motorbook.operators.skew import hot_key_test
+from motorbook.scratch import materialize
 from motorbook.session import shuffle_partitions
-from motorbook.sources.scratch import materialize
 
 
 @dataclass(frozen=True)

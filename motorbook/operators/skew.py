@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from motorbook.functions.columns import array_of
+from motorbook.scratch import materialize
 from motorbook.session import shuffle_partitions
-from motorbook.sources.scratch import materialize
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 

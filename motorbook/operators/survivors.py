@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorbook.operators.skew import hot_key_test
-from motorbook.sources.scratch import materialize
+from motorbook.scratch import materialize
 
 
 def first_row(order: Sequence[str], carried: Sequence[str] = ()) -> Column:

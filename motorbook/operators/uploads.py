@@ -54,6 +54,11 @@ def _place(names: Column, name: Column) -> Column:
     return (F.array_position(names, name) - 1).cast("int")
 
 
+def accepted_rows(records: DataFrame) -> DataFrame:
+    """Those of ``Uploads.records`` that come from accepted files."""
+    return records.where("accepted").drop("accepted", "is_ragged")
+
+
 class Uploads:
     """The uploaded files of one feed.
 
@@ -66,7 +71,7 @@ class Uploads:
         self._lines = lines.select(*DELIVERY_ORDER, "line_text")
         self._headers = Lookup(_headers(self._lines, layout), ["file_name"])
 
-    def _records(self) -> DataFrame:
+    def _split(self) -> DataFrame:
         filled = self._lines.where(F.trim("line_text") != "")
         records = self._headers.attach(filled).where(F.col("line_no") > F.col("header_line"))
         return records.withColumn("fields", once(split_fields(F.col("line_text"))))
@@ -74,7 +79,7 @@ class Uploads:
     def _text(self) -> DataFrame:
         """The records with a text column for each of the layout's headers."""
         texts = {name: F.expr(f"get(fields, places[{index}])") for index, name in enumerate(self.layout.headers)}
-        return self._records().withColumns(texts)
+        return self._split().withColumns(texts)
 
     def verdicts(self) -> DataFrame:
         """Per file, whether it is accepted and which columns are missing or unknown."""
@@ -90,9 +95,14 @@ class Uploads:
         """The verdicts of the files that aren't accepted."""
         return self.verdicts().where(~F.col("accepted")).drop("accepted")
 
+    def records(self) -> DataFrame:
+        """Every file's records, typed by the value rules, with ``accepted`` and ``is_ragged``."""
+        text = self._text().withColumn("is_ragged", F.size("fields") != F.size("names"))
+        return read_fields(text, self.layout, keep=[*DELIVERY_ORDER, "accepted", "is_ragged"])
+
     def rows(self) -> DataFrame:
-        """The accepted files' records, typed by the value rules and not cleaned."""
-        return read_fields(self._text().where("accepted"), self.layout, keep=DELIVERY_ORDER)
+        """The accepted files' records, typed but not cleaned."""
+        return accepted_rows(self.records())
 
     def payloads(self) -> DataFrame:
         """One message per record of any file, with a key for each name in the file's header.
@@ -104,21 +114,20 @@ class Uploads:
         fits = F.col("names_differ") & (F.size("fields") == F.size(names))
         record = F.when(fits, F.map_from_arrays(names, "fields")).otherwise(F.map_from_arrays(keys, fitted))
         payload = encode_object(record)
-        return self._records().select(*DELIVERY_ORDER, payload.alias("payload"))
+        return self._split().select(*DELIVERY_ORDER, payload.alias("payload"))
 
-    def validation(self) -> DataFrame:
-        """The verdicts with each file's counts of all, ragged and incomplete records."""
-        text = self._text().withColumn("is_ragged", F.size("fields") != F.size("names"))
+    def validation(self, records: DataFrame | None = None) -> DataFrame:
+        """The verdicts with each file's counts of all, ragged and incomplete records.
+
+        A caller who has stored ``records`` can pass them, so that the lines aren't parsed again.
+        """
+        records = self.records() if records is None else records
         counts = {
             "records": F.count("*"),
             "ragged_records": F.count_if("is_ragged"),
             "incomplete_records": F.count_if(~all_present(self.layout.required_names)),
         }
-        counted = (
-            read_fields(text, self.layout, keep=["file_name", "is_ragged"])
-            .groupBy("file_name")
-            .agg(*[count.alias(name) for name, count in counts.items()])
-        )
+        counted = records.groupBy("file_name").agg(*[count.alias(name) for name, count in counts.items()])
         verdicts = self.verdicts()
         return verdicts.join(counted, "file_name", "left").select(
             *verdicts.columns, *[or_zero(name).alias(name) for name in counts]
@@ -146,7 +155,7 @@ class Uploads:
     def inferred_types(self) -> DataFrame:
         """Per file and column, the narrowest type that fits all of its filled values."""
         seen = (
-            self._records()
+            self._split()
             .select("file_name", F.posexplode("fields").alias("place", "value"))
             .where(F.col("value") != "")
             .groupBy("file_name", "place", narrowest_type(F.col("value")).alias("type"))

@@ -9,25 +9,24 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motorbook.files import Files
 from motorbook.functions.columns import or_zero
 from motorbook.functions.rating import STANDARD, Tariff
 from motorbook.operators.claims import CLAIM_ORDER, clean_claims, rank_by_branch
 from motorbook.operators.conform import read_fields
 from motorbook.operators.policies import clean_policies
-from motorbook.operators.uploads import DELIVERY_ORDER
-from motorbook.plans.intake import VALIDATION, rows_table
+from motorbook.operators.uploads import DELIVERY_ORDER, accepted_rows
 from motorbook.plans.jobs import write_claim_totals, write_premiums, write_risk_scores
 from motorbook.plans.loading import load_result
 from motorbook.plans.run_log import Counts, Run, RunLog, RunOptions
 from motorbook.schemas import CLAIM, CLAIM_TOTAL, FEEDS, POLICY, PREMIUM, RESULTS, RISK, Layout
+from motorbook.scratch import materialize
 from motorbook.session import for_each, side_by_side
-from motorbook.sources.files import Files
-from motorbook.sources.scratch import materialize
 from motorbook.sources.serving import LoadReport, Serving
 from motorbook.sources.store import Store
 from motorbook.sources.topics import Topic
 from motorbook.sources.upload_files import UploadFolder
-from motorbook.sources.zones import Zones
+from motorbook.sources.zones import VALIDATION, Zones, records_table
 from motorbook.streaming.landing import land, read_landed
 
 UPLOAD_RUNS = "uploads"
@@ -46,7 +45,7 @@ def run_from_uploads(
         intake = Store(serving.spark, zones.run(run.id))
         run.stage("validate", _validate, zones, intake)
         run.stage("set_aside", _move_uploads, zones, intake, run.id, False)
-        policies, claims = (intake.read(rows_table(feed)) for feed in FEEDS)
+        policies, claims = (accepted_rows(intake.read(records_table(feed))) for feed in FEEDS)
         _compute(run, zones, tariff, policies, claims, DELIVERY_ORDER, DELIVERY_ORDER)
         reports = _load(run, zones, serving)
         run.stage("archive", _move_uploads, zones, intake, run.id, True)
@@ -84,11 +83,8 @@ def _validate(zones: Zones, intake: Store) -> Counts:
 
         def take_in(feed: Layout) -> None:
             uploads = UploadFolder(spark, zones.raw(feed)).uploads(feed)
-            side_by_side(
-                spark,
-                lambda: change.append(VALIDATION, uploads.validation()),
-                lambda: change.replace(rows_table(feed), uploads.rows()),
-            )
+            records = change.replace(records_table(feed), uploads.records())
+            change.append(VALIDATION, uploads.validation(records))
 
         change.clear(VALIDATION)
         for_each(spark, [feed for feed in FEEDS if Files(spark).exists(zones.raw(feed))], take_in)

@@ -8,7 +8,7 @@ from motorbook.functions.rating import STANDARD, Tariff
 from motorbook.operators.history import policy_versions
 from motorbook.operators.messages import rated_messages
 from motorbook.schemas import MONEY, PRICE
-from motorbook.sources.scratch import materialize
+from motorbook.scratch import materialize
 from motorbook.sources.store import Store, Table
 
 HISTORY = Table(

@@ -12,7 +12,7 @@ from motorbook.operators.skew import Lookup
 from motorbook.operators.survivors import first_per_key
 from motorbook.operators.uploads import DELIVERY_ORDER
 from motorbook.schemas import CLAIM, TOTAL
-from motorbook.sources.scratch import materialize
+from motorbook.scratch import materialize
 from motorbook.sources.store import Store, Table
 
 

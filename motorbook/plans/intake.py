@@ -10,23 +10,11 @@ from pyspark.sql import DataFrame
 
 from motorbook.operators.uploads import Uploads
 from motorbook.schemas import Layout
-from motorbook.sources.store import Store, Table
+from motorbook.sources.store import Store
+from motorbook.sources.zones import VALIDATION
 
 log = logging.getLogger(__name__)
 
-VERDICT_SCHEMA = (
-    "feed string, file_name string, accepted boolean, "
-    "missing_columns array<string>, unknown_columns array<string>"
-)
-VALIDATION = Table(
-    "validation", f"{VERDICT_SCHEMA}, records bigint, ragged_records bigint, incomplete_records bigint"
-)
-
-
-def rows_table(feed: Layout) -> Table:
-    """Where a feed's typed rows are stored, each with the file and line that it came from."""
-    return Table(f"{feed.name}_rows", f"file_name string, line_no bigint, {feed.schema}")
-
 
 def read_uploads(lines: DataFrame, feed: Layout) -> DataFrame:
     """The typed rows of the accepted files. Each rejected file is logged with what is wrong."""

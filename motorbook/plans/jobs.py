@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from motorbook.errors import require_columns, require_each, require_settings
+from motorbook.files import Files
 from motorbook.functions.columns import or_zero
 from motorbook.functions.rating import STANDARD, Tariff
 from motorbook.functions.values import cast_value
@@ -29,7 +30,6 @@ from motorbook.sources.csv_files import (
     replace_result,
     written_result,
 )
-from motorbook.sources.files import Files
 
 log = logging.getLogger(__name__)
 

@@ -12,7 +12,7 @@ from motorbook.operators.messages import SENDING_ORDER, typed_messages
 from motorbook.operators.skew import Lookup
 from motorbook.operators.survivors import latest_per_key
 from motorbook.schemas import CLAIM
-from motorbook.sources.scratch import materialize
+from motorbook.scratch import materialize
 from motorbook.sources.store import Store, Table
 
 LEDGER = Table("ledger", CLAIM.schema)

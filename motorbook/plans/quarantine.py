@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorbook.errors import require_settings
+from motorbook.files import literal_path
 from motorbook.operators.quarantine import triage_claims, triage_policies
-from motorbook.sources.files import literal_path
 
 
 @dataclass(frozen=True)

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorbook.errors import ConcurrentChangeError
+from motorbook.files import Files, literal_path
 from motorbook.schemas import TOTAL
-from motorbook.sources.files import Files, literal_path
-from motorbook.sources.scratch import no_rows
+from motorbook.scratch import no_rows
 
 log = logging.getLogger(__name__)
 

@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from motorbook.errors import require_columns
-from motorbook.operators.claims import (
-    claim_totals,
-    clean_claims,
-    deduplicate_claims,
-    known_customers,
-    valid_claims,
-)
+from motorbook.operators.claims import claim_totals, clean_claims, deduplicate_claims, known_customers, valid_claims
 from motorbook.operators.conform import drop_incomplete
 from motorbook.operators.policies import clean_policies, deduplicate_policies
 from motorbook.plans.quarantine import quarantine_claims, quarantine_policies

@@ -11,7 +11,7 @@ from motorbook.queries.cleaning import claims_clean, claims_known_customers, pol
 from motorbook.queries.rating import premium_output
 from motorbook.queries.rehearsal import Rehearsal
 from motorbook.schemas import PREMIUM
-from motorbook.sources.scratch import materialize
+from motorbook.scratch import materialize
 from motorbook.sources.warehouse import Warehouse
 
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+from motorbook.files import Files
 from motorbook.schemas import CLAIM, FEEDS, POLICY, Layout
+from motorbook.scratch import scratch_folder
 from motorbook.session import for_each
 from motorbook.sources.csv_files import write_table
-from motorbook.sources.files import Files
-from motorbook.sources.scratch import scratch_folder
 from motorbook.sources.serving import ParquetServing
 from motorbook.sources.store import Store
 from motorbook.sources.topics import FolderTopic

@@ -20,8 +20,8 @@ from motorbook.queries.rating import premium_output, risk_output
 from motorbook.queries.rehearsal import Rehearsal
 from motorbook.reports import quality
 from motorbook.schemas import CLAIM, CLAIM_TOTAL, POLICY, PREMIUM, RESULTS, RISK, TOTAL, Layout
+from motorbook.scratch import small_table
 from motorbook.session import for_each, side_by_side
-from motorbook.sources.scratch import small_table
 from motorbook.sources.serving import Serving
 from motorbook.sources.warehouse import Warehouse
 from motorbook.sources.zones import Zones

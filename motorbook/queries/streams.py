@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 from motorbook.operators.conform import read_fields
 from motorbook.operators.messages import typed_messages
+from motorbook.operators.pacing import Pace
 from motorbook.operators.policies import clean_policies
 from motorbook.plans.jobs import write_premiums
 from motorbook.plans.loading import load_result
-from motorbook.plans.publishing import Pace, publish_lines
+from motorbook.plans.publishing import publish_lines
 from motorbook.queries import rules_sql as sql
 from motorbook.queries.rating import premium_output
 from motorbook.queries.rehearsal import Rehearsal
 from motorbook.schemas import CLAIM, FEEDS, MESSAGE_SCHEMA, POLICY, PREMIUM, RISK, Layout
+from motorbook.scratch import materialize, small_table
 from motorbook.session import for_each
-from motorbook.sources.scratch import materialize, small_table
 from motorbook.streaming import monitoring
 from motorbook.streaming.claims import BranchWindows, ClaimView, CustomerTotals, PremiumAlerts, consume_claims
 from motorbook.streaming.landing import divert_dead_letters, land, read_dead_letters, read_landed

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motorbook.operators.pacing import Pace
 from motorbook.operators.uploads import Uploads
 from motorbook.plans.intake import read_uploads, validate_uploads
-from motorbook.plans.publishing import Pace, publish_lines
+from motorbook.plans.publishing import publish_lines
 from motorbook.queries import rules_sql as sql
 from motorbook.queries.rehearsal import Rehearsal
 from motorbook.reports.feeds import delivery_yield

@@ -9,7 +9,7 @@ from motorbook.functions.columns import money_sum, or_zero, quotient, ratio
 from motorbook.operators.ordered import Ranking
 from motorbook.operators.skew import salted_join
 from motorbook.schemas import TOTAL
-from motorbook.sources.scratch import materialize
+from motorbook.scratch import materialize
 
 STATUSES = ("Approved", "Rejected", "Pending")
 CUSTOMER_DAY = ("customer_id", "claim_date")

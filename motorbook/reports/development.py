@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from motorbook.functions.columns import money_sum, ratio, utc_day
 from motorbook.schemas import TOTAL
-from motorbook.sources.scratch import materialize
+from motorbook.scratch import materialize
 
 
 def delay_triangle(from_topic: DataFrame) -> DataFrame:

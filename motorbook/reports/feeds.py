@@ -13,7 +13,7 @@ from motorbook.operators.ordered import in_order, running_max
 from motorbook.operators.quarantine import REASONS, triage
 from motorbook.operators.uploads import DELIVERY_ORDER
 from motorbook.schemas import CLAIM, Layout
-from motorbook.sources.scratch import materialize
+from motorbook.scratch import materialize
 
 # The most seconds of lateness that each band allows.
 LATENESS_BANDS = {"none": 0, "minute": 60, "hour": 3_600, "day": 86_400, "week": 604_800}

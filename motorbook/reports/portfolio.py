@@ -8,13 +8,13 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from motorbook.functions.columns import all_present, money_sum, or_zero, ratio
+from motorbook.functions.columns import all_present, money_sum, ratio
 from motorbook.functions.rating import STANDARD, Tariff
-from motorbook.operators.claims import claims_per_customer
+from motorbook.operators.claims import claims_per_customer, with_experience
 from motorbook.operators.merging import compare
 from motorbook.operators.policies import deduplicate_policies, with_rating
 from motorbook.schemas import POLICY, RISK, TOTAL
-from motorbook.sources.scratch import materialize
+from motorbook.scratch import materialize
 
 # Each surcharge switched off in turn, and the age limit moved both ways.
 STANDARD_SCENARIOS = {
@@ -28,20 +28,6 @@ STANDARD_SCENARIOS = {
 }
 
 
-def with_experience(policies: DataFrame, clean_claims: DataFrame) -> DataFrame:
-    """Policies, one per id, with their ``claims``, ``total_claim_amount`` and ``last_claim_date``.
-
-    Claims are added up before the join, so it is one to one whatever the size of an account.
-    """
-    experience = claims_per_customer(clean_claims).withColumnRenamed("customer_id", "id")
-    return policies.join(experience, "id", "left").select(
-        *policies.columns,
-        or_zero("claims").alias("claims"),
-        or_zero("total_claim_amount", TOTAL).alias("total_claim_amount"),
-        F.col("last_date").alias("last_claim_date"),
-    )
-
-
 def customer_overview(policies: DataFrame, clean_claims: DataFrame, tariff: Tariff = STANDARD) -> DataFrame:
     """Premium, risk and claims for every customer who has a clean policy or is known and has claimed."""
     is_clean = all_present(POLICY.required_names)

@@ -2,59 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorbook.functions.columns import all_present, array_of, or_zero
 from motorbook.functions.rating import DAMAGED, OLD_VEHICLE, STANDARD, Tariff
 from motorbook.functions.values import fold_text
-from motorbook.operators.claims import CLAIM_ORDER, claims_per_customer, known_customers
+from motorbook.operators.claims import CLAIM_ORDER, claims_per_customer, deduplicate_claims, known_customers
 from motorbook.operators.merging import compare
 from motorbook.operators.policies import deduplicate_policies, with_rating
 from motorbook.operators.survivors import first_row, repeated_rows
 from motorbook.schemas import CLAIM, POLICY, TOTAL, Layout
 
 
-def _survivors(rows: DataFrame, layout: Layout, order: Sequence[str]) -> DataFrame:
-    """Each key's surviving row, with its number of ``copies`` and whether it ``is_clean``."""
-    chosen = rows.groupBy(layout.key).agg(F.count("*").alias("copies"), first_row(order).alias("row"))
-    return chosen.select(layout.key, "copies", "row.*").withColumn("is_clean", all_present(layout.required_names))
-
-
 def _stages(rows: DataFrame, **counts: Column) -> DataFrame:
     totals = rows.agg(*[or_zero(count).alias(stage) for stage, count in counts.items()])
     return totals.unpivot([], list(counts), "stage", "row_count")
 
 
 def policy_funnel(policies: DataFrame) -> DataFrame:
-    """The rows left after each stage of cleaning policies, from one pass. Null counts as one id."""
-    return _stages(
-        _survivors(policies, POLICY, POLICY.value_names),
-        policies_raw=F.sum("copies"),
+    """The rows left after each stage of cleaning policies, from one cleaning. Null counts as one id."""
+    cleaned = _stages(
+        deduplicate_policies(policies),
         policies_deduplicated=F.count("*"),
-        policies_clean=F.count_if("is_clean"),
+        policies_clean=F.count_if(all_present(POLICY.required_names)),
     )
+    return _stages(policies, policies_raw=F.count("*")).union(cleaned)
 
 
 def claims_funnel(claims: DataFrame, policies: DataFrame) -> DataFrame:
-    """The rows left after each stage of the claims job, from one pass."""
+    """The rows left after each stage of the claims job, from one cleaning."""
     customers = (
-        _survivors(claims, CLAIM, CLAIM_ORDER)
+        deduplicate_claims(claims)
         .groupBy("customer_id")
-        .agg(F.sum("copies").alias("raw"), F.count("*").alias("ids"), F.count_if("is_clean").alias("clean"))
+        .agg(F.count("*").alias("ids"), F.count_if(all_present(CLAIM.required_names)).alias("clean"))
         .join(known_customers(policies).withColumn("is_known", F.lit(True)), "customer_id", "left")
     )
     valid = F.when(F.col("is_known"), F.col("clean"))
-    return _stages(
+    cleaned = _stages(
         customers,
-        claims_raw=F.sum("raw"),
         claims_deduplicated=F.sum("ids"),
         claims_clean=F.sum("clean"),
         claims_valid=F.sum(valid),
         customers_with_claims=F.count_if(valid > 0),
     )
+    return _stages(claims, claims_raw=F.count("*")).union(cleaned)
 
 
 def policy_conflicts(policies: DataFrame, tariff: Tariff = STANDARD) -> DataFrame:

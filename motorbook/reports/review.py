@@ -12,7 +12,7 @@ from motorbook.operators.ordered import in_order, predecessor, running_sum
 from motorbook.operators.skew import Lookup, salted_join
 from motorbook.operators.survivors import repeated_rows
 from motorbook.schemas import PRICE, TOTAL
-from motorbook.sources.scratch import materialize
+from motorbook.scratch import materialize
 
 
 def _losses(valid: DataFrame) -> DataFrame:

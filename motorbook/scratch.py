@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from motorbook.errors import MissingSettingError
+from motorbook.files import Files
 from motorbook.session import is_local
-from motorbook.sources.files import Files
 
 
 def scratch_folder(spark: SparkSession, label: str = "work") -> str:

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from motorbook.errors import ConcurrentChangeError, require_columns
+from motorbook.files import Files, literal_path
 from motorbook.operators.conform import cast_fields, merge_sources, strict_fields, with_headers
 from motorbook.schemas import CLAIM, Layout
+from motorbook.scratch import no_rows
 from motorbook.session import for_each
-from motorbook.sources.files import Files, literal_path
-from motorbook.sources.scratch import no_rows
 
 Dialect = Mapping[str, str]
 

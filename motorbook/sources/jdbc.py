@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from motorbook.errors import require_settings
 from motorbook.schemas import Layout
-from motorbook.sources.scratch import materialize, no_rows
+from motorbook.scratch import materialize, no_rows
 from motorbook.sources.serving import AbsentRows, LoadReport, MergeReport, plan_merge
 
 

@@ -14,8 +14,8 @@ from motorbook.functions.columns import money_sum
 from motorbook.operators.merging import mark_absent, merge
 from motorbook.operators.survivors import first_per_key
 from motorbook.schemas import Layout
+from motorbook.scratch import materialize
 from motorbook.session import for_each
-from motorbook.sources.scratch import materialize
 from motorbook.sources.store import Store, Table
 
 

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from motorbook.errors import ConcurrentChangeError, require_settings
-from motorbook.sources.files import Files, literal_path
-from motorbook.sources.scratch import no_rows
+from motorbook.files import Files, literal_path
+from motorbook.scratch import no_rows
 
 MAX_FOLDERS_PER_TABLE = 16
 
@@ -78,9 +78,10 @@ class Change(Snapshot):
             self._merge_newest(table)
         return self._scan(table, [folder])
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make these rows, one per key, the whole table."""
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make these rows, one per key, the whole table, and return them as written."""
         self.folders[table.name] = [self._write(table, rows)]
+        return self.read(table)
 
     def clear(self, table: Table) -> None:
         self.folders[table.name] = []

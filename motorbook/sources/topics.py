@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorbook.errors import ConcurrentChangeError, require_settings
+from motorbook.files import Files, literal_path
 from motorbook.schemas import MESSAGE_SCHEMA
-from motorbook.sources.files import Files, literal_path
-from motorbook.sources.scratch import no_rows
+from motorbook.scratch import no_rows
 
 # Kafka numbers each partition on its own. Offsets are spaced out to leave room for its number.
 _MAX_KAFKA_PARTITIONS = 100_000

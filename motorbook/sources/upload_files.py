@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from motorbook.errors import require_settings
+from motorbook.files import Files, literal_path
 from motorbook.operators.skew import Lookup
 from motorbook.operators.uploads import Uploads
 from motorbook.schemas import Layout
+from motorbook.scratch import materialize
 from motorbook.session import for_each
-from motorbook.sources.files import Files, literal_path
-from motorbook.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 

@@ -1,4 +1,4 @@
-"""The areas that an upload passes through, below one root on any file system."""
+"""The areas that an upload passes through, below one root, and the tables that are kept there."""
 
 from __future__ import annotations
 
@@ -6,6 +6,23 @@ from dataclasses import dataclass
 
 from motorbook.errors import require_settings
 from motorbook.schemas import Layout
+from motorbook.sources.store import Table
+
+VERDICTS = Table(
+    "verdicts",
+    "feed string, file_name string, accepted boolean, missing_columns array<string>, unknown_columns array<string>",
+)
+VALIDATION = Table("validation", f"{VERDICTS.schema}, records bigint, ragged_records bigint, incomplete_records bigint")
+
+
+def rows_table(feed: Layout) -> Table:
+    """The typed rows of a feed's accepted uploads, each with the file and line that it came from."""
+    return Table(f"{feed.name}_rows", f"file_name string, line_no bigint, {feed.schema}")
+
+
+def records_table(feed: Layout) -> Table:
+    """The same for all of a feed's uploads, with what validation needs to know."""
+    return Table(f"{feed.name}_records", f"{rows_table(feed).schema}, accepted boolean, is_ragged boolean")
 
 
 @dataclass(frozen=True)

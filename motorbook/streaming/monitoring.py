@@ -9,16 +9,10 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from motorbook.functions.columns import or_zero, utc_day
-from motorbook.operators.bursts import (
-    BURST_SCHEMA,
-    SILENCE_SECONDS,
-    as_bursts,
-    merge_across_days,
-    merge_within_days,
-)
+from motorbook.operators.bursts import BURST_SCHEMA, SILENCE_SECONDS, as_bursts, merge_across_days, merge_within_days
 from motorbook.operators.messages import inspect, typed_messages
 from motorbook.schemas import CLAIM, Layout
-from motorbook.sources.scratch import materialize
+from motorbook.scratch import materialize
 from motorbook.sources.store import Change, Store, Table
 from motorbook.sources.topics import Topic
 from motorbook.streaming.runner import drain_into

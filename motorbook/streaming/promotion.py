@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motorbook.files import Files
 from motorbook.functions.columns import money_sum, or_zero
 from motorbook.operators.uploads import Uploads
-from motorbook.plans.intake import VERDICT_SCHEMA, rows_table
 from motorbook.schemas import TOTAL, Layout
-from motorbook.sources.files import Files
 from motorbook.sources.store import Change, Store, Table
 from motorbook.sources.upload_files import UploadFolder, number_lines
-from motorbook.sources.zones import Zones
+from motorbook.sources.zones import VERDICTS, Zones, rows_table
 from motorbook.streaming.runner import drain_into
 
-VERDICTS = Table("verdicts", VERDICT_SCHEMA)
 _TO_MOVE = Table("to_move", "file_name string, accepted boolean")
 
 

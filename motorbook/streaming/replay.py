@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from motorbook.errors import require_settings
 from motorbook.operators.messages import mended
-from motorbook.plans.publishing import Pace
+from motorbook.operators.pacing import Pace
 from motorbook.schemas import Layout
 from motorbook.sources.topics import Topic
 from motorbook.streaming.landing import DEAD_LETTER_SCHEMA

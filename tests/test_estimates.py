@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from motorbook.operators.bloom import probe_filter, write_filter
-from motorbook.queries import estimates
-from motorbook.queries import rules_sql as sql
+from motorbook.queries import estimates, rules_sql as sql
 from motorbook.reports.estimates import claimant_sketches, estimate_claimants
 from motorbook.sources.store import Store
 from motorbook.sources.topics import FolderTopic

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from motorbook.models import predictive
 from motorbook.models.anomalies import rank_anomalies
 from motorbook.models.calibration import balance_surcharges, cap_renewals
-from motorbook.queries import models
-from motorbook.queries import rules_sql as sql
+from motorbook.queries import models, rules_sql as sql
 from motorbook.queries.catalog import all_queries
 from motorbook.queries.cleaning import policy_clean
 from tests.builders import claim, claims, policies, policy, rows_of, table

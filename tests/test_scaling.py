@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from motorbook import scratch
 from motorbook.errors import MissingSettingError
 from motorbook.operators import skew
 from motorbook.operators.components import connected_components
 from motorbook.operators.ordered import Ranking, in_order, position, predecessor, running_max, running_sum
 from motorbook.queries import cleaning, rating
 from motorbook.session import side_by_side
-from motorbook.sources import scratch
 from tests.builders import rows_of, table
 from tests.comparing import assert_same
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from motorbook.errors import MissingSettingError
 from motorbook.operators.messages import typed_messages
-from motorbook.plans.publishing import Pace
+from motorbook.operators.pacing import Pace
 from motorbook.queries import streams
 from motorbook.queries.rating import premium_output
 from motorbook.schemas import CLAIM, FEEDS, POLICY, RISK

@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql.streaming import DataStreamReader
 
 from motorbook.errors import MissingSettingError
+from motorbook.operators.pacing import Pace
 from motorbook.plans.intake import read_uploads
-from motorbook.plans.publishing import Pace, publish
+from motorbook.plans.publishing import publish
 from motorbook.schemas import CLAIM, POLICY
 from motorbook.sources.topics import FolderTopic, KafkaTopic
 from motorbook.sources.upload_files import UploadFolder
