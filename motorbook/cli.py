@@ -10,6 +10,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, is_dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from motorbook.errors import LayoutError, MissingSettingError
@@ -217,7 +218,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("motorbook").setLevel(logging.INFO)
     try:
         _show(given.action(spark or build_session(f"motorbook {given.command}"), given))
-    except (LayoutError, MissingSettingError, FileExistsError) as error:
+    except (LayoutError, MissingSettingError, FileExistsError, AnalysisException) as error:
         print(f"motorbook {given.command}: {error}", file=sys.stderr)
         return 1
     return 0

@@ -18,6 +18,8 @@ from motorbook.scratch import materialize, small_table
 
 log = logging.getLogger(__name__)
 
+_MAX_STEPS = 200
+
 
 @dataclass(frozen=True)
 class BalancedFactors:
@@ -63,20 +65,20 @@ def balance_surcharges(clean: DataFrame, clean_claims: DataFrame, tariff: Tariff
     return BalancedFactors(small_table(clean.sparkSession, rows, schema), converged)
 
 
-def _marginal_totals(
-    applies: np.ndarray, premium: np.ndarray, loss: np.ndarray, max_sweeps: int = 20_000
-) -> tuple[np.ndarray, bool]:
-    """Balance one term after another until none moves. A term without losses has no positive factor."""
-    factors, expected, actual = np.ones(len(applies)), premium.copy(), applies @ loss
-    solvable = actual > 0
-    for _ in range(max_sweeps):
-        for term in np.flatnonzero(solvable):
-            step = actual[term] / expected[applies[term]].sum()
-            factors[term] *= step
-            expected[applies[term]] *= step
-        if np.allclose((applies @ expected)[solvable], actual[solvable], rtol=1e-13, atol=0):
-            return factors, bool(solvable.all())
-    return factors, False
+def _marginal_totals(applies: np.ndarray, premium: np.ndarray, loss: np.ndarray) -> tuple[np.ndarray, bool]:
+    """Newton's method on the factors' logarithms. A term without losses has no positive factor.
+
+    No step changes a cell's expected loss by more than a factor of e, which keeps it from overshooting.
+    """
+    logarithms, actual = np.zeros(len(applies)), applies @ loss
+    for _ in range(_MAX_STEPS):
+        expected = premium * np.exp(logarithms @ applies)
+        step = np.linalg.lstsq((applies * expected) @ applies.T, applies @ (loss - expected), rcond=None)[0]
+        largest = np.abs(step @ applies).max(initial=0)
+        if largest < 1e-13:
+            break
+        logarithms += step / max(1, largest)
+    return np.exp(logarithms), bool(actual.all() and np.allclose(applies @ expected, actual, rtol=1e-10, atol=0))
 
 
 def cap_renewals(fresh: DataFrame, stored: DataFrame, max_rise: Decimal = Decimal("0.25")) -> DataFrame:

@@ -25,7 +25,8 @@ def load_result(serving: Serving, layout: Layout, folder: str) -> LoadReport:
     """Insert the rows of a result folder whose keys aren't stored yet, all or nothing."""
     require_settings(folder=folder)
     report = serving.insert_absent(layout, read_result(serving.spark, folder, layout))
-    log.info("%s: %d rows offered, %d inserted", layout.name, report.rows_offered, report.rows_inserted)
+    level = logging.INFO if report.rows_offered else logging.WARNING
+    log.log(level, "%s offered %d rows, of which %d were inserted", folder, report.rows_offered, report.rows_inserted)
     return report
 
 

@@ -1,7 +1,7 @@
 """A folder of uploaded CSV files, seen as a table of numbered lines.
 
 An upload is a file, named by its path below the folder. A very large one may instead come as a
-subfolder ``file_name=NAME`` whose parts, in order of their names, make up the file. Uploads must
+subfolder ``file_name=NAME.parts`` whose files, in order of their names, make it up. Uploads must
 appear whole: senders write under a name that starts with ``_`` or ``.`` and then rename.
 """
 
@@ -20,14 +20,14 @@ from pyspark.sql.streaming import DataStreamReader
 from motorbook.errors import require_settings
 from motorbook.files import Files, literal_path
 from motorbook.operators.skew import Lookup
-from motorbook.operators.uploads import Uploads
+from motorbook.operators.uploads import DELIVERY_ORDER, Uploads
 from motorbook.schemas import Layout
 from motorbook.scratch import materialize
 from motorbook.session import for_each
 
 log = logging.getLogger(__name__)
 
-_IN_PARTS = "file_name="
+_IN_PARTS = r"^file_name=([^/]*)\.parts(/|$)"
 _MOVES_PER_THREAD = 10
 _URI_PREFIX = r"^[^:/]+:(//[^/]*)?"
 
@@ -59,7 +59,8 @@ class UploadFolder:
 
     def restore(self, lines: DataFrame) -> None:
         """Write a table of lines back as uploads. Large files are written in parts, by many tasks."""
-        ordered = lines.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
+        named = lines.withColumn("file_name", F.concat("file_name", F.lit(".parts")))
+        ordered = named.repartitionByRange(*DELIVERY_ORDER).sortWithinPartitions(*DELIVERY_ORDER)
         ordered.select("file_name", "line_text").write.partitionBy("file_name").text(self.path)
 
     def move(self, destinations: Iterable[tuple[str, str]]) -> int:
@@ -67,8 +68,8 @@ class UploadFolder:
 
         Nothing is overwritten, and an upload that has already gone is passed over.
         """
-        in_parts = self._files.names(self._base, f"{_IN_PARTS}*")
-        entries = {unquote(entry.removeprefix(_IN_PARTS)): entry for entry in in_parts}
+        in_parts = self._files.names(self._base, "file_name=*.parts")
+        entries = {unquote(re.match(_IN_PARTS, entry)[1]): entry for entry in in_parts}
 
         def move_some(some: Iterable[tuple[str, str]]) -> int:
             return sum(self._move_entry(entries.get(name, name), folder) for name, folder in some)
@@ -101,8 +102,8 @@ def _percent_decoded(text: Column) -> Column:
 def _upload_name() -> Column:
     path = _percent_decoded(F.regexp_replace("uri", _URI_PREFIX, ""))
     below = F.substr(path, F.col("base_length") + 2)
-    whole = _percent_decoded(F.regexp_extract(below, f"^{_IN_PARTS}([^/]*)", 1))
-    return F.when(below.startswith(_IN_PARTS), whole).otherwise(below)
+    whole = _percent_decoded(F.regexp_extract(below, _IN_PARTS, 1))
+    return F.when(below.rlike(_IN_PARTS), whole).otherwise(below)
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:

@@ -58,3 +58,4 @@ def test_a_query_can_be_shown_or_saved(run, spark, warehouses, tmp_path):
 def test_a_faulty_input_ends_with_a_short_message(run):
     complaint = run("premium --policies @/zones/raw/claims --output @/premium", status=1)
     assert "required columns are missing: id, Age" in complaint
+    assert "Path does not exist" in run("risk --policies @/mistyped.csv --output @/risk", status=1)

@@ -17,7 +17,7 @@ def policy_file(tmp_path):
     return write_lines(
         tmp_path / "policies.csv",
         f"Note,{POLICY_HEADER}",
-        '"a ""careful"", old driver",1,61,1,< 1 Year,No,10000.0',
+        '"a ""careful"", old customer",1,61,1,< 1 Year,No,10000.0',
         ",1,61,1,< 1 Year,No,10000.0",
         ",2,30,0,> 2 Years,Yes,60000",
         ",3,30,1,1-2 Year,No,NaN",

@@ -139,6 +139,16 @@ def test_the_factors_balance_every_term(spark, warehouses, warehouse):
         assert expected[book[name]].sum() == pytest.approx(float(terms[name].actual_loss), rel=1e-9)
 
 
+def test_factors_are_found_when_one_account_has_nearly_all_losses(spark):
+    rules = [{}, {"age": 70}, {"vehicle_age": "> 2 Years"}, {"vehicle_damage": "Yes"}, {"previously_insured": 0}]
+    fleet = policy(9, annual_premium=Decimal(10**9), age=70, vehicle_damage="Yes")
+    book = policies(spark, fleet, *[policy(key, **rule) for key, rule in enumerate(rules)])
+    losses = claims(spark, claim("fleet", 9, 8 * 10**8), *[claim(f"C{key}", key, 100 * (key + 1)) for key in range(5)])
+    balanced = balance_surcharges(book, losses)
+    assert balanced.converged
+    assert [row.factor for row in balanced.terms.collect()] == pytest.approx([0.1, 2, 3, 4, 5], rel=1e-8)
+
+
 def test_a_rule_without_losses_is_reported_as_not_converged(spark):
     assert not balance_surcharges(policies(spark, policy(1), policy(2, age=70)), claims(spark, claim("a"))).converged
 

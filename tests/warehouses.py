@@ -133,7 +133,7 @@ class _Inventor(random.Random):
             "extra.csv": ([*usual, "note, \"free\"", ""], 40),
             "short.csv": (usual[:-2], 40),
             "upper.csv": ([name.upper() for name in usual], 20),
-            "bare.csv": (usual, 0),
+            **dict.fromkeys(["bare.csv", "", "_north/é:1.csv"], (usual, 0)),
             **{f"single{number}.csv": (usual, 2) for number in range(6)},
         }
         rows = [("blank.csv", 1, ""), ("blank.csv", 2, "1,2")]
