@@ -54,6 +54,13 @@ _OPTIONS = {
     "--policy-topic": {"required": True},
     "--claims-topic": {"required": True},
     "--kafka": {"metavar": "SERVERS", "help": "the Kafka bootstrap servers"},
+    "--topic-option": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("NAME", "VALUE"),
+        "help": "an option for Spark's connector, such as maxOffsetsPerTrigger or minPartitions",
+    },
     "--batch-messages": {"type": int, "help": "send in order, at most this many messages per batch"},
     "--batch-seconds": {"type": float, "default": 0.0, "help": "the least time from one batch to the next"},
     "--landing": {"required": True, "help": "the folder of raw CSV"},
@@ -76,7 +83,8 @@ def _dialect(given: Namespace) -> Dialect:
 
 
 def _topic(spark: SparkSession, given: Namespace, name: str) -> Topic:
-    return KafkaTopic(spark, given.kafka, name) if given.kafka else FolderTopic(spark, name)
+    options = dict(given.topic_option)
+    return KafkaTopic(spark, given.kafka, name, options) if given.kafka else FolderTopic(spark, name, options)
 
 
 def _serving(spark: SparkSession, given: Namespace) -> Serving:
@@ -174,21 +182,22 @@ def _query(spark: SparkSession, given: Namespace) -> object:
     return {"saved": given.save}
 
 
+_TRANSPORT = "--kafka --topic-option"
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], object], str]] = {
     "premium": (_premium, "--policies --output --multiline"),
     "claims": (_claims, "--branches --policies --output --multiline"),
     "risk": (_risk, "--policies --output --multiline"),
-    "publish": (_publish, "feed locations --topic --kafka --batch-messages --batch-seconds"),
-    "land": (_land, "feed --topic --kafka --landing --strict"),
-    "redrive": (_redrive, "feed --landing --topic --kafka"),
+    "publish": (_publish, f"feed locations --topic {_TRANSPORT} --batch-messages --batch-seconds"),
+    "land": (_land, f"feed --topic {_TRANSPORT} --landing --strict"),
+    "redrive": (_redrive, f"feed --landing --topic {_TRANSPORT}"),
     "load": (_load, "--premium --claims --risk --serving --user"),
     "validate": (_validate, "feed locations --store"),
     "promote": (_promote, "feed --zones"),
     "run-uploads": (_run_uploads, "--zones --serving --user --retries"),
-    "run-topics": (_run_topics, "--policy-topic --claims-topic --kafka --zones --serving --user --retries"),
+    "run-topics": (_run_topics, f"--policy-topic --claims-topic {_TRANSPORT} --zones --serving --user --retries"),
     "status": (_status, "job --zones"),
-    "follow-claims": (_follow_claims, "--topic --kafka --policies --multiline --store"),
-    "follow-risk": (_follow_risk, "--topic --kafka --store"),
+    "follow-claims": (_follow_claims, f"--topic {_TRANSPORT} --policies --multiline --store"),
+    "follow-risk": (_follow_risk, f"--topic {_TRANSPORT} --store"),
     "query": (_query, "name --warehouse --save"),
 }
 

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from motorbook.functions.columns import ratio
 from motorbook.operators.ordered import Ranking
 from motorbook.operators.skew import salted_join
 from motorbook.reports.claims import CUSTOMER_DAY, daily_records
@@ -16,49 +14,48 @@ SIGNALS = ("size", "size_for_customer", "haste", "surge")
 
 
 def claim_signals(valid: DataFrame) -> DataFrame:
-    """Four signals per claim, all logarithms and null where they don't apply.
+    """Four signals per claim. All are logarithms, higher when suspect, and null where they don't apply.
 
-    ``size`` is the amount, and ``size_for_customer`` the amount over the customer's mean of the
-    year before. ``haste`` is how much sooner than usual the claim follows the previous one, and
-    ``surge`` how much fuller than usual the year before was. Usual means the customer's own pace,
-    so a fleet account isn't suspect merely for being large.
+    ``size`` is the amount. ``size_for_customer`` compares it with the customer's claims of the year
+    before, among which one average claim is counted so that a thin record isn't taken at its word.
+    ``haste`` is how unlikely so short a gap to their previous claim is, and ``surge`` how much fuller
+    than usual the year before was. Both go by the customer's own pace in the years in which they
+    claim, so a fleet account isn't suspect for being large, nor anyone for a mistyped year.
     """
     claims = materialize(valid.select("claim_id", "customer_id", "claim_amount", "claim_date"))
+    asked = claims.withColumn("claim_amount", F.greatest("claim_amount", F.lit(0)))
+    average = float(asked.agg(F.avg("claim_amount")).first()[0] or 1)
+
     customer = Window.partitionBy("customer_id")
-    active_days = F.datediff(F.max("claim_date").over(customer), F.min("claim_date").over(customer))
-    usual_gap = F.greatest(active_days, F.lit(365)) / F.sum("claims").over(customer)
-    history = salted_join(claims, daily_records(claims).withColumn("usual_gap", usual_gap), CUSTOMER_DAY)
+    yearly = F.sum("claims").over(customer) / F.size(F.collect_set(F.year("claim_date")).over(customer))
+    history = salted_join(claims, daily_records(asked).withColumn("yearly", yearly), CUSTOMER_DAY)
+
     size = F.log("claim_amount")
+    usual_size = F.log((F.col("prior_amount") + average) / (F.col("prior_claims") + 1))
+    gap = F.when(F.col("claims") > 1, 0).otherwise(F.col("days_since_previous"))
     return history.select(
         *claims.columns,
         size.alias("size"),
-        (size - F.log(ratio("prior_amount", "prior_claims"))).alias("size_for_customer"),
-        (F.log1p("usual_gap") - F.log1p("days_since_previous")).alias("haste"),
-        (F.log1p("prior_claims") - F.log1p(365 / F.col("usual_gap"))).alias("surge"),
+        (size - usual_size).alias("size_for_customer"),
+        (-F.log(1 - F.exp(-(gap + 1) * F.col("yearly") / 365))).alias("haste"),
+        (F.log1p("prior_claims") - F.log1p("yearly")).alias("surge"),
     )
 
 
 def rank_anomalies(valid: DataFrame) -> DataFrame:
     """Every claim with its ``anomaly_score``, its ``main_signal`` and its ``review_rank`` from 1.
 
-    The score is the Mahalanobis distance of the claim's signals from those of all claims, so an
-    unusual combination counts even when no single signal is extreme.
+    The score adds up how many standard deviations each signal lies above its mean, so several raised
+    signals count as much as one extreme. A claim that is unusually small or slow scores nothing.
     """
     signals = materialize(claim_signals(valid))
-    means = signals.agg(*[F.avg(name) for name in SIGNALS]).first()
-    centred = signals.withColumns(
-        {name: F.coalesce(F.col(name) - (mean or 0.0), F.lit(0.0)) for name, mean in zip(SIGNALS, means)}
-    )
-    products = [F.col(one) * F.col(other) for one in SIGNALS for other in SIGNALS]
-    moments = centred.agg(*[F.avg(product) for product in products]).first()
-    covariance = np.array([value or 0.0 for value in moments]).reshape(len(SIGNALS), -1)
-    covariance += 1e-9 * np.eye(len(SIGNALS))
-
-    squared = sum(product * float(weight) for product, weight in zip(products, np.linalg.inv(covariance).flat))
-    deviations = [
-        F.struct((F.abs(name) / float(spread)).alias("deviation"), F.lit(name).alias("name"))
-        for name, spread in zip(SIGNALS, np.sqrt(covariance.diagonal()))
-    ]
-    score = F.rint(F.sqrt(F.abs(squared)) * 10_000) / 10_000
-    scored = centred.withColumns({"anomaly_score": score, "main_signal": F.greatest(*deviations)["name"]})
+    moments = signals.agg(*[F.array(F.avg(name), F.stddev_pop(name)) for name in SIGNALS]).first()
+    excesses = {
+        name: F.greatest((F.col(name) - (mean or 0.0)) / max(spread or 0.0, 1e-6), F.lit(0.0))
+        for name, (mean, spread) in zip(SIGNALS, moments)
+    }
+    highest = F.greatest(*excesses.values())
+    leading = [F.when((excess == highest) & (excess > 0), name) for name, excess in excesses.items()]
+    score = F.rint(sum(excesses.values()) * 10_000) / 10_000
+    scored = signals.withColumns({"anomaly_score": score, "main_signal": F.coalesce(*leading, F.lit("none"))})
     return Ranking(scored.drop(*SIGNALS), [F.desc("anomaly_score"), "claim_id"]).with_place("review_rank")

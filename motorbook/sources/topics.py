@@ -77,17 +77,21 @@ class FolderTopic:
 
     Each batch is written under a hidden name and then renamed to ``batch_no=N``, so consumers see
     whole batches, in order. Any Parquet table of messages can be consumed this way.
+
+    A consumer takes all that is new at once, unless ``options`` set ``maxBytesPerTrigger`` or
+    ``maxFilesPerTrigger``. Those go by the files' dates, so they suit only consumers such as landing,
+    to which the order of arrival makes no difference.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None):
         require_settings(topic=path)
         self.spark = spark
         self.path = path.rstrip("/")
+        self.options = {"recursiveFileLookup": "true", **(options or {})}
         self._files = Files(spark)
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true")
-        return reader.parquet(literal_path(self.path))
+        return self.spark.readStream.schema(MESSAGE_SCHEMA).options(**self.options).parquet(literal_path(self.path))
 
     def sent(self) -> DataFrame:
         """The messages that were sent or forwarded here, each with its ``batch_no``."""

@@ -34,7 +34,8 @@ def test_from_files_to_the_serving_tables_step_by_step(run):
 def test_through_the_topics(run):
     assert run("publish policy @/zones/raw/policy/p.csv --topic @/policy --batch-messages 1") == {"sent": 2}
     assert run("publish claims @/zones/raw/claims --topic @/claims") == {"sent": 1}
-    assert run("land policy --topic @/policy --landing @/landed --strict")["landed"] == 2
+    landing = run("land policy --topic @/policy --topic-option maxFilesPerTrigger 1 --landing @/landed --strict")
+    assert landing == {"consumed": 2, "landed": 2, "quarantined": 0}
     assert run("risk --policies @/landed --output @/risk")["counts"]["output_rows"] == 2
     loads = run("run-topics --policy-topic @/policy --claims-topic @/claims --zones @/zones --serving @/serving")
     assert [load["rows_inserted"] for load in loads.values()] == [2, 1, 2]

@@ -116,10 +116,12 @@ def test_a_planted_claim_is_ranked_first_for_review(spark):
         claim(f"C{key}", key % 40, invent.randrange(800, 1200), claim_date=date(2022, 1, 1) + timedelta(key * 2))
         for key in range(400)
     ]
-    odd = [claim("planted", 3, 900_000, claim_date=date(2023, 2, 12)), claim("refund", 4, -50), claim("only", 99, 0)]
-    ranked = rows_of(rank_anomalies(claims(spark, *ordinary, *odd)), "review_rank", "anomaly_score", "claim_id")
-    ranks, scores, ids = zip(*ranked)
-    assert ids[0] == "planted" and ranks == tuple(range(1, 404)) and list(scores) == sorted(scores, reverse=True)
+    planted = [claim("large", 3, 900_000, claim_date=date(2023, 2, 12))]
+    harmless = [claim("refund", 4, -50), claim("only", 99, 0), claim("mistyped", 5, 900, claim_date=date(2099, 1, 1))]
+    ranked = rank_anomalies(claims(spark, *ordinary, *planted, *harmless))
+    ranks, scores, ids = zip(*rows_of(ranked, "review_rank", "anomaly_score", "claim_id"))
+    assert ranks == tuple(range(1, 405)) and list(scores) == sorted(scores, reverse=True)
+    assert ids[0] == "large" and scores[ids.index("mistyped")] == 0
 
 
 @pytest.mark.parametrize("warehouse", ["small", "awkward"])
