@@ -112,7 +112,8 @@ def _claims(spark: SparkSession, given: Namespace) -> object:
 def _publish(spark: SparkSession, given: Namespace) -> object:
     """Send each record of CSV files as a JSON message."""
     pace = None if given.batch_messages is None else Pace(given.batch_messages, given.batch_seconds)
-    return {"sent": publish(given.locations, _FEEDS[given.feed], _topic(spark, given, given.topic), pace)}
+    topic = _topic(spark, given, given.topic)
+    return {"sent": publish(given.locations, _FEEDS[given.feed], topic, pace, given.multiline)}
 
 
 def _land(spark: SparkSession, given: Namespace) -> object:
@@ -187,7 +188,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], object], str]] =
     "premium": (_premium, "--policies --output --multiline"),
     "claims": (_claims, "--branches --policies --output --multiline"),
     "risk": (_risk, "--policies --output --multiline"),
-    "publish": (_publish, f"feed locations --topic {_TRANSPORT} --batch-messages --batch-seconds"),
+    "publish": (_publish, f"feed locations --multiline --topic {_TRANSPORT} --batch-messages --batch-seconds"),
     "land": (_land, f"feed --topic {_TRANSPORT} --landing --strict"),
     "redrive": (_redrive, f"feed --landing --topic {_TRANSPORT}"),
     "load": (_load, "--premium --claims --risk --serving --user"),

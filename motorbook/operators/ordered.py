@@ -133,11 +133,12 @@ class Ranking:
         stamps = {"_slice": F.spark_partition_id(), "_stamp": F.monotonically_increasing_id()}
         self._columns = rows.columns
         self._stamped = materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(stamps))
-        slices = self._stamped.groupBy("_slice").agg(F.count("*").alias("rows"), F.max("_stamp").alias("last"))
-        slices = sorted(slices.collect())
-        self._last_places = list(accumulate(part.rows for part in slices))
-        self._shifts = [place - part.last for place, part in zip(self._last_places, slices)]
-        self.size = sum(part.rows for part in slices)
+        counted = self._stamped.groupBy("_slice").agg(F.count("*"), F.max("_stamp"))
+        slices = {number: (size, last_stamp) for number, size, last_stamp in counted.collect()}
+        sizes, last_stamps = zip(*(slices.get(number, (0, 0)) for number in range(max(slices, default=0) + 1)))
+        self._last_places = list(accumulate(sizes))
+        self._shifts = [place - stamp for place, stamp in zip(self._last_places, last_stamps)]
+        self.size = sum(sizes)
 
     def with_place(self, name: str) -> DataFrame:
         shifts = array_of(self._shifts, "bigint")

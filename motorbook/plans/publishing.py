@@ -4,46 +4,63 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorbook.errors import require_each
+from motorbook.functions.columns import array_of
+from motorbook.functions.json_text import encode_object, wire_text
+from motorbook.operators.conform import merge_sources
 from motorbook.operators.pacing import Pace
 from motorbook.operators.uploads import DELIVERY_ORDER, Uploads
 from motorbook.schemas import Layout
 from motorbook.session import for_each
+from motorbook.sources.csv_files import MULTILINE, read_text
 from motorbook.sources.topics import Topic
 from motorbook.sources.upload_files import UploadFolder
 
 log = logging.getLogger(__name__)
 
 
-def publish(locations: Sequence[str], feed: Layout, topic: Topic, pace: Pace | None = None) -> int:
+def publish(
+    locations: Sequence[str], feed: Layout, topic: Topic, pace: Pace | None = None, multiline: bool = False
+) -> int:
     """Publish the policy file, or every branch's claim file, on one topic, and count the messages.
 
-    Each location is a CSV file or a folder of them.
+    Each location is a CSV file or a folder of them. With ``multiline``, quoted values may hold line
+    breaks, but files can't be split and those of one location must have the same header.
     """
     require_each("location", locations)
+    spark = topic.spark
 
-    def lines(place: int) -> DataFrame:
-        """Branches may use the same file names, so each name is prefixed with its location's place."""
-        found = UploadFolder(topic.spark, locations[place]).lines()
-        return found.withColumn("file_name", F.concat(F.lit(f"{place:06d}/"), "file_name"))
+    def payloads(location: str) -> DataFrame:
+        if multiline:
+            return _multiline_payloads(spark, location)
+        return UploadFolder(spark, location).uploads(feed).payloads()
 
-    all_lines = reduce(DataFrame.union, for_each(topic.spark, range(len(locations)), lines))
-    return publish_lines(all_lines, feed, topic, pace)
+    return _send(for_each(spark, locations, payloads), topic, pace)
 
 
 def publish_lines(lines: DataFrame, feed: Layout, topic: Topic, pace: Pace | None = None) -> int:
-    """Publish a table of CSV lines: all tasks at once, or in file order if there is a pace."""
-    payloads = Uploads(lines, feed).payloads()
-    batches = (rows.sort(*DELIVERY_ORDER) for rows in pace.batches(payloads, DELIVERY_ORDER)) if pace else [payloads]
-    sent = 0
-    for batch in batches:
-        counted = Observation()
-        topic.send(batch.observe(counted, F.count("*").alias("messages")))
-        sent += counted.get["messages"]
-    log.info("sent %d %s messages", sent, feed.name)
+    """Like ``publish``, for files that are kept as a table of lines."""
+    return _send([Uploads(lines, feed).payloads()], topic, pace)
+
+
+def _multiline_payloads(spark: SparkSession, location: str) -> DataFrame:
+    text = read_text(spark, location, MULTILINE)
+    values = F.transform(F.array("*"), wire_text)
+    return text.select(
+        "_metadata.file_name",
+        F.monotonically_increasing_id().alias("line_no"),
+        encode_object(F.map_from_arrays(array_of(text.columns), values)).alias("payload"),
+    )
+
+
+def _send(sources: Sequence[DataFrame], topic: Topic, pace: Pace | None) -> int:
+    """From all tasks at once, or in the order of the sources and their files if there is a pace."""
+    payloads, order = merge_sources(sources), ["source_rank", *DELIVERY_ORDER]
+    batches = (batch.sort(*order) for batch in pace.batches(payloads, order)) if pace else [payloads]
+    sent = sum(map(topic.send, batches))
+    log.info("sent %d messages", sent)
     return sent

@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Mapping
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from motorbook.errors import ConcurrentChangeError, require_settings
@@ -29,8 +29,8 @@ class Topic(Protocol):
     def stream(self) -> DataFrame:
         """The messages as a streaming DataFrame, from the earliest on first use."""
 
-    def send(self, payloads: DataFrame) -> None:
-        """Append the ``payload`` column as new, keyless messages."""
+    def send(self, payloads: DataFrame) -> int:
+        """Append the ``payload`` column as new, keyless messages, and count them."""
 
     def forward(self, messages: DataFrame, label: str) -> None:
         """Append another topic's messages. A retry of the same batch passes the same label."""
@@ -64,12 +64,17 @@ class KafkaTopic:
         options = {"subscribe": self.name, "startingOffsets": "earliest", **self.options}
         return self.as_messages(self.spark.readStream.load(format="kafka", **options))
 
-    def send(self, payloads: DataFrame) -> None:
-        records = payloads.select(F.col("payload").alias("value"))
-        records.write.save(format="kafka", mode="append", topic=self.name, **self.options)
+    def send(self, payloads: DataFrame) -> int:
+        """Spark's Kafka writer reports no observed counts, so counting takes a pass of its own."""
+        self._write(payloads)
+        return payloads.count()
 
     def forward(self, messages: DataFrame, label: str) -> None:
-        self.send(messages)
+        self._write(messages)
+
+    def _write(self, messages: DataFrame) -> None:
+        records = messages.select(F.col("payload").alias("value"))
+        records.write.save(format="kafka", mode="append", topic=self.name, **self.options)
 
 
 class FolderTopic:
@@ -100,10 +105,12 @@ class FolderTopic:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(literal_path(self.path))
 
-    def send(self, payloads: DataFrame) -> None:
+    def send(self, payloads: DataFrame) -> int:
         offset = F.monotonically_increasing_id() + self._next_offset()
         stamped = payloads.withColumns({"msg_offset": offset, "sent_at": F.current_timestamp()})
-        self._append(stamped, uuid.uuid4().hex)
+        counted = Observation()
+        self._append(stamped.observe(counted, F.count("*").alias("messages")), uuid.uuid4().hex)
+        return counted.get["messages"]
 
     def forward(self, messages: DataFrame, label: str) -> None:
         if not self._files.count(self.path, f"batch_no=*/_label-{label}"):

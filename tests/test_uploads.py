@@ -7,6 +7,7 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
 from motorbook.errors import MissingSettingError
@@ -62,6 +63,12 @@ def test_branches_are_published_uncleaned_by_their_own_headers(topic, tmp_path):
         publish([north, None], CLAIM, topic)
 
 
+def test_quoted_line_breaks_are_published_when_asked_for(topic, tmp_path):
+    noted = write_lines(tmp_path / "noted.csv", "id,a.note", '1," two', '""lines"""', "2,", "3", ending="\r\n")
+    assert publish([noted], POLICY, topic, Pace(2), multiline=True) == 3
+    assert [record["a.note"].splitlines() for record in published(topic)] == [[" two", '"lines"'], [], []]
+
+
 @pytest.mark.parametrize("pace", [None, Pace(5)])
 def test_a_file_with_only_a_header_sends_nothing(topic, tmp_path, pace):
     assert publish([write_lines(tmp_path / "none.csv", POLICY_HEADER)], POLICY, topic, pace) == 0
@@ -95,6 +102,16 @@ def test_kafka_is_read_from_the_start_with_offsets_that_are_unique(spark, monkey
     }
 
 
+def test_kafka_gets_keyless_values_and_they_are_counted(spark, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **options: written.append((writer._df, options)))
+    feed = write_lines(tmp_path / "policies.csv", "id", "1", "2")
+    assert publish([feed], POLICY, KafkaTopic(spark, "servers", "policy")) == 2
+    ((records, options),) = written
+    assert (records.columns, options["format"], options["topic"]) == (["value"], "kafka", "policy")
+    assert rows_of(records) == [(b'{"id":"1"}',), (b'{"id":"2"}',)]
+
+
 def names(folder):
     return sorted(path.name for path in Path(folder).glob("*.csv"))
 
