@@ -13,6 +13,7 @@ from motorbook.operators.survivors import first_per_key
 from motorbook.operators.uploads import DELIVERY_ORDER
 from motorbook.schemas import CLAIM, TOTAL
 from motorbook.scratch import materialize
+from motorbook.session import side_by_side
 from motorbook.sources.store import Store, Table
 
 
@@ -59,8 +60,8 @@ class IncrementalTotals:
             repeats = delivered.attach(change.read(SEEN), "left_semi").distinct()
             new = materialize(delivered.table.join(repeats, "claim_id", "left_anti"))
             added = claimants(drop_incomplete(new, CLAIM), policies).where("is_known")
-            change.append(SEEN, new)
-            change.append(TOTALS, added.withColumns({"opening_total": F.lit(0), "added_claims": F.col("claims")}))
+            added = added.withColumns({"opening_total": F.lit(0), "added_claims": F.col("claims")})
+            side_by_side(change.spark, lambda: change.append(SEEN, new), lambda: change.append(TOTALS, added))
 
     def read(self) -> DataFrame:
         return self.store.read(TOTALS)

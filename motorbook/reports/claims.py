@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from motorbook.functions.columns import money_sum, or_zero, quotient, ratio
 from motorbook.operators.ordered import Ranking
-from motorbook.operators.skew import salted_join
+from motorbook.operators.skew import Lookup, hot_key_test
 from motorbook.schemas import TOTAL
 from motorbook.scratch import materialize
 
@@ -46,37 +46,44 @@ def concentration(totals: DataFrame, bands: int = 100) -> DataFrame:
     return banded.withColumn("cumulative_share", ratio(total.over(so_far), total.over(overall)))
 
 
-def daily_records(claims: DataFrame, days: int = 365) -> DataFrame:
-    """Per customer and day of loss: that day's ``claims``, and the record of the ``days`` before.
-
-    Claims of one day don't count for each other, so the window runs over a customer's days rather
-    than their claims. That bounds it by the calendar, even for a fleet account.
-    """
-    timeline = Window.partitionBy("customer_id").orderBy("day")
+def _record(claims: Column, amount: Column, days: int) -> dict[str, Column]:
+    """The record before each row's day, for rows that each stand for some claims and their amount."""
+    day = F.unix_date("claim_date")
+    timeline = Window.partitionBy("customer_id").orderBy(day)
     until_today = timeline.rangeBetween(Window.unboundedPreceding, -1)
     too_old = timeline.rangeBetween(Window.unboundedPreceding, -days - 1)
 
-    def trailing(name: str, data_type: str) -> Column:
-        """Two growing frames take one addition per day, where a sliding frame re-adds a whole year."""
-        recent, old = (or_zero(F.sum(name).over(frame), data_type) for frame in (until_today, too_old))
+    def trailing(value: Column, data_type: str) -> Column:
+        """Two growing frames take one addition per row, where a sliding frame re-adds a whole year."""
+        recent, old = (or_zero(F.sum(value).over(frame), data_type) for frame in (until_today, too_old))
         return (recent - old).cast(data_type)
 
-    return (
-        claims.groupBy(*CUSTOMER_DAY)
-        .agg(F.count("*").alias("claims"), F.sum("claim_amount").alias("amount"))
-        .withColumn("day", F.unix_date("claim_date"))
-        .select(
-            *CUSTOMER_DAY,
-            "claims",
-            trailing("claims", "bigint").alias("prior_claims"),
-            trailing("amount", TOTAL).alias("prior_amount"),
-            (F.col("day") - F.lag("day").over(timeline)).alias("days_since_previous"),
-        )
-    )
+    return {
+        "prior_claims": trailing(claims, "bigint"),
+        "prior_amount": trailing(amount, TOTAL),
+        "days_since_previous": F.datediff("claim_date", F.max("claim_date").over(until_today)),
+    }
+
+
+def daily_records(claims: DataFrame, days: int = 365) -> DataFrame:
+    """Per customer and day of loss: that day's ``claims``, and the record of the ``days`` before.
+
+    The window runs over a customer's days rather than their claims, so the calendar bounds it.
+    """
+    daily = claims.groupBy(*CUSTOMER_DAY).agg(F.count("*").alias("claims"), F.sum("claim_amount").alias("amount"))
+    return daily.withColumns(_record(F.col("claims"), F.col("amount"), days)).drop("amount")
 
 
 def with_trailing_record(valid: DataFrame, days: int = 365) -> DataFrame:
-    """Add the count and sum of the customer's claims in the ``days`` before, and the gap to the last."""
-    claims = materialize(valid)
-    joined = salted_join(claims, daily_records(claims, days), CUSTOMER_DAY)
-    return joined.select(*valid.columns, "prior_claims", "prior_amount", "days_since_previous")
+    """Add the count and sum of the customer's claims in the ``days`` before, and the gap to the last.
+
+    Ordinary customers take one window. Claims of one day don't count for each other, so those of a
+    fleet account can stay where they are and look up the record of their day.
+    """
+    claims, record = materialize(valid), _record(F.lit(1), F.col("claim_amount"), days)
+    is_fleet = hot_key_test(claims, ["customer_id"])
+    if is_fleet is None:
+        return claims.withColumns(record)
+    fleets = claims.where(is_fleet)
+    fleet_days = Lookup(daily_records(fleets, days).drop("claims"), CUSTOMER_DAY)
+    return claims.where(~is_fleet).withColumns(record).unionByName(fleet_days.attach(fleets))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from motorbook.sources.upload_files import UploadFolder, number_lines
 from motorbook.sources.zones import VERDICTS, Zones, rows_table
 from motorbook.streaming.runner import drain_into
 
+log = logging.getLogger(__name__)
+
 _TO_MOVE = Table("to_move", "file_name string, accepted boolean")
 
 
@@ -41,6 +45,8 @@ def promote(spark: SparkSession, zones: Zones, feed: Layout) -> int:
             for name, accepted in change.read(_TO_MOVE).toLocalIterator()
         )
         change.clear(_TO_MOVE)
+    if left := Files(spark).count(raw.path, "[^_.]*"):
+        log.warning("%d entries stay in %s: they are empty, reuse a name, or have just arrived", left, raw.path)
     return moved
 
 

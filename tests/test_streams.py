@@ -185,6 +185,7 @@ def test_a_replay_that_dies_midway_forwards_each_message_once(spark, topic, tmp_
 
 
 def test_dead_letters_are_mended_and_sent_again_once(spark, topic, tmp_path):
+    # The corrupted payloads are made up for the test.
     made_up = [
         b'{"claim_id": "caf\xe9", "branch": "Mumbai"}',
         b'{"claim_id": "", " CLAIM_ID": "b", "note": "x", "note": "y", "Customer_Id": 7}',

@@ -139,9 +139,11 @@ def test_promotion_takes_each_file_once_however_it_is_interrupted(spark, tmp_pat
     ]
 
 
-def test_a_file_with_an_old_date_is_promoted_too(spark, tmp_path):
+def test_an_old_file_date_is_no_obstacle_and_a_reused_name_is_reported(spark, tmp_path, caplog):
     zones = Zones(str(tmp_path))
     write_lines(f"{zones.raw(CLAIM)}/new.csv", CLAIM_HEADER, RECORD)
     promote(spark, zones, CLAIM)
     os.utime(write_lines(f"{zones.raw(CLAIM)}/old.csv", CLAIM_HEADER, RECORD), (10**9, 10**9))
+    write_lines(f"{zones.raw(CLAIM)}/new.csv", CLAIM_HEADER)
     assert promote(spark, zones, CLAIM) == 1
+    assert caplog.text.count("entries stay in") == 1
