@@ -77,14 +77,14 @@ class Files:
         finally:
             stream.close()
 
-    def create(self, path: str, text: str = "") -> bool:
+    def create(self, path: str, content: str | bytes = "") -> bool:
         """Make a file that appears whole or not at all. False if the path is already taken."""
         folder, _, name = path.rpartition("/")
         draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
         system, location = self._locate(draft)
         stream = system.create(location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         created = self.move(draft, path)

@@ -5,11 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorbook.functions.columns import array_of
-from motorbook.scratch import materialize
+from motorbook.scratch import materialize_measured
 from motorbook.session import shuffle_partitions
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
@@ -75,7 +75,8 @@ def salted_join(
     counts = array_of((math.ceil(share * all_pieces) for share in shares.values()), "int")
     pieces_by_key = F.map_from_arrays(array_of(shares, "bigint"), counts)
     pieces = F.when(key_hash.isin(*shares), pieces_by_key[key_hash]).otherwise(1)
-    spread = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    spread = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), pieces))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
@@ -95,10 +96,9 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
-        measured = Observation()
-        self.table = materialize(table.observe(measured, F.sum(_row_bytes(table)).alias("bytes")))
+        self.table, measured = materialize_measured(table, bytes=F.sum(_row_bytes(table)))
         self.keys = list(keys)
-        self.bytes = measured.get["bytes"] or 0
+        self.bytes = measured["bytes"] or 0
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         if self.bytes <= BROADCAST_LIMIT_BYTES:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterable, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,6 +34,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialize``, together with aggregates that are taken while the rows are written."""
+    observation = Observation()
+    table = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
+    return table, observation.get
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
     """A handful of figures as a table of literals, which needs no Python workers to be read."""
     records = [F.struct(*map(F.lit, row)).cast(StructType.fromDDL(schema)) for row in rows]
