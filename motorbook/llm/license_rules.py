@@ -139,7 +139,7 @@ def _notices() -> list[tuple[str, str, str]]:
 
 
 # A notice opens with a grant that isn't denied, or directly follows another notice as its alternative.
-NOTICE_OPENING = r"(?:\b(?<!\b(?:not|never|no longer|n t) )licensed under|\G (?:or|and)) (?:(?:either|the|an?) )*"
+NOTICE_OPENING = r"(?:\b(?<!(?:not|never|no longer|n t) )licensed under|\G (?:or|and)) (?:(?:either|the|an?) )*"
 
 _NOTICES = _notices()
 NOTICE_SENTENCES = {f"notice:{name}": f"(?:{wording})(?: license)?" for name, _, wording in _NOTICES}
