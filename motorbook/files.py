@@ -12,6 +12,8 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+_temporary_folders: set[str] = set()
+
 
 def literal_path(path: str) -> str:
     """The path with its glob characters escaped, for Spark's readers."""
@@ -105,10 +107,25 @@ class Files:
             return False
         raise OSError(f"could not move {source} to {target}")
 
+    def make_folder(self, path: str) -> None:
+        system, location = self._locate(path)
+        system.mkdirs(location)
+
     def temporary_folder(self, parent: str, label: str) -> str:
         """Make a new, uniquely named folder in ``parent`` that goes when the application ends."""
         path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
         system, location = self._locate(path)
         system.mkdirs(location)
         system.deleteOnExit(location)
+        _temporary_folders.add(path)
         return path
+
+    def remove_temporary(self, path: str) -> None:
+        """Remove one of this application's temporary folders, or a part of one, early. Nothing else is accepted."""
+        steps = path.split("/")
+        if ".." in steps or _temporary_folders.isdisjoint("/".join(steps[: end + 1]) for end in range(len(steps))):
+            raise ValueError(f"{path} is not in a temporary folder that this application made")
+        system, location = self._locate(path)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+        _temporary_folders.discard(path)

@@ -6,45 +6,56 @@ number of edges never grows, and a chain of length n takes about log n passes ra
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorbook.operators.skew import salted_join
-from motorbook.scratch import materialize
+from motorbook.scratch import materialize, release
+from motorbook.session import shuffle_partitions
+
+Join = Callable[..., DataFrame]
 
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     """Each linked ``node`` with its ``component`` (the lowest node in it) and that one's ``size``."""
     ordered = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     edges = materialize(ordered.where(F.col("high") != F.col("low")).distinct())
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges), probe=edges))
+    only_stars, join = _shape(edges)
+    while not only_stars:
+        edges, earlier = materialize(_small_star(_large_star(edges, join), join)), edges
+        release(earlier)
+        only_stars, join = _shape(edges)
 
     leaves = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     sizes = leaves.groupBy("component").agg((F.count("*") + 1).alias("size"))
     centres = sizes.withColumn("node", F.col("component"))
-    return salted_join(leaves, sizes, ["component"]).unionByName(centres).select("node", "component", "size")
+    return join(leaves, sizes, ["component"]).unionByName(centres).select("node", "component", "size")
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, join: Join) -> DataFrame:
     """Each node hands its higher neighbours to its lowest one."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return salted_join(edges, lowest, ["low"], "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    return join(edges, lowest, ["low"], "left").select("high", F.coalesce("lowest", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame, probe: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, join: Join) -> DataFrame:
     """Each node keeps its lowest neighbour and hands its other lower ones to it."""
-    joined = salted_join(edges, _lowest_neighbours(edges), ["high"], probe=probe)
+    joined = join(edges, _lowest_neighbours(edges), ["high"])
     high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(high.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other edge."""
+def _shape(edges: DataFrame) -> tuple[bool, Join]:
+    """Whether every node with a lower neighbour has no other edge, and the join that the busiest node calls for."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
     nodes = ends.groupBy("node").agg(F.max("is_high").alias("has_lower"), F.count("*").alias("edges"))
-    return nodes.where((F.col("has_lower") == 1) & (F.col("edges") > 1)).isEmpty()
+    unsettled = F.count_if((F.col("has_lower") == 1) & (F.col("edges") > 1))
+    has_hub = F.max("edges") * 4 * shuffle_partitions(edges.sparkSession) >= F.sum("edges")
+    only_stars, salted = nodes.agg(unsettled == 0, has_hub).first()
+    return only_stars, salted_join if salted else type(edges).join

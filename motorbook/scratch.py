@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +17,9 @@ from motorbook.errors import MissingSettingError
 from motorbook.files import Files
 from motorbook.session import is_local
 
+_short_lived: ContextVar[list[DataFrame]] = ContextVar("short_lived")
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, label: str = "work") -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application.
@@ -28,10 +34,12 @@ def scratch_folder(spark: SparkSession, label: str = "work") -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return them as a written table, cut off from their lineage."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(f"{folder}/rows")
+    table = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folder_of[table] = folder
+    _short_lived.get([]).append(table)
+    return table
 
 
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -41,6 +49,25 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
     return table, observation.get
 
 
+def release(*tables: DataFrame) -> None:
+    """Free the files of tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        if folder := _folder_of.pop(table, None):
+            Files(table.sparkSession).remove_temporary(folder)
+
+
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Release whatever is materialized within the block at its end."""
+    tables: list[DataFrame] = []
+    outer = _short_lived.set(tables)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        release(*tables)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
     """A handful of figures as a table of literals, which needs no Python workers to be read."""
     records = [F.struct(*map(F.lit, row)).cast(StructType.fromDDL(schema)) for row in rows]

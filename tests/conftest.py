@@ -32,9 +32,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def warehouses(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+def samples() -> str:
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("TEST_DATA_DIR must name the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def warehouses(tmp_path_factory: pytest.TempPathFactory, samples: str) -> dict[str, str]:
     """Folders of tables by name: two sample books, a book of awkward rows and one without rows."""
-    samples = os.environ["TEST_DATA_DIR"]
     return {
         "small": f"{samples}/sf0.001",
         "medium": f"{samples}/sf0.01",

@@ -2,7 +2,9 @@
 
 import random
 import re
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import Window
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from motorbook import scratch
 from motorbook.errors import MissingSettingError
+from motorbook.files import Files
 from motorbook.operators import skew
 from motorbook.operators.components import connected_components
 from motorbook.operators.ordered import Ranking, in_order, position, predecessor, running_max, running_sum
@@ -129,6 +132,19 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in written.inputFiles())
 
 
+def test_short_lived_tables_are_freed_and_nothing_else_can_be_removed(spark, tmp_path):
+    def written():
+        return Path(urlparse(scratch.materialize(spark.range(3)).inputFiles()[0]).path)
+
+    lasting = written()
+    with scratch.short_lived_tables():
+        passing = [written(), *side_by_side(spark, written)]
+    assert lasting.exists() and not any(path.exists() for path in passing)
+    for foreign in (str(tmp_path), f"{scratch.scratch_folder(spark)}/.."):
+        with pytest.raises(ValueError, match="not in a temporary folder"):
+            Files(spark).remove_temporary(foreign)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
