@@ -1,19 +1,21 @@
 """Who takes up an offer, who claims, and how much: three generalized linear models on rating factors.
 
-Examples that agree in every factor are first added up to one weighted cell, so the fit's few passes
-run over cells rather than over the book. The outcome is a rating table, which scores rows with
-plain expressions. Null, rare and unseen values simply have no effect in it.
+Examples that agree in every factor are first added up to one weighted cell, so the passes of L-BFGS
+run over sparse cells rather than over the book. The outcome is a rating table with an effect for every
+level that was seen, which scores rows with plain expressions. Null and unseen values have no effect.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import math
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,8 +42,11 @@ _POLICY_FACTORS = {
 }
 _CLAIM_FACTORS = {**_POLICY_FACTORS, "branch": "branch", "year": "year(claim_date)"}
 
-# Only the commonest levels get an effect of their own, which bounds the size of a model.
-_MAX_LEVELS = 500
+MAX_ITERATIONS = 1000
+_CELLS_PER_TASK = 250_000
+
+# Where all labels are alike the log odds are infinite.
+_MAX_INTERCEPT = 30.0
 
 # The ridge penalty, in examples. It shrinks the effects of rare levels and fades as the data grows.
 _PRIOR_WEIGHT = 15.0
@@ -69,6 +74,7 @@ class RatingTable:
     target: Target
     intercept: float
     effects: Mapping[str, Mapping[str, float]]
+    converged: bool = True
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the prediction to clean rows."""
@@ -130,8 +136,11 @@ def train(rows: DataFrame, customer: str, target: Target, path: str) -> Training
         .groupBy(*[F.expr(value).alias(factor) for factor, value in target.factors.items()])
         .agg(F.count("*").alias("examples"), F.avg("label").alias("label"))
     )
-    examples, label_sum = cells.agg(F.sum("examples"), F.sum(F.col("label") * F.col("examples"))).first()
-    model = _fit(cells, examples, target) if examples else RatingTable(target, 0.0, {})
+    weight = F.col("examples")
+    n_cells, examples, label_sum = cells.agg(F.count("*"), F.sum(weight), F.sum(F.col("label") * weight)).first()
+    model = _fit(cells, n_cells, examples, target) if examples else RatingTable(target, 0.0, {})
+    if not model.converged:
+        log.warning("the fit for %s did not converge within %d iterations", path, MAX_ITERATIONS)
     model.save(rows.sparkSession, path)
 
     measure = chance_quality if target.is_chance else amount_quality
@@ -141,21 +150,23 @@ def train(rows: DataFrame, customer: str, target: Target, path: str) -> Training
     return Training(model, model.score(book), quality)
 
 
-def _fit(cells: DataFrame, examples: int, target: Target) -> RatingTable:
+def _fit(cells: DataFrame, n_cells: int, examples: int, target: Target) -> RatingTable:
     named = [F.expr(f"'{factor}=' || string({factor})") for factor in target.factors]
     described = cells.select(F.array_compact(F.array(*named)).alias("levels"), "examples", "label")
-    frequencies = described.select(F.explode("levels").alias("level"), "examples").groupBy("level").sum()
-    levels = [row.level for row in frequencies.orderBy(F.desc("sum(examples)"), "level").take(_MAX_LEVELS)]
+    if target.is_chance:
+        described = described.selectExpr(
+            "levels", "stack(2, examples * label, 1D, examples * (1 - label), 0D) AS (examples, label)"
+        ).where("examples > 0")
+    levels = sorted(level for (level,) in described.select(F.explode("levels")).distinct().collect())
 
     indicators = CountVectorizerModel.from_vocabulary(levels, inputCol="levels", outputCol="features")
-    regression = GeneralizedLinearRegression(
-        family="binomial" if target.is_chance else "gaussian",
-        weightCol="examples",
-        regParam=_PRIOR_WEIGHT / examples,
-        maxIter=12,
-        tol=1e-3,
+    regression = LogisticRegression(family="binomial") if target.is_chance else LinearRegression(solver="l-bfgs")
+    regression.setParams(
+        weightCol="examples", regParam=_PRIOR_WEIGHT / examples, standardization=False, maxIter=MAX_ITERATIONS
     )
-    features = indicators.transform(described).drop("levels").persist()
+    # Every pass is a job, so tasks are sized by their work. A fixed order makes a rerun add up alike.
+    dealt = described.repartition(math.ceil(n_cells / _CELLS_PER_TASK), "levels")
+    features = indicators.transform(dealt.sortWithinPartitions("levels", "label")).drop("levels").persist()
     try:
         fitted = regression.fit(features)
     finally:
@@ -165,4 +176,5 @@ def _fit(cells: DataFrame, examples: int, target: Target) -> RatingTable:
     for level, effect in zip(levels, fitted.coefficients.toArray().tolist()):
         factor, _, value = level.partition("=")
         effects.setdefault(factor, {})[value] = effect
-    return RatingTable(target, fitted.intercept, effects)
+    intercept = min(max(fitted.intercept, -_MAX_INTERCEPT), _MAX_INTERCEPT)
+    return RatingTable(target, intercept, effects, fitted.summary.totalIterations < MAX_ITERATIONS)

@@ -67,8 +67,11 @@ class Segmentation:
         return cls(**json.loads(Files(spark).read_text(path)))
 
 
-def fit_segments(rated: DataFrame, restless_share: float = 0.01, max_passes: int = 200) -> Segmentation:
-    """Improve the segments until at most ``restless_share`` of the policies would still change over."""
+def fit_segments(rated: DataFrame, restless_share: float = 0.01) -> Segmentation:
+    """Improve the segments until at most ``restless_share`` of the policies would still change over.
+
+    Every pass that moves a policy tightens the segments, so that point is always reached.
+    """
     moments = [
         F.array(F.avg(value), F.when(F.min(value) < F.max(value), 1 / F.stddev_pop(value)))
         for value in _coordinates()
@@ -83,13 +86,12 @@ def fit_segments(rated: DataFrame, restless_share: float = 0.01, max_passes: int
         return Segmentation(means, scales, [[0.0] * len(_AXES)])
     centres = _fill_up(points, centres)
     segments = _regroup(points, _nearest(centres), octant)
-    for _ in range(max_passes):
+    while True:
         moved_centres = [row.centre for row in segments]
         segments = _regroup(points, _nearest(moved_centres), _nearest(centres))
         if sum(row.newcomers for row in segments) <= restless_share * sum(row.policies for row in segments):
-            break
+            return Segmentation(means, scales, centres)
         centres = moved_centres
-    return Segmentation(means, scales, centres)
 
 
 def _regroup(points: DataFrame, segment: Column, previous: Column) -> list[Row]:

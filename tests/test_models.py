@@ -178,3 +178,15 @@ def test_the_uplift_is_the_smallest_that_works(spark, stored, uplift, charges):
 
     capped = cap_renewals(prices([100, 100]), prices(stored))
     assert rows_of(capped, "uplift", "charged_premium") == [(uplift, charge) for charge in charges]
+
+
+def test_the_rarest_of_many_levels_still_has_an_effect_and_an_early_stop_is_reported(spark, tmp_path, monkeypatch):
+    common = [policy(5 * key + 1, region_code=float(key % 600), response=int(key < 600)) for key in range(2400)]
+    rare = [policy(5 * key + 2, region_code=999.0, response=1) for key in range(3)]
+    model = predictive.train_response(policies(spark, *common, *rare), f"{tmp_path}/whole").model
+    regions = model.effects["region"]
+    assert model.converged and len(regions) == 601 and regions.pop("999.0") > max(regions.values()) + 0.1
+
+    monkeypatch.setattr(predictive, "MAX_ITERATIONS", 1)
+    predictive.train_response(policies(spark, *common, *rare), f"{tmp_path}/stopped")
+    assert not predictive.RatingTable.load(spark, f"{tmp_path}/stopped").converged
