@@ -171,17 +171,19 @@ CLAIMS_UNREPORTED_RESERVE_SQL = f"""
     WITH dated AS (
             SELECT *, loss_month + to_months(delay_months) AS reported FROM ({CLAIMS_DELAY_TRIANGLE_SQL})),
         cells AS (
-            SELECT *, least(date_diff('month', loss_month, (SELECT max(reported) FROM dated)), 12)::INT AS age
-            FROM dated WHERE loss_month >= (SELECT min(reported) FROM dated) AND delay_months BETWEEN 0 AND 12),
+            SELECT *, date_diff('month', loss_month, max(reported) OVER ())::INT AS age,
+                loss_month BETWEEN min(reported) OVER () AND max(reported) OVER () AS in_factors
+            FROM dated),
         steps AS (
             SELECT step, sum(amount) FILTER (delay_months <= step) AS reached,
                 sum(amount) FILTER (delay_months < step) AS started
-            FROM (SELECT *, unnest(range(1, age + 1)) AS step FROM cells) GROUP BY step HAVING started > 0)
+            FROM (SELECT *, unnest(range(1, age + 1)) AS step FROM cells WHERE in_factors)
+            GROUP BY step HAVING started > 0)
     SELECT *, (reported_amount::DOUBLE * (development_factor - 1))::DECIMAL(22,2) AS unreported_amount
-    FROM (SELECT loss_month, age AS months_developed, {sql.total("amount")} AS reported_amount,
-              (SELECT coalesce(product(reached::DOUBLE / started::DOUBLE), 1) FROM steps WHERE step > age)
-                  AS development_factor
-          FROM cells GROUP BY loss_month, age)"""
+    FROM (SELECT loss_month, age AS months_developed, in_factors, {sql.total("amount")} AS reported_amount,
+              (SELECT coalesce(product(reached::DOUBLE / started::DOUBLE), 1)
+               FROM steps WHERE in_factors AND step > age) AS development_factor
+          FROM cells GROUP BY loss_month, age, in_factors)"""
 
 
 def policy_feed_drift(spark: SparkSession, folder: str) -> DataFrame:

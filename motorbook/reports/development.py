@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import math
+from itertools import accumulate
+from operator import mul
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from motorbook.functions.columns import money_sum, ratio, utc_day
+from motorbook.functions.columns import array_of, money_sum, ratio, utc_day
 from motorbook.schemas import TOTAL
-from motorbook.scratch import materialize
+from motorbook.scratch import materialize_measured
 
 
 def delay_triangle(from_topic: DataFrame) -> DataFrame:
@@ -28,24 +29,26 @@ def delay_triangle(from_topic: DataFrame) -> DataFrame:
     )
 
 
-def chain_ladder(triangle: DataFrame, horizon: int = 12) -> DataFrame:
-    """Per month of loss, the amount that has yet to be reported within ``horizon`` months of it.
+def chain_ladder(triangle: DataFrame) -> DataFrame:
+    """For every month of loss in the triangle, what was reported and what has yet to be.
 
-    Each further month is expected to add what it added to the older months of loss. Months from
-    before the first report are left out, since their early reports were never seen.
+    Each further month is expected to add what it added to the older months of loss, as far as any of
+    them has developed. Only the months from the first to the last report are ``in_factors``: the
+    early reports of older ones were never seen, and later ones can only be mistyped dates. Those
+    others are expected to add nothing. A report that precedes its loss counts in the month of the loss.
     """
-    month, delay = F.year("loss_month") * 12 + F.month("loss_month"), F.col("delay_months")
-    cells = materialize(triangle)
-    first, last = (value or 0 for value in cells.agg(F.min(month + delay), F.max(month + delay)).first())
-    cells = cells.where((month >= first) & delay.between(0, horizon))
-    cells = cells.withColumn("months_developed", F.least(last - month, F.lit(horizon)))
+    month, delay, age = F.year("loss_month") * 12 + F.month("loss_month"), F.col("delay_months"), "months_developed"
+    cells, reported = materialize_measured(triangle, first=F.min(month + delay), last=F.max(month + delay))
+    first, last = reported["first"] or 0, reported["last"] or 0
+    cells = cells.withColumns({age: last - month, "in_factors": month.between(first, last)})
 
     growth = ratio(F.sum("amount"), F.sum(F.when(delay < F.col("step"), F.col("amount"))))
-    steps = cells.withColumn("step", F.explode(F.sequence(delay, "months_developed"))).groupBy("step").agg(growth)
-    growths = [(step, factor) for step, factor in sorted(steps.collect()) if factor is not None]
-    ahead = [math.prod((factor for step, factor in growths if step > age), start=1.0) for age in range(horizon + 1)]
+    steps = cells.where("in_factors").withColumn("step", F.explode(F.sequence(F.greatest(delay, F.lit(0)), age)))
+    growths = dict(steps.groupBy("step").agg(growth).dropna().collect())
+    from_last = accumulate((growths.get(step, 1.0) for step in range(last - first, 0, -1)), mul, initial=1.0)
+    ahead = array_of(reversed(list(from_last)), "double")
 
-    months = cells.groupBy("loss_month", "months_developed").agg(money_sum("amount").alias("reported_amount"))
-    factor = F.get(F.lit(ahead), "months_developed")
+    months = cells.groupBy("loss_month", age, "in_factors").agg(money_sum("amount").alias("reported_amount"))
+    factor = F.coalesce(F.get(ahead, age), F.lit(1.0))
     unreported = (F.col("reported_amount") * (factor - 1)).cast(TOTAL)
     return months.withColumns({"development_factor": factor, "unreported_amount": unreported})
