@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from motorbook.errors import require_columns
 from motorbook.schemas import CLAIM, LINE_SCHEMA, MESSAGE_SCHEMA, POLICY, Layout
 from motorbook.sources.topics import FolderTopic
 
@@ -28,11 +29,16 @@ class Warehouse:
         return self.spark.read.parquet(self._path(name))
 
     def policies(self) -> DataFrame:
-        """The policy file, typed but not cleaned."""
+        """The policy file, typed but not cleaned. Fails if a required column is missing."""
+        require_columns(self.as_stored("policies"), POLICY.required_names)
         return self._read("policies", POLICY.schema)
 
     def claims(self) -> DataFrame:
-        """The branches' claim files, typed but not cleaned; ``source_rank`` tells them apart."""
+        """The branches' claim files, typed but not cleaned; ``source_rank`` tells them apart.
+
+        Fails if a column is missing.
+        """
+        require_columns(self.as_stored("branch_claims"), [*CLAIM.required_names, "source_rank"])
         return self._read("branch_claims", f"{CLAIM.schema}, source_rank int")
 
     def upload_lines(self, feed: Layout) -> DataFrame:
