@@ -14,16 +14,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from motorbook.errors import LayoutError, MissingSettingError
+from motorbook.operators.claims import clean_claims
 from motorbook.operators.pacing import Pace
 from motorbook.plans import full_runs, jobs
 from motorbook.plans.intake import validate_uploads
 from motorbook.plans.loading import load_results
 from motorbook.plans.publishing import publish
+from motorbook.plans.renewal import BonusScale, write_renewals
 from motorbook.plans.run_log import RunLog, RunOptions
 from motorbook.queries.catalog import all_queries
-from motorbook.schemas import FEEDS, POLICY, Layout
+from motorbook.schemas import FEEDS, POLICY, PREMIUM, Layout
 from motorbook.session import build_session
-from motorbook.sources.csv_files import MULTILINE, PLAIN, Dialect, read_table
+from motorbook.sources.csv_files import MULTILINE, PLAIN, Dialect, read_branches, read_result, read_table
 from motorbook.sources.jdbc import JdbcServing
 from motorbook.sources.serving import ParquetServing, Serving
 from motorbook.sources.store import Store
@@ -62,8 +64,10 @@ _OPTIONS = {
         "help": "an option for Spark's connector, such as maxOffsetsPerTrigger or minPartitions",
     },
     "--batch-messages": {"type": int, "help": "send in order, at most this many messages per batch"},
-    "--batch-seconds": {"type": float, "default": 0.0, "help": "the least time from one batch to the next"},
+    "--batch-seconds": {"type": float, "default": 0.0, "help": "the pause between batches"},
     "--landing": {"required": True, "help": "the folder of raw CSV"},
+    "--until-silent": {"type": float, "metavar": "SECONDS", "help": "go on until no message has come for so long"},
+    "--years": {"required": True, "type": int, "nargs": 2, "metavar": ("FIRST", "LAST"), "help": "the claim record"},
     "--strict": {"action": "store_true", "help": "fail on a faulty message instead of quarantining it"},
     "--premium": {"required": True, "help": "the premium job's result"},
     "--claims": {"required": True, "help": "the claims job's result"},
@@ -109,6 +113,12 @@ def _claims(spark: SparkSession, given: Namespace) -> object:
     return jobs.run_claims_job(spark, given.branches, given.policies, given.output, _dialect(given))
 
 
+def _renew(spark: SparkSession, given: Namespace) -> object:
+    """Write each policy's no-claim bonus and renewal premium."""
+    claims = clean_claims(read_branches(spark, given.branches, _dialect(given)))
+    return write_renewals(read_result(spark, given.premium, PREMIUM), claims, BonusScale(*given.years), given.output)
+
+
 def _publish(spark: SparkSession, given: Namespace) -> object:
     """Send each record of CSV files as a JSON message."""
     pace = None if given.batch_messages is None else Pace(given.batch_messages, given.batch_seconds)
@@ -118,7 +128,7 @@ def _publish(spark: SparkSession, given: Namespace) -> object:
 
 def _land(spark: SparkSession, given: Namespace) -> object:
     """Append a topic's new messages to a folder of raw CSV."""
-    return land(_topic(spark, given, given.topic), _FEEDS[given.feed], given.landing, given.strict)
+    return land(_topic(spark, given, given.topic), _FEEDS[given.feed], given.landing, given.strict, given.until_silent)
 
 
 def _redrive(spark: SparkSession, given: Namespace) -> object:
@@ -188,8 +198,9 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], object], str]] =
     "premium": (_premium, "--policies --output --multiline"),
     "claims": (_claims, "--branches --policies --output --multiline"),
     "risk": (_risk, "--policies --output --multiline"),
+    "renew": (_renew, "--premium --branches --years --output --multiline"),
     "publish": (_publish, f"feed locations --multiline --topic {_TRANSPORT} --batch-messages --batch-seconds"),
-    "land": (_land, f"feed --topic {_TRANSPORT} --landing --strict"),
+    "land": (_land, f"feed --topic {_TRANSPORT} --landing --strict --until-silent"),
     "redrive": (_redrive, f"feed --landing --topic {_TRANSPORT}"),
     "load": (_load, "--premium --claims --risk --serving --user"),
     "validate": (_validate, "feed locations --store"),

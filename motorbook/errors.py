@@ -19,6 +19,10 @@ class ConcurrentChangeError(RuntimeError):
     """Another writer committed first. Nothing was changed, so the job can simply run again."""
 
 
+class OutOfOrderError(RuntimeError):
+    """A topic gained messages with lower offsets than some that were already consumed."""
+
+
 def require_settings(**settings: object) -> None:
     """Raise one error that names every setting that is ``None`` or empty."""
     unset = [name for name, value in settings.items() if not value]

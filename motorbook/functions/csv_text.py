@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # A field and the comma after it. The possessive quantifiers keep long notes off the regex stack.
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_UNCLOSED = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 
 def _unquote(field: Column) -> Column:
@@ -22,3 +23,8 @@ def split_fields(line: Column) -> Column:
     """
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
     return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
+
+
+def ends_in_quotes(line: Column) -> Column:
+    """Whether the line's last field opens with a double quote that is never closed."""
+    return line.contains('"') & line.rlike(_UNCLOSED)

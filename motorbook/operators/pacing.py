@@ -2,37 +2,53 @@
 
 from __future__ import annotations
 
-import math
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from motorbook.functions.columns import quotient
 from motorbook.operators.ordered import Ranking
 
 
 @dataclass(frozen=True)
 class Pace:
-    """At most ``messages`` per batch, with batches starting at least ``seconds`` apart."""
+    """At most ``messages`` per batch, with a pause of ``seconds`` between batches."""
 
     messages: int
     seconds: float = 0.0
 
     def __post_init__(self) -> None:
-        if self.messages < 1:
-            raise ValueError("a batch must be allowed at least one message")
-
-    @classmethod
-    def for_backlog(cls, messages: int, seconds: float = 0.0) -> Pace:
-        """Batches of 10,000 messages, or of a tenth of the backlog if that is more."""
-        return cls(max(10_000, math.ceil(messages / 10)), seconds)
-
-    def batches(self, rows: DataFrame, order: Sequence[str]) -> Iterator[DataFrame]:
-        """Hand out ``rows`` in order, at this pace. They are sorted once, so a batch reads only itself."""
-        ranking = Ranking(rows, order)
-        due = time.monotonic()
-        for sent in range(0, ranking.size, self.messages):
-            time.sleep(max(0.0, due - time.monotonic()))
-            due = time.monotonic() + self.seconds
-            yield ranking.between(sent + 1, sent + self.messages)
+        if self.messages < 1 or self.seconds < 0:
+            raise ValueError("a batch must be allowed at least one message, and a pause can't be negative")
+
+    def turns(self, numbers: Iterable[int]) -> Iterator[int]:
+        """The numbers, with the pause before each but the first."""
+        for turn, number in enumerate(numbers):
+            time.sleep(self.seconds if turn else 0)
+            yield number
+
+
+# The pace of the policy feed: at most ten thousand messages a second.
+FEED_PACE = Pace(1000, 0.1)
+
+
+class Batches:
+    """Rows cut into the batches of a pace by one sort. Only the last batch can be smaller."""
+
+    def __init__(self, rows: DataFrame, order: Sequence[str], pace: Pace):
+        self._ranking, self._order, self.pace = Ranking(rows, order), order, pace
+        self.size = self._ranking.size
+        self.numbers = range(-(-self.size // pace.messages))
+
+    def numbered(self) -> DataFrame:
+        """All rows with their ``place`` and ``batch``, both from 0."""
+        placed = self._ranking.with_place("place").withColumn("place", F.col("place") - 1)
+        return placed.withColumn("batch", quotient(F.col("place"), self.pace.messages))
+
+    def batch(self, number: int) -> DataFrame:
+        """One batch, in order. Reading it skips the others."""
+        first = number * self.pace.messages + 1
+        return self._ranking.between(first, first + self.pace.messages - 1).sort(*self._order)

@@ -16,7 +16,6 @@ from motorbook.functions.json_text import encode_object, wire_text
 from motorbook.functions.values import common_type, narrowest_type, read_value
 from motorbook.operators.conform import read_fields
 from motorbook.operators.skew import Lookup
-from motorbook.operators.survivors import first_per_key
 from motorbook.schemas import Layout
 
 # Files sort by name in order of delivery, so this is the order in which records were delivered.
@@ -24,10 +23,8 @@ DELIVERY_ORDER = ("file_name", "line_no")
 
 
 def _first_lines(lines: DataFrame) -> DataFrame:
-    """Each file's first line. A narrow pass finds how deep they lie, so no other text is sorted."""
-    starts = lines.groupBy("file_name").agg(F.min("line_no").alias("start"))
-    shallow = lines.where(F.col("line_no") <= starts.agg(F.max("start")).scalar())
-    return first_per_key(shallow, ["file_name"], ["line_no"])
+    first_line = F.min_by("line_text", "line_no").alias("line_text")
+    return lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"), first_line)
 
 
 def _headers(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -63,20 +60,21 @@ class Uploads:
     """The uploaded files of one feed.
 
     A file's first line is its header, and each later line that isn't blank is a record. A file is
-    accepted if it has every required column and, for a closed layout, no other.
+    accepted if it has every required column and, for a closed layout, no other. The headers are
+    looked for in ``openings``, if a caller has a smaller table with every file's first line.
     """
 
-    def __init__(self, lines: DataFrame, layout: Layout):
+    def __init__(self, lines: DataFrame, layout: Layout, openings: DataFrame | None = None):
         self.layout = layout
         self._lines = lines.select(*DELIVERY_ORDER, "line_text")
-        self._headers = Lookup(_headers(self._lines, layout), ["file_name"])
+        self._headers = Lookup(_headers(self._lines if openings is None else openings, layout), ["file_name"])
 
     def _split(self) -> DataFrame:
         filled = self._lines.where(F.trim("line_text") != "")
         records = self._headers.attach(filled).where(F.col("line_no") > F.col("header_line"))
         return records.withColumn("fields", once(split_fields(F.col("line_text"))))
 
-    def _text(self) -> DataFrame:
+    def text(self) -> DataFrame:
         """The records with a text column for each of the layout's headers."""
         texts = {name: F.expr(f"get(fields, places[{index}])") for index, name in enumerate(self.layout.headers)}
         return self._split().withColumns(texts)
@@ -93,11 +91,11 @@ class Uploads:
 
     def rejected(self) -> DataFrame:
         """The verdicts of the files that aren't accepted."""
-        return self.verdicts().where(~F.col("accepted")).drop("accepted")
+        return self.verdicts().where(~F.col("accepted"))
 
     def records(self) -> DataFrame:
         """Every file's records, typed by the value rules, with ``accepted`` and ``is_ragged``."""
-        text = self._text().withColumn("is_ragged", F.size("fields") != F.size("names"))
+        text = self.text().withColumn("is_ragged", F.size("fields") != F.size("names"))
         return read_fields(text, self.layout, keep=[*DELIVERY_ORDER, "accepted", "is_ragged"])
 
     def rows(self) -> DataFrame:
@@ -147,7 +145,7 @@ class Uploads:
             for field in self.layout.fields
             if field.type != "string"
         ]
-        checked = self._text().where("accepted").withColumn("finding", F.explode(F.array(*findings)))
+        checked = self.text().where("accepted").withColumn("finding", F.explode(F.array(*findings)))
         return checked.where(F.col("finding").isNotNull()).select(
             F.lit(self.layout.name).alias("feed"), *DELIVERY_ORDER, "finding.*"
         )

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import threading
+import zlib
 from collections.abc import Sequence
 from dataclasses import asdict
+from decimal import Decimal
 from functools import cache
 
 from pyspark.sql import DataFrame
@@ -13,8 +16,8 @@ from motorbook.files import Files
 from motorbook.functions.columns import or_zero
 from motorbook.functions.rating import STANDARD, Tariff
 from motorbook.operators.claims import CLAIM_ORDER, clean_claims, rank_by_branch
-from motorbook.operators.conform import read_fields
-from motorbook.operators.policies import clean_policies
+from motorbook.operators.conform import drop_incomplete, read_fields
+from motorbook.operators.policies import deduplicate_policies
 from motorbook.operators.uploads import DELIVERY_ORDER, accepted_rows
 from motorbook.plans.jobs import write_claim_totals, write_premiums, write_risk_scores
 from motorbook.plans.loading import load_result
@@ -32,6 +35,8 @@ from motorbook.streaming.landing import land, read_landed
 UPLOAD_RUNS = "uploads"
 TOPIC_RUNS = "topics"
 
+_NOTHING_LOADED = LoadReport(0, Decimal(0), 0, Decimal(0))
+
 
 def run_from_uploads(
     zones: Zones, serving: Serving, tariff: Tariff = STANDARD, options: RunOptions = RunOptions()
@@ -40,11 +45,15 @@ def run_from_uploads(
 
     Of several rows with the same key, the one delivered first counts. The first stage fixes the
     run's input, so a restart finishes the same run even if some files have moved or new ones came.
+    A run without an accepted file leaves the results and the serving tables as they are.
     """
     with RunLog(serving.spark, zones.status(UPLOAD_RUNS)).run(options) as run:
         intake = Store(serving.spark, zones.run(run.id))
-        run.stage("validate", _validate, zones, intake)
+        found = run.stage("validate", _validate, zones, intake)
         run.stage("set_aside", _move_uploads, zones, intake, run.id, False)
+        if found["files"] == found["rejected_files"]:
+            run.record("jobs", "skipped", message="nothing to do: no file was accepted")
+            return {result.name: _NOTHING_LOADED for result in RESULTS}
         policies, claims = (accepted_rows(intake.read(records_table(feed))) for feed in FEEDS)
         _compute(run, zones, tariff, policies, claims, DELIVERY_ORDER, DELIVERY_ORDER)
         reports = _load(run, zones, serving)
@@ -62,17 +71,28 @@ def run_from_topics(
 ) -> dict[str, LoadReport]:
     """Drain both topics into raw CSV, run the three jobs on all landed rows, and load the results.
 
-    Every stage is safe to repeat, so after a stop a new run simply starts from the beginning.
+    Every stage is safe to repeat, so after a stop a new run simply starts from the beginning. The
+    jobs are skipped if the last run succeeded on the same landed data and tariff.
     """
     spark, topics = serving.spark, {POLICY: policy_topic, CLAIM: claims_topic}
 
     def drain(feed: Layout) -> Counts:
         return asdict(land(topics[feed], feed, zones.landed(feed)))
 
-    with RunLog(spark, zones.status(TOPIC_RUNS)).run(options, resume=False) as run:
+    def describe_inputs() -> Counts:
+        landed = {f"{feed.name}_bytes": Files(spark).size(zones.landed(feed)) for feed in FEEDS}
+        return {**landed, "tariff_checksum": zlib.crc32(repr(tariff).encode())}
+
+    runs = RunLog(spark, zones.status(TOPIC_RUNS))
+    last = runs.last_success()
+    with runs.run(options, resume=False) as run:
         for_each(spark, FEEDS, lambda feed: run.stage(f"land_{feed.name}", drain, feed))
-        policies, claims = (read_fields(read_landed(spark, zones.landed(feed), feed), feed) for feed in FEEDS)
-        _compute(run, zones, tariff, policies, rank_by_branch(claims), POLICY.value_names, CLAIM_ORDER)
+        is_covered = run.stage("inputs", describe_inputs) == (last and last.outcome("inputs"))
+        if is_covered and all(Files(spark).exists(zones.result(result)) for result in RESULTS):
+            run.record("jobs", "skipped", message=f"nothing to do: {last.id} covered the same data")
+        else:
+            policies, claims = (read_fields(read_landed(spark, zones.landed(feed), feed), feed) for feed in FEEDS)
+            _compute(run, zones, tariff, policies, rank_by_branch(claims), POLICY.value_names, CLAIM_ORDER)
         reports = _load(run, zones, serving)
     return reports
 
@@ -117,21 +137,24 @@ def _compute(
     policy_order: Sequence[str],
     claim_order: Sequence[str],
 ) -> None:
-    """The claims job runs beside the two policy jobs, which share one cleaning of the policies."""
+    """The three jobs side by side. They share one reading of the policies, since every id has a survivor."""
+    reading = threading.Lock()
+    read_once = cache(lambda: materialize(deduplicate_policies(policies, policy_order).select(*POLICY.required_names)))
 
-    @cache
-    def clean() -> DataFrame:
-        return materialize(clean_policies(policies, policy_order).select(*POLICY.required_names))
+    def survivors() -> DataFrame:
+        with reading:
+            return read_once()
 
-    def rate_policies() -> None:
-        run.stage("premium", lambda: write_premiums(clean(), zones.result(PREMIUM), tariff).counts)
-        run.stage("risk", lambda: write_risk_scores(clean(), zones.result(RISK), tariff).counts)
+    jobs = {
+        PREMIUM: lambda output: write_premiums(drop_incomplete(survivors(), POLICY), output, tariff),
+        CLAIM_TOTAL: lambda output: write_claim_totals(clean_claims(claims, claim_order), survivors(), output),
+        RISK: lambda output: write_risk_scores(drop_incomplete(survivors(), POLICY), output, tariff),
+    }
 
-    def total_claims() -> None:
-        kept = clean_claims(claims, claim_order)
-        run.stage("claims", lambda: write_claim_totals(kept, policies, zones.result(CLAIM_TOTAL)).counts)
+    def write(result: Layout) -> Counts:
+        return jobs[result](zones.result(result)).counts
 
-    side_by_side(policies.sparkSession, rate_policies, total_claims)
+    for_each(policies.sparkSession, RESULTS, lambda result: run.stage(result.name, write, result))
 
 
 def _load(run: Run, zones: Zones, serving: Serving) -> dict[str, LoadReport]:

@@ -12,8 +12,9 @@ from motorbook.operators.skew import Lookup
 from motorbook.operators.survivors import first_per_key
 from motorbook.operators.uploads import DELIVERY_ORDER
 from motorbook.schemas import CLAIM, TOTAL
-from motorbook.scratch import materialize
+from motorbook.scratch import materialize, short_lived_tables
 from motorbook.session import side_by_side
+from motorbook.sources.divided import BY_CUSTOMER, DividedTable
 from motorbook.sources.store import Store, Table
 
 
@@ -25,10 +26,10 @@ def _add_up(rows: DataFrame) -> DataFrame:
     )
 
 
-TOTALS = Table(
+TOTALS = DividedTable(
     "totals",
     f"customer_id bigint, opening_total {TOTAL}, added_claims bigint, total_claim_amount {TOTAL}",
-    fold=_add_up,
+    BY_CUSTOMER,
 )
 SEEN = Table("seen_claims", "claim_id string")
 
@@ -48,20 +49,20 @@ class IncrementalTotals:
             return
         opening = {"opening_total": F.col("total_claim_amount"), "added_claims": F.lit(0)}
         with self.store.change() as change:
-            change.replace(TOTALS, claim_totals(clean_claims(claims), policies).withColumns(opening))
+            TOTALS.write(change, claim_totals(clean_claims(claims), policies).withColumns(opening))
             change.replace(SEEN, claims.select("claim_id").dropna())
 
     def apply(self, delivery: DataFrame, policies: DataFrame) -> None:
         """Add a delivery's typed upload rows. Only the first row ever seen of a claim id can count."""
         first = first_per_key(delivery.dropna(subset="claim_id"), ["claim_id"], DELIVERY_ORDER)
-        delivered = Lookup(first, ["claim_id"])
-        with self.store.change() as change:
+        with short_lived_tables(), self.store.change() as change:
+            delivered = Lookup(first, ["claim_id"])
             # Asking the long history about the short delivery spares the history a shuffle.
             repeats = delivered.attach(change.read(SEEN), "left_semi").distinct()
             new = materialize(delivered.table.join(repeats, "claim_id", "left_anti"))
             added = claimants(drop_incomplete(new, CLAIM), policies).where("is_known")
             added = added.withColumns({"opening_total": F.lit(0), "added_claims": F.col("claims")})
-            side_by_side(change.spark, lambda: change.append(SEEN, new), lambda: change.append(TOTALS, added))
+            side_by_side(change.spark, lambda: change.append(SEEN, new), lambda: TOTALS.merge(change, added, _add_up))
 
     def read(self) -> DataFrame:
         return self.store.read(TOTALS)

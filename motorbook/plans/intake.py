@@ -11,16 +11,25 @@ from pyspark.sql import DataFrame
 from motorbook.operators.uploads import Uploads
 from motorbook.schemas import Layout
 from motorbook.sources.store import Store
-from motorbook.sources.zones import VALIDATION
+from motorbook.sources.zones import VALIDATION, VERDICTS
 
 log = logging.getLogger(__name__)
 
+_LOGGED_FILES = 20
 
-def read_uploads(lines: DataFrame, feed: Layout) -> DataFrame:
-    """The typed rows of the accepted files. Each rejected file is logged with what is wrong."""
+
+def read_uploads(lines: DataFrame, feed: Layout, store: Store) -> DataFrame:
+    """The typed rows of the accepted files.
+
+    Each rejected file goes to the store's ``verdicts`` with what is wrong, and the first few are logged.
+    """
     uploads = Uploads(lines, feed)
-    for verdict in uploads.rejected().toLocalIterator():
-        log.warning("rejected %s file %s: missing columns %s, unknown columns %s", *verdict)
+    with store.change() as change:
+        rejected = change.append(VERDICTS, uploads.rejected()).drop("accepted")
+    if count := rejected.count():
+        log.warning("rejected %d %s files; all are listed in %s", count, feed.name, store.path)
+        for verdict in rejected.orderBy("file_name").take(_LOGGED_FILES):
+            log.warning("rejected %s file %s: missing columns %s, unknown columns %s", *verdict)
     return uploads.rows()
 
 

@@ -12,7 +12,7 @@ from motorbook.errors import require_each
 from motorbook.functions.columns import array_of
 from motorbook.functions.json_text import encode_object, wire_text
 from motorbook.operators.conform import merge_sources
-from motorbook.operators.pacing import Pace
+from motorbook.operators.pacing import Batches, Pace
 from motorbook.operators.uploads import DELIVERY_ORDER, Uploads
 from motorbook.schemas import Layout
 from motorbook.session import for_each
@@ -37,7 +37,7 @@ def publish(
     def payloads(location: str) -> DataFrame:
         if multiline:
             return _multiline_payloads(spark, location)
-        return UploadFolder(spark, location).uploads(feed).payloads()
+        return UploadFolder(spark, location).uploads(feed, numbered=pace is not None).payloads()
 
     return _send(for_each(spark, locations, payloads), topic, pace)
 
@@ -59,8 +59,12 @@ def _multiline_payloads(spark: SparkSession, location: str) -> DataFrame:
 
 def _send(sources: Sequence[DataFrame], topic: Topic, pace: Pace | None) -> int:
     """From all tasks at once, or in the order of the sources and their files if there is a pace."""
-    payloads, order = merge_sources(sources), ["source_rank", *DELIVERY_ORDER]
-    batches = (batch.sort(*order) for batch in pace.batches(payloads, order)) if pace else [payloads]
-    sent = sum(map(topic.send, batches))
+    if pace is None:
+        sent = topic.send(merge_sources(sources))
+    else:
+        batches = Batches(merge_sources(sources), ["source_rank", *DELIVERY_ORDER], pace)
+        sent, release = batches.size, topic.prepare(batches)
+        for number in pace.turns(batches.numbers):
+            release(number)
     log.info("sent %d messages", sent)
     return sent

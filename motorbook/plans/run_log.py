@@ -104,7 +104,7 @@ class Run:
                 "run_id": self.id,
                 "event_no": len(self._events) + 1,
                 "stage": stage,
-                "attempt": starts + (status == "started"),
+                "attempt": starts + (status in ("started", "skipped")),
                 "status": status,
                 "counts": dict(counts or {}),
                 "message": message,
@@ -147,6 +147,11 @@ class RunLog:
             raise
         run.finish()
 
+    def last_success(self) -> Run | None:
+        """The latest run, if it succeeded."""
+        last = Run(self._files, self._folder(max(self._files.sequence_length(self._folder) - 1, 0)), RunOptions())
+        return None if last.outcome(WHOLE_RUN) is None else last
+
     def history(self) -> DataFrame:
         """Every event of every run."""
         if not self._files.exists(self.path):

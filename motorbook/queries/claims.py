@@ -9,6 +9,7 @@ from motorbook.operators.ordered import Ranking
 from motorbook.operators.uploads import Uploads
 from motorbook.plans.incremental import IncrementalTotals
 from motorbook.plans.ledger import ClaimLedger, corrections, monthly_changes
+from motorbook.plans.recall import DELIVERED, RecallableTotals, restatement
 from motorbook.queries import rules_sql as sql
 from motorbook.queries.cleaning import claims_known_customers, claims_total
 from motorbook.queries.rehearsal import Rehearsal
@@ -191,3 +192,27 @@ CLAIMS_LEDGER_BACKFILL_SQL = f"""
         {sql.total("claim_amount * was_in")} AS amount_before, {sql.total("claim_amount * is_in")} AS amount_after,
         bool_or(was_in <> is_in) AS changed
     FROM versions GROUP BY claim_month"""
+
+
+def claims_delivery_recall(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers' totals from the claim uploads before and after the first of those files is taken back."""
+    data = Rehearsal(spark, folder)
+    totals = RecallableTotals(spark, data.location("totals"))
+    totals.open(Uploads(data.upload_lines(CLAIM), CLAIM).rows(), data.policies())
+    (first_file,), before = totals.store.read(DELIVERED).agg(F.min("file_name")).first(), totals.read()
+    moves = totals.recall([] if first_file is None else [first_file])
+    return restatement(before, totals.read(), moves)
+
+
+_REMAINING = "FROM delivered WHERE file_name > (SELECT min(file_name) FROM delivered)"
+CLAIMS_DELIVERY_RECALL_SQL = f"""
+    WITH delivered AS ({sql.uploaded(CLAIM)}),
+        counting AS (
+            SELECT file_name, line_no, customer_id, claim_amount, max(was) AS was_in, max(stays) AS is_in
+            FROM (SELECT *, 1 AS was, 0 AS stays FROM ({sql.clean_claims("FROM delivered", "file_name, line_no")})
+                  UNION ALL SELECT *, 0, 1 FROM ({sql.clean_claims(_REMAINING, "file_name, line_no")}))
+            WHERE customer_id IN (SELECT id FROM policies) GROUP BY ALL)
+    SELECT customer_id, {sql.total("claim_amount * was_in")} AS total_before,
+        {sql.total("claim_amount * is_in")} AS total_after,
+        count(*) FILTER (was_in > is_in) AS withdrawn_claims, count(*) FILTER (is_in > was_in) AS promoted_claims
+    FROM counting GROUP BY customer_id"""

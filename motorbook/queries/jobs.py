@@ -4,21 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from motorbook.operators.claims import clean_claims
 from motorbook.operators.policies import clean_policies, premiums, risk_scores
 from motorbook.plans.jobs import PREVIEW_ROWS, run_claims_job, run_premium_job, run_risk_job, write_premiums
+from motorbook.plans.renewal import BonusScale, write_renewals
 from motorbook.queries import rules_sql as sql
 from motorbook.queries.rehearsal import Rehearsal
 from motorbook.schemas import CLAIM, CLAIM_TOTAL, POLICY, PREMIUM, RISK
 from motorbook.session import side_by_side
 from motorbook.sources import csv_files
-from motorbook.sources.csv_files import EXACT, written_result
+from motorbook.sources.csv_files import written_result
 from motorbook.sources.warehouse import Warehouse
 
 
 def premium_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each policy's final premium and status, as the premium job writes them from the policy file."""
     data = Rehearsal(spark, folder)
-    report = run_premium_job(spark, data.policy_file(), data.location("premium"), dialect=EXACT)
+    report = run_premium_job(spark, data.policy_file(), data.location("premium"))
     return written_result(spark, report.output, PREMIUM)
 
 
@@ -29,7 +31,7 @@ def claims_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each known customer's total, as the claims job writes it from the branch and policy files."""
     data = Rehearsal(spark, folder)
     branches, policies = side_by_side(spark, data.branch_files, data.policy_file)
-    report = run_claims_job(spark, branches, policies, data.location("claims"), EXACT)
+    report = run_claims_job(spark, branches, policies, data.location("claims"))
     return written_result(spark, report.output, CLAIM_TOTAL)
 
 
@@ -39,16 +41,40 @@ CLAIMS_JOB_SQL = sql.CLAIM_TOTALS
 def risk_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each policy's risk score and level, as the risk job writes them from the policy file."""
     data = Rehearsal(spark, folder)
-    report = run_risk_job(spark, data.policy_file(), data.location("risk"), dialect=EXACT)
+    report = run_risk_job(spark, data.policy_file(), data.location("risk"))
     return written_result(spark, report.output, RISK)
 
 
 RISK_JOB_SQL = sql.RISK_SCORES
 
 
+def renewal_no_claim_bonus(spark: SparkSession, folder: str) -> DataFrame:
+    """Each policy's bonus level after the years 2020 to 2024 and its discounted premium, as they are written."""
+    data = Rehearsal(spark, folder)
+    priced, scale = premiums(clean_policies(data.policies())), BonusScale(2020, 2024)
+    return write_renewals(priced, clean_claims(data.claims()), scale, data.location("renewal"))
+
+
+RENEWAL_NO_CLAIM_BONUS_SQL = f"""
+    WITH RECURSIVE priced AS ({sql.PREMIUMS}),
+        counting AS (
+            SELECT customer_id AS id, year(claim_date) AS year, count(*) AS claims FROM ({sql.CLEAN_CLAIMS})
+            WHERE claim_amount > 0 AND claim_status <> 'Rejected' GROUP BY ALL),
+        levels AS (
+            SELECT id, 2020 AS year, 0 AS level FROM priced
+            UNION ALL
+            SELECT id, year + 1, if(claims IS NULL, least(level + 1, 5), greatest(level - 2 * claims, 0))::INT
+            FROM levels LEFT JOIN counting USING (id, year) WHERE year <= 2024)
+    SELECT id, final_premium, coalesce(sum(claims) FILTER (year BETWEEN 2020 AND 2024), 0)::BIGINT AS claims,
+        coalesce(sum(claims) FILTER (year NOT BETWEEN 2020 AND 2024), 0)::BIGINT AS other_claims, bonus_level,
+        round(final_premium * (1.0 - 0.1 * bonus_level), 2)::DECIMAL(14,2) AS renewal_premium
+    FROM priced JOIN (SELECT id, level AS bonus_level FROM levels WHERE year = 2025) USING (id)
+    LEFT JOIN counting USING (id) GROUP BY id, final_premium, bonus_level"""
+
+
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The policy file read without a schema, in the types that its values suggest."""
-    return csv_files.read_inferred(spark, Rehearsal(spark, folder).policy_file(), EXACT).toDF(*POLICY.names)
+    return csv_files.read_inferred(spark, Rehearsal(spark, folder).policy_file()).toDF(*POLICY.names)
 
 
 CSV_SCAN_SQL = "SELECT * REPLACE (annual_premium::DOUBLE AS annual_premium) FROM policies"
@@ -56,7 +82,7 @@ CSV_SCAN_SQL = "SELECT * REPLACE (annual_premium::DOUBLE AS annual_premium) FROM
 
 def csv_scan_text(spark: SparkSession, folder: str) -> DataFrame:
     """The branch files with every field left as text."""
-    return csv_files.read_text(spark, Rehearsal(spark, folder).branch_files(), EXACT)
+    return csv_files.read_text(spark, Rehearsal(spark, folder).branch_files())
 
 
 CSV_SCAN_TEXT_SQL = f"SELECT {', '.join(f'{name}::VARCHAR AS {name}' for name in CLAIM.names)} FROM branch_claims"
@@ -64,7 +90,7 @@ CSV_SCAN_TEXT_SQL = f"SELECT {', '.join(f'{name}::VARCHAR AS {name}' for name in
 
 def claims_union(spark: SparkSession, folder: str) -> DataFrame:
     """The branch files merged by column name into one typed table, repeats included."""
-    return csv_files.read_branches(spark, Rehearsal(spark, folder).branch_files(), EXACT).drop("source_rank")
+    return csv_files.read_branches(spark, Rehearsal(spark, folder).branch_files()).drop("source_rank")
 
 
 CLAIMS_UNION_SQL = f"SELECT {sql.CLAIM_COLUMNS} FROM branch_claims"

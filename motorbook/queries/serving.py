@@ -8,8 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motorbook.files import Files
 from motorbook.operators.claims import clean_claims
 from motorbook.operators.merging import mark_absent
+from motorbook.operators.messages import rated_messages
+from motorbook.operators.uploads import Uploads
+from motorbook.plans.erasure import Holding, LandedClaims, StoredTable, departed_customers, erase_customers
 from motorbook.plans.full_runs import UPLOAD_RUNS, run_from_topics, run_from_uploads
 from motorbook.plans.jobs import JobReport, write_claim_totals, write_premiums, write_risk_scores
 from motorbook.plans.loading import load_result
@@ -22,9 +26,11 @@ from motorbook.reports import quality
 from motorbook.schemas import CLAIM, CLAIM_TOTAL, POLICY, PREMIUM, RESULTS, RISK, TOTAL, Layout
 from motorbook.scratch import small_table
 from motorbook.session import for_each, side_by_side
-from motorbook.sources.serving import Serving
+from motorbook.sources.serving import Serving, serving_table
+from motorbook.sources.store import Table
 from motorbook.sources.warehouse import Warehouse
-from motorbook.sources.zones import Zones
+from motorbook.sources.zones import Zones, rows_table
+from motorbook.streaming.landing import land
 
 RESULT_SQL = {PREMIUM: sql.PREMIUMS, CLAIM_TOTAL: sql.CLAIM_TOTALS, RISK: sql.RISK_SCORES}
 
@@ -181,3 +187,57 @@ def run_status_log(spark: SparkSession, folder: str) -> DataFrame:
     run_from_uploads(zones, serving)
     attempts = RunLog(spark, zones.status(UPLOAD_RUNS)).attempts()
     return attempts.withColumn("counts", F.to_json("counts")).drop("started_at", "ended_at")
+
+
+def _copied_holdings(data: Rehearsal) -> dict[str, Holding]:
+    """The serving tables, the branch claims, the uploaded claims and the landed claims."""
+
+    def stored(table: Table, claims: DataFrame) -> Holding:
+        store = data.store()
+        with store.change() as change:
+            change.replace(table, claims)
+        return StoredTable(store, table, "customer_id", CLAIM.amount)
+
+    landing = data.location("landing")
+    serving, branches, uploads, _ = side_by_side(
+        data.spark,
+        lambda: data.serving(*RESULTS),
+        lambda: stored(Table("branch_claims", f"{CLAIM.schema}, source_rank int"), data.claims()),
+        lambda: stored(rows_table(CLAIM), Uploads(data.upload_lines(CLAIM), CLAIM).rows()),
+        lambda: land(data.topic(CLAIM), CLAIM, landing),
+    )
+    served = {each.name: StoredTable(serving.store, serving_table(each), each.key, each.amount) for each in RESULTS}
+    return served | {"branches": branches, "uploads": uploads, "landed": LandedClaims(data.spark, landing)}
+
+
+def customer_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """What goes from each store when the customers who are served but have no policy anywhere are erased."""
+    data = Rehearsal(spark, folder)
+    holdings, uploads = side_by_side(
+        spark, lambda: _copied_holdings(data), lambda: Uploads(data.upload_lines(POLICY), POLICY)
+    )
+    policies = [data.policies(), uploads.rows(), rated_messages(data.messages(POLICY))]
+    erasure = erase_customers(data.store(), departed_customers(map(data.served, RESULTS), policies), holdings)
+    # These stores are the copies that were made just above, so their old versions are ours to remove.
+    for superseded in erasure.to_expire:
+        Files(spark).remove_temporary(superseded)
+    return erasure.accounts
+
+
+_HELD_ROWS = {
+    **{table.name: f"SELECT {table.key}, {table.amount} FROM served_{table.name}" for table in RESULTS},
+    "branches": "SELECT customer_id, claim_amount FROM branch_claims",
+    "uploads": f"SELECT customer_id, claim_amount FROM ({sql.uploaded(CLAIM)})",
+    "landed": f"SELECT customer_id, claim_amount FROM ({sql.CLAIM_MESSAGES})",
+}
+CUSTOMER_ERASURE_SQL = f"""
+    WITH departed AS (
+        (SELECT id FROM served_premium UNION SELECT customer_id FROM served_claims UNION SELECT id FROM served_risk)
+        EXCEPT SELECT id FROM policies EXCEPT SELECT id FROM ({sql.uploaded(POLICY)})
+        EXCEPT SELECT id FROM ({sql.RATED_MESSAGES}))
+    """ + " UNION ALL ".join(
+    f"""SELECT '{name}' AS store, count(*) AS rows_before, count(*) - count(id) AS rows_after,
+            count(DISTINCT id) AS customers_erased, {sql.total("if(id IS NULL, amount, 0)")} AS total_after
+        FROM ({rows}) AS held(customer, amount) LEFT JOIN departed ON id = customer"""
+    for name, rows in _HELD_ROWS.items()
+)

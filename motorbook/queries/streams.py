@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +12,16 @@ from motorbook.operators.conform import read_fields
 from motorbook.operators.messages import typed_messages
 from motorbook.operators.pacing import Pace
 from motorbook.operators.policies import clean_policies
+from motorbook.operators.uploads import Uploads
 from motorbook.plans.jobs import write_premiums
+from motorbook.plans.live_transfer import transfer_live
 from motorbook.plans.loading import load_result
 from motorbook.plans.publishing import publish_lines
 from motorbook.queries import rules_sql as sql
 from motorbook.queries.rating import premium_output
 from motorbook.queries.rehearsal import Rehearsal
 from motorbook.schemas import CLAIM, FEEDS, MESSAGE_SCHEMA, POLICY, PREMIUM, RISK, Layout
-from motorbook.scratch import materialize, small_table
+from motorbook.scratch import small_table
 from motorbook.session import for_each
 from motorbook.streaming import monitoring
 from motorbook.streaming.claims import BranchWindows, ClaimView, CustomerTotals, PremiumAlerts, consume_claims
@@ -98,11 +101,30 @@ TRANSFER_COUNTS_SQL = f"""
     UNION ALL SELECT 'offered', count(*) FROM ({sql.clean_policies("FROM records")})"""
 
 
+def policy_live_transfer(spark: SparkSession, folder: str) -> DataFrame:
+    """Each thousand of the uploaded policy records, timed from a paced sender to a consumer that runs until silence."""
+    data = Rehearsal(spark, folder)
+    landing = data.location("landing")
+    report = transfer_live(Uploads(data.upload_lines(POLICY), POLICY), data.empty_topic(), landing)
+    return report.groups.select(
+        "group_no",
+        "consumed",
+        F.col("control_total").alias("premium_total"),
+        F.lit(read_landed(spark, landing, POLICY).count()).cast("bigint").alias("landed_total"),
+        "sent_ms",
+        "taken_ms",
+        F.lit(report.stopped_ms).cast("bigint").alias("stopped_ms"),
+    )
+
+
 def stream_paced_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """Each policy message as a second topic received it from a paced replay, with its batch."""
+    """Each policy message as a second topic received it from a paced replay, with its batch.
+
+    A batch holds 10,000 messages, or a tenth of the backlog if that is more.
+    """
     data = Rehearsal(spark, folder)
-    target = data.empty_topic()
-    replay(data.topic(POLICY), target, data.location("progress"), Pace.for_backlog(data.messages(POLICY).count()))
+    target, limit = data.empty_topic(), max(10_000, math.ceil(data.messages(POLICY).count() / 10))
+    replay(data.topic(POLICY), target, data.location("progress"), Pace(limit))
     return target.sent().select("msg_offset", F.length("payload").alias("payload_bytes"), "batch_no")
 
 
@@ -228,7 +250,7 @@ STREAM_BRANCH_WINDOWS_SQL = f"""
 
 def stream_premium_exceeded(spark: SparkSession, folder: str) -> DataFrame:
     """One alert per customer whose streamed claims have added up to more than their final premium."""
-    return _claim_view(Rehearsal(spark, folder), PremiumAlerts(materialize(premium_output(spark, folder))))
+    return _claim_view(Rehearsal(spark, folder), PremiumAlerts(premium_output(spark, folder)))
 
 
 STREAM_PREMIUM_EXCEEDED_SQL = sql.first(

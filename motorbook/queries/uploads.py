@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorbook.operators.pacing import Pace
+from motorbook.operators.pacing import FEED_PACE
 from motorbook.operators.uploads import Uploads
 from motorbook.plans.intake import read_uploads, validate_uploads
 from motorbook.plans.publishing import publish_lines
@@ -29,7 +29,8 @@ def _both_feeds(spark: SparkSession, folder: str) -> list[Uploads]:
 
 def policy_csv_read(spark: SparkSession, folder: str) -> DataFrame:
     """The accepted policy uploads as one typed table, whatever the layout of each file."""
-    return read_uploads(Warehouse(spark, folder).upload_lines(POLICY), POLICY)
+    data = Rehearsal(spark, folder)
+    return read_uploads(data.upload_lines(POLICY), POLICY, data.store())
 
 
 POLICY_CSV_READ_SQL = sql.uploaded(POLICY)
@@ -37,7 +38,8 @@ POLICY_CSV_READ_SQL = sql.uploaded(POLICY)
 
 def claims_csv_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The accepted claim uploads of all branches, merged by column name into one typed table."""
-    return read_uploads(Warehouse(spark, folder).upload_lines(CLAIM), CLAIM)
+    data = Rehearsal(spark, folder)
+    return read_uploads(data.upload_lines(CLAIM), CLAIM, data.store())
 
 
 CLAIMS_CSV_MERGE_SQL = sql.uploaded(CLAIM)
@@ -167,16 +169,15 @@ CLAIMS_PUBLISH_SQL = _published_sql(CLAIM)
 
 
 def stream_rate_limit(spark: SparkSession, folder: str) -> DataFrame:
-    """The size of each batch when the policy uploads are published at a limited pace."""
+    """The size of each batch when the policy uploads are published a thousand at a time, 0.1 seconds apart."""
     data = Rehearsal(spark, folder)
-    lines, topic = data.upload_lines(POLICY), data.empty_topic()
-    publish_lines(lines, POLICY, topic, Pace.for_backlog(lines.count()))
+    topic = data.empty_topic()
+    publish_lines(data.upload_lines(POLICY), POLICY, topic, FEED_PACE)
     return topic.sent().groupBy("batch_no").agg(F.count("*").alias("messages"))
 
 
 STREAM_RATE_LIMIT_SQL = f"""
-    SELECT place // (SELECT greatest(10000, (count(*) + 9) // 10) FROM policy_csv_lines) AS batch_no,
-        count(*) AS messages
+    SELECT place // 1000 AS batch_no, count(*) AS messages
     FROM (SELECT row_number() OVER () - 1 AS place FROM ({sql.records(POLICY)})) GROUP BY 1"""
 
 

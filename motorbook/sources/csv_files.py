@@ -4,21 +4,21 @@ from __future__ import annotations
 
 import csv
 import uuid
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from datetime import datetime, timezone
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from motorbook.errors import ConcurrentChangeError, require_columns
+from motorbook.errors import LayoutError
 from motorbook.files import Files, literal_path
+from motorbook.functions.columns import once
+from motorbook.functions.csv_text import ends_in_quotes, split_fields
 from motorbook.operators.conform import cast_fields, merge_sources, strict_fields, with_headers
 from motorbook.schemas import CLAIM, Layout
 from motorbook.scratch import no_rows
 from motorbook.session import for_each
+from motorbook.sources.replacing import finish_replacing, replace_folder
+from motorbook.sources.upload_files import WHOLE_LINES, UploadFolder
 
 Dialect = Mapping[str, str]
 
@@ -28,9 +28,9 @@ PLAIN: Dialect = {"header": "true", "escape": '"', "enforceSchema": "false"}
 # Quoted values may hold line breaks, so a file can't be split and has to be of moderate size.
 MULTILINE: Dialect = {**PLAIN, "multiLine": "true"}
 
-# Reads back exactly what WRITTEN wrote, whose files have a bounded size. The null marker is a
-# Unicode noncharacter, so that "" stays the empty text.
-EXACT: Dialect = {**MULTILINE, "lineSep": "\n", "nullValue": "\ufdd0"}
+# Reads back exactly what WRITTEN wrote, whose files have a bounded size. No value equals the null
+# marker, so only a field with nothing in it is null, and "" stays the empty text.
+EXACT: Dialect = {**MULTILINE, "lineSep": "\n", "nullValue": uuid.uuid4().hex}
 
 WRITTEN: Dialect = {
     "header": "true",
@@ -43,15 +43,55 @@ WRITTEN: Dialect = {
 
 _PARTS = "part-*.csv"
 
+# Lies in every folder of WRITTEN files, and in a result says which parts it came with.
+_MARKER = "_WRITTEN"
+
+
+def mark_as_written(spark: SparkSession, folder: str, contents: str = "") -> None:
+    Files(spark).create(f"{folder}/{_MARKER}", contents)
+
+
+def dialect_of(spark: SparkSession, path: str | list[str], otherwise: Dialect = PLAIN) -> Dialect:
+    """``EXACT`` for a folder that this library wrote, or for one of its subfolders or files."""
+    files = Files(spark)
+
+    def is_written(location: str) -> bool:
+        folder = files.qualified(location)
+        folder = folder.rpartition("/")[0] if files.is_file(folder) else folder
+        while "=" in folder.rpartition("/")[2] and not files.exists(f"{folder}/{_MARKER}"):
+            folder = folder.rpartition("/")[0]
+        return files.exists(f"{folder}/{_MARKER}")
+
+    return EXACT if all(map(is_written, [path] if isinstance(path, str) else path)) else otherwise
+
 
 def read_text(spark: SparkSession, path: str | list[str], dialect: Dialect = PLAIN) -> DataFrame:
-    """Every field as text, named by the header. Files whose headers differ fail the read."""
-    return spark.read.options(**dialect).csv(path)
+    """Every field as text, named by the header. Files whose headers differ fail the read.
+
+    What this library wrote is read as it was written, whatever ``dialect`` says. With ``PLAIN``, a
+    line that ends inside quotes fails the read instead of being taken for a whole record.
+    """
+    dialect = dialect_of(spark, path, dialect)
+    if dialect == PLAIN:
+        return _read_lines(spark, path)
+    return spark.read.options(**dialect).csv(path, recursiveFileLookup=True)
+
+
+def _read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    lines = spark.read.options(**WHOLE_LINES).csv(path, enforceSchema=False, recursiveFileLookup=True)
+    if not lines.columns:
+        return lines
+    header, line = next(csv.reader(lines.columns[:1])), F.col("line")
+    names = [name if name and header.count(name) == 1 else f"{name}_c{at}" for at, name in enumerate(header)]
+    complaint = F.concat(F.lit("unclosed quote; values with line breaks need the multiline dialect: "), line)
+    fields = F.when(ends_in_quotes(line), F.raise_error(complaint)).otherwise(split_fields(line))
+    split = lines.toDF("line").select(once(fields).alias("fields"))
+    return split.selectExpr(*(f"nullif(get(fields, {at}), '')" for at in range(len(names)))).toDF(*names)
 
 
 def read_inferred(spark: SparkSession, path: str, dialect: Dialect = PLAIN) -> DataFrame:
     """A file of unknown layout with the types that its values suggest, at the cost of a scan."""
-    return spark.read.options(**dialect).csv(path, inferSchema=True)
+    return spark.read.options(**dialect_of(spark, path, dialect)).csv(path, inferSchema=True)
 
 
 def read_table(spark: SparkSession, path: str, layout: Layout, dialect: Dialect = PLAIN) -> DataFrame:
@@ -65,16 +105,15 @@ def read_branches(spark: SparkSession, paths: Sequence[str], dialect: Dialect =
     return cast_fields(merged, CLAIM, keep=["source_rank"])
 
 
+def _contents(layout: Layout, parts: int) -> str:
+    return f"{parts} parts of {','.join(layout.headers)}"
+
+
 def write_table(rows: DataFrame, path: str, layout: Layout, split_by: Sequence[str] = ()) -> None:
     """Write headered CSV parts to a new folder, with a subfolder per value of ``split_by``."""
     writer = with_headers(rows, layout, keep=split_by).write.options(**WRITTEN)
     writer.partitionBy(*split_by).csv(path)
-
-
-def versions_of(path: str) -> str:
-    """The hidden folder beside a result that holds the results it replaced, and unfinished ones."""
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return f"{parent}{slash}_{name}_versions"
+    mark_as_written(rows.sparkSession, path, _contents(layout, Files(rows.sparkSession).count(path, _PARTS)))
 
 
 def replace_result(rows: DataFrame, path: str, layout: Layout) -> None:
@@ -85,56 +124,31 @@ def replace_result(rows: DataFrame, path: str, layout: Layout) -> None:
     that holds anything but a result is refused, in case the path was mistyped.
     """
     files = Files(rows.sparkSession)
-    if files.is_file(path) or files.count(path) > files.count(path, f"{{{_PARTS},_SUCCESS}}"):
+    if files.is_file(path) or files.count(path) > files.count(path, f"{{{_PARTS},_SUCCESS,{_MARKER}}}"):
         raise FileExistsError(f"{path} holds something other than an earlier result")
-    version = f"{versions_of(path)}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    write_table(rows, f"{version}-unfinished", layout)
-    if files.exists(path):
-        files.move(path, f"{version}-replaced")
-    if not files.move(f"{version}-unfinished", path):
-        raise ConcurrentChangeError(f"another job is writing to {path}")
+    replace_folder(rows.sparkSession, path, lambda aside: write_table(rows, aside, layout))
 
 
 def written_result(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     """What ``replace_result`` wrote to a folder, typed."""
+    finish_replacing(spark, folder)
     return spark.read.schema(layout.schema).options(**WRITTEN).csv(literal_path(folder), mode="FAILFAST")
 
 
 def read_result(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     """Every ``part-*.csv`` of a result folder, each by its own header, in the serving types.
 
-    A folder without such files gives no rows. A malformed number fails whatever reads it.
+    A folder without such files gives no rows. A malformed number fails whatever reads it. The
+    headers are looked up only if the folder isn't as a job left it; otherwise the scan just checks them.
     """
-    if not Files(spark).count(folder, _PARTS):
+    finish_replacing(spark, folder)
+    files, marker = Files(spark), f"{folder}/{_MARKER}"
+    if not (parts := files.count(folder, _PARTS)):
         return no_rows(spark, layout.schema)
-    part = F.col("_metadata.file_name")
-    usual, others = _read_parts(spark, folder, layout.headers), []
-    for header, parts in _unusual_headers(spark, folder, layout).items():
-        usual = usual.where(~part.isin(parts))
-        others.append(require_columns(_read_parts(spark, folder, header), layout.headers).where(part.isin(parts)))
-    return strict_fields(reduce(DataFrame.union, [text.select(*layout.headers) for text in (usual, *others)]), layout)
-
-
-def _read_parts(spark: SparkSession, folder: str, header: Sequence[str]) -> DataFrame:
-    """The parts as text. One that is read and has another header fails the scan."""
-    schema = StructType([StructField(name, StringType()) for name in header])
-    return spark.read.schema(schema).options(**PLAIN, pathGlobFilter=_PARTS).csv(literal_path(folder))
-
-
-def _unusual_headers(spark: SparkSession, folder: str, layout: Layout) -> dict[tuple[str, ...], list[str]]:
-    """The headers that order or quote the columns in their own way, with the parts that have them.
-
-    Executors look for them. What comes back is at most a line per part, and usually nothing.
-    """
-    line = F.col("value")
-    unusual = (
-        spark.read.text(literal_path(folder), pathGlobFilter=_PARTS)
-        .where(F.col("_metadata.file_block_start") == 0)
-        .where(line.contains(layout.headers[-1]) & (line != ",".join(layout.headers)))
-        .groupBy("_metadata.file_name")
-        .agg(F.min(line))
-    )
-    parts = defaultdict(list)
-    for name, header in unusual.collect():
-        parts[tuple(next(csv.reader([header])))].append(name)
-    return parts
+    if files.exists(marker) and files.read_text(marker) == _contents(layout, parts):
+        reader = spark.read.schema(layout.text_schema).options(**EXACT, pathGlobFilter=_PARTS)
+        return strict_fields(reader.csv(literal_path(folder)), layout)
+    uploads = UploadFolder(spark, folder, only=_PARTS).uploads(layout, numbered=False)
+    if faulty := uploads.rejected().first():
+        raise LayoutError(f"{faulty.file_name}: required columns are missing: {', '.join(faulty.missing_columns)}")
+    return strict_fields(uploads.text().replace("", None, layout.headers), layout)

@@ -94,26 +94,26 @@ class ParquetServing:
         self.store = Store(spark, path)
 
     def read(self, layout: Layout) -> DataFrame:
-        return self.store.read(_table(layout))
+        return self.store.read(serving_table(layout))
 
     def restore(self, tables: Mapping[Layout, DataFrame]) -> None:
         """Put these tables, each with one row per key, in place of the stored ones."""
         with self.store.change() as change:
-            for_each(self.spark, tables, lambda layout: change.replace(_table(layout), tables[layout]))
+            for_each(self.spark, tables, lambda layout: change.replace(serving_table(layout), tables[layout]))
 
     def insert_absent(self, layout: Layout, offered: DataFrame) -> LoadReport:
         with self.store.change() as change:
-            absent = AbsentRows(offered, change.read(_table(layout)), layout)
-            change.append(_table(layout), absent.rows)
+            absent = AbsentRows(offered, change.read(serving_table(layout)), layout)
+            change.append(serving_table(layout), absent.rows)
         return absent.report()
 
     def upsert(self, layout: Layout, fresh: DataFrame) -> MergeReport:
         with self.store.change() as change:
-            report = plan_merge(change.read(_table(layout)), fresh, layout)
+            report = plan_merge(change.read(serving_table(layout)), fresh, layout)
             if report.inserted or report.updated:
-                change.replace(_table(layout), report.rows)
+                change.replace(serving_table(layout), report.rows)
         return report
 
 
-def _table(layout: Layout) -> Table:
+def serving_table(layout: Layout) -> Table:
     return Table(layout.name, layout.schema)

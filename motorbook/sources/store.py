@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -20,20 +20,13 @@ from motorbook.errors import ConcurrentChangeError, require_settings
 from motorbook.files import Files, literal_path
 from motorbook.scratch import no_rows
 
-MAX_FOLDERS_PER_TABLE = 16
-
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a store.
-
-    With a ``fold``, which reduces rows to one per key, appending is an upsert: a change costs as
-    much as its own rows and readers fold. It must give the same result however rows are grouped.
-    """
+    """A table of a store. Its committed folders are plain Parquet that any reader can take as they are."""
 
     name: str
     schema: str
-    fold: Callable[[DataFrame], DataFrame] | None = None
 
 
 class Snapshot:
@@ -48,12 +41,12 @@ class Snapshot:
     def has(self, table: Table) -> bool:
         return table.name in self.folders
 
-    def read(self, table: Table, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The table's rows. ``narrow`` picks keys before the fold, so that only those are shuffled."""
-        folders = self.folders.get(table.name, [])
-        rows = self._scan(table, folders)
-        rows = narrow(rows) if narrow else rows
-        return table.fold(rows) if table.fold and len(folders) > 1 else rows
+    def locations(self, table: Table) -> list[str]:
+        """The folders that make up the table."""
+        return [f"{self.path}/{folder}" for folder in self.folders.get(table.name, [])]
+
+    def read(self, table: Table) -> DataFrame:
+        return self._scan(table, self.folders.get(table.name, []))
 
     def read_parts(self, table: Table, parts: Collection[str]) -> DataFrame:
         """Some parts of a table that was written by ``replace_parts``, without opening the others."""
@@ -72,14 +65,12 @@ class Change(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as written so that using them again computes nothing twice."""
-        folder = self._write(table, table.fold(rows) if table.fold else rows)
+        folder = self._write(table, rows)
         self.folders.setdefault(table.name, []).append(folder)
-        if len(self.folders[table.name]) > MAX_FOLDERS_PER_TABLE:
-            self._merge_newest(table)
         return self._scan(table, [folder])
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make these rows, one per key, the whole table, and return them as written."""
+        """Make these rows the whole table, and return them as written."""
         self.folders[table.name] = [self._write(table, rows)]
         return self.read(table)
 
@@ -106,15 +97,6 @@ class Change(Snapshot):
         _conformed(rows, table).write.parquet(f"{self.path}/{folder}")
         return folder
 
-    def _merge_newest(self, table: Table) -> None:
-        """Merge small appends. A folder is rewritten only once the newer ones outweigh it."""
-        files, folders = Files(self.spark), self.folders[table.name]
-        sizes = [files.size(f"{self.path}/{folder}") for folder in folders]
-        outweighed = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
-        start = next(outweighed, len(folders) - 2)
-        rows = self._scan(table, folders[start:])
-        folders[start:] = [self._write(table, table.fold(rows) if table.fold else rows)]
-
 
 class Store:
     """A folder of tables that are committed together, with one writer at a time."""
@@ -143,12 +125,16 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """Folders that the latest commit doesn't use: replaced data, and writes that never ended."""
-        return [
-            f"{self.path}/{name}/{entry}"
-            for name, folders in self.snapshot().folders.items()
-            for entry in self._files.names(f"{self.path}/{name}")
-            if not any(folder.startswith(f"{name}/{entry}") for folder in folders)
-        ]
+        unused = []
+        for name, folders in self.snapshot().folders.items():
+            used, partly_used = set(folders), {folder.partition("/part=")[0] for folder in folders}
+            for write in (f"{name}/{entry}" for entry in self._files.names(f"{self.path}/{name}")):
+                if write not in partly_used:
+                    unused.append(write)
+                elif write not in used:
+                    parts = (f"{write}/{part}" for part in self._files.names(f"{self.path}/{write}", "part=*"))
+                    unused += [part for part in parts if part not in used]
+        return [f"{self.path}/{folder}" for folder in unused]
 
     def _commit_path(self, number: int) -> str:
         return f"{self.path}/_commits/{number:08d}.json"

@@ -5,35 +5,54 @@ Both deliver ``msg_offset`` (order of arrival), ``sent_at`` and ``payload``.
 
 from __future__ import annotations
 
+import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from motorbook.errors import ConcurrentChangeError, require_settings
 from motorbook.files import Files, literal_path
+from motorbook.operators.pacing import Batches
 from motorbook.schemas import MESSAGE_SCHEMA
 from motorbook.scratch import no_rows
 
+log = logging.getLogger(__name__)
+
 # Kafka numbers each partition on its own. Offsets are spaced out to leave room for its number.
 _MAX_KAFKA_PARTITIONS = 100_000
 
+_FILE_LIMITS = ("maxfilespertrigger", "maxbytespertrigger")
+
+# Makes the prepared batch of a number readable.
+Release = Callable[[int], None]
+
 
 class Topic(Protocol):
-    """What the producers and consumers need from a topic."""
+    """What the producers and consumers need from a topic.
+
+    If it ``is_sequential``, a new message has a higher offset than all earlier ones. A consumer to
+    which that order matters must then take at most ``batch_limit`` of a backlog at a time. A retry
+    of a send passes the same ``label``, by which a topic may know what it already holds.
+    """
 
     spark: SparkSession
+    is_sequential: bool
+    batch_limit: int | None
 
-    def stream(self) -> DataFrame:
-        """The messages as a streaming DataFrame, from the earliest on first use."""
+    def stream(self, in_order: bool = False) -> DataFrame:
+        """The messages from the earliest on first use; ``in_order``, no batch overtakes an earlier message."""
 
     def send(self, payloads: DataFrame) -> int:
         """Append the ``payload`` column as new, keyless messages, and count them."""
 
     def forward(self, messages: DataFrame, label: str) -> None:
-        """Append another topic's messages. A retry of the same batch passes the same label."""
+        """Append another topic's messages, with their offsets if the topic allows it."""
+
+    def prepare(self, batches: Batches, label: str | None = None) -> Release:
+        """Get ready to send batches one by one. They keep any ``msg_offset`` and ``sent_at`` that they have."""
 
 
 class KafkaTopic:
@@ -43,6 +62,9 @@ class KafkaTopic:
     and so on. Its writer delivers at least once; cleaning removes the repeats that a retry causes.
     """
 
+    # Only each partition is in order, and the connector bounds batches by itself.
+    is_sequential, batch_limit = False, None
+
     def __init__(
         self, spark: SparkSession, servers: str, name: str, options: Mapping[str, str] | None = None
     ):
@@ -60,7 +82,7 @@ class KafkaTopic:
             F.col("value").alias("payload"),
         )
 
-    def stream(self) -> DataFrame:
+    def stream(self, in_order: bool = False) -> DataFrame:
         options = {"subscribe": self.name, "startingOffsets": "earliest", **self.options}
         return self.as_messages(self.spark.readStream.load(format="kafka", **options))
 
@@ -72,6 +94,9 @@ class KafkaTopic:
     def forward(self, messages: DataFrame, label: str) -> None:
         self._write(messages)
 
+    def prepare(self, batches: Batches, label: str | None = None) -> Release:
+        return lambda number: self._write(batches.batch(number))
+
     def _write(self, messages: DataFrame) -> None:
         records = messages.select(F.col("payload").alias("value"))
         records.write.save(format="kafka", mode="append", topic=self.name, **self.options)
@@ -80,23 +105,30 @@ class KafkaTopic:
 class FolderTopic:
     """Parquet files of messages, with one sender at a time.
 
-    Each batch is written under a hidden name and then renamed to ``batch_no=N``, so consumers see
-    whole batches, in order. Any Parquet table of messages can be consumed this way.
+    One job writes all batches of a send to a hidden outbox. Each is then renamed to ``batch_no=N``,
+    so consumers see whole batches, in order, and a retry finds only those that are still to go. Any
+    Parquet table of messages can be consumed this way.
 
-    A consumer takes all that is new at once, unless ``options`` set ``maxBytesPerTrigger`` or
-    ``maxFilesPerTrigger``. Those go by the files' dates, so they suit only consumers such as landing,
-    to which the order of arrival makes no difference.
+    A consumer takes all that is new at once, unless ``options`` limit it. ``maxBytesPerTrigger`` and
+    ``maxFilesPerTrigger`` go by the files' dates, so they apply only where the order of arrival makes
+    no difference, as in landing. Where it does, ``maxOffsetsPerTrigger`` cuts a backlog by offset.
     """
 
+    is_sequential = True
+
     def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None):
         require_settings(topic=path)
         self.spark = spark
         self.path = path.rstrip("/")
-        self.options = {"recursiveFileLookup": "true", **(options or {})}
+        self.options = {"recursivefilelookup": "true"} | {key.lower(): value for key, value in (options or {}).items()}
+        self.batch_limit = int(self.options.pop("maxoffsetspertrigger", 0)) or None
         self._files = Files(spark)
 
-    def stream(self) -> DataFrame:
-        return self.spark.readStream.schema(MESSAGE_SCHEMA).options(**self.options).parquet(literal_path(self.path))
+    def stream(self, in_order: bool = False) -> DataFrame:
+        options = {key: value for key, value in self.options.items() if not (in_order and key in _FILE_LIMITS)}
+        if options != self.options:
+            log.warning("a limit by files would break the order of %s; use maxOffsetsPerTrigger", self.path)
+        return self.spark.readStream.schema(MESSAGE_SCHEMA).options(**options).parquet(literal_path(self.path))
 
     def sent(self) -> DataFrame:
         """The messages that were sent or forwarded here, each with its ``batch_no``."""
@@ -106,21 +138,49 @@ class FolderTopic:
         return self.spark.read.schema(schema).parquet(literal_path(self.path))
 
     def send(self, payloads: DataFrame) -> int:
-        offset = F.monotonically_increasing_id() + self._next_offset()
-        stamped = payloads.withColumns({"msg_offset": offset, "sent_at": F.current_timestamp()})
-        counted = Observation()
-        self._append(stamped.observe(counted, F.count("*").alias("messages")), uuid.uuid4().hex)
-        return counted.get["messages"]
+        return self._append(self._stamped(payloads, F.monotonically_increasing_id(), F.lit(0)), label=None)
 
     def forward(self, messages: DataFrame, label: str) -> None:
-        if not self._files.count(self.path, f"batch_no=*/_label-{label}"):
-            self._append(messages, label)
-
-    def _append(self, messages: DataFrame, label: str) -> None:
-        draft = f"{self.path}/_sending-{uuid.uuid4().hex}"
-        messages.select("msg_offset", "sent_at", "payload").write.parquet(draft)
-        self._files.create(f"{draft}/_label-{label}")
-        if not self._files.move(draft, self._batch_path(self._batches())):
+        self._append(messages, label)
+
+    def prepare(self, batches: Batches, label: str | None = None) -> Release:
+        messages = batches.numbered()
+        if "msg_offset" not in messages.columns:
+            messages = self._stamped(messages, F.col("place"), F.col("batch") * batches.pace.seconds)
+        return self._fill_outbox(messages, label)[0]
+
+    def _stamped(self, payloads: DataFrame, place: Column, seconds_ahead: Column) -> DataFrame:
+        due = F.current_timestamp() + F.make_dt_interval(secs=seconds_ahead)
+        sent_at = F.col("sent_at") if "sent_at" in payloads.columns else due
+        return payloads.withColumns({"msg_offset": place + self.next_offset(), "sent_at": sent_at})
+
+    def _append(self, messages: DataFrame, label: str | None) -> int:
+        release, count = self._fill_outbox(messages.withColumn("batch", F.lit(0)), label)
+        release(0)
+        return count
+
+    def _fill_outbox(self, messages: DataFrame, label: str | None) -> tuple[Release, int]:
+        """Also counts the messages; none if an earlier attempt has put them there."""
+        outbox, count = f"{self.path}/_outbox/{label or uuid.uuid4().hex}", 0
+        if not self._files.exists(outbox):
+            draft, counted = f"{outbox}.{uuid.uuid4().hex}", Observation()
+            observed = messages.observe(counted, F.count("*").alias("count"), F.max("msg_offset").alias("highest"))
+            observed.select("msg_offset", "sent_at", "payload", "batch").write.partitionBy("batch").parquet(draft)
+            if count := counted.get["count"]:
+                self._reserve_offsets(counted.get["highest"] + 1)
+            self._require_alone(self._files.move(draft, outbox))
+        upcoming = self._batches()
+
+        def release(number: int) -> None:
+            nonlocal upcoming
+            if self._files.exists(f"{outbox}/batch={number}"):
+                self._require_alone(self._files.move(f"{outbox}/batch={number}", self._batch_path(upcoming)))
+                upcoming += 1
+
+        return release, count
+
+    def _require_alone(self, succeeded: bool) -> None:
+        if not succeeded:
             raise ConcurrentChangeError(f"another sender is writing to {self.path}")
 
     def _batch_path(self, number: int) -> str:
@@ -129,10 +189,18 @@ class FolderTopic:
     def _batches(self) -> int:
         return self._files.sequence_length(self._batch_path)
 
-    def _next_offset(self) -> int:
-        for number in reversed(range(self._batches())):
-            batch = self.spark.read.schema(MESSAGE_SCHEMA).parquet(self._batch_path(number))
-            highest = batch.agg(F.max("msg_offset")).first()[0]
-            if highest is not None:
-                return highest + 1
-        return 0
+    def _reservation_path(self, number: int) -> str:
+        return f"{self.path}/_next_offset/{number}"
+
+    def _reserve_offsets(self, below: int) -> None:
+        path = self._reservation_path(self._files.sequence_length(self._reservation_path))
+        self._require_alone(self._files.create(path, str(max(below, self.next_offset()))))
+
+    def next_offset(self) -> int:
+        """Where the next send will start. Each send notes it, so only a plain table has to be scanned."""
+        if sends := self._files.sequence_length(self._reservation_path):
+            return int(self._files.read_text(self._reservation_path(sends - 1)))
+        if not self._files.count(self.path, "[^_.]*"):
+            return 0
+        table = self.spark.read.schema(MESSAGE_SCHEMA).parquet(literal_path(self.path), recursiveFileLookup=True)
+        return table.agg(F.zeroifnull(F.max("msg_offset") + 1)).first()[0]

@@ -28,34 +28,52 @@ from motorbook.session import for_each
 log = logging.getLogger(__name__)
 
 _IN_PARTS = r"^file_name=([^/]*)\.parts(/|$)"
-_MOVES_PER_THREAD = 10
+_MOVES_PER_THREAD, _MOVES_AT_ONCE = 10, 1000
 _URI_PREFIX = r"^[^:/]+:(//[^/]*)?"
 
+# Makes Spark's CSV reader skip each file's header and leave the other lines unparsed. The separator
+# is a Unicode noncharacter, and a line that holds it all the same fails the read.
+WHOLE_LINES = {"header": "true", "sep": "\ufdd1", "quote": "\ufdd2", "escape": "\ufdd2", "mode": "FAILFAST"}
+
 
 class UploadFolder:
-    """A folder of uploads, or a single uploaded file."""
+    """A folder of uploads, or a single uploaded file. With a glob in ``only``, subfolders are left out too."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, only: str | None = None):
         require_settings(upload_location=path)
         self.spark = spark
+        self._options = {"lineSep": "\n"} | ({"pathGlobFilter": only} if only else {"recursiveFileLookup": "true"})
         self._files = Files(spark)
         self.path = self._files.qualified(path)
         self._base = self.path.rpartition("/")[0] if self._files.is_file(self.path) else self.path
 
     def lines(self) -> DataFrame:
         """The lines of all uploads that are here now."""
-        return number_lines(self._scan(self.spark.read))
+        return number_lines(self._scan(self.spark.read.format("text")))
+
+    def uploads(self, feed: Layout, numbered: bool = True) -> Uploads:
+        """The uploads that are here now, as files of a feed.
 
-    def uploads(self, feed: Layout) -> Uploads:
-        """The uploads that are here now, as files of a feed."""
-        return Uploads(self.lines(), feed)
+        Numbering the lines takes a copy of them. If they needn't be ``numbered``, whole files are read
+        where they lie and named by their URI, and a line of only control characters counts as blank.
+        """
+        if numbered or self._files.count(self._base, "file_name=*.parts"):
+            return Uploads(self.lines(), feed)
+        reader = self.spark.read.format("csv").schema("value string").options(**WHOLE_LINES)
+        records = self._scan(reader).withColumns({"file_name": F.col("uri"), "line_no": F.lit(2**63 - 1)})
+        openings = (
+            self._scan(self.spark.read.format("text"))
+            .where((F.col("block") == 0) & F.col("line_text").rlike(r"[^\x00-\x20]"))
+            .withColumns({"file_name": F.col("uri"), "line_no": F.monotonically_increasing_id()})
+        )
+        return Uploads(records, feed, openings)
 
     def stream(self) -> DataFrame:
         """The text of new uploads as they arrive. Pass each batch to ``number_lines``.
 
         Spark would pass over files dated a week before the newest, but a copied file keeps its date.
         """
-        return self._scan(self.spark.readStream.option("maxFileAge", "36500d"))
+        return self._scan(self.spark.readStream.format("text").option("maxFileAge", "36500d"))
 
     def restore(self, lines: DataFrame) -> None:
         """Write a table of lines back as uploads. Large files are written in parts, by many tasks."""
@@ -66,7 +84,8 @@ class UploadFolder:
     def move(self, destinations: Iterable[tuple[str, str]]) -> int:
         """Move each named upload into the folder given with it, and count those that were moved.
 
-        Nothing is overwritten, and an upload that has already gone is passed over.
+        The names are taken a bounded number at a time. Nothing is overwritten, and an upload that has
+        already gone is passed over.
         """
         in_parts = self._files.names(self._base, "file_name=*.parts")
         entries = {unquote(re.match(_IN_PARTS, entry)[1]): entry for entry in in_parts}
@@ -74,7 +93,8 @@ class UploadFolder:
         def move_some(some: Iterable[tuple[str, str]]) -> int:
             return sum(self._move_entry(entries.get(name, name), folder) for name, folder in some)
 
-        return sum(for_each(self.spark, batched(destinations, _MOVES_PER_THREAD), move_some))
+        lots = (batched(lot, _MOVES_PER_THREAD) for lot in batched(destinations, _MOVES_AT_ONCE))
+        return sum(sum(for_each(self.spark, lot, move_some)) for lot in lots)
 
     def _move_entry(self, entry: str, folder: str) -> bool:
         source = f"{self._base}/{entry}"
@@ -86,7 +106,7 @@ class UploadFolder:
         return moved
 
     def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        text = reader.text(literal_path(self.path), lineSep="\n", recursiveFileLookup=True)
+        text = reader.options(**self._options).load(literal_path(self.path))
         return text.select(
             F.col("_metadata.file_path").alias("uri"),
             F.lit(len(re.sub(_URI_PREFIX, "", self._base).rstrip("/"))).alias("base_length"),

@@ -6,27 +6,34 @@ clean claims and all updates to the views are committed together.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorbook.functions.columns import MICROS_PER_DAY, money_sum, or_zero, time_bucket
-from motorbook.operators.claims import only_known
+from motorbook.errors import OutOfOrderError
+from motorbook.functions.columns import MICROS_PER_DAY, money_sum, or_zero, time_bucket, utc_day
+from motorbook.operators.claims import known_customers
 from motorbook.operators.conform import drop_incomplete
 from motorbook.operators.messages import ENVELOPE, typed_messages
 from motorbook.operators.ordered import in_order, position, running_sum
+from motorbook.operators.pacing import Batches, Pace
 from motorbook.operators.skew import Lookup
 from motorbook.operators.survivors import first_per_key
 from motorbook.schemas import CLAIM, MONEY, PRICE, TOTAL
+from motorbook.scratch import materialize_measured, short_lived_tables
+from motorbook.sources.divided import BY_CUSTOMER, DividedCopy, DividedTable
 from motorbook.sources.store import Change, Store, Table
 from motorbook.sources.topics import Topic
-from motorbook.streaming.runner import drain_into
+from motorbook.streaming.runner import drain, per_batch
 
 CLEAN_CLAIMS = Table("clean_claims", f"{CLAIM.schema}, msg_offset bigint, sent_at timestamp, batch_no bigint")
 
-_STREAM = "claims"
+# The store's marks: the last backlog that was taken in full and its highest offset, the last batch
+# that was committed, and the offset up to which a backlog that is cut into batches has been taken.
+_BACKLOG, _HIGHEST, _BATCH, _TAKEN = "claims_backlog", "claims_highest", "claims_batch", "claims_taken"
+_BEFORE_ALL = -(2**63)
 
 
 class ClaimView(Protocol):
@@ -41,49 +48,78 @@ class ClaimView(Protocol):
 def consume_claims(topic: Topic, store: Store, views: Sequence[ClaimView] = ()) -> DataFrame:
     """Append each new claim to ``CLEAN_CLAIMS`` once, update the views, and return all clean claims.
 
-    A view that is new to the store, or was left out of some runs, first catches up on the stored
-    claims that it has missed.
+    A backlog is committed in order of offsets, in batches of the topic's limit, and a restart goes
+    on after the last. Messages that turn up behind what was taken fail the run before they have any
+    effect. A view that is new to the store, or was left out of some runs, first catches up on the
+    stored claims that it has missed.
     """
 
     def update(view: ClaimView, claims: DataFrame, change: Change) -> None:
         view.update(claims, change)
-        change.marks[view.table.name] = change.marks[_STREAM]
-
-    def apply(batch: DataFrame, change: Change) -> None:
-        claims = change.append(CLEAN_CLAIMS, batch.withColumn("batch_no", F.lit(change.marks[_STREAM])))
-        for view in views:
-            update(view, claims, change)
+        change.marks[view.table.name] = change.marks[_BATCH]
+
+    def take(arrivals: DataFrame, backlog_no: int) -> None:
+        claims, lowest, highest = _first_claims(arrivals)
+        marks = store.snapshot().marks
+        if backlog_no <= marks.get(_BACKLOG, -1) or highest is None:
+            return
+        if topic.is_sequential and _HIGHEST in marks and lowest <= marks[_HIGHEST]:
+            raise OutOfOrderError(f"message {lowest} arrived after message {marks[_HIGHEST]} was consumed")
+        batches = _batches(claims.where(F.col("msg_offset") > marks.get(_TAKEN, _BEFORE_ALL)), topic.batch_limit)
+        for batch, is_last in batches:
+            with short_lived_tables(), store.change() as change:
+                change.marks[_BATCH] = change.marks.get(_BATCH, -1) + 1
+                stored = change.append(CLEAN_CLAIMS, batch.withColumn("batch_no", F.lit(change.marks[_BATCH])))
+                for view in views:
+                    update(view, stored, change)
+                if is_last:
+                    change.marks |= {_BACKLOG: backlog_no, _HIGHEST: highest}
+                else:
+                    change.marks[_TAKEN] = stored.agg(F.max("msg_offset")).first()[0]
 
     marks = store.snapshot().marks
     for view in views:
-        if (seen := marks.get(view.table.name, -1)) < marks.get(_STREAM, -1):
-            with store.change() as change:
+        if (seen := marks.get(view.table.name, -1)) < marks.get(_BATCH, -1):
+            with short_lived_tables(), store.change() as change:
                 update(view, change.read(CLEAN_CLAIMS).where(F.col("batch_no") > seen), change)
-    drain_into(store, _STREAM, _new_claims(topic.stream()), apply, "update")
+    drain(store.spark, per_batch(_arrivals(topic.stream(in_order=True)), f"{store.path}/_progress/claims", take))
     return store.read(CLEAN_CLAIMS).drop("batch_no")
 
 
-def _new_claims(messages: DataFrame) -> DataFrame:
-    """The first message of each claim id, if it is complete, in the batch that brings it.
+def _arrivals(messages: DataFrame) -> DataFrame:
+    """Each message as a ``claim``, and one more row without a claim for each id that has never come before.
 
-    ``dropDuplicates`` keeps an arbitrary copy within a batch, so the first is found by a stateful
-    aggregate. That emits every id that a batch touches; the new ones were seen in that batch only.
-    Ids are remembered without a watermark, because losses are sent again months later.
+    So the stream's state is nothing but the ids. It has no watermark, because losses are sent again
+    months later.
     """
-    touched = (
-        typed_messages(messages, CLAIM)
-        .dropna(subset="claim_id")
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("claim_id")
-        .agg(
-            F.min(F.struct(*ENVELOPE, *CLAIM.value_names)).alias("first"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
+    typed = typed_messages(messages, CLAIM).dropna(subset="claim_id")
+    claims = typed.select("claim_id", F.struct(*ENVELOPE, *CLAIM.value_names).alias("claim"))
+    return claims.unionByName(typed.select("claim_id").dropDuplicates(), allowMissingColumns=True)
+
+
+def _first_claims(arrivals: DataFrame) -> tuple[DataFrame, int | None, int | None]:
+    """The first message of each new id if it is complete, and the lowest and highest offset of all."""
+    by_id = arrivals.groupBy("claim_id").agg(
+        F.min("claim").alias("first"),
+        F.max("claim.msg_offset").alias("last_offset"),
+        F.bool_or(F.isnull("claim")).alias("is_new"),
     )
-    return drop_incomplete(touched.where("is_new").select("claim_id", "first.*"), CLAIM)
+    by_id, offsets = materialize_measured(by_id, lowest=F.min("first.msg_offset"), highest=F.max("last_offset"))
+    new = by_id.where("is_new").select("claim_id", "first.*")
+    return drop_incomplete(new, CLAIM), offsets["lowest"], offsets["highest"]
 
 
-def _fold_totals(rows: DataFrame) -> DataFrame:
+def _batches(claims: DataFrame, limit: int | None) -> Iterator[tuple[DataFrame, bool]]:
+    """The claims by ranges of offsets, each with whether it is the last. There is at least one."""
+    if limit is None:
+        yield claims, True
+        return
+    batches = Batches(claims, ["msg_offset"], Pace(limit))
+    for number in batches.numbers or [0]:
+        yield batches.batch(number), number + 1 not in batches.numbers
+
+
+def _add_totals(rows: DataFrame) -> DataFrame:
     return rows.groupBy("customer_id").agg(
         F.sum("claims").alias("claims"),
         money_sum("total_claim_amount").alias("total_claim_amount"),
@@ -93,7 +129,7 @@ def _fold_totals(rows: DataFrame) -> DataFrame:
 
 def _totals(claims: DataFrame) -> DataFrame:
     renamed = claims.withColumnsRenamed({"claim_amount": "total_claim_amount", "msg_offset": "last_offset"})
-    return _fold_totals(renamed.withColumn("claims", F.lit(1)))
+    return _add_totals(renamed.withColumn("claims", F.lit(1)))
 
 
 _TOTALS_SCHEMA = f"customer_id bigint, claims bigint, total_claim_amount {TOTAL}, last_offset bigint"
@@ -102,16 +138,17 @@ _TOTALS_SCHEMA = f"customer_id bigint, claims bigint, total_claim_amount {TOTAL}
 class CustomerTotals:
     """Each known customer's number of claims and their total."""
 
-    table = Table("customer_totals", _TOTALS_SCHEMA, fold=_fold_totals)
+    table = DividedTable("customer_totals", _TOTALS_SCHEMA, BY_CUSTOMER)
 
     def __init__(self, policies: DataFrame):
-        self._policies = policies
+        self._known = DividedCopy(known_customers(policies), BY_CUSTOMER)
 
     def update(self, claims: DataFrame, change: Change) -> None:
-        change.append(self.table, only_known(_totals(claims), self._policies))
+        known = self._known.read_parts(change, self.table.touched(change, claims))
+        self.table.merge(change, _totals(claims).join(known, "customer_id"), _add_totals)
 
 
-def _fold_windows(rows: DataFrame) -> DataFrame:
+def _add_windows(rows: DataFrame) -> DataFrame:
     return rows.groupBy("window_start", "branch").agg(
         F.sum("claims").alias("claims"),
         money_sum("total_amount").alias("total_amount"),
@@ -125,10 +162,10 @@ class BranchWindows:
     Windows never close, so a late claim still counts where it belongs.
     """
 
-    table = Table(
+    table = DividedTable(
         "branch_windows",
         f"window_start timestamp, branch string, claims bigint, total_amount {TOTAL}, max_amount {MONEY}",
-        fold=_fold_windows,
+        lambda state: F.trunc(utc_day("window_start"), "month"),
     )
 
     def __init__(self, days: int = 7):
@@ -143,24 +180,29 @@ class BranchWindows:
             F.max("claim_amount").alias("max_amount"),
         )
         start = F.window("day", f"{self._days} days", "1 day")["start"]
-        change.append(self.table, daily.withColumn("window_start", start))
+        self.table.merge(change, daily.withColumn("window_start", start), _add_windows)
 
 
-class PremiumAlerts:
-    """One alert per customer, at the claim that first takes their total above their final premium.
+def _add_balances(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("customer_id").agg(
+        F.sum("claims").alias("claims"), money_sum("total").alias("total"), F.bool_or("alerted").alias("alerted")
+    )
 
-    ``premiums`` is read once per batch, so pass a stored table rather than a long computation.
-    """
+
+class PremiumAlerts:
+    """One alert per customer, at the claim that first takes their total above their final premium."""
 
     table = Table(
         "premium_alerts",
         f"customer_id bigint, claim_id string, msg_offset bigint, running_total {TOTAL}, "
         f"claims_so_far bigint, final_premium {PRICE}",
     )
-    _balances = Table("alert_balances", _TOTALS_SCHEMA, fold=_fold_totals)
+    _balances = DividedTable(
+        "alert_balances", f"customer_id bigint, claims bigint, total {TOTAL}, alerted boolean", BY_CUSTOMER
+    )
 
     def __init__(self, premiums: DataFrame):
-        self._premiums = premiums.select(F.col("id").alias("customer_id"), "final_premium")
+        self._premiums = DividedCopy(premiums.select(F.col("id").alias("customer_id"), "final_premium"), BY_CUSTOMER)
 
     def update(self, claims: DataFrame, change: Change) -> None:
         amounts = claims.select("customer_id", "msg_offset", "claim_id", "claim_amount")
@@ -178,20 +220,21 @@ class PremiumAlerts:
             }
         )
         above = running.where(F.col("running_total") > F.col("final_premium"))
-        change.append(self.table, first_per_key(above, ["customer_id"], ["msg_offset"]))
-        change.append(self._balances, _totals(claims))
+        alerts = change.append(self.table, first_per_key(above, ["customer_id"], ["msg_offset"]))
+        entries = claims.selectExpr("customer_id", "1 AS claims", "claim_amount AS total", "false AS alerted")
+        self._balances.merge(change, entries.union(alerts.selectExpr("customer_id", "0", "0", "true")), _add_balances)
 
     def _at_risk(self, claims: DataFrame, change: Change) -> Lookup:
         """Opening balances of the customers without an alert whom these claims could take over."""
         most_added = F.sum(F.greatest("claim_amount", F.lit(0))).alias("most_added")
-        active = Lookup(claims.groupBy("customer_id").agg(most_added), ["customer_id"])
-        balances = change.read(self._balances, narrow=lambda rows: active.attach(rows, "left_semi"))
-        alerted = active.attach(change.read(self.table), "left_semi")
+        parts = self._balances.touched(change, claims)
         candidates = (
-            active.attach(self._premiums)
-            .join(alerted, "customer_id", "left_anti")
-            .join(balances, "customer_id", "left")
-            .withColumns({"opening_total": or_zero("total_claim_amount", TOTAL), "opening_claims": or_zero("claims")})
+            claims.groupBy("customer_id")
+            .agg(most_added)
+            .join(self._premiums.read_parts(change, parts), "customer_id")
+            .join(change.read_parts(self._balances, parts), "customer_id", "left")
+            .where(~F.col("alerted").eqNullSafe(True))
+            .withColumns({"opening_total": or_zero("total", TOTAL), "opening_claims": or_zero("claims")})
             .where(F.col("opening_total") + F.col("most_added") > F.col("final_premium"))
             .select("customer_id", "opening_total", "opening_claims", "final_premium")
         )

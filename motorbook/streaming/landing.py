@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+import uuid
+from collections import Counter
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from motorbook.errors import require_settings
+from motorbook.files import Files, literal_path
 from motorbook.operators.messages import inspect, landed_text, refused
 from motorbook.schemas import MESSAGE_SCHEMA, Layout
-from motorbook.sources.csv_files import EXACT, WRITTEN
+from motorbook.session import side_by_side
+from motorbook.sources.csv_files import EXACT, WRITTEN, mark_as_written
+from motorbook.sources.replacing import finish_replacing
 from motorbook.sources.topics import Topic
-from motorbook.streaming.runner import appending, drain
+from motorbook.streaming.runner import appending, drain, follow, per_batch
 
 log = logging.getLogger(__name__)
 
@@ -36,30 +41,75 @@ def quarantine_of(landing: str) -> str:
     return f"{landing.rstrip('/')}_quarantine"
 
 
-def land(topic: Topic, feed: Layout, landing: str, strict: bool = False) -> LandingReport:
+def land(
+    topic: Topic,
+    feed: Layout,
+    landing: str,
+    strict: bool = False,
+    silence_seconds: float | None = None,
+    on_batch: Callable[[DataFrame], object] | None = None,
+) -> LandingReport:
     """Append the topic's new messages to a folder of headered CSV in the feed's column order.
 
     The first run starts at the earliest message and later runs resume, so each message lands once.
     Messages that can't land go to the quarantine; with ``strict`` they fail the run instead, and
-    nothing of their batch lands.
+    nothing of their batch lands. A run takes the backlog that it finds. With ``silence_seconds`` it
+    goes on until no message has come for that long. ``on_batch`` is given each batch's inspected
+    messages once they have landed.
     """
     require_settings(landing=landing)
-    messages = inspect(topic.stream(), feed, strict)
-    counted = messages.observe("landing", F.count("*").alias("consumed"), F.count("reason").alias("refused"))
-    writers = [appending(landed_text(counted, feed).select(*feed.headers), landing, "csv", **WRITTEN)]
-    if not strict:
-        writers.append(appending(refused(messages, feed), quarantine_of(landing)))
-
-    progress = drain(topic.spark, *writers)[0].recentProgress
-    batches = [batch.observedMetrics["landing"] for batch in progress if "landing" in batch.observedMetrics]
-    consumed, quarantined = (sum(batch[name] for batch in batches) for name in ("consumed", "refused"))
-    log.info("consumed %d %s messages, of which %d can't land", consumed, feed.name, quarantined)
-    return LandingReport(consumed, consumed - quarantined, quarantined)
-
-
-def read_landed(spark: SparkSession, landing: str, feed: Layout) -> DataFrame:
-    """Everything that has landed in a folder, as text."""
-    return spark.read.schema(feed.text_schema).options(**EXACT).csv(landing)
+    spark, totals = topic.spark, Counter()
+    # Only a refused message's bytes are needed again, so the others' aren't kept between the two writes.
+    refused_bytes = F.when(F.isnotnull("reason"), F.col("payload"))
+    messages = inspect(topic.stream(), feed, strict).withColumn("payload", refused_bytes)
+    finish_replacing(spark, landing)
+    mark_as_written(spark, landing)
+    Files(spark).make_folder(quarantine_of(landing))
+
+    def take(batch: DataFrame, batch_no: int) -> None:
+        batch.persist()
+        try:
+            totals.update(_write_batch(batch, feed, landing, batch_no))
+            if on_batch:
+                on_batch(batch)
+        finally:
+            batch.unpersist()
+
+    writer = per_batch(messages, f"{landing}/_progress", take)
+    if silence_seconds is None:
+        drain(spark, writer)
+    else:
+        follow(spark, writer, silence_seconds, lambda: totals["consumed"])
+    log.info("consumed %d %s messages, of which %d can't land", totals["consumed"], feed.name, totals["refused"])
+    return LandingReport(totals["consumed"], totals["consumed"] - totals["refused"], totals["refused"])
+
+
+def _write_batch(inspected: DataFrame, feed: Layout, landing: str, batch_no: int) -> dict[str, int]:
+    """Both outputs are written aside and renamed to the batch's number, so a replay passes over what is there."""
+    files, counted = Files(inspected.sparkSession), Observation()
+    observed = inspected.observe(counted, F.count("*").alias("consumed"), F.count("reason").alias("refused"))
+    rows = landed_text(observed, feed).select(*feed.headers)
+
+    def add(folder: str, write: Callable[[str], None]) -> bool:
+        draft, final = f"{folder}/_writing-{uuid.uuid4().hex}", f"{folder}/batch_no={batch_no}"
+        if files.exists(final):
+            return False
+        write(draft)
+        return files.move(draft, final)
+
+    has_landed, _ = side_by_side(
+        inspected.sparkSession,
+        lambda: add(landing, rows.write.options(**WRITTEN).csv),
+        lambda: add(quarantine_of(landing), refused(inspected, feed).write.parquet),
+    )
+    return counted.get if has_landed else {}
+
+
+def read_landed(spark: SparkSession, landing: str, feed: Layout, with_batches: bool = False) -> DataFrame:
+    """Everything that has landed in a folder, as text, and if asked for the ``batch_no`` that brought it."""
+    finish_replacing(spark, landing)
+    rows = spark.read.schema(f"{feed.text_schema}, batch_no bigint").options(**EXACT).csv(literal_path(landing))
+    return rows if with_batches else rows.drop("batch_no")
 
 
 def divert_dead_letters(topics: Mapping[Layout, Topic], folder: str) -> None:
@@ -72,4 +122,4 @@ def divert_dead_letters(topics: Mapping[Layout, Topic], folder: str) -> None:
 
 def read_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     """A dead-letter table, or a landing folder's quarantine."""
-    return spark.read.schema(DEAD_LETTER_SCHEMA).parquet(folder)
+    return spark.read.schema(DEAD_LETTER_SCHEMA).parquet(folder).drop("batch_no")

@@ -1,14 +1,14 @@
 """Checking streamed claims against streamed policies, giving a policy time to turn up.
 
 A stream-to-stream join would need watermarks, which drop late messages, and would hold every
-message of a fleet account in one task. Instead each topic keeps a table (the clean claims, and when
-each policy was first sent), and a batch on either side settles just the claims that it concerns.
+message of a fleet account in one task. Instead each topic keeps a table (the claims' outcomes, and
+when each policy was first sent). Both are divided by customer, and a batch on either side reads and
+settles just the parts that it concerns.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +17,10 @@ from motorbook.operators.messages import typed_messages
 from motorbook.operators.skew import Lookup
 from motorbook.operators.survivors import first_per_key
 from motorbook.schemas import POLICY
-from motorbook.sources.store import Change, Store, Table
+from motorbook.sources.divided import BY_CUSTOMER, DividedTable
+from motorbook.sources.store import Change, Store
 from motorbook.sources.topics import Topic
-from motorbook.streaming.claims import CLEAN_CLAIMS, consume_claims
+from motorbook.streaming.claims import consume_claims
 from motorbook.streaming.runner import drain_into
 
 GRACE = timedelta(days=30)
@@ -29,17 +30,21 @@ def _earliest(rows: DataFrame) -> DataFrame:
     return rows.groupBy("customer_id").agg(F.min("first_sent").alias("first_sent"))
 
 
-FIRST_SENT = Table("policy_first_sent", "customer_id bigint, first_sent timestamp", fold=_earliest)
+def _best_outcomes(rows: DataFrame) -> DataFrame:
+    """A policy's first time can only move back, so a claim's best outcome is also its latest."""
+    return first_per_key(rows, ["claim_id"], ["policy_sent_at"])
+
+
+FIRST_SENT = DividedTable("policy_first_sent", "customer_id bigint, first_sent timestamp", BY_CUSTOMER)
 
 
 class PolicyMatches:
     """Per claim, whether its policy was ``known`` already, ``awaited`` in time, or is ``unmatched``."""
 
-    # A policy's first time can only move back, so a claim's best outcome is also its latest.
-    table = Table(
+    table = DividedTable(
         "policy_matches",
-        "claim_id string, customer_id bigint, outcome string, policy_sent_at timestamp",
-        fold=partial(first_per_key, keys=["claim_id"], order=["policy_sent_at"]),
+        "claim_id string, customer_id bigint, sent_at timestamp, outcome string, policy_sent_at timestamp",
+        BY_CUSTOMER,
     )
 
     def __init__(self, grace: timedelta = GRACE):
@@ -47,22 +52,18 @@ class PolicyMatches:
 
     def update(self, claims: DataFrame, change: Change) -> None:
         """Settle new claims against the policies seen so far."""
-        customers = Lookup(claims.select("customer_id").distinct(), ["customer_id"])
-        policies = Lookup(self._stored(customers, change), ["customer_id"])
-        change.append(self.table, self._outcomes(policies.attach(claims, "left")))
+        stored = change.read_parts(FIRST_SENT, FIRST_SENT.touched(change, claims))
+        policies = Lookup(stored.join(claims.select("customer_id").distinct(), "customer_id"), ["customer_id"])
+        self.table.merge(change, self._outcomes(policies.attach(claims, "left")), _best_outcomes)
 
     def add_policies(self, messages: DataFrame, change: Change) -> None:
-        """Settle again the claims of the policies that are new, or earlier than was known."""
+        """Settle again the claims for which one of these policy messages is in time and the earliest yet."""
         sent = Lookup(_earliest(messages), ["customer_id"])
-        before = self._stored(sent, change).withColumnRenamed("first_sent", "before")
-        is_earlier = F.isnull("before") | (F.col("first_sent") < F.col("before"))
-        moved = change.append(FIRST_SENT, sent.table.join(before, "customer_id", "left").where(is_earlier))
-        if change.has(CLEAN_CLAIMS):
-            concerned = Lookup(moved, ["customer_id"]).attach(change.read(CLEAN_CLAIMS))
-            change.append(self.table, self._outcomes(concerned).dropna(subset="policy_sent_at"))
-
-    def _stored(self, customers: Lookup, change: Change) -> DataFrame:
-        return change.read(FIRST_SENT, narrow=lambda rows: customers.attach(rows, "left_semi"))
+        FIRST_SENT.merge(change, sent.table, _earliest)
+        if change.has(self.table):
+            concerned = sent.attach(change.read_parts(self.table, self.table.touched(change, sent.table)))
+            earlier = concerned.where(F.isnull("policy_sent_at") | (F.col("first_sent") < F.col("policy_sent_at")))
+            self.table.merge(change, self._outcomes(earlier).dropna(subset="policy_sent_at"), _best_outcomes)
 
     def _outcomes(self, claims: DataFrame) -> DataFrame:
         wait = F.unix_micros("first_sent") - F.unix_micros("sent_at")
@@ -70,6 +71,7 @@ class PolicyMatches:
         return claims.select(
             "claim_id",
             "customer_id",
+            "sent_at",
             F.when(wait <= 0, "known").when(in_time, "awaited").otherwise("unmatched").alias("outcome"),
             F.when(in_time, F.col("first_sent")).alias("policy_sent_at"),
         )
@@ -85,4 +87,4 @@ def match_claims(policy_topic: Topic, claims_topic: Topic, store: Store, grace:
     sent = policies.select(F.col("id").alias("customer_id"), F.col("sent_at").alias("first_sent"))
     drain_into(store, "policies", sent, matches.add_policies)
     consume_claims(claims_topic, store, [matches])
-    return store.read(matches.table)
+    return store.read(matches.table).drop("sent_at")

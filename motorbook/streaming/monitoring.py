@@ -13,6 +13,7 @@ from motorbook.operators.bursts import BURST_SCHEMA, SILENCE_SECONDS, as_bursts,
 from motorbook.operators.messages import inspect, typed_messages
 from motorbook.schemas import CLAIM, Layout
 from motorbook.scratch import materialize
+from motorbook.sources.divided import DividedTable
 from motorbook.sources.store import Change, Store, Table
 from motorbook.sources.topics import Topic
 from motorbook.streaming.runner import drain_into
@@ -55,9 +56,10 @@ def count_transfers(topics: Mapping[Layout, Topic], store: Store) -> DataFrame:
 def find_bursts(topics: Mapping[Layout, Topic], store: Store, silence_seconds: int = SILENCE_SECONDS) -> DataFrame:
     """Take in new messages and return all bursts so far. A late message may unite two of them."""
     name = f"bursts_{silence_seconds}s"
-    daily = Table(name, BURST_SCHEMA, fold=partial(merge_within_days, silence_seconds=silence_seconds))
+    daily = DividedTable(name, BURST_SCHEMA, lambda state: F.trunc(utc_day("first_sent"), "month"))
+    unite = partial(merge_within_days, silence_seconds=silence_seconds)
     messages = _all_topics(topics, lambda stream, feed: stream)
-    drain_into(store, name, as_bursts(messages), lambda batch, change: change.append(daily, batch))
+    drain_into(store, name, as_bursts(messages), lambda batch, change: daily.merge(change, batch, unite))
     return merge_across_days(store.read(daily), silence_seconds)
 
 

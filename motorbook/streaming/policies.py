@@ -12,15 +12,12 @@ from motorbook.functions.rating import STANDARD, Tariff
 from motorbook.operators.messages import rated_messages
 from motorbook.operators.survivors import latest_per_key
 from motorbook.schemas import RISK
-from motorbook.sources.store import Store, Table
+from motorbook.sources.divided import DividedTable, by_hash
+from motorbook.sources.store import Store
 from motorbook.sources.topics import Topic
 from motorbook.streaming.runner import appending, drain, drain_into
 
-CURRENT_RISK = Table(
-    "current_risk",
-    f"{RISK.schema}, updated_at timestamp, msg_offset bigint",
-    fold=partial(latest_per_key, keys=["id"], order=["updated_at", "msg_offset"]),
-)
+CURRENT_RISK = DividedTable("current_risk", f"{RISK.schema}, updated_at timestamp, msg_offset bigint", by_hash("id"))
 
 
 def rate_policies(topic: Topic, folder: str, tariff: Tariff = STANDARD) -> DataFrame:
@@ -40,9 +37,10 @@ def keep_risk_current(
     """
     if opening is not None and not store.snapshot().has(CURRENT_RISK):
         with store.change() as change:
-            change.replace(CURRENT_RISK, opening.withColumns({"updated_at": F.lit(None), "msg_offset": F.lit(None)}))
+            CURRENT_RISK.write(change, opening.withColumns({"updated_at": F.lit(None), "msg_offset": F.lit(None)}))
     amendments = rated_messages(topic.stream(), tariff).select(
         *RISK.names, F.col("sent_at").alias("updated_at"), "msg_offset"
     )
-    drain_into(store, "risk", amendments, lambda batch, change: change.append(CURRENT_RISK, batch))
+    latest = partial(latest_per_key, keys=["id"], order=["updated_at", "msg_offset"])
+    drain_into(store, "risk", amendments, lambda batch, change: CURRENT_RISK.merge(change, batch, latest))
     return store.read(CURRENT_RISK)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import uuid
 from collections.abc import Callable
 
@@ -9,41 +10,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorbook.errors import require_settings
+from motorbook.files import Files
 from motorbook.operators.messages import mended
-from motorbook.operators.pacing import Pace
+from motorbook.operators.pacing import Batches, Pace
 from motorbook.schemas import Layout
 from motorbook.sources.topics import Topic
 from motorbook.streaming.landing import DEAD_LETTER_SCHEMA
-from motorbook.streaming.runner import drain
+from motorbook.streaming.runner import drain, per_batch
 
 
 def replay(source: Topic, target: Topic, progress: str, pace: Pace) -> None:
     """Forward the source's new messages unchanged and in order, however large its own batches are.
 
-    Each forwarded batch has a label that a restart at the same pace arrives at again, which lets
-    a folder topic pass over what it already holds.
+    Each forwarded batch is noted in ``progress``, and a restart at the same pace goes on after the
+    last. One that was sent but not yet noted is passed over by a folder topic, and repeated on Kafka.
     """
     require_settings(progress=progress)
+    files = Files(source.spark)
 
     def forward(backlog: DataFrame, label: str) -> None:
-        for number, batch in enumerate(pace.batches(backlog, ["msg_offset"])):
-            target.forward(batch, f"{label}-{pace.messages}-{number}")
+        def note(number: int) -> str:
+            return f"{progress}/forwarded/{label}-{pace.messages}/{number}"
 
-    _drain_labelled(source.stream(), progress, forward)
+        batches = Batches(backlog, ["msg_offset"], pace)
+        release = target.prepare(batches, f"{label}-{pace.messages}")
+        for number in pace.turns(batches.numbers[files.sequence_length(note) :]):
+            release(number)
+            files.create(note(number))
+
+    _drain_labelled(source.stream(in_order=True), progress, forward)
 
 
 def redrive(dead_letters: str, feed: Layout, target: Topic) -> None:
-    """Forward a feed's new dead letters that can be mended, with their original offsets and times.
+    """Send a feed's new dead letters that can be mended, under new offsets but with their original times.
 
-    ``dead_letters`` is a dead-letter table or a landing folder's quarantine. It keeps the originals.
+    So ``target`` may be the topic that they came from. ``dead_letters`` is a dead-letter table or a
+    landing folder's quarantine. It keeps the originals.
     """
     require_settings(dead_letters=dead_letters)
-    letters = target.spark.readStream.schema(DEAD_LETTER_SCHEMA).parquet(dead_letters)
+    letters = target.spark.readStream.schema(DEAD_LETTER_SCHEMA).parquet(dead_letters, recursiveFileLookup=True)
     messages = mended(letters.where(F.col("topic") == feed.name), feed)
-    _drain_labelled(messages, f"{dead_letters}/_redriven/{feed.name}", target.forward)
+
+    def send(batch: DataFrame, label: str) -> None:
+        in_order = Batches(batch.withColumnRenamed("msg_offset", "original"), ["original"], Pace(sys.maxsize))
+        target.prepare(in_order, label)(0)
+
+    _drain_labelled(messages, f"{dead_letters}/_redriven/{feed.name}", send)
 
 
-def _drain_labelled(messages: DataFrame, progress: str, forward: Callable[[DataFrame, str], None]) -> None:
+def _drain_labelled(messages: DataFrame, progress: str, send: Callable[[DataFrame, str], object]) -> None:
     sender = uuid.uuid5(uuid.NAMESPACE_URL, progress).hex
-    writer = messages.writeStream.foreachBatch(lambda batch, batch_no: forward(batch, f"{sender}-{batch_no}"))
-    drain(messages.sparkSession, writer.option("checkpointLocation", progress))
+    drain(messages.sparkSession, per_batch(messages, progress, lambda batch, number: send(batch, f"{sender}-{number}")))

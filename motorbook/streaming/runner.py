@@ -1,4 +1,4 @@
-"""Running streams until their backlog is drained, with every batch taking effect exactly once.
+"""Running streams until their backlog is drained or their topic falls silent. Every batch takes effect once.
 
 A stream's progress is kept inside its output folder, so the two are never restored apart.
 """
@@ -6,24 +6,25 @@ A stream's progress is kept inside its output folder, so the two are never resto
 from __future__ import annotations
 
 import threading
+import time
 from collections.abc import Callable
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from motorbook.scratch import short_lived_tables
 from motorbook.sources.store import Change, Store
 
-# Unless the session says otherwise, state lives on disk rather than on the heap, and a run reports
-# on all of its batches.
+# Unless the session says otherwise, state lives on disk rather than on the heap.
 _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.numRecentProgressUpdates": "1000000",
 }
+_POLL_SECONDS = 0.1
 _starting = threading.Lock()
 
 
@@ -34,19 +35,40 @@ def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
             if spark.conf.get(key, None) is None:
                 spark.conf.set(key, value)
                 borrowed.callback(spark.conf.unset, key)
-        return writer.trigger(availableNow=True).start()
+        return writer.start()
 
 
-def drain(spark: SparkSession, *writers: DataStreamWriter) -> list[StreamingQuery]:
-    """Run the streams side by side on what is available now. If one fails, all are stopped."""
-    with ExitStack() as running:
-        queries = []
-        for writer in writers:
-            queries.append(_start(spark, writer))
-            running.callback(queries[-1].stop)
-        for query in queries:
-            query.awaitTermination()
-    return queries
+def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
+    """Run a stream on what is available now."""
+    query = _start(spark, writer.trigger(availableNow=True))
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def follow(spark: SparkSession, writer: DataStreamWriter, silence_seconds: float, taken: Callable[[], int]) -> None:
+    """Run a stream until the number of messages ``taken`` has stood still for so long, with none waiting."""
+    query = _start(spark, writer.trigger(processingTime=f"{_POLL_SECONDS} seconds"))
+    try:
+        count, heard, asked = None, time.monotonic(), float("-inf")
+        while asked - heard < silence_seconds:
+            asked = time.monotonic()
+            query.processAllAvailable()
+            if taken() != count:
+                count, heard = taken(), time.monotonic()
+    finally:
+        query.stop()
+
+
+def per_batch(rows: DataFrame, progress: str, action: Callable[[DataFrame, int], object]) -> DataStreamWriter:
+    """A stream that hands each batch and its number to ``action``, and frees its intermediate tables afterwards."""
+
+    def run(batch: DataFrame, batch_no: int) -> None:
+        with short_lived_tables():
+            action(batch, batch_no)
+
+    return rows.writeStream.foreachBatch(run).option("checkpointLocation", progress)
 
 
 def appending(rows: DataFrame, folder: str, file_format: str = "parquet", **options: str) -> DataStreamWriter:
@@ -76,5 +98,4 @@ def drain_into(
             else:
                 batch.write.format("noop").mode("append").save()
 
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(commit)
-    drain(store.spark, writer.option("checkpointLocation", f"{store.path}/_progress/{name}"))
+    drain(store.spark, per_batch(rows, f"{store.path}/_progress/{name}", commit).outputMode(output_mode))

@@ -6,11 +6,13 @@ from pathlib import Path
 
 import pytest
 
+from motorbook.functions.rating import STANDARD
 from motorbook.plans.full_runs import TOPIC_RUNS, UPLOAD_RUNS, run_from_topics, run_from_uploads
 from motorbook.plans.run_log import RunLog, RunOptions
 from motorbook.queries import serving as queries
 from motorbook.queries.uploads import FILE_VALIDATION_SQL
-from motorbook.schemas import CLAIM, CLAIM_TOTAL, POLICY, RESULTS
+from motorbook.schemas import CLAIM, CLAIM_TOTAL, POLICY, PREMIUM, RESULTS
+from motorbook.sources.csv_files import written_result
 from motorbook.sources.serving import ParquetServing
 from motorbook.sources.topics import FolderTopic
 from motorbook.sources.zones import Zones
@@ -67,6 +69,12 @@ def test_a_stopped_run_is_finished_by_a_restart_and_only_then_archived(spark, tm
     assert [report.rows_inserted for report in next_run.values()] == [1, 0, 1]
     assert notices[-1].run_id == "run-000002"
 
+    results = files_in(f"{zones.root}/processed")
+    write_lines(f"{zones.raw(POLICY)}/6.csv", "id", "6")
+    assert [report.rows_offered for report in run_from_uploads(zones, serving, options=options).values()] == [0, 0, 0]
+    assert files_in(f"{zones.root}/processed") == results and notices[-1].succeeded
+    assert rows_of(written_result(spark, zones.result(PREMIUM), PREMIUM), "id") == [(5,)]
+
 
 def test_a_second_run_from_the_topics_lands_and_inserts_nothing(spark, tmp_path):
     zones, serving = Zones(f"{tmp_path}/zones"), ParquetServing(spark, f"{tmp_path}/serving")
@@ -83,6 +91,10 @@ def test_a_second_run_from_the_topics_lands_and_inserts_nothing(spark, tmp_path)
         ("run-000002", 0, 0),
     ]
 
+    run_from_topics(*topics, zones, serving, STANDARD.with_surcharges(damaged="0.12"))
+    jobs = RunLog(spark, zones.status(TOPIC_RUNS)).attempts().where("stage IN ('premium', 'jobs')")
+    assert [status for _, status in rows_of(jobs, "run_id", "status")] == ["succeeded", "skipped", "succeeded"]
+
 
 def test_the_status_log_accounts_for_every_upload(spark, warehouses):
     folder = warehouses["awkward"]

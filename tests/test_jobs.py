@@ -7,9 +7,13 @@ import pytest
 
 from motorbook.errors import LayoutError, MissingSettingError
 from motorbook.plans.jobs import run_claims_job, run_premium_job, run_risk_job
-from motorbook.schemas import CLAIM_TOTAL, RISK
-from motorbook.sources.csv_files import MULTILINE, versions_of, written_result
-from tests.builders import CLAIM_HEADER, POLICY_HEADER, rows_of, write_lines
+from motorbook.queries.catalog import all_queries
+from motorbook.schemas import CLAIM, CLAIM_TOTAL, POLICY, RISK
+from motorbook.sources.csv_files import MULTILINE, read_text, written_result
+from motorbook.sources.replacing import versions_of
+from motorbook.sources.topics import FolderTopic
+from motorbook.streaming.landing import land
+from tests.builders import CLAIM_HEADER, POLICY_HEADER, claim, claims, messages, policies, policy, rows_of, write_lines
 
 
 @pytest.fixture
@@ -120,3 +124,43 @@ def test_a_result_never_takes_the_place_of_other_files(spark, policy_file, tmp_p
         with pytest.raises(FileExistsError):
             run_risk_job(spark, policy_file, str(mistyped))
     assert letter.exists()
+
+
+def test_an_unclosed_quote_fails_the_plain_dialect_and_a_stray_one_does_not(spark, output, tmp_path):
+    stray = write_lines(tmp_path / "stray.csv", f"Note,{POLICY_HEADER}", '17" rims,1,61,1,"x, ""y""",No,1')
+    assert run_risk_job(spark, stray, output).counts["output_rows"] == 1
+    noted = write_lines(tmp_path / "noted.csv", f"{POLICY_HEADER},Note", '1,61,1,"x",No,1,"two ""', 'lines"')
+    with pytest.raises(Exception, match="unclosed quote"):
+        run_risk_job(spark, noted, output)
+
+
+def test_a_large_plain_file_is_split(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    text = read_text(spark, write_lines(tmp_path / "large.csv", "id,Note", *[f'{key},"a,b"' for key in range(900)]))
+    assert text.rdd.getNumPartitions() > 5
+    assert rows_of(text) == sorted((str(key), "a,b") for key in range(900))
+
+
+def test_the_jobs_read_landed_files_exactly_without_being_told(spark, tmp_path):
+    odd_texts = ["two\nlines", 'a "quote', "\ufdd0", " "]
+    sent = {
+        POLICY: [policy(key, gender=text, vehicle_age=text) for key, text in enumerate(odd_texts)],
+        CLAIM: [claim(text, key, claim_status=text) for key, text in enumerate(odd_texts)],
+    }
+    for feed, rows in sent.items():
+        topic = FolderTopic(spark, f"{tmp_path}/topics/{feed.name}")
+        topic.forward(messages(spark, *[(offset, 0, row) for offset, row in enumerate(rows)]), "all")
+        land(topic, feed, f"{tmp_path}/{feed.name}")
+    for job in (run_premium_job, run_risk_job):
+        assert job(spark, f"{tmp_path}/policy", f"{tmp_path}/{job.__name__}").counts["output_rows"] == 4
+    totals = run_claims_job(spark, [f"{tmp_path}/claims/batch_no=0"], f"{tmp_path}/policy", f"{tmp_path}/totals")
+    assert totals.counts == {"clean_claims": 4, "valid_claims": 4, "customers": 4}
+
+
+@pytest.mark.parametrize("name", ["policy_clean", "premium_job", "risk_job", "claims_clean", "claims_job"])
+def test_a_warehouse_that_lacks_columns_fails_with_all_their_names(spark, tmp_path, name):
+    lacking = ["claim_amount", "branch"] if name.startswith("claims") else ["age", "vehicle_damage"]
+    policies(spark, policy(1)).drop(*lacking).write.parquet(f"{tmp_path}/policies.parquet")
+    claims(spark, claim("a")).drop(*lacking).write.parquet(f"{tmp_path}/branch_claims.parquet")
+    with pytest.raises(LayoutError, match=f"required columns are missing: {', '.join(lacking)}$"):
+        all_queries()[name](spark, str(tmp_path))

@@ -36,5 +36,5 @@ def test_query_matches_its_sql(results, warehouses, name, warehouse):
 
 
 def test_the_queries_without_sql_are_those_that_are_tested_otherwise():
-    lacking = QUERIES.keys() - STATEMENTS.keys() - {"run_status_log", "dead_letter_redrive"}
+    lacking = QUERIES.keys() - STATEMENTS.keys() - {"run_status_log", "dead_letter_redrive", "policy_live_transfer"}
     assert {QUERIES[name].__module__ for name in lacking} == {"motorbook.queries.estimates", "motorbook.queries.models"}

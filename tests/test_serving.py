@@ -4,15 +4,18 @@ import uuid
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from motorbook.errors import ConcurrentChangeError
+from motorbook.errors import ConcurrentChangeError, LayoutError
+from motorbook.files import Files
 from motorbook.plans.loading import LoadError, load_result, load_results
 from motorbook.schemas import RESULTS, RISK
-from motorbook.sources import store as store_module
+from motorbook.sources.csv_files import read_result, replace_result
+from motorbook.sources.divided import DividedTable
 from motorbook.sources.jdbc import JdbcServing
 from motorbook.sources.serving import LoadReport, ParquetServing
 from motorbook.sources.store import Store, Table
-from tests.builders import rows_of, table, write_lines
+from tests.builders import counting_jobs, rows_of, table, write_lines
 
 RISK_HEADER = "id,Risk_Score,Risk_Level"
 
@@ -84,7 +87,7 @@ def add_up(rows):
     return rows.groupBy("key").sum("amount").toDF("key", "amount")
 
 
-SUMS = Table("sums", "key int, amount bigint", fold=add_up)
+SUMS = Table("sums", "key int, amount bigint")
 
 
 def test_a_change_that_raises_is_never_seen(spark, tmp_path):
@@ -107,11 +110,35 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
     assert store.snapshot().marks == {"writer": 2}
 
 
-def test_many_appends_are_merged_without_loss(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_TABLE", 2)
-    store = Store(spark, str(tmp_path))
+def test_a_merge_leaves_plain_parquet_and_rewrites_only_the_parts_that_it_touches(spark, tmp_path):
+    store, sums = Store(spark, str(tmp_path)), DividedTable("sums", SUMS.schema, lambda state: F.col("key") % 2)
     for amount in range(6):
+        before = set(store.snapshot().locations(sums))
         with store.change() as change:
-            change.append(SUMS, table(spark, [(amount % 2, amount)], SUMS.schema))
-    assert rows_of(store.read(SUMS)) == [(0, 6), (1, 9)]
-    assert len(store.snapshot().folders[SUMS.name]) <= 2
+            sums.merge(change, table(spark, [(amount % 2, amount)], SUMS.schema), add_up)
+    folders = store.snapshot().locations(sums)
+    assert rows_of(spark.read.parquet(*folders)) == rows_of(store.read(sums)) == [(0, 6), (1, 9)]
+    assert [folder.rpartition("/")[2] for folder in before.intersection(folders)] == ["part=0"]
+    assert len(store.unused_folders()) == 4
+
+
+def test_a_result_as_a_job_left_it_is_not_scanned_for_its_headers(spark, tmp_path):
+    replace_result(table(spark, [(1, 10, "Low")], RISK.schema), f"{tmp_path}/risk", RISK)
+    with counting_jobs(spark) as jobs:
+        result = read_result(spark, f"{tmp_path}/risk", RISK)
+    assert jobs == [] and rows_of(result) == [(1, 10, "Low")]
+    write_lines(tmp_path / "risk/part-added.csv", "Risk_Level,Risk_Score,id", "High,90,2")
+    assert rows_of(read_result(spark, f"{tmp_path}/risk", RISK)) == [(1, 10, "Low"), (2, 90, "High")]
+    write_lines(tmp_path / "risk/part-short.csv", "id", "3")
+    with pytest.raises(LayoutError, match="part-short.csv: required columns are missing: Risk_Level, Risk_Score"):
+        read_result(spark, f"{tmp_path}/risk", RISK)
+
+
+def test_a_result_that_stopped_between_its_two_renames_is_still_loaded(spark, tmp_path, monkeypatch):
+    folder, move = f"{tmp_path}/risk", Files.move
+    replace_result(table(spark, [(1, 10, "Low")], RISK.schema), folder, RISK)
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(Files, "move", lambda files, old, new: 1 / 0 if new == folder else move(files, old, new))
+        replace_result(table(spark, [(2, 90, "High")], RISK.schema), folder, RISK)
+    assert not (tmp_path / "risk").exists()
+    assert load_result(ParquetServing(spark, f"{tmp_path}/serving"), RISK, folder) == LoadReport(1, 90, 1, 90)

@@ -1,8 +1,11 @@
 """Streams give the same result however their topics are cut into runs, and whenever they die."""
 
 import json
+import statistics
 from concurrent.futures import ThreadPoolExecutor
+from itertools import pairwise
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
@@ -11,13 +14,13 @@ from pyspark.sql import functions as F
 from motorbook.errors import MissingSettingError
 from motorbook.operators.messages import typed_messages
 from motorbook.operators.pacing import Pace
-from motorbook.queries import streams
+from motorbook.queries import rules_sql, streams
 from motorbook.queries.rating import premium_output
 from motorbook.schemas import CLAIM, FEEDS, POLICY, RISK
 from motorbook.sources.store import Store
 from motorbook.sources.topics import FolderTopic
 from motorbook.sources.warehouse import Warehouse
-from motorbook.streaming.claims import BranchWindows, CustomerTotals, PremiumAlerts, consume_claims
+from motorbook.streaming.claims import CLEAN_CLAIMS, BranchWindows, CustomerTotals, PremiumAlerts, consume_claims
 from motorbook.streaming.landing import (
     LandingReport,
     divert_dead_letters,
@@ -26,7 +29,7 @@ from motorbook.streaming.landing import (
     read_dead_letters,
     read_landed,
 )
-from motorbook.streaming.matching import match_claims
+from motorbook.streaming.matching import PolicyMatches, match_claims
 from motorbook.streaming.monitoring import count_transfers, find_bursts
 from motorbook.streaming.policies import keep_risk_current, rate_policies
 from motorbook.streaming.replay import redrive, replay
@@ -140,7 +143,7 @@ def test_each_run_reports_only_what_it_took(spark, topic, tmp_path):
     topic.forward(messages(spark, (4, 0, claim("a"))), "second")
     assert land(topic, CLAIM, folder) == LandingReport(1, 1, 0)
 
-    assert {part.read_text().splitlines()[0] for part in Path(folder).glob("part-*.csv")} == {CLAIM_HEADER}
+    assert {part.read_text().splitlines()[0] for part in Path(folder).rglob("part-*.csv")} == {CLAIM_HEADER}
     refused = read_dead_letters(spark, quarantine_of(folder))
     assert rows_of(refused, "reason", "unknown_keys") == [("not_object", []), ("unknown_key", ["note"])]
 
@@ -170,8 +173,8 @@ def test_a_view_catches_up_on_the_runs_that_it_missed(spark, topic, tmp_path):
 
 def test_a_replay_that_dies_midway_forwards_each_message_once(spark, topic, tmp_path):
     class Unreliable(FolderTopic):
-        def forward(self, messages, label):
-            super().forward(messages, label)
+        def prepare(self, batches, label=None):
+            super().prepare(batches, label)(0)
             raise ConnectionError
 
     sent = messages(spark, *[(offset * 3, 0, bytes([offset])) for offset in range(10)])
@@ -212,4 +215,70 @@ def test_every_refused_object_is_won_back(spark, warehouses, warehouse):
             record = json.loads(letter["payload"].decode("latin-1" if letter["reason"] == "not_utf8" else "utf-8"))
             branches = [value for key, value in record.items() if key.lower() == "branch" and value]
             objects[letter["msg_offset"]] = next(iter(branches), None)
-    assert rows_of(streams.dead_letter_redrive(spark, folder), "msg_offset", "branch") == sorted(objects.items())
+    won_back = dict(rows_of(streams.dead_letter_redrive(spark, folder), "msg_offset", "branch"))
+    assert list(won_back.values()) == [objects[offset] for offset in sorted(objects)]
+
+
+def test_letters_that_return_to_their_own_topic_get_new_offsets(spark, topic, tmp_path):
+    # The payload with a stray key is made up.
+    messages(spark, (4, 0, b'{"claim_id": "a", "note": ""}'), (9, 5, claim("b"))).write.parquet(topic.path)
+    land(topic, CLAIM, f"{tmp_path}/landing")
+    redrive(quarantine_of(f"{tmp_path}/landing"), CLAIM, topic)
+    everything = typed_messages(spark.read.parquet(topic.path, recursiveFileLookup=True), CLAIM)
+    assert rows_of(everything, "msg_offset", "claim_id") == [(9, "b"), (10, "a")]
+    assert land(topic, CLAIM, f"{tmp_path}/landing") == LandingReport(1, 1, 0)
+
+
+def test_a_replay_to_a_topic_without_memory_resumes_after_its_last_batch(spark, topic, tmp_path):
+    topic.forward(messages(spark, *[(offset, 0, b"") for offset in range(6)]), "backlog")
+    release = Mock(side_effect=[None, ConnectionError, None, None])
+    target = Mock(**{"prepare.return_value": release})
+    with pytest.raises(StreamingQueryException):
+        replay(topic, target, f"{tmp_path}/progress", Pace(2))
+    replay(topic, target, f"{tmp_path}/progress", Pace(2))
+    assert [call.args for call in release.call_args_list] == [(0,), (1,), (1,), (2,)]
+
+
+def test_limited_batches_of_files_with_mixed_offsets_change_nothing(spark, warehouses, tmp_path):
+    data, store = Warehouse(spark, warehouses["awkward"]), Store(spark, f"{tmp_path}/store")
+    data.messages(CLAIM).repartition(3).write.parquet(f"{tmp_path}/mixed")
+    topic = FolderTopic(spark, f"{tmp_path}/mixed", {"maxFilesPerTrigger": "1", "maxOffsetsPerTrigger": "500"})
+    views = {
+        CustomerTotals(data.policies()): streams.STREAM_CLAIM_TOTALS_SQL,
+        BranchWindows(): streams.STREAM_BRANCH_WINDOWS_SQL,
+        PremiumAlerts(premium_output(spark, data.folder)): streams.STREAM_PREMIUM_EXCEEDED_SQL,
+    }
+    fails_in_second_batch = Mock(table=CLEAN_CLAIMS, **{"update.side_effect": [None, ConnectionError]})
+    with pytest.raises(StreamingQueryException):
+        consume_claims(topic, store, [fails_in_second_batch, *views, PolicyMatches()])
+    assert store.read(CLEAN_CLAIMS).count() == 500
+
+    results = {streams.STREAM_CLAIMS_CLEAN_SQL: consume_claims(topic, store, [*views, PolicyMatches()])}
+    results[streams.STREAM_CLAIMS_AWAIT_POLICY_SQL] = match_claims(data.topic(POLICY), topic, store)
+    for statement, rows in (results | {statement: store.read(view.table) for view, statement in views.items()}).items():
+        assert_matches_sql(rows, data.folder, statement)
+    assert max(size for _, size in rows_of(store.read(CLEAN_CLAIMS).groupBy("batch_no").count())) == 500
+
+
+def test_a_message_behind_those_that_were_consumed_fails_the_run(spark, topic, tmp_path):
+    store = Store(spark, f"{tmp_path}/store")
+    topic.forward(messages(spark, (5, 0, claim("a"))), "first")
+    consume_claims(topic, store)
+    topic.forward(messages(spark, (3, 0, claim("a", amount=7)), (8, 0, claim("b"))), "second")
+    with pytest.raises(StreamingQueryException, match="message 3 arrived after message 5"):
+        consume_claims(topic, store)
+    assert rows_of(store.read(CLEAN_CLAIMS), "claim_id", "msg_offset") == [("a", 5)]
+
+
+def test_a_live_transfer_keeps_its_pace_and_ends_by_silence(spark, warehouses):
+    folder = warehouses["medium"]
+    groups = sorted(streams.policy_live_transfer(spark, folder).collect())
+    records = rules_sql.typed(rules_sql.records(POLICY), POLICY, "file_name, line_no")
+    amounts = run_sql(folder, f"{records} ORDER BY file_name, line_no")["annual_premium"].to_pylist()
+    thousands = [amounts[start : start + 1000] for start in range(0, len(amounts), 1000)]
+    expected = [(number, len(some), sum(filter(None, some)), len(amounts)) for number, some in enumerate(thousands)]
+    assert [tuple(group[:4]) for group in groups] == expected
+    rises = [later.sent_ms - earlier.sent_ms for earlier, later in pairwise(groups)]
+    assert min(rises) >= 100 and statistics.median(rises) < 1000
+    assert groups[1].sent_ms >= groups[0].taken_ms
+    assert all(group.sent_ms <= group.taken_ms <= group.stopped_ms - 10_000 for group in groups)

@@ -11,15 +11,25 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
 from motorbook.errors import MissingSettingError
-from motorbook.operators.pacing import Pace
+from motorbook.operators.pacing import FEED_PACE, Pace
 from motorbook.plans.intake import read_uploads
 from motorbook.plans.publishing import publish
 from motorbook.schemas import CLAIM, POLICY
+from motorbook.sources.store import Store
 from motorbook.sources.topics import FolderTopic, KafkaTopic
 from motorbook.sources.upload_files import UploadFolder
-from motorbook.sources.zones import Zones
+from motorbook.sources.zones import VERDICTS, Zones
 from motorbook.streaming.promotion import promote, promotion_report
-from tests.builders import CLAIM_HEADER, NEW_YEAR, POLICY_HEADER, forget_last_batches, rows_of, table, write_lines
+from tests.builders import (
+    CLAIM_HEADER,
+    NEW_YEAR,
+    POLICY_HEADER,
+    counting_jobs,
+    forget_last_batches,
+    rows_of,
+    table,
+    write_lines,
+)
 
 RECORD = "C1,1,10.50,2024-01-01,Approved,Chennai"
 
@@ -45,7 +55,9 @@ def test_lines_keep_their_numbers_when_a_file_is_split_among_tasks(spark, tmp_pa
 def test_a_rejected_file_is_reported_and_stops_no_other(spark, tmp_path, caplog):
     write_lines(tmp_path / "good.csv", f"\ufeff{CLAIM_HEADER}", RECORD)
     write_lines(tmp_path / "bad.csv", CLAIM_HEADER.replace("branch", "Branch"), RECORD)
-    rows = read_uploads(UploadFolder(spark, str(tmp_path)).lines(), CLAIM)
+    store = Store(spark, f"{tmp_path}/_store")
+    rows = read_uploads(UploadFolder(spark, str(tmp_path)).lines(), CLAIM, store)
+    assert rows_of(store.read(VERDICTS)) == [("claims", "bad.csv", False, ["branch"], ["Branch"])]
     assert rows_of(rows, "file_name", "line_no", "claim_id") == [("good.csv", 2, "C1")]
     assert "bad.csv: missing columns ['branch'], unknown columns ['Branch']" in caplog.text
 
@@ -82,9 +94,30 @@ def test_a_paced_feed_keeps_its_order_and_its_batch_size(topic, tmp_path):
     assert rows_of(topic.sent().groupBy("batch_no").count()) == [(0, 10), (1, 10), (2, 5)]
 
 
-def test_batches_wait_their_turn(spark):
-    starts = [time.monotonic() for _ in Pace(1, seconds=0.5).batches(spark.range(3), ["id"])]
-    assert starts[2] - starts[0] > 0.8
+def test_batches_wait_their_turn():
+    starts = [time.monotonic() for _ in Pace(1, seconds=0.5).turns(range(3))]
+    assert starts[2] - starts[0] >= 1
+
+
+def test_the_pace_and_the_number_of_jobs_are_the_same_for_any_backlog(spark, tmp_path):
+    job_counts = set()
+    for batches in (3, 30):
+        feed = write_lines(tmp_path / f"{batches}.csv", "id", *map(str, range(batches * 1000)))
+        topic, start = FolderTopic(spark, f"{tmp_path}/topic{batches}"), time.monotonic()
+        with counting_jobs(spark) as jobs:
+            publish([feed], POLICY, topic, FEED_PACE)
+        assert time.monotonic() - start >= 0.1 * (batches - 1)
+        assert rows_of(topic.sent().groupBy("batch_no").count()) == [(number, 1000) for number in range(batches)]
+        job_counts.add(len(jobs))
+    assert len(job_counts) == 1
+
+
+def test_unpaced_publishing_copies_no_lines_and_keeps_repeated_headers(topic, tmp_path, configure, monkeypatch):
+    configure("spark.sql.files.maxPartitionBytes", 500)
+    monkeypatch.setattr("motorbook.sources.upload_files.materialize", None)
+    values = [*map(str, range(400)), "id", "#x", " y "]
+    assert publish([write_lines(tmp_path / "p.csv", "\ufeffid", *values, ending="\r\n")], POLICY, topic) == 403
+    assert sorted(record["id"] for record in published(topic)) == sorted(values)
 
 
 def test_kafka_is_read_from_the_start_with_offsets_that_are_unique(spark, monkeypatch):
