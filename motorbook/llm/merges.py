@@ -41,6 +41,9 @@ class MergeList:
             reach[right] = max(reach[right], self.widths[left] + reach[left])
         return max(reach.values(), default=0)
 
+    def encode(self, pre_token: bytes) -> list[int]:
+        return MergeStream(self).feed(pre_token, ends=True)
+
     def apply(self, tokens: list[int]) -> list[int]:
         """Merge the list in place, always the most urgent pair and of those the leftmost."""
         rank_of, results, never = self._ranks.get, self._results, len(self._results)

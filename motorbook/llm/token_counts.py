@@ -14,44 +14,37 @@ from pyspark.sql import DataFrame
 
 from motorbook.llm.merges import MergeStream
 from motorbook.llm.rows import text_of
-from motorbook.llm.vocabulary import Vocabulary, WordMemo
+from motorbook.llm.vocabulary import Memo, Run, Vocabulary
 from motorbook.llm.workers import annotate
 
 
 @lru_cache(maxsize=2)
 def whole_tokens(vocabulary: Vocabulary) -> frozenset[str]:
-    """The vocabulary's strings that alone are one pre-token, and which the merges turn into one token."""
-    stream = MergeStream(vocabulary.merges)
+    """The vocabulary's strings that, as a pre-token, the merges really do turn into one token."""
     strings = {content.decode(errors="ignore") for content in vocabulary.contents(word_end=b"").values()}
-    return frozenset(
-        string
-        for string in strings
-        if list(vocabulary.pre_tokens(string)) == [(string, True)] and len(stream.feed(string.encode(), True)) == 1
-    )
+    return frozenset(string for string in strings if string and len(vocabulary.merges.encode(string.encode())) == 1)
 
 
 class TokenCounter:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         self._whole = whole_tokens(vocabulary)
-        self._other_words = WordMemo(self._count_word)
+        self._merged = Memo(self._count_by_merging)
 
     def count(self, text: str) -> int:
-        total = 0
-        for run in self._vocabulary.word_runs(text):
-            if isinstance(run, int):
-                total += 1
-            else:
-                rest = list(filterfalse(self._whole.__contains__, run))
-                total += len(run) - len(rest) + sum(map(self._other_words.__getitem__, rest))
-        return total
-
-    def _count_word(self, word: str) -> int:
-        stream, total = MergeStream(self._vocabulary.merges), 0
-        for piece, ends in self._vocabulary.pre_tokens(word):
-            proven = ends and not stream.pending and piece in self._whole
-            total += 1 if proven else len(stream.feed(piece.encode(), ends))
-        return total
+        return sum(map(self._count_run, self._vocabulary.runs(text)))
+
+    def _count_run(self, run: Run) -> int:
+        if isinstance(run, int):
+            return 1
+        if isinstance(run, list):
+            rest = list(filterfalse(self._whole.__contains__, run))
+            return len(run) - len(rest) + sum(map(self._merged.__getitem__, rest))
+        stream = MergeStream(self._vocabulary.merges)
+        return sum(len(stream.feed(part.encode(), ends)) for part, ends in run)
+
+    def _count_by_merging(self, pre_token: str) -> int:
+        return len(self._vocabulary.merges.encode(pre_token.encode()))
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:

@@ -21,30 +21,37 @@ from pyspark.sql import functions as F
 
 from motorbook.llm.merges import MergeStream
 from motorbook.llm.rows import column, text_of
-from motorbook.llm.vocabulary import Vocabulary, WordMemo
+from motorbook.llm.vocabulary import Memo, Vocabulary
 from motorbook.llm.workers import annotate
 
 _IDS_PER_STEP = 4096
 
 
+def _packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
 class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._words = WordMemo(self._encode_word)
+        self._merged = Memo(self._merge)
 
     def stream(self, text: str) -> Iterator[bytes]:
-        """The text's ids as packed 32-bit numbers, a run of words at a time."""
-        for run in self._vocabulary.word_runs(text):
-            yield array("i", [run]).tobytes() if isinstance(run, int) else b"".join(map(self._words.__getitem__, run))
+        """The text's ids as packed 32-bit numbers, as soon as they are stable."""
+        for run in self._vocabulary.runs(text):
+            if isinstance(run, int):
+                yield _packed([run])
+            elif isinstance(run, list):
+                yield b"".join(map(self._merged.__getitem__, run))
+            else:
+                stream = MergeStream(self._vocabulary.merges)
+                yield from (_packed(stream.feed(part.encode(), ends)) for part, ends in run)
 
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(b"".join(self.stream(text)), np.int32)
 
-    def _encode_word(self, word: str) -> bytes:
-        stream, ids = MergeStream(self._vocabulary.merges), array("i")
-        for piece, ends in self._vocabulary.pre_tokens(word):
-            ids.fromlist(stream.feed(piece.encode(), ends))
-        return ids.tobytes()
+    def _merge(self, pre_token: str) -> bytes:
+        return _packed(self._vocabulary.merges.encode(pre_token.encode()))
 
 
 class Decoder:

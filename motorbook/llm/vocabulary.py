@@ -1,7 +1,8 @@
 """A byte-level BPE tokenizer file, and the cutting of text into what its merges work on.
 
-The file's own normaliser and split rule are used, so that every character falls into the same
-class as it does for other users of the file. The rule must end a pre-token wherever white space
+Programs disagree on the class and case of rarer characters, by the version of Unicode that they
+know. So only settled characters are cut by a plain pattern. A word with any other goes through
+the tokenizer's own normaliser and split rule. That rule must end a pre-token wherever white space
 follows something else, as those of the usual byte-level vocabularies do.
 """
 
@@ -16,6 +17,7 @@ from functools import lru_cache
 from pathlib import Path
 from typing import Any
 
+import regex
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -26,13 +28,26 @@ from motorbook.llm.merges import MergeList
 # The characters with Unicode's White_Space property.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
+# Latin, Cyrillic, general punctuation, kana, common ideographs and Hangul syllables. Their classes and
+# cases have long been fixed, and none of them composes with another.
+_SETTLED = re.compile(
+    r"[\t-\r -\u017f\u0400-\u045f\u2010-\u2027\u3001\u3002\u3041-\u3094\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3]*"
+)
+
+# How byte-level tokenizers split text unless their file has a rule of its own.
+_BYTE_LEVEL_RULE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+
 SLICE_CHARS = 4096
 _WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
-_WHOLE_WORDS = re.compile(f"(?s).{{0,{SLICE_CHARS}}}(?:.\\Z|[^{_SPACE}](?=[{_SPACE}]))")
+_WHOLE_WORDS = re.compile(f"(?s).*[^{_SPACE}](?=[{_SPACE}])|")
 
 # The longest pre-token that isn't a plain run of one class of characters: a contraction such as 'll.
 _LONGEST_FIXED_PIECE = 3
 
+# A special token's id, whole pre-tokens, or the parts of a very long word, each with whether it ends a pre-token.
+Run = int | list[str] | Iterator[tuple[str, bool]]
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer file in ``folder``, which defaults to the environment's ``TOKENIZER_DIR``."""
@@ -67,6 +82,8 @@ class Vocabulary:
         self.has_decoder = settings["decoder"] is not None
         self._specials = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "(?!)")
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self._rule, self._lowers = _split_rule(settings), "Lowercase" in _steps(settings["normalizer"])
+        self._rare_words = Memo(self._split_rare_word)
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> Vocabulary:
@@ -83,20 +100,31 @@ class Vocabulary:
                 contents[number] = bytes(map(byte_of.__getitem__, stem)) + word_end * (stem != spelling)
         return contents
 
-    def word_runs(self, text: str) -> Iterator[list[str] | int]:
-        """The text as special tokens' ids and short lists of words, each with the white space before it.
-
-        Every word is tokenized the same alone as in its text.
-        """
+    def runs(self, text: str) -> Iterator[Run]:
+        """The text's special tokens and normalised pre-tokens, a slice at a time."""
         at = 0
         for special in self._specials.finditer(text):
-            yield from _word_runs(text, at, special.start())
+            yield from self._plain_runs(text, at, special.start())
             yield self.special[special.group()]
             at = special.end()
-        yield from _word_runs(text, at, len(text))
-
-    def pre_tokens(self, word: str) -> Iterator[tuple[str, bool]]:
-        """The normalised pre-tokens of a word. A long one comes in parts, and the flag marks its last."""
+        yield from self._plain_runs(text, at, len(text))
+
+    def _plain_runs(self, text: str, at: int, end: int) -> Iterator[Run]:
+        """A word, taken with the white space before it, is cut the same alone as in its text."""
+        while at < end:
+            stop = _SETTLED.match(text, at, min(end, at + SLICE_CHARS)).end()
+            stop = stop if stop == end else _WHOLE_WORDS.match(text, at, stop + 1).end()
+            if stop > at:
+                yield self._rule.findall(text[at:stop].lower() if self._lowers else text[at:stop])
+            else:
+                stop = _WORD.match(text, at, end).end()
+                yield self._parts(text[at:stop]) if stop - at > SLICE_CHARS else self._rare_words[text[at:stop]]
+            at = stop
+
+    def _split_rare_word(self, word: str) -> list[str]:
+        return [piece for piece, _ in self._parts(word)]
+
+    def _parts(self, word: str) -> Iterator[tuple[str, bool]]:
         at, held = 0, ""
         while at < len(word):
             end = _composition_boundary(word, at + SLICE_CHARS)
@@ -117,21 +145,31 @@ class Vocabulary:
 _parsed = lru_cache(maxsize=2)(Vocabulary)
 
 
-def _require_supported(settings: dict[str, Any]) -> None:
-    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
-    steps = {step.get("type"): step for step in splitter.get("pretokenizers", [splitter])}
-    extras = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
-    for token in settings["added_tokens"]:
-        extras += [token[name] for name in ("single_word", "lstrip", "rstrip", "normalized")]
-    if model["type"] != "BPE" or "ByteLevel" not in steps or steps["ByteLevel"]["add_prefix_space"] or any(extras):
-        raise ValueError("only plain byte-level BPE tokenizers are supported")
+def _steps(component: dict[str, Any] | None) -> dict[str, dict[str, Any]]:
+    """The steps of a normaliser or a pre-tokenizer, by their type."""
+    steps = component.get("normalizers", component.get("pretokenizers", [component])) if component else []
+    return {step["type"]: step for step in steps}
+
+
+def _split_rule(settings: dict[str, Any]) -> regex.Pattern:
+    own = _steps(settings["pre_tokenizer"]).get("Split")
+    return regex.compile(own["pattern"]["Regex"] if own else _BYTE_LEVEL_RULE)
 
 
-def _word_runs(text: str, at: int, end: int) -> Iterator[list[str]]:
-    while at < end:
-        stop = (_WHOLE_WORDS.match(text, at, end) or _WORD.match(text, at, end)).end()
-        yield _WORD.findall(text, at, stop)
-        at = stop
+def _require_supported(settings: dict[str, Any]) -> None:
+    model, splitting = settings["model"], _steps(settings["pre_tokenizer"])
+    if model["type"] != "BPE" or splitting.keys() - {"Split"} != {"ByteLevel"}:
+        raise ValueError("only byte-level BPE tokenizers are supported")
+    extras = [name for name in ("dropout", "continuing_subword_prefix", "ignore_merges") if model.get(name)]
+    extras += ["add_prefix_space"] * splitting["ByteLevel"]["add_prefix_space"]
+    extras += ["two split rules"] * (splitting["ByteLevel"]["use_regex"] == ("Split" in splitting))
+    for token in settings["added_tokens"]:
+        extras += [name for name in ("single_word", "lstrip", "rstrip", "normalized") if token[name]]
+    for kind, step in _steps(settings["normalizer"]).items():
+        has_no_effect = step == _SQUEEZE_SPACES and _split_rule(settings).findall("a  b") == ["a", "b"]
+        extras += [] if kind in ("NFC", "Lowercase") or has_no_effect else [kind]
+    if extras:
+        raise ValueError(f"unsupported tokenizer settings: {', '.join(extras)}")
 
 
 def _composition_boundary(word: str, at: int) -> int:
@@ -141,19 +179,19 @@ def _composition_boundary(word: str, at: int) -> int:
     return at
 
 
-class WordMemo(dict):
-    """Remembers what a function gave for short words, and starts afresh when it is full."""
+class Memo(dict):
+    """Remembers what a function gave for short strings, and starts afresh when it is full."""
 
-    MOST_WORDS, LONGEST_WORD = 600_000, 40
+    MOST_ENTRIES, LONGEST_KEY = 600_000, 40
 
     def __init__(self, function: Callable[[str], Any]):
         super().__init__()
         self._function = function
 
-    def __missing__(self, word: str) -> Any:
-        value = self._function(word)
-        if len(word) <= self.LONGEST_WORD:
-            if len(self) >= self.MOST_WORDS:
+    def __missing__(self, key: str) -> Any:
+        value = self._function(key)
+        if len(key) <= self.LONGEST_KEY:
+            if len(self) >= self.MOST_ENTRIES:
                 self.clear()
-            self[word] = value
+            self[key] = value
         return value
