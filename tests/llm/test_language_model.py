@@ -77,7 +77,8 @@ def test_unseen_texts_score_far_better_in_their_order_than_shuffled(spark):
     ordered = [chatter(seed) for seed in range(500, 510)]
     shuffled = [" ".join(random.Random(1).sample(text.split(), 41)) for text in ordered]
     model = fit_language_model(documents(spark, map(chatter, range(500))))
-    scores = [score for _, score in rows_of(score_texts(documents(spark, ordered + shuffled), model), "doc_id", "score")]
+    scored = score_texts(documents(spark, ordered + shuffled), model)
+    scores = [score for _, score in rows_of(scored, "doc_id", "score")]
     assert 0 > min(scores[:10]) > max(scores[10:]) + 20
 
 

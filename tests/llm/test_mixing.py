@@ -99,5 +99,6 @@ def test_the_sample_corpus_meets_its_targets(spark, corpus, corpus_texts):
     for row in sample_rows(corpus):
         sizes[row["source"]] += len(words_of(row["text"]))
     accounts = queries.source_mix(spark, corpus).collect()
-    assert {row.doc_id: row.size for row in accounts} == {key: len(words_of(text)) for key, text in corpus_texts.items()}
+    words = {key: len(words_of(text)) for key, text in corpus_texts.items()}
+    assert {row.doc_id: row.size for row in accounts} == words
     assert_meets_targets(accounts, sizes, {name: (3, 1, 2)[at % 3] for at, name in enumerate(sorted(sizes))})

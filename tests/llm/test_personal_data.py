@@ -78,7 +78,7 @@ def test_patterns_find_unseen_identifiers_which_teach_further_patterns(spark, mo
     assert trusted["call me on <number>"] > trusted["reception : <number>"]
     assert not {"see order <number>", "fax <number>"} & trusted.keys()
 
-    redacted = {TEXTS[key]: (text, size) for key, text, size in rows_of(found.redacted("n_chars").drop("lang", "source"))}
+    redacted = {TEXTS[row.doc_id]: (row.text, row.n_chars) for row in found.redacted("n_chars").collect()}
     assert redacted["\U0001f697 and (555) 0199 again"] == ("\U0001f697 and [PHONE] again", 19)
     assert redacted["see order 770001"] == ("see order 770001", 16) and redacted["fax 123456"][0] == "fax 123456"
 

@@ -46,7 +46,8 @@ def test_constraints_hold_everywhere_even_against_the_labels():
     free, constrained = (fit_ensemble(features, labels * 1.0, directions) for directions in ([0, 0, 0], [1, -1, 0]))
     assert ((free.probability(features) > 0.5) == labels).mean() > 0.95 and steps(free, 0).min() < -0.1
     assert steps(constrained, 0).min() >= -1e-12 and steps(constrained, 1).max() <= 1e-12
-    assert steps(constrained, 0).max() > 0.1 and steps(constrained, 2).min() < -0.05 < 0.05 < steps(constrained, 2).max()
+    assert steps(constrained, 0).max() > 0.1
+    assert steps(constrained, 2).min() < -0.05 < 0.05 < steps(constrained, 2).max()
 
 
 def test_the_rules_decide_alone_without_usable_labels(spark):

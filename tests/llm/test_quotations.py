@@ -23,7 +23,8 @@ THREAD = [
 
 
 def test_replies_follow_what_they_quote_and_lose_their_quotations(spark):
-    rows = [("cars", sent, "user", text) for sent, text in THREAD] + [("boats", 9, "user", "> Chains are cheaper.\nNo.")]
+    rows = [("cars", sent, "user", text) for sent, text in THREAD]
+    rows.append(("boats", 9, "user", "> Chains are cheaper.\nNo."))
     linked = link_quotations(table(spark, rows, SCHEMA))
     assert rows_of(linked, "conversation", "position", "sent", "reply_to_sent", "quote_level", "depth", "text") == [
         (1, 0, 9, None, None, 0, "No."),
@@ -39,7 +40,7 @@ def test_replies_follow_what_they_quote_and_lose_their_quotations(spark):
 
 def test_nulls_ties_repeats_long_texts_and_clashing_columns(spark):
     long = "\n".join(f"{prose(seed, 8)}." for seed in range(20_000))
-    rows = [(None, 1, None, long), (None, 1, None, long), (None, 1, "bot", "> " + long.replace("\n", "\n> ") + "\nTie.")]
+    rows = [(None, 1, None, long)] * 2 + [(None, 1, "bot", "> " + long.replace("\n", "\n> ") + "\nTie.")]
     rows += [(None, None, "user", "> Tie.\n<|im_end|>"), ("other", 1, "user", None), ("other", 2, "user", "")]
     messages = table(spark, rows, SCHEMA).withColumns(dict.fromkeys(["node", "position", "parent"], F.lit("extra")))
     chats = format_chats(link_quotations(messages), turns_per_part=2)

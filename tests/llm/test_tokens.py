@@ -34,10 +34,14 @@ def loaded(name):
     return Vocabulary(Path(tokenizer_path(name)).read_text()), Tokenizer.from_file(tokenizer_path(name))
 
 
+decoder_of = cache(Decoder)
+
+
 def assert_agrees(name, text):
     own, library = loaded(name)
     expected, ids = library.encode(text, add_special_tokens=False).ids, Encoder(own).encode(text)
     assert ids.tolist() == expected and TokenCounter(own).count(text) == len(expected)
+    assert decoder_of(own).decode(ids) == library.decode(expected, skip_special_tokens=False)
 
 
 @pytest.mark.parametrize("slice_chars", [1, 5, 4096])
