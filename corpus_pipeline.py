@@ -11,7 +11,6 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from motorbook.llm.jaccard_join import drop_near_duplicates
 from motorbook.llm.personal_data import find_personal_data
