@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorbook.files import Files
-from motorbook.functions.columns import money_sum, or_zero
+from motorbook.functions.columns import or_zero
 from motorbook.functions.values import read_value
 from motorbook.operators.skew import Lookup
 from motorbook.schemas import CLAIM, MONEY, TOTAL
@@ -83,7 +83,10 @@ class LandedClaims:
 
 @dataclass(frozen=True)
 class Erasure:
-    """``accounts`` has a row per holding. The folders ``to_expire`` are unused, but still hold erased rows."""
+    """``accounts`` has a row per holding, whose control total is null if it is too large for its type.
+
+    The folders ``to_expire`` are no longer used, but still hold erased rows.
+    """
 
     accounts: DataFrame
     to_expire: list[str]
@@ -117,7 +120,7 @@ def erase_customers(case: Store, customers: DataFrame, holdings: Mapping[str, Ho
             or_zero(F.sum("rows")).alias("rows_before"),
             or_zero(F.sum(F.when(stays, F.col("rows")))).alias("rows_after"),
             F.count("_listed").alias("customers_erased"),
-            money_sum(F.when(stays, F.col("sum"))).alias("total_after"),
+            F.zeroifnull(F.sum(F.when(stays, F.col("sum")))).try_cast(TOTAL).alias("total_after"),
         )
 
     if not case.snapshot().has(ACCOUNTS):

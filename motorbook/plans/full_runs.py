@@ -24,7 +24,7 @@ from motorbook.plans.loading import load_result
 from motorbook.plans.run_log import Counts, Run, RunLog, RunOptions
 from motorbook.schemas import CLAIM, CLAIM_TOTAL, FEEDS, POLICY, PREMIUM, RESULTS, RISK, Layout
 from motorbook.scratch import materialize
-from motorbook.session import for_each, side_by_side
+from motorbook.session import for_each
 from motorbook.sources.serving import LoadReport, Serving
 from motorbook.sources.store import Store
 from motorbook.sources.topics import Topic
@@ -121,9 +121,8 @@ def _move_uploads(zones: Zones, intake: Store, run_id: str, accepted: bool) -> C
     verdicts = intake.read(VALIDATION).where(F.col("accepted") == accepted)
 
     def move(feed: Layout) -> int:
-        target = f"{zones.archive(feed) if accepted else zones.rejected(feed)}/{run_id}"
-        names = verdicts.where(F.col("feed") == feed.name).select("file_name").toLocalIterator()
-        return UploadFolder(intake.spark, zones.raw(feed)).move((name, target) for (name,) in names)
+        targets = f"{zones.archive(feed)}/{run_id}", f"{zones.rejected(feed)}/{run_id}"
+        return UploadFolder(intake.spark, zones.raw(feed)).move(verdicts.where(F.col("feed") == feed.name), *targets)
 
     return {"files": sum(for_each(intake.spark, FEEDS, move))}
 

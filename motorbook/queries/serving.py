@@ -237,7 +237,8 @@ CUSTOMER_ERASURE_SQL = f"""
         EXCEPT SELECT id FROM ({sql.RATED_MESSAGES}))
     """ + " UNION ALL ".join(
     f"""SELECT '{name}' AS store, count(*) AS rows_before, count(*) - count(id) AS rows_after,
-            count(DISTINCT id) AS customers_erased, {sql.total("if(id IS NULL, amount, 0)")} AS total_after
+            count(DISTINCT id) AS customers_erased,
+            TRY_CAST(coalesce(sum(amount) FILTER (id IS NULL), 0) AS {TOTAL}) AS total_after
         FROM ({rows}) AS held(customer, amount) LEFT JOIN departed ON id = customer"""
     for name, rows in _HELD_ROWS.items()
 )

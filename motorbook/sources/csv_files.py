@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import csv
+import json
 import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from motorbook.errors import LayoutError
 from motorbook.files import Files, literal_path
@@ -43,26 +45,29 @@ WRITTEN: Dialect = {
 
 _PARTS = "part-*.csv"
 
-# Lies in every folder of WRITTEN files, and in a result says which parts it came with.
+# Lies in every folder of WRITTEN files. It has their header, and for a result the number of its parts.
 _MARKER = "_WRITTEN"
 
 
-def mark_as_written(spark: SparkSession, folder: str, contents: str = "") -> None:
-    Files(spark).create(f"{folder}/{_MARKER}", contents)
+def _description(layout: Layout, parts: int | None) -> str:
+    return json.dumps({"header": layout.headers, "parts": parts})
 
 
-def dialect_of(spark: SparkSession, path: str | list[str], otherwise: Dialect = PLAIN) -> Dialect:
-    """``EXACT`` for a folder that this library wrote, or for one of its subfolders or files."""
-    files = Files(spark)
+def mark_as_written(spark: SparkSession, folder: str, layout: Layout, parts: int | None = None) -> None:
+    Files(spark).create(f"{folder}/{_MARKER}", _description(layout, parts))
 
-    def is_written(location: str) -> bool:
-        folder = files.qualified(location)
-        folder = folder.rpartition("/")[0] if files.is_file(folder) else folder
-        while "=" in folder.rpartition("/")[2] and not files.exists(f"{folder}/{_MARKER}"):
-            folder = folder.rpartition("/")[0]
-        return files.exists(f"{folder}/{_MARKER}")
 
-    return EXACT if all(map(is_written, [path] if isinstance(path, str) else path)) else otherwise
+def _written_header(spark: SparkSession, path: str | list[str]) -> list[str] | None:
+    """The header if each path is a folder that this library wrote, or one of its subfolders or files."""
+    files, markers = Files(spark), []
+    for location in map(files.qualified, [path] if isinstance(path, str) else path):
+        folder = location.rpartition("/")[0] if files.is_file(location) else location
+        while not files.exists(f"{folder}/{_MARKER}"):
+            folder, _, name = folder.rpartition("/")
+            if "=" not in name:
+                return None
+        markers.append(f"{folder}/{_MARKER}")
+    return json.loads(files.read_text(markers[0]))["header"]
 
 
 def read_text(spark: SparkSession, path: str | list[str], dialect: Dialect = PLAIN) -> DataFrame:
@@ -71,7 +76,9 @@ def read_text(spark: SparkSession, path: str | list[str], dialect: Dialect = PLA
     What this library wrote is read as it was written, whatever ``dialect`` says. With ``PLAIN``, a
     line that ends inside quotes fails the read instead of being taken for a whole record.
     """
-    dialect = dialect_of(spark, path, dialect)
+    if header := _written_header(spark, path):
+        schema = StructType([StructField(name, StringType()) for name in header])
+        return spark.read.schema(schema).options(**EXACT).csv(path, recursiveFileLookup=True)
     if dialect == PLAIN:
         return _read_lines(spark, path)
     return spark.read.options(**dialect).csv(path, recursiveFileLookup=True)
@@ -91,7 +98,8 @@ def _read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 def read_inferred(spark: SparkSession, path: str, dialect: Dialect = PLAIN) -> DataFrame:
     """A file of unknown layout with the types that its values suggest, at the cost of a scan."""
-    return spark.read.options(**dialect_of(spark, path, dialect)).csv(path, inferSchema=True)
+    dialect = EXACT if _written_header(spark, path) else dialect
+    return spark.read.options(**dialect).csv(path, inferSchema=True, recursiveFileLookup=True)
 
 
 def read_table(spark: SparkSession, path: str, layout: Layout, dialect: Dialect = PLAIN) -> DataFrame:
@@ -105,15 +113,11 @@ def read_branches(spark: SparkSession, paths: Sequence[str], dialect: Dialect =
     return cast_fields(merged, CLAIM, keep=["source_rank"])
 
 
-def _contents(layout: Layout, parts: int) -> str:
-    return f"{parts} parts of {','.join(layout.headers)}"
-
-
 def write_table(rows: DataFrame, path: str, layout: Layout, split_by: Sequence[str] = ()) -> None:
     """Write headered CSV parts to a new folder, with a subfolder per value of ``split_by``."""
     writer = with_headers(rows, layout, keep=split_by).write.options(**WRITTEN)
     writer.partitionBy(*split_by).csv(path)
-    mark_as_written(rows.sparkSession, path, _contents(layout, Files(rows.sparkSession).count(path, _PARTS)))
+    mark_as_written(rows.sparkSession, path, layout, Files(rows.sparkSession).count(path, _PARTS))
 
 
 def replace_result(rows: DataFrame, path: str, layout: Layout) -> None:
@@ -145,7 +149,7 @@ def read_result(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     files, marker = Files(spark), f"{folder}/{_MARKER}"
     if not (parts := files.count(folder, _PARTS)):
         return no_rows(spark, layout.schema)
-    if files.exists(marker) and files.read_text(marker) == _contents(layout, parts):
+    if files.exists(marker) and files.read_text(marker) == _description(layout, parts):
         reader = spark.read.schema(layout.text_schema).options(**EXACT, pathGlobFilter=_PARTS)
         return strict_fields(reader.csv(literal_path(folder)), layout)
     uploads = UploadFolder(spark, folder, only=_PARTS).uploads(layout, numbered=False)

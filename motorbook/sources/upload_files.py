@@ -7,11 +7,7 @@ appear whole: senders write under a name that starts with ``_`` or ``.`` and the
 
 from __future__ import annotations
 
-import logging
 import re
-from collections.abc import Iterable
-from itertools import batched
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,13 +19,9 @@ from motorbook.operators.skew import Lookup
 from motorbook.operators.uploads import DELIVERY_ORDER, Uploads
 from motorbook.schemas import Layout
 from motorbook.scratch import materialize
-from motorbook.session import for_each
-
-log = logging.getLogger(__name__)
+from motorbook.sources.moving import URI_PREFIX, move_all
 
 _IN_PARTS = r"^file_name=([^/]*)\.parts(/|$)"
-_MOVES_PER_THREAD, _MOVES_AT_ONCE = 10, 1000
-_URI_PREFIX = r"^[^:/]+:(//[^/]*)?"
 
 # Makes Spark's CSV reader skip each file's header and leave the other lines unparsed. The separator
 # is a Unicode noncharacter, and a line that holds it all the same fails the read.
@@ -81,47 +73,44 @@ class UploadFolder:
         ordered = named.repartitionByRange(*DELIVERY_ORDER).sortWithinPartitions(*DELIVERY_ORDER)
         ordered.select("file_name", "line_text").write.partitionBy("file_name").text(self.path)
 
-    def move(self, destinations: Iterable[tuple[str, str]]) -> int:
-        """Move each named upload into the folder given with it, and count those that were moved.
+    def move(self, verdicts: DataFrame, archive: str, rejected: str) -> int:
+        """Move each ``file_name`` to the archive if it is ``accepted``, else aside, and count those that were moved.
 
-        The names are taken a bounded number at a time. Nothing is overwritten, and an upload that has
-        already gone is passed over.
+        Nothing is overwritten, and an upload that has already gone is passed over.
         """
-        in_parts = self._files.names(self._base, "file_name=*.parts")
-        entries = {unquote(re.match(_IN_PARTS, entry)[1]): entry for entry in in_parts}
-
-        def move_some(some: Iterable[tuple[str, str]]) -> int:
-            return sum(self._move_entry(entries.get(name, name), folder) for name, folder in some)
-
-        lots = (batched(lot, _MOVES_PER_THREAD) for lot in batched(destinations, _MOVES_AT_ONCE))
-        return sum(sum(for_each(self.spark, lot, move_some)) for lot in lots)
-
-    def _move_entry(self, entry: str, folder: str) -> bool:
-        source = f"{self._base}/{entry}"
-        if not self._files.exists(source):
-            return False
-        moved = self._files.move(source, f"{folder}/{entry}")
-        if not moved:
-            log.warning("%s stays where it is: %s already holds an upload of that name", source, folder)
-        return moved
-
-    def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        text = reader.options(**self._options).load(literal_path(self.path))
-        return text.select(
+        if not self._files.exists(self.path):
+            return 0
+        present, below = self._located(self.spark.read.format("binaryFile")), _below_base()
+        entry = F.when(below.rlike(_IN_PARTS), F.substring_index(below, "/", 1)).otherwise(below)
+        entries = present.select(_upload_name().alias("file_name"), entry.alias("entry")).distinct()
+        folder = F.when(F.col("accepted"), self._files.qualified(archive)).otherwise(self._files.qualified(rejected))
+        ends = [F.concat_ws("/", parent, "entry") for parent in (F.lit(self._base), folder)]
+        # The list is written first, since a task that is run again couldn't list the files that have gone.
+        moves = materialize(entries.join(verdicts, "file_name").select(ends).toDF("source", "target"))
+        return move_all(moves, self.path)
+
+    def _located(self, reader: DataFrameReader | DataStreamReader, *contents: Column) -> DataFrame:
+        return reader.options(**self._options).load(literal_path(self.path)).select(
             F.col("_metadata.file_path").alias("uri"),
-            F.lit(len(re.sub(_URI_PREFIX, "", self._base).rstrip("/"))).alias("base_length"),
+            F.lit(len(re.sub(URI_PREFIX, "", self._base).rstrip("/"))).alias("base_length"),
             F.col("_metadata.file_block_start").alias("block"),
-            F.rtrim("value", F.lit("\r")).alias("line_text"),
+            *contents,
         )
 
+    def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        return self._located(reader, F.rtrim("value", F.lit("\r")).alias("line_text"))
+
 
 def _percent_decoded(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
+def _below_base() -> Column:
+    return F.substr(_percent_decoded(F.regexp_replace("uri", URI_PREFIX, "")), F.col("base_length") + 2)
+
+
 def _upload_name() -> Column:
-    path = _percent_decoded(F.regexp_replace("uri", _URI_PREFIX, ""))
-    below = F.substr(path, F.col("base_length") + 2)
+    below = _below_base()
     whole = _percent_decoded(F.regexp_extract(below, _IN_PARTS, 1))
     return F.when(below.rlike(_IN_PARTS), whole).otherwise(below)
 

@@ -12,11 +12,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from motorbook.errors import require_settings
+from motorbook.errors import ConcurrentChangeError, require_settings
 from motorbook.files import Files, literal_path
 from motorbook.operators.messages import inspect, landed_text, refused
 from motorbook.schemas import MESSAGE_SCHEMA, Layout
-from motorbook.session import side_by_side
 from motorbook.sources.csv_files import EXACT, WRITTEN, mark_as_written
 from motorbook.sources.replacing import finish_replacing
 from motorbook.sources.topics import Topic
@@ -58,15 +57,17 @@ def land(
     messages once they have landed.
     """
     require_settings(landing=landing)
-    spark, totals = topic.spark, Counter()
+    spark, files, totals = topic.spark, Files(topic.spark), Counter()
     # Only a refused message's bytes are needed again, so the others' aren't kept between the two writes.
     refused_bytes = F.when(F.isnotnull("reason"), F.col("payload"))
     messages = inspect(topic.stream(), feed, strict).withColumn("payload", refused_bytes)
     finish_replacing(spark, landing)
-    mark_as_written(spark, landing)
-    Files(spark).make_folder(quarantine_of(landing))
+    mark_as_written(spark, landing, feed)
+    files.make_folder(quarantine_of(landing))
 
     def take(batch: DataFrame, batch_no: int) -> None:
+        if files.exists(f"{landing}/batch_no={batch_no}"):
+            return
         batch.persist()
         try:
             totals.update(_write_batch(batch, feed, landing, batch_no))
@@ -85,24 +86,17 @@ def land(
 
 
 def _write_batch(inspected: DataFrame, feed: Layout, landing: str, batch_no: int) -> dict[str, int]:
-    """Both outputs are written aside and renamed to the batch's number, so a replay passes over what is there."""
+    """Both outputs are written aside and renamed to the batch's number. The landed rows go last, and seal it."""
     files, counted = Files(inspected.sparkSession), Observation()
+    draft, final, quarantine = f"_writing-{uuid.uuid4().hex}", f"batch_no={batch_no}", quarantine_of(landing)
     observed = inspected.observe(counted, F.count("*").alias("consumed"), F.count("reason").alias("refused"))
-    rows = landed_text(observed, feed).select(*feed.headers)
-
-    def add(folder: str, write: Callable[[str], None]) -> bool:
-        draft, final = f"{folder}/_writing-{uuid.uuid4().hex}", f"{folder}/batch_no={batch_no}"
-        if files.exists(final):
-            return False
-        write(draft)
-        return files.move(draft, final)
-
-    has_landed, _ = side_by_side(
-        inspected.sparkSession,
-        lambda: add(landing, rows.write.options(**WRITTEN).csv),
-        lambda: add(quarantine_of(landing), refused(inspected, feed).write.parquet),
-    )
-    return counted.get if has_landed else {}
+    landed_text(observed, feed).select(*feed.headers).write.options(**WRITTEN).csv(f"{landing}/{draft}")
+    if counted.get["refused"] and not files.exists(f"{quarantine}/{final}"):
+        refused(inspected, feed).write.parquet(f"{quarantine}/{draft}")
+        files.move(f"{quarantine}/{draft}", f"{quarantine}/{final}")
+    if not files.move(f"{landing}/{draft}", f"{landing}/{final}"):
+        raise ConcurrentChangeError(f"another consumer is writing to {landing}")
+    return counted.get
 
 
 def read_landed(spark: SparkSession, landing: str, feed: Layout, with_batches: bool = False) -> DataFrame:

@@ -40,10 +40,7 @@ def promote(spark: SparkSession, zones: Zones, feed: Layout) -> int:
 
     drain_into(store, "uploads", raw.stream(), apply)
     with store.change() as change:
-        moved = raw.move(
-            (name, zones.archive(feed) if accepted else zones.rejected(feed))
-            for name, accepted in change.read(_TO_MOVE).toLocalIterator()
-        )
+        moved = raw.move(change.read(_TO_MOVE), zones.archive(feed), zones.rejected(feed))
         change.clear(_TO_MOVE)
     if left := Files(spark).count(raw.path, "[^_.]*"):
         log.warning("%d entries stay in %s: they are empty, reuse a name, or have just arrived", left, raw.path)

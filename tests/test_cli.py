@@ -27,6 +27,7 @@ def test_from_files_to_the_serving_tables_step_by_step(run):
     run("risk --policies @/zones/raw/policy/p.csv --output @/risk --multiline")
     totals = run("claims --branches @/zones/raw/claims --policies @/zones/raw/policy --output @/claims")
     assert totals["preview"] == [{"customer_id": 1, "total_claim_amount": "5.50"}]
+    assert "207.00" in run("renew --premium @/premium --branches @/zones/raw/claims --years 2021 2024 --output @/new")
     loads = run("load --premium @/premium --claims @/claims --risk @/risk --serving @/serving")
     assert loads["premium"]["inserted_total"] == "330.00"
 
@@ -36,6 +37,7 @@ def test_through_the_topics(run):
     assert run("publish claims @/zones/raw/claims --topic @/claims") == {"sent": 1}
     landing = run("land policy --topic @/policy --topic-option maxFilesPerTrigger 1 --landing @/landed --strict")
     assert landing == {"consumed": 2, "landed": 2, "quarantined": 0}
+    assert run("land policy --topic @/policy --landing @/landed --until-silent 0.3")["consumed"] == 0
     assert run("risk --policies @/landed --output @/risk")["counts"]["output_rows"] == 2
     loads = run("run-topics --policy-topic @/policy --claims-topic @/claims --zones @/zones --serving @/serving")
     assert [load["rows_inserted"] for load in loads.values()] == [2, 1, 2]

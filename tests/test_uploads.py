@@ -180,3 +180,21 @@ def test_an_old_file_date_is_no_obstacle_and_a_reused_name_is_reported(spark, tm
     write_lines(f"{zones.raw(CLAIM)}/new.csv", CLAIM_HEADER)
     assert promote(spark, zones, CLAIM) == 1
     assert caplog.text.count("entries stay in") == 1
+
+
+@pytest.mark.parametrize("on_executors", [True, False])
+def test_moves_keep_subfolders_and_parts_and_overwrite_nothing(spark, tmp_path, monkeypatch, on_executors):
+    if not on_executors:
+        monkeypatch.setattr("motorbook.sources.moving._renaming_system", lambda uri: None)
+    in_parts = [f"file_name=big.parts/{number}.csv" for number in (1, 2)]
+    for name in ["raw/north/a 100%.csv", "raw/taken.csv", "archive/taken.csv", *(f"raw/{part}" for part in in_parts)]:
+        write_lines(tmp_path / name, name)
+    verdicts = [("north/a 100%.csv", True), ("taken.csv", True), ("big", False), ("gone.csv", True)]
+    verdicts = table(spark, verdicts, "file_name string, accepted boolean")
+    assert UploadFolder(spark, f"{tmp_path}/raw").move(verdicts, f"{tmp_path}/archive", f"{tmp_path}/aside") == 2
+    assert {str(path.relative_to(tmp_path)): path.read_text().strip() for path in tmp_path.rglob("*.csv")} == {
+        "archive/north/a 100%.csv": "raw/north/a 100%.csv",
+        "archive/taken.csv": "archive/taken.csv",
+        "raw/taken.csv": "raw/taken.csv",
+        **{f"aside/{part}": f"raw/{part}" for part in in_parts},
+    }
