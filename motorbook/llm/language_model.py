@@ -3,11 +3,15 @@
 Tokens are a text's words, with A to Z in lower case, and one end token. Every n-gram of every
 training text is counted; none is pruned. Probabilities are smoothed towards the next lower order:
 
-    P(w | h) = (c(h w) + smoothing * P(w | h without its first word)) / (c(h) + smoothing)
+    P(w | h) = (c(h w) + m(h) * P(w | h without its first word)) / (c(h) + m(h))
     P(w)     = (c(w) + 0.5) / (N + 0.5 * (V + 1))
+    m(h)     = smoothing * (1 + c(h)) ** (log V / log N)
 
-for N training tokens, V of them distinct. No n-gram can be more frequent than its parts, which
-corrects many of the filter's errors. The words' true counts are kept too, for a baseline score.
+for N training tokens, V of them distinct. As in Witten-Bell smoothing, m(h) follows the number of
+distinct words after h. That is estimated by Heaps' law, so the filter needs to hold only counts.
+
+No n-gram can be more frequent than its parts, which corrects many of the filter's errors. The
+words' true counts are kept too, for a baseline score.
 """
 
 from __future__ import annotations
@@ -76,11 +80,13 @@ class Estimator:
         (lower, *higher), known = expected_counts(levels)[places], true_counts[places[0]]
         mass = self.tokens + 0.5 * (self.distinct_tokens + 1)
         chance = np.minimum((lower + 0.5) / mass, 1)
+        growth = math.log(max(self.distinct_tokens, 1)) / math.log(max(self.tokens, 2))
         for counts in higher:
             contexts = np.roll(lower, 1)
             contexts[firsts] = self.texts
             lower = np.minimum(counts, np.minimum(contexts, lower))
-            chance = (lower + self.smoothing * chance) / (contexts + self.smoothing)
+            unseen = self.smoothing * (1 + contexts) ** growth
+            chance = (lower + unseen * chance) / (contexts + unseen)
         return {
             "n_tokens": np.diff(firsts, append=len(known)),
             "n_known": np.add.reduceat(known > 0, firsts, dtype=np.int64),
@@ -135,7 +141,7 @@ def _combined(tallies: Iterable[Tally]) -> Iterator[Tally]:
         yield _summed(held)
 
 
-def fit_language_model(docs: DataFrame, order: int = 2, smoothing: float = 200.0, text: str = "text") -> LanguageModel:
+def fit_language_model(docs: DataFrame, order: int = 2, smoothing: float = 4.0, text: str = "text") -> LanguageModel:
     """Count the n-grams up to ``order`` of all whole texts into a filter.
 
     Tasks add up their counts before they send them to the shards, so a frequent word makes no hot

@@ -61,7 +61,8 @@ def test_scores_are_close_to_those_of_exact_counts_and_the_same_without_a_broadc
         for single, *longer in grams(text):
             chance = (counts[single] + 0.5) / (contexts[()] + 0.5 * (102 + 1))
             for gram in longer:
-                chance = (counts[gram] + 5 * chance) / (contexts[gram[:-1]] + 5)
+                unseen_mass = 5 * (1 + contexts[gram[:-1]]) ** math.log(102, contexts[()])
+                chance = (counts[gram] + unseen_mass * chance) / (contexts[gram[:-1]] + unseen_mass)
             total += math.log10(chance)
         return total
 
@@ -87,7 +88,7 @@ def test_a_model_of_nothing_knows_nothing(spark):
     assert rows_of(scored, "n_tokens", "n_known", "base_score", "score") == [(3, 0, 0.0, 0.0)]
 
 
-def test_the_baseline_of_the_sample_corpus_is_exact(spark, corpus, corpus_texts):
+def test_the_baseline_is_exact_and_the_model_beats_it_on_held_out_documents(spark, corpus, corpus_texts):
     held_out = {key: zlib.crc32(str(key).encode()) % 5 == 1 for key in corpus_texts}
     counts = Counter(token for key, text in corpus_texts.items() if not held_out[key] for token in tokens_of(text))
     rows, total = rows_of(queries.language_model_scores(spark, corpus)), counts.total()
@@ -97,3 +98,5 @@ def test_the_baseline_of_the_sample_corpus_is_exact(spark, corpus, corpus_texts)
         baseline = sum(math.log10((count + 0.5) / (total + 0.5 * (len(counts) + 1))) for count in own)
         assert figures == [held_out[key], len(own), len(own) - own.count(0), total, pytest.approx(baseline, rel=1e-11)]
         assert -math.inf < score < 0
+    gains = [score - base_score for _, is_held_out, *_, base_score, score in rows if is_held_out]
+    assert sum(gain > 0 for gain in gains) > 0.9 * len(gains)
