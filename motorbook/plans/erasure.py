@@ -63,7 +63,10 @@ class StoredTable:
 
 
 class LandedClaims:
-    """The raw CSV of the claims topic. It keeps its form, its batches and its consumer's progress."""
+    """The raw CSV of the claims topic. It keeps its form, its batches and its consumer's progress.
+
+    The quarantine beside it isn't covered, nor is the topic itself.
+    """
 
     def __init__(self, spark: SparkSession, landing: str):
         self._spark, self._landing = spark, landing

@@ -33,7 +33,6 @@ CLEAN_CLAIMS = Table("clean_claims", f"{CLAIM.schema}, msg_offset bigint, sent_a
 # The store's marks: the last backlog that was taken in full and its highest offset, the last batch
 # that was committed, and the offset up to which a backlog that is cut into batches has been taken.
 _BACKLOG, _HIGHEST, _BATCH, _TAKEN = "claims_backlog", "claims_highest", "claims_batch", "claims_taken"
-_BEFORE_ALL = -(2**63)
 
 
 class ClaimView(Protocol):
@@ -65,8 +64,8 @@ def consume_claims(topic: Topic, store: Store, views: Sequence[ClaimView] = ())
             return
         if topic.is_sequential and _HIGHEST in marks and lowest <= marks[_HIGHEST]:
             raise OutOfOrderError(f"message {lowest} arrived after message {marks[_HIGHEST]} was consumed")
-        batches = _batches(claims.where(F.col("msg_offset") > marks.get(_TAKEN, _BEFORE_ALL)), topic.batch_limit)
-        for batch, is_last in batches:
+        waiting = claims.where(F.col("msg_offset") > marks[_TAKEN]) if _TAKEN in marks else claims
+        for batch, is_last in _batches(waiting, topic.batch_limit):
             with short_lived_tables(), store.change() as change:
                 change.marks[_BATCH] = change.marks.get(_BATCH, -1) + 1
                 stored = change.append(CLEAN_CLAIMS, batch.withColumn("batch_no", F.lit(change.marks[_BATCH])))
