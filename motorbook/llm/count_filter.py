@@ -18,7 +18,7 @@ import numpy as np
 
 from motorbook.llm.words import scramble
 
-SHARD_SCHEMA = "shard bigint, cells binary, exact_keys binary, exact_counts binary"
+SHARD_SCHEMA = "shard int, cells binary, exact_keys binary, exact_counts binary"
 
 _BITS_PER_ENTRY, _BITS_SET = 10, 5
 _TOP_LEVEL = 63

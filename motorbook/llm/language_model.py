@@ -37,9 +37,11 @@ from motorbook.scratch import materialize, materialize_measured
 BROADCAST_LIMIT_BYTES = 192 * 1024 * 1024
 
 _START, _END = np.uint64(1), np.uint64(2)
-_TEXT_BYTES_PER_SHARD = 16 * 1024 * 1024
-_KEYS_HELD = 2_000_000
+_TEXT_BYTES_PER_SHARD = 8 * 1024 * 1024
+_KEYS_HELD = 500_000
+_MOST_TASKS = 100_000
 _TEXTS_PER_BUNDLE = 2048
+_SHARDS = f"{SHARD_SCHEMA}, tokens bigint"
 _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
 
 # From sorted keys to their levels and their true counts.
@@ -141,6 +143,14 @@ def _combined(tallies: Iterable[Tally]) -> Iterator[Tally]:
         yield _summed(held)
 
 
+def _packets(texts: Iterable[pa.Array], order: int, shards: int) -> Iterator[tuple[pa.Array, list[bytes], list[bytes]]]:
+    """The texts' n-grams as columns with a row per shard: its number, its distinct keys and their counts."""
+    found = (_ngram_keys(piece, order)[0] for some in texts for piece in pieces(some))
+    for tally in _combined(np.unique(keys, return_counts=True) for keys in found):
+        numbers, places = zip(*_runs(shard_of(tally[0], shards)))
+        yield pa.array(numbers, pa.int32()), *([values[at].tobytes() for at in places] for values in tally)
+
+
 def fit_language_model(docs: DataFrame, order: int = 2, smoothing: float = 4.0, text: str = "text") -> LanguageModel:
     """Count the n-grams up to ``order`` of all whole texts into a filter.
 
@@ -154,14 +164,11 @@ def fit_language_model(docs: DataFrame, order: int = 2, smoothing: float = 4.0,
     texts = docs.select(text_of(text).alias("text"))
     n_texts, n_bytes = texts.select(F.count("*"), F.sum(F.octet_length("text") + 1)).first()
     shards = max(1, math.ceil(order * (n_bytes or 0) / _TEXT_BYTES_PER_SHARD))
+    schema = arrow_schema(_SHARDS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (_ngram_keys(piece, order)[0] for batch in batches for piece in pieces(batch["text"]))
-        for keys, counts in _combined(np.unique(keys, return_counts=True) for keys in found):
-            parts = _runs(shard_of(keys, shards))
-            yield pa.RecordBatch.from_pylist(
-                [{"shard": shard, "keys": keys[at].tobytes(), "counts": counts[at].tobytes()} for shard, at in parts]
-            )
+        for shard, keys, counts in _packets((batch["text"] for batch in batches), order, shards):
+            yield pa.record_batch({"shard": shard, "keys": keys, "counts": counts})
 
     def build(key: tuple[pa.Scalar, ...], packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
@@ -170,12 +177,13 @@ def fit_language_model(docs: DataFrame, order: int = 2, smoothing: float = 4.0,
             keys, counts = _summed([(keys, counts), arrived])
         single = keys % 2 == 1
         row = build_shard(key[0].as_py(), keys, counts, single) | {"tokens": int(counts[single].sum())}
-        yield pa.RecordBatch.from_pylist([row])
+        yield pa.RecordBatch.from_pylist([row], schema)
 
     table, measured = materialize_measured(
-        texts.mapInArrow(count, "shard bigint, keys binary, counts binary")
+        texts.mapInArrow(count, "shard int, keys binary, counts binary")
+        .repartitionById(min(shards, _MOST_TASKS), "shard")
         .groupBy("shard")
-        .applyInArrow(build, f"{SHARD_SCHEMA}, tokens bigint"),
+        .applyInArrow(build, _SHARDS),
         tokens=F.sum("tokens"),
         key_bytes=F.sum(F.length("exact_keys")),
         filter_bytes=F.sum(F.length("cells")),
@@ -242,12 +250,8 @@ def _answers(texts: DataFrame, model: LanguageModel) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for bundle, rows in _runs(batch["bundle"].to_numpy()):
-                found = (_ngram_keys(piece, order)[0] for piece in pieces(batch["text"][rows]))
-                for keys, _ in _combined(np.unique(keys, return_counts=True) for keys in found):
-                    parts = _runs(shard_of(keys, shards))
-                    yield pa.RecordBatch.from_pylist(
-                        [{"shard": shard, "bundle": bundle, "keys": keys[at].tobytes()} for shard, at in parts]
-                    )
+                for shard, keys, _ in _packets([batch["text"][rows]], order, shards):
+                    yield pa.record_batch({"shard": shard, "bundle": [bundle] * len(keys), "keys": keys})
 
     def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
         rows = [row | {"shard": 0} for row in stored.to_pylist()]
@@ -256,5 +260,5 @@ def _answers(texts: DataFrame, model: LanguageModel) -> DataFrame:
         found = [[read(keys).tobytes() for keys in asked] for read in (shard.levels, shard.exact)]
         return pa.table([questions["bundle"], questions["keys"], *found], schema=schema)
 
-    questions = texts.select("bundle", "text").mapInArrow(ask, "shard bigint, bundle bigint, keys binary")
+    questions = texts.select("bundle", "text").mapInArrow(ask, "shard int, bundle bigint, keys binary")
     return questions.groupBy("shard").cogroup(model.table.groupBy("shard")).applyInArrow(answer, answered)

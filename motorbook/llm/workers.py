@@ -21,7 +21,7 @@ from motorbook.llm.rows import column, other_columns
 from motorbook.scratch import scratch_folder
 
 # The arrays made from a piece are some tens of times its size.
-PIECE_BYTES = 2 * 1024 * 1024
+PIECE_BYTES = 1024 * 1024
 
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
