@@ -253,12 +253,25 @@ def _answers(texts: DataFrame, model: LanguageModel) -> DataFrame:
                 for shard, keys, _ in _packets([batch["text"][rows]], order, shards):
                     yield pa.record_batch({"shard": shard, "bundle": [bundle] * len(keys), "keys": keys})
 
-    def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
-        rows = [row | {"shard": 0} for row in stored.to_pylist()]
-        shard = CountFilter.of(rows, 1, sum(len(row["cells"]) for row in rows))
-        asked = [np.frombuffer(keys, np.uint64) for keys in questions["keys"].to_pylist()]
-        found = [[read(keys).tobytes() for keys in asked] for read in (shard.levels, shard.exact)]
-        return pa.table([questions["bundle"], questions["keys"], *found], schema=schema)
-
-    questions = texts.select("bundle", "text").mapInArrow(ask, "shard int, bundle bigint, keys binary")
-    return questions.groupBy("shard").cogroup(model.table.groupBy("shard")).applyInArrow(answer, answered)
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A shard's own row comes first, and its questions then stream past it."""
+        loaded = None
+        for batch in batches:
+            for number, rows in _runs(batch["shard"].to_numpy()):
+                if number != loaded:
+                    stored = [row | {"shard": 0} for row in batch[rows][:1].to_pylist() if row["cells"]]
+                    loaded, shard = number, CountFilter.of(stored, 1, sum(len(row["cells"]) for row in stored))
+                if len(asked := batch[rows].select(["bundle", "keys"]).drop_null()):
+                    keys, ends = _unpacked(asked["keys"], np.uint64), np.cumsum(pc.binary_length(asked["keys"])) // 8
+                    found = (np.split(read(keys), ends[:-1]) for read in (shard.levels, shard.exact))
+                    packed = ([values.tobytes() for values in per_bundle] for per_bundle in found)
+                    yield pa.record_batch([*asked.columns, *packed], schema=schema)
+
+    return (
+        texts.select("bundle", "text")
+        .mapInArrow(ask, "shard int, bundle bigint, keys binary")
+        .unionByName(model.table, allowMissingColumns=True)
+        .repartitionById(min(shards, _MOST_TASKS), "shard")
+        .sortWithinPartitions("shard", F.asc_nulls_first("bundle"))
+        .mapInArrow(answer, answered)
+    )
