@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -37,7 +38,7 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for source in package.rglob("*.py"):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        files, path = Files(spark), f"{scratch_folder(spark, 'code')}/motorbook-sources.zip"
+        files, path = Files(spark), f"{scratch_folder(spark, 'code')}/motorbook-{uuid.uuid4().hex}.zip"
         files.create(path, content.getvalue())
         context.addPyFile(files.qualified(path))
         _shipped_to.add(context.applicationId)
