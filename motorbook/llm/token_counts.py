@@ -7,12 +7,12 @@ string then counts as one, and only the other pre-tokens are merged.
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import filterfalse
 
 from pyspark.sql import DataFrame
 
-from motorbook.llm.merges import MergeStream
+from motorbook.llm.merges import MergeList, MergeStream
 from motorbook.llm.rows import text_of
 from motorbook.llm.vocabulary import Memo, Run, Vocabulary
 from motorbook.llm.workers import annotate
@@ -25,11 +25,15 @@ def whole_tokens(vocabulary: Vocabulary) -> frozenset[str]:
     return frozenset(string for string in strings if string and len(vocabulary.merges.encode(string.encode())) == 1)
 
 
+def _count_by_merging(merges: MergeList, pre_token: str) -> int:
+    return len(merges.encode(pre_token.encode()))
+
+
 class TokenCounter:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         self._whole = whole_tokens(vocabulary)
-        self._merged = Memo(self._count_by_merging)
+        self._merged = Memo(partial(_count_by_merging, vocabulary.merges))
 
     def count(self, text: str) -> int:
         return sum(map(self._count_run, self._vocabulary.runs(text)))
@@ -43,9 +47,6 @@ class TokenCounter:
         stream = MergeStream(self._vocabulary.merges)
         return sum(len(stream.feed(part.encode(), ends)) for part, ends in run)
 
-    def _count_by_merging(self, pre_token: str) -> int:
-        return len(self._vocabulary.merges.encode(pre_token.encode()))
-
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
     """``docs`` with ``n_tokens``: the tokens of the whole text, where a special string counts as one.

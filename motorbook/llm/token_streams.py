@@ -12,6 +12,7 @@ from __future__ import annotations
 import codecs
 from array import array
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import repeat
 
 import numpy as np
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorbook.llm.merges import MergeStream
+from motorbook.llm.merges import MergeList, MergeStream
 from motorbook.llm.rows import column, text_of
 from motorbook.llm.vocabulary import Memo, Vocabulary
 from motorbook.llm.workers import annotate
@@ -31,10 +32,14 @@ def _packed(ids: list[int]) -> bytes:
     return array("i", ids).tobytes()
 
 
+def _merge(merges: MergeList, pre_token: str) -> bytes:
+    return _packed(merges.encode(pre_token.encode()))
+
+
 class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._merged = Memo(self._merge)
+        self._merged = Memo(partial(_merge, vocabulary.merges))
 
     def stream(self, text: str) -> Iterator[bytes]:
         """The text's ids as packed 32-bit numbers, as soon as they are stable."""
@@ -50,9 +55,6 @@ class Encoder:
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(b"".join(self.stream(text)), np.int32)
 
-    def _merge(self, pre_token: str) -> bytes:
-        return _packed(self._vocabulary.merges.encode(pre_token.encode()))
-
 
 class Decoder:
     """Turns ids into bytes and those into text. Between steps it holds only an unfinished character.

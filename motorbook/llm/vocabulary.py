@@ -63,6 +63,33 @@ def byte_letters() -> list[str]:
     return [chr(byte if chr(byte).isprintable() and byte != 0x20 else next(spare)) for byte in range(256)]
 
 
+class _WordCutter:
+    """Cuts one word by the tokenizer's own normaliser and split rule, a slice at a time."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def pre_tokens(self, word: str) -> list[str]:
+        return [piece for piece, _ in self.parts(word)]
+
+    def parts(self, word: str) -> Iterator[tuple[str, bool]]:
+        at, held = 0, ""
+        while at < len(word):
+            end = _composition_boundary(word, at + SLICE_CHARS)
+            text = held + (self._normalizer.normalize_str(word[at:end]) if self._normalizer else word[at:end])
+            at, held = end, ""
+            for _, (start, stop) in self._splitter.pre_tokenize_str(text):
+                if at >= len(word) or stop <= len(text) - _LONGEST_FIXED_PIECE:
+                    yield text[start:stop], True
+                    continue
+                if stop - start > _LONGEST_FIXED_PIECE:
+                    # Two characters of a run are enough for the next slice to carry on with it.
+                    yield text[start : stop - 2], False
+                    start = stop - 2
+                held = text[start:]
+                break
+
+
 class Vocabulary:
     """The tokens, merges and special strings of a tokenizer file."""
 
@@ -81,9 +108,9 @@ class Vocabulary:
         self.spellings = {number: spelling for spelling, number in (ids | self.special).items()}
         self.has_decoder = settings["decoder"] is not None
         self._specials = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "(?!)")
-        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         self._rule, self._lowers = _split_rule(settings), "Lowercase" in _steps(settings["normalizer"])
-        self._rare_words = Memo(self._split_rare_word)
+        self._cutter = _WordCutter(tokenizer)
+        self._rare_words = Memo(self._cutter.pre_tokens)
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> Vocabulary:
@@ -118,29 +145,10 @@ class Vocabulary:
                 yield self._rule.findall(text[at:stop].lower() if self._lowers else text[at:stop])
             else:
                 stop = _WORD.match(text, at, end).end()
-                yield self._parts(text[at:stop]) if stop - at > SLICE_CHARS else self._rare_words[text[at:stop]]
+                word = text[at:stop]
+                yield self._cutter.parts(word) if len(word) > SLICE_CHARS else self._rare_words[word]
             at = stop
 
-    def _split_rare_word(self, word: str) -> list[str]:
-        return [piece for piece, _ in self._parts(word)]
-
-    def _parts(self, word: str) -> Iterator[tuple[str, bool]]:
-        at, held = 0, ""
-        while at < len(word):
-            end = _composition_boundary(word, at + SLICE_CHARS)
-            text = held + (self._normalizer.normalize_str(word[at:end]) if self._normalizer else word[at:end])
-            at, held = end, ""
-            for _, (start, stop) in self._splitter.pre_tokenize_str(text):
-                if at >= len(word) or stop <= len(text) - _LONGEST_FIXED_PIECE:
-                    yield text[start:stop], True
-                    continue
-                if stop - start > _LONGEST_FIXED_PIECE:
-                    # Two characters of a run are enough for the next slice to carry on with it.
-                    yield text[start : stop - 2], False
-                    start = stop - 2
-                held = text[start:]
-                break
-
 
 _parsed = lru_cache(maxsize=2)(Vocabulary)
 
@@ -180,9 +188,14 @@ def _composition_boundary(word: str, at: int) -> int:
 
 
 class Memo(dict):
-    """Remembers what a function gave for short strings, and starts afresh when it is full."""
+    """Remembers what a function gave for short strings, and starts afresh when it is full.
+
+    The function must not refer to the memo's owner. Such a cycle would keep some 50 MB in a reused
+    worker long after its job has ended.
+    """
 
-    MOST_ENTRIES, LONGEST_KEY = 600_000, 40
+    # Just below the size at which a dictionary doubles its table.
+    MOST_ENTRIES, LONGEST_KEY = 340_000, 40
 
     def __init__(self, function: Callable[[str], Any]):
         super().__init__()

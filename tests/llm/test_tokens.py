@@ -1,7 +1,9 @@
 """Counting, encoding and decoding, against the tokenizers library and by exact round trips."""
 
 import json
+import pickle
 import random
+import weakref
 from functools import cache
 from hashlib import sha256
 from pathlib import Path
@@ -123,3 +125,18 @@ def test_the_corpus_is_encoded_and_decoded_as_the_library_does(spark, corpus, co
         forms = " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
         expected.append((key, len(ids), *(sha256(form.encode()).hexdigest() for form in forms)))
     assert rows_of(queries.token_round_trips(spark, corpus)) == expected
+
+
+@pytest.mark.parametrize("kind", [Encoder, TokenCounter])
+def test_a_worker_frees_a_tokenizer_as_soon_as_it_drops_it(kind):
+    own = loaded(ENCODING_TOKENIZER)[0]
+    received = pickle.loads(pickle.dumps([own, kind(own)]))
+    watched = list(map(weakref.ref, received))
+    received.clear()
+    assert [reference() for reference in watched] == [None, None]
+
+
+@pytest.mark.parametrize("name", FILES)
+def test_a_full_memo_changes_no_result(name, monkeypatch):
+    monkeypatch.setattr(vocabulary.Memo, "MOST_ENTRIES", 2)
+    assert_agrees(name, " ".join(FRAGMENTS * 3))
