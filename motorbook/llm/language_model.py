@@ -27,7 +27,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorbook.functions.columns import quotient
 from motorbook.llm.count_filter import SHARD_SCHEMA, CountFilter, build_shard, expected_counts, shard_of
 from motorbook.llm.rows import text_of, unwrap, wrap
 from motorbook.llm.words import Words, extend, run_starts, scramble
@@ -40,7 +39,7 @@ _START, _END = np.uint64(1), np.uint64(2)
 _TEXT_BYTES_PER_SHARD = 8 * 1024 * 1024
 _KEYS_HELD = 500_000
 _MOST_TASKS = 100_000
-_TEXTS_PER_BUNDLE = 2048
+_TEXT_BYTES_PER_BUNDLE = 8 * 1024 * 1024
 _SHARDS = f"{SHARD_SCHEMA}, tokens bigint"
 _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
 
@@ -65,6 +64,10 @@ def _ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(keys), firsts
 
 
+def _is_single(keys: np.ndarray) -> np.ndarray:
+    return keys % 2 == 1
+
+
 @dataclass(frozen=True)
 class Estimator:
     """What turns counts into probabilities."""
@@ -175,7 +178,7 @@ def fit_language_model(docs: DataFrame, order: int = 2, smoothing: float = 4.0,
         for batch in packets:
             arrived = _unpacked(batch["keys"], np.uint64), _unpacked(batch["counts"], np.int64)
             keys, counts = _summed([(keys, counts), arrived])
-        single = keys % 2 == 1
+        single = _is_single(keys)
         row = build_shard(key[0].as_py(), keys, counts, single) | {"tokens": int(counts[single].sum())}
         yield pa.RecordBatch.from_pylist([row], schema)
 
@@ -217,41 +220,75 @@ def score_texts(
     return annotate(docs, text_of(text), score, _SCORES)
 
 
+def _bundled(docs: DataFrame, text: str, bundle_bytes: int) -> DataFrame:
+    """The wrapped rows, each with a ``number`` and a ``bundle``, which holds ``bundle_bytes`` and one text at most."""
+
+    def cut(rows: pa.StructArray):
+        sizes = rows.field("size").to_numpy()
+        opens = run_starts((np.cumsum(sizes, dtype=np.int64) - sizes) // bundle_bytes)
+        return {"bundle": rows.field("number").to_numpy()[opens][np.cumsum(opens) - 1]}
+
+    numbered = wrap(docs, number=F.monotonically_increasing_id(), size=F.octet_length(text_of(text)))
+    return materialize(annotate(numbered, F.struct("number", "size"), cut, "bundle bigint"))
+
+
+def _pieces_of(bundle: pa.Table) -> Iterator[pa.Array]:
+    return (piece for chunk in bundle["text"].chunks for piece in pieces(chunk))
+
+
+def _distinct_keys(bundle: pa.Table, order: int) -> np.ndarray:
+    keys = np.concatenate([_ngram_keys(piece, order)[0].ravel() for piece in _pieces_of(bundle)])
+    keys.sort()
+    return keys[run_starts(keys)]
+
+
 def _score_at_shards(docs: DataFrame, model: LanguageModel, text: str) -> DataFrame:
-    """Each bundle of texts sends its distinct keys to their shards, and is scored from the answers."""
+    """Each bundle of texts sends its distinct keys to their shards, and is scored from the answers.
+
+    Shards are ranges of keys, so the answers, shard by shard, line up with the bundle's sorted keys.
+    The keys therefore needn't travel back.
+    """
     estimator, schema = model.estimator, arrow_schema(f"number bigint, {_SCORES}")
-    numbered = materialize(wrap(docs, number=F.monotonically_increasing_id()))
-    texts = numbered.select("number", F.col("row")[text].alias("text")).select(
-        quotient(F.col("number"), _TEXTS_PER_BUNDLE).alias("bundle"), "number", text_of("text").alias("text")
-    )
+    rows = _bundled(docs, text, _TEXT_BYTES_PER_BUNDLE)
+    texts = rows.withColumn("text", F.col("row")[text]).select("bundle", "number", text_of("text").alias("text"))
 
     def score(bundle: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, at = np.unique(_unpacked(answers["keys"], np.uint64), return_index=True)
-        levels, counts = _unpacked(answers["levels"], np.uint8)[at], _unpacked(answers["counts"], np.int64)[at]
+        keys, answers = _distinct_keys(bundle, estimator.order), answers.sort_by("shard")
+        levels, counts = _unpacked(answers["levels"], np.uint8), np.zeros(len(keys), np.int64)
+        counts[_is_single(keys)] = _unpacked(answers["counts"], np.int64)
 
         def probe(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             places = np.searchsorted(keys, wanted)
             return levels[places], counts[places]
 
-        scores = [pa.table(estimator.score(piece, probe)) for chunk in bundle["text"].chunks for piece in pieces(chunk)]
+        scores = [pa.table(estimator.score(piece, probe)) for piece in _pieces_of(bundle)]
         return pa.table([bundle["number"], *pa.concat_tables(scores).columns], schema=schema)
 
     bundles = texts.groupBy("bundle").cogroup(_answers(texts, model).groupBy("bundle"))
     scores = bundles.applyInArrow(score, f"number bigint, {_SCORES}")
-    return unwrap(numbered.join(scores, "number"), **{name: F.col(name) for name in schema.names[1:]})
+    return unwrap(rows.join(scores, "number"), **{name: F.col(name) for name in schema.names[1:]})
 
 
 def _answers(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """For each bundle and shard, the keys that the one needs of the other, with their levels and true counts."""
+    """For each bundle and shard, the levels of the keys that the one needs of the other, and the words' true counts."""
     order, shards = model.estimator.order, model.shards
-    answered = "bundle bigint, keys binary, levels binary, counts binary"
-    schema = arrow_schema(answered)
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for bundle, rows in _runs(batch["bundle"].to_numpy()):
-                for shard, keys, _ in _packets([batch["text"][rows]], order, shards):
-                    yield pa.record_batch({"shard": shard, "bundle": [bundle] * len(keys), "keys": keys})
+    questions = "shard int, bundle bigint, keys binary"
+    replies = "shard int, bundle bigint, levels binary, counts binary"
+    question_schema, reply_schema = arrow_schema(questions), arrow_schema(replies)
+
+    def ask(bundle: pa.Table) -> pa.Table:
+        keys = _distinct_keys(bundle, order)
+        numbers, places = zip(*_runs(shard_of(keys, shards)))
+        packets = [keys[at].tobytes() for at in places]
+        return pa.table([numbers, pa.repeat(bundle["bundle"][0], len(packets)), packets], schema=question_schema)
+
+    def reply(shard: CountFilter, asked: pa.RecordBatch) -> pa.RecordBatch:
+        keys, ends = _unpacked(asked["keys"], np.uint64), np.cumsum(pc.binary_length(asked["keys"]))[:-1] // 8
+        singles = np.flatnonzero(_is_single(keys))
+        levels = np.split(shard.levels(keys), ends)
+        counts = np.split(shard.exact(keys[singles]), np.searchsorted(singles, ends))
+        packed = ([values.tobytes() for values in per_bundle] for per_bundle in (levels, counts))
+        return pa.record_batch([asked["shard"], asked["bundle"], *packed], schema=reply_schema)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A shard's own row comes first, and its questions then stream past it."""
@@ -261,17 +298,14 @@ def _answers(texts: DataFrame, model: LanguageModel) -> DataFrame:
                 if number != loaded:
                     stored = [row | {"shard": 0} for row in batch[rows][:1].to_pylist() if row["cells"]]
                     loaded, shard = number, CountFilter.of(stored, 1, sum(len(row["cells"]) for row in stored))
-                if len(asked := batch[rows].select(["bundle", "keys"]).drop_null()):
-                    keys, ends = _unpacked(asked["keys"], np.uint64), np.cumsum(pc.binary_length(asked["keys"])) // 8
-                    found = (np.split(read(keys), ends[:-1]) for read in (shard.levels, shard.exact))
-                    packed = ([values.tobytes() for values in per_bundle] for per_bundle in found)
-                    yield pa.record_batch([*asked.columns, *packed], schema=schema)
+                if len(asked := batch[rows].select(question_schema.names).drop_null()):
+                    yield reply(shard, asked)
 
     return (
-        texts.select("bundle", "text")
-        .mapInArrow(ask, "shard int, bundle bigint, keys binary")
+        texts.groupBy("bundle")
+        .applyInArrow(ask, questions)
         .unionByName(model.table, allowMissingColumns=True)
         .repartitionById(min(shards, _MOST_TASKS), "shard")
         .sortWithinPartitions("shard", F.asc_nulls_first("bundle"))
-        .mapInArrow(answer, answered)
+        .mapInArrow(answer, replies)
     )

@@ -44,7 +44,7 @@ def test_the_filter_never_reads_too_low_and_seldom_too_high():
 @pytest.mark.parametrize("order", [1, 3])
 def test_scores_are_close_to_those_of_exact_counts_and_the_same_without_a_broadcast(spark, monkeypatch, order):
     monkeypatch.setattr(language_model, "_TEXT_BYTES_PER_SHARD", 20_000)
-    monkeypatch.setattr(language_model, "_TEXTS_PER_BUNDLE", 4)
+    monkeypatch.setattr(language_model, "_TEXT_BYTES_PER_BUNDLE", 300)
     training, unseen = [*map(chatter, range(300)), None], [*map(chatter, range(300, 320)), "w0 never seen"]
     counts, contexts = Counter(), Counter()
 
@@ -74,6 +74,16 @@ def test_scores_are_close_to_those_of_exact_counts_and_the_same_without_a_broadc
     assert_same(score_texts(documents(spark, unseen), model, broadcast_limit=0), scored)
 
 
+@pytest.mark.parametrize("training", [[], ["a b c", None, "b c " * 3000]])
+@pytest.mark.parametrize("texts", [[], [None, "", " ", "a b", "a b", "é B c " * 20_000, *map(chatter, range(40))]])
+def test_odd_rows_score_the_same_without_a_broadcast(spark, monkeypatch, training, texts):
+    monkeypatch.setattr(language_model, "_TEXT_BYTES_PER_SHARD", 2_000)
+    monkeypatch.setattr(language_model, "_TEXT_BYTES_PER_BUNDLE", 300)
+    model = fit_language_model(documents(spark, training))
+    docs = documents(spark, texts).selectExpr("*", "'x' AS bundle", "'y' AS number", "'z' AS size", "'old' AS score")
+    assert_same(score_texts(docs.union(docs), model, broadcast_limit=0), score_texts(docs.union(docs), model))
+
+
 def test_unseen_texts_score_far_better_in_their_order_than_shuffled(spark):
     ordered = [chatter(seed) for seed in range(500, 510)]
     shuffled = [" ".join(random.Random(1).sample(text.split(), 41)) for text in ordered]
