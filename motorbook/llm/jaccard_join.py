@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from motorbook.llm.lsh_forest import DIGITS, SIMILARITY_BANDS, Forest, bits_below, matched_digits
 from motorbook.llm.rows import column, text_key, text_of, unwrap, wrap
 from motorbook.llm.words import Words
-from motorbook.llm.workers import annotate, arrow_schema, ship_library
+from motorbook.llm.workers import annotate, arrow_schema, prepare_workers
 from motorbook.operators.components import connected_components
 from motorbook.operators.skew import Lookup, salted_join
 from motorbook.scratch import materialize, materialize_measured
@@ -195,7 +195,7 @@ def _components(links: DataFrame, n_links: int) -> DataFrame:
 def _linked_texts(docs: DataFrame, forest: Forest, block: BlockSize, doc_id: str, text: str) -> Lookup:
     """By its key, the class and links of each text that has copies or links."""
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     texts = docs.select(column(doc_id).alias("id"), text_key(text).alias("key"), text_of(text).alias("text"))
     vertices = _vertices(texts, forest)
     tries = _tries(vertices, forest)

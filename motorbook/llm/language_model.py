@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from motorbook.llm.count_filter import SHARD_SCHEMA, CountFilter, build_shard, expected_counts, shard_of
 from motorbook.llm.rows import text_of, unwrap, wrap
 from motorbook.llm.words import Words, extend, run_starts, scramble
-from motorbook.llm.workers import annotate, arrow_schema, pieces, ship_library
+from motorbook.llm.workers import annotate, arrow_schema, pieces, prepare_workers
 from motorbook.scratch import materialize, materialize_measured
 
 BROADCAST_LIMIT_BYTES = 192 * 1024 * 1024
@@ -163,7 +163,7 @@ def fit_language_model(docs: DataFrame, order: int = 2, smoothing: float = 4.0,
     """
     if order < 1 or smoothing <= 0:
         raise ValueError("the order and the smoothing must be positive")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(text_of(text).alias("text"))
     n_texts, n_bytes = texts.select(F.count("*"), F.sum(F.octet_length("text") + 1)).first()
     shards = max(1, math.ceil(order * (n_bytes or 0) / _TEXT_BYTES_PER_SHARD))

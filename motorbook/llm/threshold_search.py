@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorbook.llm.rows import column
-from motorbook.llm.workers import ship_library
+from motorbook.llm.workers import prepare_workers
 from motorbook.scratch import materialize_measured
 from motorbook.session import for_each
 
@@ -154,7 +154,7 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = vectors.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     (items, n_items), (asked, n_asked) = for_each(spark, (vectors, queries), lambda rows: _usable(rows, vec_id, vector))
     blocks = {
         "item_block": max(1, math.ceil(n_items / block_vectors)),

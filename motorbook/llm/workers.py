@@ -24,11 +24,22 @@ from motorbook.scratch import scratch_folder
 # The arrays made from a piece are some tens of times its size.
 PIECE_BYTES = 1024 * 1024
 
+# A batch is held several times over outside the heap on its way to Python. This size makes four pieces.
+BATCH_BYTES = 7 * PIECE_BYTES // 2
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the workers this library, and keep their batches small unless the session has a limit of its own."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let the Python workers import this library even where it is installed on one machine only."""
     context, package = spark.sparkContext, Path(motorbook.__file__).parent
     with _shipping:
@@ -62,7 +73,7 @@ def annotate(rows: DataFrame, value: Column, compute: Callable[[pa.Array], dict[
 
     Only ``value`` travels to Python, and nothing is shuffled.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     results = arrow_schema(schema)
 
     @F.arrow_udf(schema)
