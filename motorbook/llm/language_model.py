@@ -11,7 +11,7 @@ for N training tokens, V of them distinct. As in Witten-Bell smoothing, m(h) fol
 distinct words after h. That is estimated by Heaps' law, so the filter needs to hold only counts.
 
 No n-gram can be more frequent than its parts, which corrects many of the filter's errors. The
-words' true counts are kept too, for a baseline score.
+words' true counts are kept too, for a baseline score and to rule out words that were never seen.
 """
 
 from __future__ import annotations
@@ -83,6 +83,7 @@ class Estimator:
         distinct, places = np.unique(keys, return_inverse=True)
         levels, true_counts = probe(distinct)
         (lower, *higher), known = expected_counts(levels)[places], true_counts[places[0]]
+        lower[known == 0] = 0
         mass = self.tokens + 0.5 * (self.distinct_tokens + 1)
         chance = np.minimum((lower + 0.5) / mass, 1)
         growth = math.log(max(self.distinct_tokens, 1)) / math.log(max(self.tokens, 2))
