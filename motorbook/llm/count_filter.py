@@ -54,8 +54,10 @@ def build_shard(shard: int, keys: np.ndarray, counts: np.ndarray, exact: np.ndar
 
 @dataclass(frozen=True)
 class CountFilter:
-    """Shards side by side in one array of cells."""
+    """Some consecutive shards, out of ``shards`` in all, side by side in one array of cells."""
 
+    shards: int
+    first_shard: int
     cells: np.ndarray
     starts: np.ndarray
     sizes: np.ndarray
@@ -63,20 +65,26 @@ class CountFilter:
     exact_counts: np.ndarray
 
     @classmethod
-    def of(cls, rows: Iterable[Mapping[str, Any]], shards: int, cell_bytes: int) -> CountFilter:
-        """Join rows of ``SHARD_SCHEMA`` in any order. A shard without a row gets the first, empty cell."""
+    def of(
+        cls, rows: Iterable[Mapping[str, Any]], shards: int, cell_bytes: int, held: range | None = None
+    ) -> CountFilter:
+        """Join rows of ``SHARD_SCHEMA`` in any order. A shard without a row gets the first, empty cell.
+
+        The filter answers for the keys of the ``held`` shards, by default all.
+        """
+        held = range(shards) if held is None else held
         cells, filled = np.zeros(cell_bytes // 8 + 1, np.uint64), 1
-        starts, sizes = np.zeros(shards, np.int64), np.ones(shards, np.uint64)
-        keys, counts = [b""] * shards, [b""] * shards
+        starts, sizes = np.zeros(len(held), np.int64), np.ones(len(held), np.uint64)
+        keys, counts = [b""] * len(held), [b""] * len(held)
         for row in rows:
-            shard, own = row["shard"], np.frombuffer(row["cells"], np.uint64)
-            starts[shard], sizes[shard], cells[filled : filled + len(own)] = filled, len(own), own
-            keys[shard], counts[shard], filled = row["exact_keys"], row["exact_counts"], filled + len(own)
+            at, own = row["shard"] - held.start, np.frombuffer(row["cells"], np.uint64)
+            starts[at], sizes[at], cells[filled : filled + len(own)] = filled, len(own), own
+            keys[at], counts[at], filled = row["exact_keys"], row["exact_counts"], filled + len(own)
         exact = np.frombuffer(b"".join(keys), np.uint64), np.frombuffer(b"".join(counts), np.int64)
-        return cls(cells, starts, sizes, *exact)
+        return cls(shards, held.start, cells, starts, sizes, *exact)
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
-        shards = shard_of(keys, len(self.sizes))
+        shards = shard_of(keys, self.shards) - self.first_shard
         levels, present = np.zeros(len(keys), np.uint8), np.arange(len(keys))
         for level in range(1, _TOP_LEVEL + 1):
             cells, bits = _entries(keys[present], level, self.sizes[shards[present]])

@@ -12,6 +12,10 @@ distinct words after h. That is estimated by Heaps' law, so the filter needs to
 
 No n-gram can be more frequent than its parts, which corrects many of the filter's errors. The
 words' true counts are kept too, for a baseline score and to rule out words that were never seen.
+
+Words have 63-bit keys, in the lower half of the shards. The keys of longer n-grams, in the upper
+half, keep only the bits that make a collision far rarer than an error of the filter. That is what
+keeps the shuffles small.
 """
 
 from __future__ import annotations
@@ -19,7 +23,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,18 +33,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorbook.llm.count_filter import SHARD_SCHEMA, CountFilter, build_shard, expected_counts, shard_of
-from motorbook.llm.rows import text_of, unwrap, wrap
+from motorbook.llm.packets import pack, pack_keys, unpack, unpack_keys
+from motorbook.llm.rows import text_key, text_of, unwrap, wrap
 from motorbook.llm.words import Words, extend, run_starts, scramble
 from motorbook.llm.workers import annotate, arrow_schema, pieces, prepare_workers
-from motorbook.scratch import materialize, materialize_measured
+from motorbook.operators.skew import Lookup
+from motorbook.scratch import materialize_measured, release
 
 BROADCAST_LIMIT_BYTES = 192 * 1024 * 1024
 
 _START, _END = np.uint64(1), np.uint64(2)
 _TEXT_BYTES_PER_SHARD = 8 * 1024 * 1024
+_LONGER = np.uint64(1 << 63)
+_KEY_BITS_PER_SHARD = 28
 _KEYS_HELD = 500_000
 _MOST_TASKS = 100_000
 _TEXT_BYTES_PER_BUNDLE = 8 * 1024 * 1024
+_MODEL_BYTES_PER_DESK = 16 * 1024 * 1024
+_BUNDLES_PER_DESK = 16
+_LEVELS = 64
 _SHARDS = f"{SHARD_SCHEMA}, tokens bigint"
 _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
 
@@ -48,24 +60,18 @@ Probe = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 Tally = tuple[np.ndarray, np.ndarray]
 
 
-def _ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each order, the key of the n-gram that ends at each token; and where each text's tokens start.
-
-    The keys of single tokens, and only those, are odd.
-    """
+def _ngram_keys(texts: pa.Array, order: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each order, the key of the n-gram that ends at each token; and where each text's tokens start."""
     words = Words.of(pc.ascii_lower(texts))
     ends = np.cumsum(words.counts)
     tokens, firsts = np.insert(words.hashes, ends, _END), ends - words.counts + np.arange(len(ends))
-    keys = [scramble(tokens) | 1]
+    hashes = [scramble(tokens)]
     for _ in range(1, order):
-        contexts = np.roll(keys[-1], 1)
+        contexts = np.roll(hashes[-1], 1)
         contexts[firsts] = _START
-        keys.append(scramble(extend(contexts, keys[-1])) << 1)
-    return np.stack(keys), firsts
-
-
-def _is_single(keys: np.ndarray) -> np.ndarray:
-    return keys % 2 == 1
+        hashes.append(scramble(extend(contexts, hashes[-1])))
+    spare = 64 - shards.bit_length() - _KEY_BITS_PER_SHARD
+    return np.stack([hashes[0] >> 1, *(longer >> spare << spare | _LONGER for longer in hashes[1:])]), firsts
 
 
 @dataclass(frozen=True)
@@ -73,13 +79,14 @@ class Estimator:
     """What turns counts into probabilities."""
 
     order: int
+    shards: int
     smoothing: float
     texts: int
     tokens: int
     distinct_tokens: int
 
     def score(self, texts: pa.Array, probe: Probe) -> dict[str, np.ndarray]:
-        keys, firsts = _ngram_keys(texts, self.order)
+        keys, firsts = _ngram_keys(texts, self.order, self.shards)
         distinct, places = np.unique(keys, return_inverse=True)
         levels, true_counts = probe(distinct)
         (lower, *higher), known = expected_counts(levels)[places], true_counts[places[0]]
@@ -107,52 +114,42 @@ class LanguageModel:
 
     estimator: Estimator
     table: DataFrame
-    shards: int
     filter_bytes: int
 
+    @property
+    def shards(self) -> int:
+        return self.estimator.shards
+
     @property
     def size(self) -> int:
         """The bytes of the filter and of the words' true counts."""
         return self.filter_bytes + 16 * (self.estimator.distinct_tokens + self.shards)
 
 
-def _runs(ordered: np.ndarray) -> Iterator[tuple[int, slice]]:
-    """Each run of equal values: the value and its place."""
-    for first, last in pairwise([*np.flatnonzero(run_starts(ordered)), len(ordered)]):
-        yield int(ordered[first]), slice(first, last)
-
-
-def _unpacked(packets: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(packets.to_pylist()), kind)
+def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value of each run of equal ones, and where it starts."""
+    starts = np.flatnonzero(run_starts(ordered))
+    return ordered[starts], starts
 
 
 def _summed(tallies: list[Tally]) -> Tally:
     keys, counts = map(np.concatenate, zip(*tallies))
     order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    starts = np.flatnonzero(run_starts(keys))
-    return keys[starts], np.add.reduceat(counts[order], starts)
-
-
-def _combined(tallies: Iterable[Tally]) -> Iterator[Tally]:
-    """The tallies added up, as many at a time as a bounded memory allows."""
-    held, size = [], 0
-    for tally in tallies:
-        held.append(tally)
-        size += len(tally[0])
-        if size >= _KEYS_HELD:
-            yield _summed(held)
-            held, size = [], 0
-    if held:
-        yield _summed(held)
+    keys, starts = _runs(keys[order])
+    return keys, np.add.reduceat(counts[order], starts)
 
 
-def _packets(texts: Iterable[pa.Array], order: int, shards: int) -> Iterator[tuple[pa.Array, list[bytes], list[bytes]]]:
-    """The texts' n-grams as columns with a row per shard: its number, its distinct keys and their counts."""
-    found = (_ngram_keys(piece, order)[0] for some in texts for piece in pieces(some))
-    for tally in _combined(np.unique(keys, return_counts=True) for keys in found):
-        numbers, places = zip(*_runs(shard_of(tally[0], shards)))
-        yield pa.array(numbers, pa.int32()), *([values[at].tobytes() for at in places] for values in tally)
+def _tallies(texts: Iterable[pa.Array], order: int, shards: int) -> Iterator[Tally]:
+    """The texts' counts, each order by itself. A tally is given up only once adding leaves it nearly full."""
+    held: list[list[Tally]] = [[] for _ in range(order)]
+    for piece in chain.from_iterable(map(pieces, texts)):
+        for keys, tallies in zip(_ngram_keys(piece, order, shards)[0], held):
+            tallies.append(np.unique(keys, return_counts=True))
+            if sum(len(counts) for _, counts in tallies) >= _KEYS_HELD:
+                tallies[:] = [_summed(tallies)]
+                if 4 * len(tallies[0][0]) >= 3 * _KEYS_HELD:
+                    yield tallies.pop()
+    yield from map(_summed, filter(None, held))
 
 
 def fit_language_model(docs: DataFrame, order: int = 2, smoothing: float = 4.0, text: str = "text") -> LanguageModel:
@@ -167,33 +164,35 @@ def fit_language_model(docs: DataFrame, order: int = 2, smoothing: float = 4.0,
     prepare_workers(docs.sparkSession)
     texts = docs.select(text_of(text).alias("text"))
     n_texts, n_bytes = texts.select(F.count("*"), F.sum(F.octet_length("text") + 1)).first()
-    shards = max(1, math.ceil(order * (n_bytes or 0) / _TEXT_BYTES_PER_SHARD))
+    shards = 2 * max(1, math.ceil(order * (n_bytes or 0) / _TEXT_BYTES_PER_SHARD))
     schema = arrow_schema(_SHARDS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, keys, counts in _packets((batch["text"] for batch in batches), order, shards):
-            yield pa.record_batch({"shard": shard, "keys": keys, "counts": counts})
+        for keys, counts in _tallies((batch["text"] for batch in batches), order, shards):
+            numbers, starts = _runs(shard_of(keys, shards).astype(np.int32))
+            yield pa.record_batch({"shard": numbers, "keys": pack_keys(keys, starts), "counts": pack(counts, starts)})
 
     def build(key: tuple[pa.Scalar, ...], packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
         for batch in packets:
-            arrived = _unpacked(batch["keys"], np.uint64), _unpacked(batch["counts"], np.int64)
+            arrived = unpack_keys(batch["keys"])[0], unpack(batch["counts"])[0].astype(np.int64)
             keys, counts = _summed([(keys, counts), arrived])
-        single = _is_single(keys)
+        single = keys < _LONGER
         row = build_shard(key[0].as_py(), keys, counts, single) | {"tokens": int(counts[single].sum())}
         yield pa.RecordBatch.from_pylist([row], schema)
 
     table, measured = materialize_measured(
         texts.mapInArrow(count, "shard int, keys binary, counts binary")
-        .repartitionById(min(shards, _MOST_TASKS), "shard")
+        .repartitionById(min(shards // 2, _MOST_TASKS), "shard")
         .groupBy("shard")
         .applyInArrow(build, _SHARDS),
         tokens=F.sum("tokens"),
         key_bytes=F.sum(F.length("exact_keys")),
         filter_bytes=F.sum(F.length("cells")),
     )
-    estimator = Estimator(order, smoothing, n_texts, measured["tokens"] or 0, (measured["key_bytes"] or 0) // 8)
-    return LanguageModel(estimator, table, shards, measured["filter_bytes"] or 0)
+    tokens, distinct_tokens = measured["tokens"] or 0, (measured["key_bytes"] or 0) // 8
+    estimator = Estimator(order, shards, smoothing, n_texts, tokens, distinct_tokens)
+    return LanguageModel(estimator, table, measured["filter_bytes"] or 0)
 
 
 def score_texts(
@@ -221,92 +220,125 @@ def score_texts(
     return annotate(docs, text_of(text), score, _SCORES)
 
 
-def _bundled(docs: DataFrame, text: str, bundle_bytes: int) -> DataFrame:
-    """The wrapped rows, each with a ``number`` and a ``bundle``, which holds ``bundle_bytes`` and one text at most."""
+def _score_at_shards(docs: DataFrame, model: LanguageModel, text: str) -> DataFrame:
+    """Each bundle of texts sends its distinct keys to their shards, and is scored from the answers.
+
+    Desks serve rising ranges of keys, so the answers, desk by desk, line up with the bundle's sorted
+    keys. The keys therefore needn't travel back.
+    """
+    prepare_workers(docs.sparkSession)
+    estimator, scored = model.estimator, f"key binary, {_SCORES}"
+    schema = arrow_schema(scored)
+    bundles, n_bundles = _bundles(docs.select(text_key(text).alias("key"), text_of(text).alias("text")))
+
+    def score(bundle: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = _opened(bundle["content"][0])
+        keys, (found, _) = _distinct_keys(texts, estimator), unpack(answers.sort_by("desk")["answers"])
+
+        def probe(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            counts, levels = np.divmod(found[np.searchsorted(keys, wanted)], _LEVELS)
+            return levels, counts
+
+        scores = [pa.table(estimator.score(piece, probe)) for piece in _pieces_of(texts)]
+        return pa.table([texts["key"], *pa.concat_tables(scores).columns], schema=schema)
+
+    answers = _answers(bundles, n_bundles, model)
+    scores = bundles.groupBy("bundle").cogroup(answers.groupBy("bundle")).applyInArrow(score, scored)
+    by_text = Lookup(scores.dropDuplicates(["key"]), ["key"])
+    release(bundles)
+    return unwrap(by_text.attach(wrap(docs, key=text_key(text))), **{name: F.col(name) for name in schema.names[1:]})
+
+
+def _bundles(texts: DataFrame) -> tuple[DataFrame, int]:
+    """The rows as the compressed ``content`` of each ``bundle``, and the number of those.
+
+    A bundle exceeds its size by one piece at most. They are written, so that a task which runs again
+    finds the very texts that the answers were given for.
+    """
+    most_bytes = _TEXT_BYTES_PER_BUNDLE
+
+    def sealed(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        content, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        with pa.ipc.new_stream(content, held[0].schema, options=options) as stream:
+            stream.write_table(pa.Table.from_batches(held))
+        return pa.record_batch({"content": [content.getvalue().to_pybytes()]})
 
-    def cut(rows: pa.StructArray):
-        sizes = rows.field("size").to_numpy()
-        opens = run_starts((np.cumsum(sizes, dtype=np.int64) - sizes) // bundle_bytes)
-        return {"bundle": rows.field("number").to_numpy()[opens][np.cumsum(opens) - 1]}
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for piece in chain.from_iterable(map(pieces, batches)):
+            held.append(piece)
+            if (size := size + piece.nbytes) >= most_bytes:
+                yield sealed(held)
+                held, size = [], 0
+        if held:
+            yield sealed(held)
 
-    numbered = wrap(docs, number=F.monotonically_increasing_id(), size=F.octet_length(text_of(text)))
-    return materialize(annotate(numbered, F.struct("number", "size"), cut, "bundle bigint"))
+    numbered = texts.mapInArrow(bundle, "content binary").withColumn("bundle", F.monotonically_increasing_id())
+    table, measured = materialize_measured(numbered, bundles=F.count("*"))
+    return table, measured["bundles"]
 
 
-def _pieces_of(bundle: pa.Table) -> Iterator[pa.Array]:
-    return (piece for chunk in bundle["text"].chunks for piece in pieces(chunk))
+def _opened(content: pa.BinaryScalar) -> pa.Table:
+    return pa.ipc.open_stream(content.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
 
 
-def _distinct_keys(bundle: pa.Table, order: int) -> np.ndarray:
-    keys = np.concatenate([_ngram_keys(piece, order)[0].ravel() for piece in _pieces_of(bundle)])
+def _pieces_of(texts: pa.Table) -> Iterator[pa.Array]:
+    return chain.from_iterable(map(pieces, texts["text"].chunks))
+
+
+def _distinct_keys(texts: pa.Table, estimator: Estimator) -> np.ndarray:
+    found = (_ngram_keys(piece, estimator.order, estimator.shards)[0].ravel() for piece in _pieces_of(texts))
+    keys = np.concatenate(list(found))
     keys.sort()
     return keys[run_starts(keys)]
 
 
-def _score_at_shards(docs: DataFrame, model: LanguageModel, text: str) -> DataFrame:
-    """Each bundle of texts sends its distinct keys to their shards, and is scored from the answers.
+def _by_desk(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in batches:
+        desks, starts = _runs(batch["desk"].to_numpy())
+        yield from zip(desks.tolist(), (batch[first:last] for first, last in pairwise([*starts, len(batch)])))
 
-    Shards are ranges of keys, so the answers, shard by shard, line up with the bundle's sorted keys.
-    The keys therefore needn't travel back.
-    """
-    estimator, schema = model.estimator, arrow_schema(f"number bigint, {_SCORES}")
-    rows = _bundled(docs, text, _TEXT_BYTES_PER_BUNDLE)
-    texts = rows.withColumn("text", F.col("row")[text]).select("bundle", "number", text_of("text").alias("text"))
 
-    def score(bundle: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, answers = _distinct_keys(bundle, estimator.order), answers.sort_by("shard")
-        levels, counts = _unpacked(answers["levels"], np.uint8), np.zeros(len(keys), np.int64)
-        counts[_is_single(keys)] = _unpacked(answers["counts"], np.int64)
+def _answers(bundles: DataFrame, n_bundles: int, model: LanguageModel) -> DataFrame:
+    """For each bundle and desk, one number per key that the one asks of the other: its level and true count.
 
-        def probe(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            places = np.searchsorted(keys, wanted)
-            return levels[places], counts[places]
-
-        scores = [pa.table(estimator.score(piece, probe)) for piece in _pieces_of(bundle)]
-        return pa.table([bundle["number"], *pa.concat_tables(scores).columns], schema=schema)
-
-    bundles = texts.groupBy("bundle").cogroup(_answers(texts, model).groupBy("bundle"))
-    scores = bundles.applyInArrow(score, f"number bigint, {_SCORES}")
-    return unwrap(rows.join(scores, "number"), **{name: F.col(name) for name in schema.names[1:]})
-
-
-def _answers(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """For each bundle and shard, the levels of the keys that the one needs of the other, and the words' true counts."""
-    order, shards = model.estimator.order, model.shards
-    questions = "shard int, bundle bigint, keys binary"
-    replies = "shard int, bundle bigint, levels binary, counts binary"
-    question_schema, reply_schema = arrow_schema(questions), arrow_schema(replies)
-
-    def ask(bundle: pa.Table) -> pa.Table:
-        keys = _distinct_keys(bundle, order)
-        numbers, places = zip(*_runs(shard_of(keys, shards)))
-        packets = [keys[at].tobytes() for at in places]
-        return pa.table([numbers, pa.repeat(bundle["bundle"][0], len(packets)), packets], schema=question_schema)
-
-    def reply(shard: CountFilter, asked: pa.RecordBatch) -> pa.RecordBatch:
-        keys, ends = _unpacked(asked["keys"], np.uint64), np.cumsum(pc.binary_length(asked["keys"]))[:-1] // 8
-        singles = np.flatnonzero(_is_single(keys))
-        levels = np.split(shard.levels(keys), ends)
-        counts = np.split(shard.exact(keys[singles]), np.searchsorted(singles, ends))
-        packed = ([values.tobytes() for values in per_bundle] for per_bundle in (levels, counts))
-        return pa.record_batch([asked["shard"], asked["bundle"], *packed], schema=reply_schema)
+    A desk holds a section of the model, a range of shards of bounded size. Where there are many
+    bundles, every section is served by several desks, so that no task's share grows with the corpus.
+    """
+    estimator, shards = model.estimator, model.shards
+    width = max(1, min(shards, shards * _MODEL_BYTES_PER_DESK // model.size))
+    sections = math.ceil(shards / width)
+    copies = max(1, math.ceil(n_bundles / (sections * _BUNDLES_PER_DESK)))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bundle, copy, content in (row for batch in batches for row in zip(*batch.columns)):
+            keys = _distinct_keys(_opened(content), estimator)
+            desks, starts = _runs(shard_of(keys, shards) // width * copies + copy.as_py())
+            sender = pa.repeat(bundle, len(desks))
+            yield pa.record_batch({"desk": desks, "bundle": sender, "keys": pack_keys(keys, starts)})
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A shard's own row comes first, and its questions then stream past it."""
-        loaded = None
-        for batch in batches:
-            for number, rows in _runs(batch["shard"].to_numpy()):
-                if number != loaded:
-                    stored = [row | {"shard": 0} for row in batch[rows][:1].to_pylist() if row["cells"]]
-                    loaded, shard = number, CountFilter.of(stored, 1, sum(len(row["cells"]) for row in stored))
-                if len(asked := batch[rows].select(question_schema.names).drop_null()):
-                    yield reply(shard, asked)
-
+        """A desk's shards come first, and its questions then stream past them."""
+        for desk, arrivals in groupby(_by_desk(batches), itemgetter(0)):
+            first, stored, section = desk // copies * width, [], None
+            for _, rows in arrivals:
+                n_shards = rows["bundle"].null_count
+                stored += rows[:n_shards].to_pylist()
+                for asked in pieces(rows[n_shards:].select(["desk", "bundle", "keys"])):
+                    if section is None:
+                        cell_bytes = sum(len(row["cells"]) for row in stored)
+                        section = CountFilter.of(stored, shards, cell_bytes, range(first, first + width))
+                    keys, starts = unpack_keys(asked["keys"])
+                    found = pack(section.levels(keys) + _LEVELS * section.exact(keys), starts)
+                    yield asked.select(["desk", "bundle"]).append_column("answers", found)
+
+    first_desk = F.expr(f"shard div {width}") * copies
+    served = model.table.withColumn("desk", F.explode(F.sequence(first_desk, first_desk + (copies - 1))))
     return (
-        texts.groupBy("bundle")
-        .applyInArrow(ask, questions)
-        .unionByName(model.table, allowMissingColumns=True)
-        .repartitionById(min(shards, _MOST_TASKS), "shard")
-        .sortWithinPartitions("shard", F.asc_nulls_first("bundle"))
-        .mapInArrow(answer, replies)
+        bundles.select("bundle", F.pmod(F.xxhash64("bundle"), F.lit(copies)).alias("copy"), "content")
+        .mapInArrow(ask, "desk bigint, bundle bigint, keys binary")
+        .unionByName(served, allowMissingColumns=True)
+        .repartitionById(min(sections * copies, _MOST_TASKS), F.col("desk").cast("int"))
+        .sortWithinPartitions("desk", F.asc_nulls_first("bundle"))
+        .mapInArrow(answer, "desk bigint, bundle bigint, answers binary")
     )

@@ -70,13 +70,16 @@ def test_scores_are_close_to_those_of_exact_counts_and_the_same_without_a_broadc
     scored = score_texts(documents(spark, unseen), model)
     for key, n_tokens, score in rows_of(scored, "doc_id", "n_tokens", "score"):
         assert score == pytest.approx(exact_score(unseen[key]), abs=0.1 * n_tokens)
-    assert model.shards > 1
+    assert model.shards > 2
     assert_same(score_texts(documents(spark, unseen), model, broadcast_limit=0), scored)
 
 
 @pytest.mark.parametrize("training", [[], ["a b c", None, "b c " * 3000]])
 @pytest.mark.parametrize("texts", [[], [None, "", " ", "a b", "a b", "é B c " * 20_000, *map(chatter, range(40))]])
-def test_odd_rows_score_the_same_without_a_broadcast(spark, monkeypatch, training, texts):
+def test_odd_rows_score_the_same_without_a_broadcast(spark, monkeypatch, configure, training, texts):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    monkeypatch.setattr(language_model, "_MODEL_BYTES_PER_DESK", 150)
+    monkeypatch.setattr(language_model, "_BUNDLES_PER_DESK", 3)
     monkeypatch.setattr(language_model, "_TEXT_BYTES_PER_SHARD", 2_000)
     monkeypatch.setattr(language_model, "_TEXT_BYTES_PER_BUNDLE", 300)
     model = fit_language_model(documents(spark, training))
