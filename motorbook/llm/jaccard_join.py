@@ -7,8 +7,8 @@
    Two blocks meet in a *tile* if they share a trie node. A text travels once to each tile that
    needs it, however many trees and partners it has there, and a pair can meet in one tile only.
 4. A tile verifies its candidates exactly. It reports counts and a spanning forest, never pairs.
-5. The search starts with whole labels. The similarities found so far show how many links are still
-   missing, and the prefix is shortened until that is within the target recall.
+5. The search covers every prefix from whole labels down to the length at which even a link at the
+   threshold reaches the target recall. So whether a pair is found never depends on the other texts.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motorbook.llm.lsh_forest import DIGITS, SIMILARITY_BANDS, Forest, bits_below, matched_digits
+from motorbook.llm.lsh_forest import DIGITS, Forest, bits_below, matched_digits
 from motorbook.llm.rows import column, text_key, text_of, unwrap, wrap
 from motorbook.llm.words import Words
 from motorbook.llm.workers import annotate, arrow_schema, prepare_workers
@@ -37,7 +38,7 @@ from motorbook.session import for_each
 log = logging.getLogger(__name__)
 
 _EDGES_PER_TASK = 1_000_000
-_LINKS = "vertex bigint, root bigint, links bigint, similarity double, bands array<bigint>"
+_LINKS = "vertex bigint, root bigint, links bigint, similarity double, by_depth array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -126,19 +127,19 @@ def _visits(tries: DataFrame, depth: int) -> DataFrame:
     )
 
 
-def _candidates(tile: pa.Table, depths: range) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows, across the tile's blocks if it has two, whose longest match has one of the depths."""
+def _candidates(tile: pa.Table, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs of rows, across the tile's blocks if it has two, with their longest match if it reaches ``depth``."""
     labels, blocks = pc.list_flatten(tile["labels"]).to_numpy().reshape(len(tile), -1), tile["block"].to_numpy()
     left, right = np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks == blocks.max())
     matched = matched_digits(reduce(np.minimum, map(np.bitwise_xor.outer, labels[left].T, labels[right].T)))
-    wanted = (matched >= depths.start) & (matched < depths.stop)
+    wanted = matched >= depth
     one, other = np.nonzero(np.triu(wanted, 1) if blocks.min() == blocks.max() else wanted)
-    return left[one], right[other]
+    return left[one], right[other], matched[one, other]
 
 
-def _verify(tile: pa.Table, forest: Forest, depths: range, schema: pa.Schema) -> pa.Table:
-    """A row for each of the tile's vertices that has a link among the candidates of these depths."""
-    one, other = _candidates(tile, depths)
+def _verify(tile: pa.Table, forest: Forest, depth: int, schema: pa.Schema) -> pa.Table:
+    """A row for each of the tile's vertices that has a link among the candidates that share ``depth`` digits."""
+    one, other, matched = _candidates(tile, depth)
     if not len(one):
         return schema.empty_table()
     (left, row), (right, col) = np.unique(one, return_inverse=True), np.unique(other, return_inverse=True)
@@ -150,33 +151,27 @@ def _verify(tile: pa.Table, forest: Forest, depths: range, schema: pa.Schema) ->
     for own, partner in ((one, other), (other, one)):
         np.add.at(links, own, tile["copies"].to_numpy()[partner])
         np.maximum.at(best, own, similarity)
-    band = one * SIMILARITY_BANDS + np.searchsorted(forest.band_floors, similarity, "right") - 1
-    bands = np.bincount(band, minlength=len(tile) * SIMILARITY_BANDS).reshape(len(tile), -1)
+    cells = one * (DIGITS + 1) + matched[linked]
+    by_depth = np.bincount(cells, minlength=len(tile) * (DIGITS + 1)).reshape(len(tile), -1)
     (ends, roots), vertex = _lowest_connected(one, other), tile["vertex"].to_numpy()
-    return pa.table([vertex[ends], vertex[roots], links[ends], best[ends], bands[ends].tolist()], schema=schema)
+    return pa.table([vertex[ends], vertex[roots], links[ends], best[ends], by_depth[ends].tolist()], schema=schema)
 
 
 def _search(tries: DataFrame, members: DataFrame, forest: Forest) -> tuple[DataFrame, int]:
-    """What the tiles report while the prefix is shortened, and the number of those rows."""
-    schema = arrow_schema(_LINKS)
-
-    def reports(depths: range) -> DataFrame:
-        return (
-            _visits(tries, depths.start)
-            .join(members, "vertex")
-            .groupBy(F.least("block", "host").alias("low"), F.greatest("block", "host").alias("high"))
-            .applyInArrow(lambda tile: _verify(tile, forest, depths, schema), _LINKS)
-        )
-
-    by_band = {f"band{band}": F.sum(F.col("bands")[band]) for band in range(SIMILARITY_BANDS)}
-    tables, rows, found, depths = [], 0, np.zeros(SIMILARITY_BANDS), range(DIGITS, DIGITS + 1)
-    while depths:
-        table, measured = materialize_measured(reports(depths), rows=F.count("*"), **by_band)
-        tables.append(table)
-        rows, found = rows + measured["rows"], found + [measured[name] or 0 for name in by_band]
-        log.info("%d links between distinct texts share a prefix of %d digits", found.sum(), depths.start)
-        depths = range(forest.prefix_for(found, depths.start), depths.start)
-    return reduce(DataFrame.union, tables), rows
+    """What the tiles report, and the number of those rows."""
+    schema, shortest = arrow_schema(_LINKS), forest.shortest_prefix
+    reports = (
+        _visits(tries, shortest)
+        .join(members, "vertex")
+        .groupBy(F.least("block", "host").alias("low"), F.greatest("block", "host").alias("high"))
+        .applyInArrow(lambda tile: _verify(tile, forest, shortest, schema), _LINKS)
+    )
+    depths = range(DIGITS, shortest - 1, -1)
+    by_depth = {f"depth{depth}": F.sum(F.col("by_depth")[depth]) for depth in depths}
+    table, measured = materialize_measured(reports, rows=F.count("*"), **by_depth)
+    for depth, found in zip(depths, accumulate(measured[name] or 0 for name in by_depth)):
+        log.info("%d links between distinct texts share a prefix of %d digits", found, depth)
+    return table, measured["rows"]
 
 
 def _components(links: DataFrame, n_links: int) -> DataFrame:

@@ -34,7 +34,7 @@ def matched_digits(differences: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Forest:
-    """What counts as a link, and what share of all links the search must be expected to find."""
+    """What counts as a link, and the least chance with which the search must find each one."""
 
     threshold: float = 0.8
     shingle_words: int = 5
@@ -87,25 +87,22 @@ class Forest:
 
     @property
     def band_floors(self) -> np.ndarray:
-        """The lower ends of the bands of similarity by which links are counted."""
+        """The lower ends of the bands of similarity, each of which must reach the target by itself."""
         return np.linspace(self.threshold, 1, SIMILARITY_BANDS, endpoint=False)
 
     @property
     def shortest_prefix(self) -> int:
-        """The prefix length that reaches the target even if every link is as weak as a link can be."""
-        return self.prefix_for(np.zeros(SIMILARITY_BANDS), DIGITS)
+        """The prefix length that reaches the target in every band, since any may hold links not yet seen."""
+        return self.prefix_for(np.ones(SIMILARITY_BANDS), DIGITS)
 
-    def prefix_for(self, found: np.ndarray, searched: int) -> int:
-        """The longest prefix that reaches the target, given the links by band ``found`` with ``searched`` digits.
+    def prefix_for(self, links: np.ndarray, longest: int) -> int:
+        """The longest prefix, up to ``longest`` digits, that reaches the target in each band that has ``links``.
 
-        Each found link stands for as many as its chance of being found implies. One more is assumed
-        at the threshold, so that finding little is never a reason to stop.
+        Bands aren't pooled: many strong links, which are easy to find, can't make up for a lost weak one.
         """
-        floors = self.band_floors
-        links = found / np.maximum(1 - self._miss_chance(floors, searched), 1e-12)
-        links[0] += 1
-        for depth in range(searched, 1, -1):
-            if links @ self._miss_chance(floors, depth) <= (1 - self.target_recall) * links.sum():
+        floors = self.band_floors[links > 0]
+        for depth in range(longest, 1, -1):
+            if (self._miss_chance(floors, depth) <= 1 - self.target_recall).all():
                 return depth
         return 1
 

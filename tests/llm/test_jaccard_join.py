@@ -50,6 +50,19 @@ def test_a_hot_group_over_many_blocks_and_a_long_chain_lose_no_link(spark, monke
     assert prefixes[0] == DIGITS > prefixes[-1] >= Forest().shortest_prefix
 
 
+def test_a_large_group_of_strong_links_does_not_end_the_search_for_lone_weak_ones(spark):
+    wholes = [prose(seed, 104) for seed in range(9000)]
+    parts = [" ".join(text.split()[: 84 + at % 3]) for at, text in enumerate(wholes)]
+    one, other = (Forest().labels(Words.of(pa.array(some))) for some in (wholes, parts))
+    without_equal_label = np.flatnonzero((one != other).all(axis=1))
+    texts = [some[at] for at in without_equal_label for some in (wholes, parts)]
+    texts += [f"{prose(9000, 150)} ending{number}" for number in range(200)]
+    expected = by_brute_force(dict(enumerate(texts)))
+    assert {row[-1] for row in expected} >= {0.8, 0.81, 0.82}
+    linked = link_similar_documents(documents(spark, texts))
+    assert rows_of(linked, "doc_id", "class_id", "n_links", "best_similarity") == expected
+
+
 def test_a_similarity_of_exactly_the_threshold_is_a_link(spark):
     words = prose(4, 104).split()
     linked = link_similar_documents(documents(spark, [" ".join(some) for some in (words, words[:84], words[21:])]))
