@@ -1,9 +1,13 @@
-"""Identifiers in a text: the seeds that their form gives away, and the candidates that only context can."""
+"""Identifiers in a text: the seeds that their form gives away, and the candidates that only context can.
+
+A value that is short or has letters only is *plain*. Every word is one, so plain values are listed
+only where a pattern or a given seed asks for them.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Container, Iterator
 from typing import NamedTuple
 
 
@@ -74,6 +78,7 @@ _CANDIDATE = re.compile(
 _MIN_LENGTH = 6
 _CONTEXT_CHARS, _CONTEXT_WORDS = 60, 3
 _CONTEXT_TOKEN = re.compile(r"\w+|[^\w\s]")
+_WORD = re.compile(r"[0-9](?:[ ().-]{0,2}[0-9]){1,4}+(?![\w@]|[.+/-]\w)|[\w@](?:[\w.+@/-]*[\w@])?")
 
 
 def _shape(value: str) -> str:
@@ -95,14 +100,59 @@ def _mention(text: str, start: int, end: int, kind: str | None) -> Mention:
     return Mention(start, end, kind, normalised(text[start:end]), patterns)
 
 
+def _covered(text: str, found: list[Mention]) -> bytearray:
+    """For each code point, 1 if it lies in one of the mentions."""
+    covered = bytearray(len(text))
+    for mention in found:
+        covered[mention.start : mention.end] = b"\1" * (mention.end - mention.start)
+    return covered
+
+
 def mentions(text: str) -> list[Mention]:
     """All seeds, and the candidates that overlap none of them."""
     found = [_mention(text, *span, kind) for kind, rule in SEED_RULES.items() for span in rule.spans(text)]
-    seeded = bytearray(len(text))
-    for seed in found:
-        seeded[seed.start : seed.end] = b"\1" * (seed.end - seed.start)
+    seeded = _covered(text, found)
     for candidate in _CANDIDATE.finditer(text):
         start, end = candidate.start(), candidate.start() + len(candidate.group().rstrip(".+/-"))
         if end - start >= _MIN_LENGTH and 1 not in seeded[start:end]:
             found.append(_mention(text, start, end, None))
     return found
+
+
+def pattern_keys(pattern: str) -> list[str]:
+    """What ``plain_mentions`` looks up: the pattern, and the last word before its value if that may be letters."""
+    before, is_code, _ = pattern.partition("<code>")
+    return [pattern, *(re.findall(r"\w+", before)[-1:] if is_code else [])]
+
+
+def plain_mentions(text: str, wanted: Container[str]) -> list[Mention]:
+    """The words outside all ``mentions`` that stand in a pattern whose ``pattern_keys`` are ``wanted``."""
+    found, cued, previous = [], False, 0
+    for word in _WORD.finditer(text):
+        start, value = word.start(), word.group().lower()
+        if cued or not value.isalpha() or start - previous > _CONTEXT_CHARS:
+            mention = _mention(text, start, word.end(), None)
+            if patterns := [pattern for pattern in mention.patterns if pattern in wanted]:
+                found.append(mention._replace(patterns=patterns))
+        cued, previous = not value.isalpha() or value in wanted, start
+    taken = _covered(text, mentions(text) if found else [])
+    return [mention for mention in found if 1 not in taken[mention.start : mention.end]]
+
+
+def value_keys(value: str) -> list[str]:
+    """What ``verbatim_mentions`` looks up: the value up to each of its tokens, and all of it before a line break."""
+    value = value.strip()
+    return [*(value[: token.end()].lower() for token in _CONTEXT_TOKEN.finditer(value)), f"{value.lower()}\n"]
+
+
+def verbatim_mentions(text: str, wanted: Container[str]) -> list[Mention]:
+    """The runs of whole tokens that spell, in any case, a value whose ``value_keys`` are ``wanted``."""
+    found = []
+    for first in _CONTEXT_TOKEN.finditer(text):
+        last = first
+        while last and (spelling := text[first.start() : last.end()].lower()) in wanted:
+            if f"{spelling}\n" in wanted:
+                found.append(_mention(text, first.start(), last.end(), None))
+            last = _CONTEXT_TOKEN.search(text, last.end())
+    seeded = _covered(text, [other for other in mentions(text) if other.kind] if found else [])
+    return [mention for mention in found if 0 in seeded[mention.start : mention.end]]

@@ -5,18 +5,32 @@ patterns that it stands in, and trust then spreads over that graph: a pattern is
 the distinct strings that it extracts, and a string as the best pattern that extracts it. So where
 "call me on" usually precedes a well-formed phone number, a local number after those words is found
 too, wherever else it occurs, and may teach further patterns.
+
+Short and letters-only values look like any other word. A further pass over all texts lists them
+wherever they stand in a trusted pattern, and the pattern must keep its trust with them counted in.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorbook.llm.identifiers import TELLTALE, mentions, normalised
+from motorbook.llm.identifiers import (
+    TELLTALE,
+    Mention,
+    mentions,
+    normalised,
+    pattern_keys,
+    plain_mentions,
+    value_keys,
+    verbatim_mentions,
+)
 from motorbook.llm.rows import text_key, text_of, unwrap, wrap
+from motorbook.llm.sieve import Sieve
 from motorbook.llm.workers import annotate
 from motorbook.operators.skew import Lookup, salted_join
 from motorbook.scratch import materialize, materialize_measured
@@ -84,21 +98,34 @@ def _redact(work: pa.Array) -> dict[str, list[str | None]]:
     return {"redacted": [job and blanked(**job) for job in work.to_pylist()]}
 
 
-def _mentions(docs: DataFrame, text: str) -> DataFrame:
-    """The mentions of each distinct text."""
-    texts = docs.where(text_of(text).rlike(TELLTALE)).select(text_key(text).alias("key"), text_of(text).alias("text"))
-    found = annotate(texts, F.col("text"), lambda some: {"mentions": list(map(mentions, some.to_pylist()))}, _MENTIONS)
+def _mentions(docs: DataFrame, text: str, search: Callable[[str], list[Mention]]) -> DataFrame:
+    """What ``search`` finds in each distinct text."""
+    texts = docs.select(text_key(text).alias("key"), text_of(text).alias("text"))
+    found = annotate(texts, F.col("text"), lambda some: {"mentions": list(map(search, some.to_pylist()))}, _MENTIONS)
     return materialize(found.select("key", F.inline("mentions")).distinct())
 
 
+def _respelled(given: DataFrame) -> DataFrame:
+    """The given seeds with their ``spelling`` and their normalised ``value``."""
+
+    def values(piece: pa.Array) -> dict[str, list[str]]:
+        return {"value": [normalised(spelling.strip()) for spelling in piece.to_pylist()]}
+
+    named = given.select("kind", F.col("value").cast("string").alias("spelling")).dropna()
+    return materialize(annotate(named, F.col("spelling"), values, "value string"))
+
+
+def _verbatim(docs: DataFrame, text: str, given: DataFrame) -> DataFrame:
+    """The mentions of the given seeds in all texts, whatever their form."""
+    wanted = Sieve(given.select("spelling"), value_keys)
+    spelled = _mentions(docs, text, lambda one: verbatim_mentions(one, wanted))
+    return salted_join(spelled, given.select("value").distinct(), ["value"], "semi")
+
+
 def _seeds(found: DataFrame, given: DataFrame | None) -> DataFrame:
     seeds = found.select("kind", "value").dropna()
     if given is not None:
-        named = given.select("kind", F.col("value").cast("string")).dropna()
-        respelled = annotate(
-            named, F.col("value"), lambda piece: {"value": list(map(normalised, piece.to_pylist()))}, "value string"
-        )
-        seeds = seeds.unionByName(respelled)
+        seeds = seeds.union(given.select("kind", "value"))
     known = seeds.groupBy("value").agg(F.max("kind").alias("kind"))
     return known.withColumns({"confidence": F.lit(1.0), "generation": F.lit(0)})
 
@@ -111,50 +138,96 @@ def _graph(found: DataFrame, trust: Trust) -> DataFrame:
     return salted_join(links, yields.where(F.col("extracted") >= trust.min_support), ["pattern"], probe=uses)
 
 
-def _bootstrap(graph: DataFrame, known: DataFrame, trust: Trust) -> tuple[DataFrame, DataFrame]:
-    """The trusted patterns and the known identifiers, once a generation has added none."""
+def _trusted(graph: DataFrame, known: DataFrame, trust: Trust) -> DataFrame:
+    confidence = F.round(F.sum("confidence") / (F.first("extracted") + 1), 9)
+    return materialize(
+        salted_join(graph, known, ["value"])
+        .groupBy("pattern", "kind")
+        .agg(F.count("*").alias("support"), confidence.alias("confidence"))
+        .where((F.col("support") >= trust.min_support) & (F.col("confidence") >= trust.min_confidence))
+    )
+
+
+def _unknown(extracted: DataFrame, known: DataFrame, generation: int) -> DataFrame:
+    """The extracted values that aren't known yet, each with the kind and confidence of its best pattern."""
+    return (
+        extracted.groupBy("value")
+        .agg(F.max(F.struct("confidence", "kind")).alias("best"))
+        .join(known, "value", "anti")
+        .select("value", "best.*", F.lit(generation).alias("generation"))
+    )
+
+
+def _bootstrap(graph: DataFrame, known: DataFrame, trust: Trust) -> tuple[DataFrame, DataFrame, int]:
+    """The trusted patterns, the known identifiers and the first generation that has added none."""
     generation = 0
     while True:
         generation += 1
-        confidence = F.round(F.sum("confidence") / (F.first("extracted") + 1), 9)
-        patterns = materialize(
-            salted_join(graph, known, ["value"])
-            .groupBy("pattern", "kind")
-            .agg(F.count("*").alias("support"), confidence.alias("confidence"))
-            .where((F.col("support") >= trust.min_support) & (F.col("confidence") >= trust.min_confidence))
-        )
-        discovered, measured = materialize_measured(
-            salted_join(graph, patterns, ["pattern"])
-            .groupBy("value")
-            .agg(F.max(F.struct("confidence", "kind")).alias("best"))
-            .join(known, "value", "anti")
-            .select("value", "best.*", F.lit(generation).alias("generation")),
-            rows=F.count("*"),
-        )
+        patterns = _trusted(graph, known, trust)
+        extracted = salted_join(graph, patterns, ["pattern"])
+        discovered, measured = materialize_measured(_unknown(extracted, known, generation), rows=F.count("*"))
         if not measured["rows"]:
-            return patterns, known
+            return patterns, known, generation
         known = known.unionByName(discovered)
 
 
+def _extract_any_form(
+    docs: DataFrame, text: str, found: DataFrame, promising: DataFrame, known: DataFrame, trust: Trust
+) -> tuple[DataFrame, DataFrame]:
+    """The ``promising`` patterns that stay trusted when plain values count too, and the places that they extract."""
+    names = promising.select("pattern").distinct()
+    if wanted := Sieve(names, pattern_keys):
+        plain = _mentions(docs, text, lambda one: plain_mentions(one, wanted))
+        opens_a_seed = (plain.key == found.key) & (plain.start == found.start) & (plain.end <= found.end)
+        found = found.unionByName(plain.join(found, opens_a_seed, "anti"))
+    place = ("key", "start", "end", "value")
+    uses = found.select(*place, F.isnotnull("kind").alias("seed"), F.explode("patterns").alias("pattern"))
+    uses = materialize(Lookup(names, ["pattern"]).attach(uses))
+    patterns = _trusted(materialize(_graph(uses.withColumn("patterns", F.array("pattern")), trust)), known, trust)
+    extracted = Lookup(patterns, ["pattern"]).attach(uses.where(~F.col("seed")))
+    return patterns, extracted.select(*place, "kind", "confidence")
+
+
 def find_personal_data(
     docs: DataFrame, seeds: DataFrame | None = None, trust: Trust = Trust(), text: str = "text"
 ) -> PersonalData:
     """Search all whole texts for email and IP addresses, card and phone numbers, credentials and their likes.
 
     ``seeds`` may add known identifiers of any ``kind`` by their ``value``, such as a few customer numbers.
+    They may have any form, and are marked wherever they stand as whole words, in any case.
+
+    A short or letters-only value that a pattern discovers may be an ordinary word elsewhere, as in
+    "password = open". So it is marked wherever a trusted pattern extracts it, but neither marked in
+    other places nor used to teach patterns. The same goes for the finds of a pattern that only short
+    or letters-only seeds vouch for.
 
     A null or empty text has no spans, and a null one stays null. Every row is returned, but copies
     of a text and repeats of a value give a pattern no more support than one. A value that qualifies
     equally for two kinds takes the later by name. An empty table stays empty, and a column ``spans``
     is replaced.
     """
-    found = _mentions(docs, text)
-    graph, known = for_each(docs.sparkSession, (_graph(found, trust), _seeds(found, seeds)), materialize)
-    patterns, known = _bootstrap(graph, known, trust)
+    given = None if seeds is None else _respelled(seeds)
+    found = _mentions(docs.where(text_of(text).rlike(TELLTALE)), text, mentions)
+    graph, known = for_each(docs.sparkSession, (_graph(found, trust), _seeds(found, given)), materialize)
+    patterns, known, generation = _bootstrap(graph, known, trust)
+
+    promising = patterns
+    if given is not None:
+        found = materialize(found.unionByName(_verbatim(docs, text, given)))
+        promising = _trusted(_graph(found, trust), known, trust)
+    general, extracted = _extract_any_form(docs, text, found, promising, known, trust)
+    patterns = patterns.unionByName(general.join(patterns, ["pattern", "kind"], "anti"))
 
     by_form = found.where(F.isnotnull("kind")).withColumns({"seed": F.lit(True), "confidence": F.lit(1.0)})
     candidates = found.where(F.isnull("kind")).select("key", "start", "end", "value")
-    by_context = salted_join(candidates, known, ["value"]).withColumn("seed", F.lit(False))
+    by_context = (
+        salted_join(candidates, known, ["value"])
+        .unionByName(extracted, allowMissingColumns=True)
+        .groupBy("key", "start")
+        .agg(F.max(F.struct("end", F.isnotnull("generation").alias("known"), "confidence", "kind")).alias("best"))
+        .select("key", "start", "best.*", F.lit(False).alias("seed"))
+    )
+    known = known.unionByName(_unknown(extracted, known, generation))
     span = F.struct("start", "end", "kind", "seed", "confidence").alias("span")
     spans = by_form.select("key", span).union(by_context.select("key", span))
     by_text = Lookup(spans.groupBy("key").agg(F.sort_array(F.collect_list("span")).alias("spans")), ["key"])

@@ -92,6 +92,23 @@ def test_given_seeds_start_a_new_kind_and_overlapping_spans_are_redacted_once(sp
     assert rows_of(redacted, "doc_id", "text") == list(enumerate(expected))
 
 
+def test_trusted_patterns_and_given_seeds_match_short_and_letters_only_values(spark):
+    names = ["Ada", "Bo", "Cy O'Neil", "Dee"]
+    pairs = [
+        *[(f"password = madeup{number:04}", "password = [SECRET]") for number in range(9)],
+        *[(f"password = {value}", "password = [SECRET]") for value in ("swordfish", "ab1", "open")],
+        *[(f"{number} and madeup{number:04}", f"{number} and [SECRET]") for number in range(3)],
+        *[(f"Signed: {name}", "Signed: [NAME]") for name in [*names, "Eve"]],
+        ("\U0001f697 met ADA, cy o'neil or Adam at 42.", "\U0001f697 met [NAME], [NAME] or Adam at [ROOM]."),
+        ("doors open and close and creak and jam",) * 2,
+    ]
+    seeds = table(spark, [*(("name", name) for name in names), ("room", "42")], "kind string, value string")
+    found = find_personal_data(documents(spark, [text for text, _ in pairs]), seeds)
+    assert rows_of(found.redacted(), "doc_id", "text") == [(at, text) for at, (_, text) in enumerate(pairs)]
+    discovered = rows_of(found.identifiers.where("generation > 0"), "value")
+    assert discovered == [("ab1",), ("eve",), ("open",), ("swordfish",)]
+
+
 def test_the_sample_corpus_has_the_plain_spans_and_clean_documents_have_none(spark, corpus, corpus_texts):
     rows = rows_of(queries.personal_data_spans(spark, corpus))
     assert [row[0] for row in rows] == list(corpus_texts)
