@@ -25,6 +25,13 @@ log = logging.getLogger(__name__)
 _MAX_KAFKA_PARTITIONS = 100_000
 
 _FILE_LIMITS = ("maxfilespertrigger", "maxbytespertrigger")
+_DATA_FILES = "[^_.]*"
+
+# A paced batch of up to so many messages is written as one file. Larger ones are shared among tasks.
+_MAX_FILE_MESSAGES = 100_000
+
+# The end of the path of a file that is a batch, or a part of one.
+_BATCH_IN_PATH = r"/batch_no=(\d+)(/[^/=]+)?$"
 
 # Makes the prepared batch of a number readable.
 Release = Callable[[int], None]
@@ -109,6 +116,10 @@ class FolderTopic:
     so consumers see whole batches, in order, and a retry finds only those that are still to go. Any
     Parquet table of messages can be consumed this way.
 
+    ``batch_no=N`` is the batch's file, and a folder only if it has several. Whenever a consumer looks
+    for new messages, Spark runs a task for each folder in the topic, old or new, while the files beside
+    them take a single listing. So any reader of a topic needs ``recursiveFileLookup``.
+
     A consumer takes all that is new at once, unless ``options`` limit it. ``maxBytesPerTrigger`` and
     ``maxFilesPerTrigger`` go by the files' dates, so they apply only where the order of arrival makes
     no difference, as in landing. Where it does, ``maxOffsetsPerTrigger`` cuts a backlog by offset.
@@ -132,10 +143,10 @@ class FolderTopic:
 
     def sent(self) -> DataFrame:
         """The messages that were sent or forwarded here, each with its ``batch_no``."""
-        schema = f"{MESSAGE_SCHEMA}, batch_no bigint"
         if not self._batches():
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(literal_path(self.path))
+            return no_rows(self.spark, f"{MESSAGE_SCHEMA}, batch_no bigint")
+        batch_no = F.regexp_extract("_metadata.file_path", _BATCH_IN_PATH, 1).try_cast("bigint")
+        return self._table().withColumn("batch_no", batch_no).where(F.isnotnull("batch_no"))
 
     def send(self, payloads: DataFrame) -> int:
         return self._append(self._stamped(payloads, F.monotonically_increasing_id(), F.lit(0)), label=None)
@@ -147,8 +158,13 @@ class FolderTopic:
         messages = batches.numbered()
         if "msg_offset" not in messages.columns:
             messages = self._stamped(messages, F.col("place"), F.col("batch") * batches.pace.seconds)
+        if batches.pace.messages <= _MAX_FILE_MESSAGES:
+            messages = messages.repartition("batch").sortWithinPartitions("batch", "place")
         return self._fill_outbox(messages, label)[0]
 
+    def _table(self) -> DataFrame:
+        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(literal_path(self.path), recursiveFileLookup=True)
+
     def _stamped(self, payloads: DataFrame, place: Column, seconds_ahead: Column) -> DataFrame:
         due = F.current_timestamp() + F.make_dt_interval(secs=seconds_ahead)
         sent_at = F.col("sent_at") if "sent_at" in payloads.columns else due
@@ -173,8 +189,10 @@ class FolderTopic:
 
         def release(number: int) -> None:
             nonlocal upcoming
-            if self._files.exists(f"{outbox}/batch={number}"):
-                self._require_alone(self._files.move(f"{outbox}/batch={number}", self._batch_path(upcoming)))
+            folder = f"{outbox}/batch={number}"
+            if parts := self._files.count(folder, _DATA_FILES):
+                batch = f"{folder}/{self._files.names(folder, _DATA_FILES)[0]}" if parts == 1 else folder
+                self._require_alone(self._files.move(batch, self._batch_path(upcoming)))
                 upcoming += 1
 
         return release, count
@@ -200,7 +218,6 @@ class FolderTopic:
         """Where the next send will start. Each send notes it, so only a plain table has to be scanned."""
         if sends := self._files.sequence_length(self._reservation_path):
             return int(self._files.read_text(self._reservation_path(sends - 1)))
-        if not self._files.count(self.path, "[^_.]*"):
+        if not self._files.count(self.path, _DATA_FILES):
             return 0
-        table = self.spark.read.schema(MESSAGE_SCHEMA).parquet(literal_path(self.path), recursiveFileLookup=True)
-        return table.agg(F.zeroifnull(F.max("msg_offset") + 1)).first()[0]
+        return self._table().agg(F.zeroifnull(F.max("msg_offset") + 1)).first()[0]

@@ -21,8 +21,8 @@ class Warehouse:
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._path(name))
+    def _read(self, name: str, schema: str, **options: bool) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self._path(name), **options)
 
     def as_stored(self, name: str) -> DataFrame:
         """A table with the columns that its files really have."""
@@ -47,7 +47,7 @@ class Warehouse:
 
     def messages(self, feed: Layout) -> DataFrame:
         """The feed's topic as a table."""
-        return self._read(f"{_TABLE_PREFIX[feed]}_messages", MESSAGE_SCHEMA)
+        return self._read(f"{_TABLE_PREFIX[feed]}_messages", MESSAGE_SCHEMA, recursiveFileLookup=True)
 
     def topic(self, feed: Layout) -> FolderTopic:
         """The feed's topic, to be consumed as a stream."""

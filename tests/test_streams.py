@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from motorbook.errors import MissingSettingError
 from motorbook.operators.messages import typed_messages
-from motorbook.operators.pacing import Pace
+from motorbook.operators.pacing import Batches, Pace
 from motorbook.queries import rules_sql, streams
 from motorbook.queries.rating import premium_output
 from motorbook.schemas import CLAIM, FEEDS, POLICY, RISK
@@ -282,3 +282,50 @@ def test_a_live_transfer_keeps_its_pace_and_ends_by_silence(spark, warehouses):
     assert min(rises) >= 100 and statistics.median(rises) < 1000
     assert groups[1].sent_ms >= groups[0].taken_ms
     assert all(group.sent_ms <= group.taken_ms <= group.stopped_ms - 10_000 for group in groups)
+
+
+def send_paced(topic, payloads, pace):
+    batches = Batches(payloads, ["id"], pace)
+    release = topic.prepare(batches)
+    for number in pace.turns(batches.numbers):
+        release(number)
+
+
+def numbered_payloads(spark, start, end):
+    return spark.range(start, end, numPartitions=2).withColumn("payload", F.to_json(F.struct("id")).cast("binary"))
+
+
+def test_looking_for_new_messages_takes_no_job_however_many_batches_were_sent(spark, topic, tmp_path, configure):
+    # Sorted slices that are smaller than a batch, so that every batch has rows from several tasks.
+    configure("spark.sql.shuffle.partitions", 80)
+    configure("spark.sql.files.maxPartitionBytes", "1m")
+    send_paced(topic, numbered_payloads(spark, 0, 400), Pace(10))
+    query = topic.stream().writeStream.start(format="noop", checkpointLocation=f"{tmp_path}/progress")
+
+    def jobs_after_a_look():
+        query.processAllAvailable()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId)))
+
+    try:
+        assert jobs_after_a_look() == jobs_after_a_look() == jobs_after_a_look()
+    finally:
+        query.stop()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 400
+    as_stored = sorted(topic.sent().collect(), key=lambda message: message.batch_no)
+    assert [(message.batch_no, message.msg_offset) for message in as_stored] == [(n // 10, n) for n in range(400)]
+
+
+def test_batches_of_one_file_and_of_several_are_read_together(spark, tmp_path, configure):
+    data = Warehouse(spark, f"{tmp_path}/batch_no=7")
+    topic = data.topic(POLICY)
+    messages(spark, (0, 0, policy(0))).write.parquet(topic.path)
+    send_paced(topic, numbered_payloads(spark, 1, 6), Pace(3))
+    topic.send(numbered_payloads(spark, 6, 10))
+    configure("spark.sql.files.maxRecordsPerFile", 2)
+    send_paced(topic, numbered_payloads(spark, 10, 16), Pace(5))
+    assert rows_of(topic.sent().groupBy("batch_no").count()) == [(0, 3), (1, 2), (2, 4), (3, 5), (4, 1)]
+    assert data.messages(POLICY).count() == 16
+    land(topic, POLICY, f"{tmp_path}/landing")
+    landed = read_landed(spark, f"{tmp_path}/landing", POLICY)
+    assert sorted(int(key) for (key,) in rows_of(landed, "id")) == list(range(16))
