@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from motorbook.llm.rows import column
 from motorbook.llm.workers import prepare_workers
 from motorbook.scratch import materialize_measured
-from motorbook.session import for_each
 
 _NO_SCORE = np.iinfo(np.int64).min
 _SCORES_AT_ONCE = 2_000_000
@@ -155,7 +154,10 @@ def top_inner_products(
         raise ValueError("k must be at least 1")
     spark = vectors.sparkSession
     prepare_workers(spark)
-    (items, n_items), (asked, n_asked) = for_each(spark, (vectors, queries), lambda rows: _usable(rows, vec_id, vector))
+    # One after the other: Spark evaluates a table in memory while it plans, and two threads that do so
+    # with the same array function, such as that of ``quantise``, overwrite each other's components.
+    items, n_items = _usable(vectors, vec_id, vector)
+    asked, n_asked = _usable(queries, vec_id, vector)
     blocks = {
         "item_block": max(1, math.ceil(n_items / block_vectors)),
         "query_block": max(1, math.ceil(n_asked / block_queries)),

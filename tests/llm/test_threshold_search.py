@@ -53,5 +53,14 @@ def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     assert top_inner_products(vectors, vectors.limit(0)).isEmpty()
 
 
+def test_queries_taken_from_the_same_table_in_memory_keep_their_components(spark):
+    whole = list(enumerate(np.random.default_rng(2).integers(-999, 999, (2000, 32)).tolist()))
+    rows = [(key, [x / 256 for x in vector]) for key, vector in whole]
+    given = table(spark, rows, "vec_id bigint, embedding array<double>")
+    vectors = given.withColumn("embedding", quantise(F.col("embedding"), 256))
+    found = top_inner_products(vectors, vectors.where("vec_id % 50 = 0"))
+    assert rows_of(found) == by_brute_force(whole, whole[::50], 5)
+
+
 def test_the_sample_embeddings_match_the_sql(spark, corpus):
     assert_matches_sql(queries.nearest_vectors(spark, corpus), corpus, queries.NEAREST_VECTORS_SQL)
