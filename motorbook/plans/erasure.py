@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from motorbook.files import Files
 from motorbook.functions.columns import or_zero
 from motorbook.functions.values import read_value
-from motorbook.operators.skew import Lookup
+from motorbook.operators.skew import BROADCAST_LIMIT_BYTES, Lookup
 from motorbook.schemas import CLAIM, MONEY, TOTAL
+from motorbook.scratch import small_table
 from motorbook.session import for_each
 from motorbook.sources.csv_files import write_table
 from motorbook.sources.replacing import replace_folder, versions_of
@@ -28,7 +29,10 @@ ACCOUNTS = Table(
 
 
 class Holding(Protocol):
-    """A place with customers' rows. ``customer`` and ``amount`` read a row, and are null where they can't."""
+    """A place with customers' rows. ``customer`` and ``amount`` read a row, and are null where they can't.
+
+    Amounts are decimals or whole numbers, so that the control totals are exact.
+    """
 
     customer: Column
     amount: Column
@@ -102,6 +106,37 @@ def departed_customers(served: Iterable[DataFrame], policies: Iterable[DataFrame
     return keys.distinct().join(ids.distinct(), "customer_id", "anti")
 
 
+def _accounts(spark: SparkSession, holdings: Mapping[str, Holding], listed: Lookup) -> DataFrame:
+    """What erasing the ``listed`` customers will do to each holding, in one aggregate over all of them.
+
+    Only listed customers have to be told apart, so the rows that stay leave each task as a single sum.
+    """
+
+    def entries(name: str) -> DataFrame:
+        holding = holdings[name]
+        held = holding.read().select(
+            holding.customer.alias("_customer"), F.lit(1).alias("rows"), holding.amount.alias("amount")
+        )
+        if listed.bytes > BROADCAST_LIMIT_BYTES:
+            # So long a list is joined by a shuffle, which needs only one row per customer.
+            held = held.groupBy("_customer").agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))
+        erased = F.when(F.col("_listed"), F.col("_customer")).alias("erased")
+        return listed.attach(held, "left").select(F.lit(name).alias("store"), erased, "rows", "amount")
+
+    # An entry of no rows opens each account, so that an empty holding has one too.
+    openings = small_table(
+        spark, [(name, None, 0, 0) for name in holdings], "store string, erased bigint, rows int, amount int"
+    )
+    by_store = reduce(DataFrame.union, for_each(spark, holdings, entries), openings).groupBy("store")
+    stays = F.isnull("erased")
+    return by_store.agg(
+        F.sum("rows").alias("rows_before"),
+        or_zero(F.sum(F.when(stays, F.col("rows")))).alias("rows_after"),
+        F.count_distinct("erased").alias("customers_erased"),
+        F.sum(F.when(stays, F.col("amount"))).try_cast(TOTAL).alias("total_after"),
+    )
+
+
 def erase_customers(case: Store, customers: DataFrame, holdings: Mapping[str, Holding]) -> Erasure:
     """Remove every row of the customers (``customer_id``) from each holding. Rows without a customer stay.
 
@@ -113,22 +148,9 @@ def erase_customers(case: Store, customers: DataFrame, holdings: Mapping[str, Ho
         with case.change() as change:
             change.replace(CUSTOMERS, customers.select("customer_id").dropna().distinct())
     listed = Lookup(case.read(CUSTOMERS).toDF("_customer").withColumn("_listed", F.lit(True)), ["_customer"])
-
-    def account(name: str) -> DataFrame:
-        holding, stays = holdings[name], F.isnull("_listed")
-        by_customer = holding.read().groupBy(holding.customer.alias("_customer"))
-        sums = by_customer.agg(F.count("*").alias("rows"), F.sum(holding.amount).alias("sum"))
-        return listed.attach(sums, "left").agg(
-            F.lit(name).alias("store"),
-            or_zero(F.sum("rows")).alias("rows_before"),
-            or_zero(F.sum(F.when(stays, F.col("rows")))).alias("rows_after"),
-            F.count("_listed").alias("customers_erased"),
-            F.zeroifnull(F.sum(F.when(stays, F.col("sum")))).try_cast(TOTAL).alias("total_after"),
-        )
-
     if not case.snapshot().has(ACCOUNTS):
         with case.change() as change:
-            change.replace(ACCOUNTS, reduce(DataFrame.union, for_each(case.spark, holdings, account)))
+            change.replace(ACCOUNTS, _accounts(case.spark, holdings, listed))
     done = case.snapshot().marks
     for (name,) in case.read(ACCOUNTS).where(F.col("customers_erased") > 0).select("store").collect():
         if name not in done:

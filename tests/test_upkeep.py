@@ -16,7 +16,7 @@ from motorbook.sources.store import Store, Table
 from motorbook.sources.topics import FolderTopic
 from motorbook.sources.zones import rows_table
 from motorbook.streaming.landing import LandingReport, land, read_landed
-from tests.builders import CLAIM_HEADER, claim, claims, messages, policies, policy, rows_of, table
+from tests.builders import CLAIM_HEADER, claim, claims, counting_jobs, messages, policies, policy, rows_of, table
 
 
 def delivery(spark, **files):
@@ -98,3 +98,47 @@ def test_an_erasure_that_stops_is_finished_for_the_same_customers(spark, tmp_pat
         assert rows_of(held, "claim_id", "claim_status") == [("b", "two\nlines"), ("c", "Approved")]
     assert {part.read_text().splitlines()[0] for part in Path(landing).rglob("part-*.csv")} == {CLAIM_HEADER}
     assert land(topic, CLAIM, landing) == LandingReport(0, 0, 0)
+
+
+def stored_claims(spark, folder, *rows):
+    store, stored = Store(spark, str(folder)), Table("claims", CLAIM.schema)
+    with store.change() as change:
+        change.replace(stored, claims(spark, *rows))
+    return StoredTable(store, stored, "customer_id", "claim_amount")
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_an_erasure_accounts_for_repeats_nulls_and_empty_holdings(spark, tmp_path, monkeypatch, configure, broadcast):
+    if not broadcast:
+        configure("spark.sql.autoBroadcastJoinThreshold", -1)
+        for module in ("operators.skew", "plans.erasure"):
+            monkeypatch.setattr(f"motorbook.{module}.BROADCAST_LIMIT_BYTES", 0)
+    held = {
+        "all": [claim("a", 7), claim("a", 7), claim("b", 8, None)],
+        "empty": [],
+        "none": [claim("c", 9, None), claim("d", None, None)],
+        "some": [claim("a", 7), claim("c", 9, -3), claim("c", 9, -3), claim(None, None, "0.50")],
+    }
+    holdings = {name: stored_claims(spark, tmp_path / name, *rows) for name, rows in held.items()}
+    leavers = table(spark, [(7,), (7,), (8,), (None,), (404,)], "customer_id bigint")
+    erasure = erase_customers(Store(spark, f"{tmp_path}/case"), leavers, holdings)
+    assert rows_of(erasure.accounts) == [
+        ("all", 3, 0, 2, 0),
+        ("empty", 0, 0, 0, 0),
+        ("none", 2, 2, 0, 0),
+        ("some", 4, 3, 1, Decimal("-5.50")),
+    ]
+    assert [holding.read().count() for holding in holdings.values()] == [0, 0, 2, 3]
+    assert [Path(folder).parents[1].name for folder in erasure.to_expire] == ["all", "some"]
+
+
+def test_accounting_for_more_holdings_takes_no_more_jobs(spark, tmp_path):
+    holdings = {name: stored_claims(spark, tmp_path / name, claim("a", 1), claim("b", 2)) for name in "abcd"}
+
+    def jobs_for(names):
+        case, chosen = Store(spark, f"{tmp_path}/case-{names}"), {name: holdings[name] for name in names}
+        with counting_jobs(spark) as jobs:
+            erase_customers(case, claims(spark, claim("", 404)), chosen)
+        return len(jobs)
+
+    assert jobs_for("abcd") == jobs_for("a")
