branch_monthly_claims: count customers where the join left them

Symptom: As soon as one customer was large enough to be salted, the report shuffled nearly every claim a third time just to count distinct customers.
Evidence: 0.05 GB of input caused 235 MB of shuffle; 86 MB of it was 2.1 million rows per customer, branch and month, each carrying five partial sums.
Fix: The customer check can now keep its salt (keep_pieces), so ordinary customers are counted within the join's partitions and only salted accounts across tasks. That join uses twice the session's partitions, since a task sorts its rows twice; no broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 492 -> 414 s, shuffle 2.38 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 839 -> 604 MB; at 6 GB of input CPU 2059 -> 1522 s, shuffle 14.24 -> 9.09 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 3.35 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 872 -> 738 MB; with hot keys, at 1 GB of input CPU 465 -> 454 s, shuffle 2.25 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 772 -> 604 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from motorbook.errors import require_columns
 from motorbook.functions.columns import money_sum, or_zero
 from motorbook.operators.conform import drop_incomplete
-from motorbook.operators.skew import salted_join
+from motorbook.operators.skew import PIECE, salted_join
 from motorbook.operators.survivors import first_per_key
 from motorbook.schemas import BRANCHES, CLAIM, CLAIM_TOTAL, TOTAL
 
@@ -41,15 +41,21 @@ def known_customers(policies: DataFrame) -> DataFrame:
     return ids.where(F.col("customer_id").isNotNull()).distinct()
 
 
-def of_known_customers(claims: DataFrame, policies: DataFrame, probe: DataFrame | None = None) -> DataFrame:
-    """The claims whose customer has a policy row. See ``salted_join`` for ``probe``."""
-    kept = salted_join(claims, known_customers(policies), ["customer_id"], "left_semi", probe)
-    return kept.select(*claims.columns)
+def of_known_customers(
+    claims: DataFrame, policies: DataFrame, probe: DataFrame | None = None, keep_pieces: bool = False
+) -> DataFrame:
+    """The claims whose customer has a policy row. See ``salted_join`` for ``probe`` and ``keep_pieces``."""
+    kept = salted_join(claims, known_customers(policies), ["customer_id"], "left_semi", probe, keep_pieces)
+    return kept.select(*claims.columns, PIECE) if PIECE in kept.columns else kept.select(*claims.columns)
 
 
-def valid_claims(claims: DataFrame, policies: DataFrame) -> DataFrame:
-    """The clean claims of known customers, from the raw claims and policies."""
-    return of_known_customers(clean_claims(claims).select(*CLAIM.names), policies, probe=claims)
+def valid_claims(claims: DataFrame, policies: DataFrame, keep_pieces: bool = False) -> DataFrame:
+    """The clean claims of known customers, from the raw claims and policies.
+
+    ``keep_pieces`` is for reports that go on to work per customer; see ``salted_join``.
+    """
+    clean = clean_claims(claims).select(*CLAIM.names)
+    return of_known_customers(clean, policies, probe=claims, keep_pieces=keep_pieces)
 
 
 def claims_per_customer(clean: DataFrame) -> DataFrame:

@@ -22,13 +22,16 @@ _MIN_PROBE_HITS = 10
 # A hot key is cut into pieces well below a partition's size, so that they pack evenly.
 _PIECES_PER_PARTITION = 16
 
+# The column that says which piece of its key a row is in.
+PIECE = "_salt"
 
-def _hot_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+
+def _hot_shares(rows: DataFrame, keys: Sequence[str], partitions: int) -> dict[int, float]:
     """By their hashes, the keys that would each fill half a shuffle partition, and their shares.
 
     There can be at most two such keys per partition, which bounds what is collected.
     """
-    most = 2 * shuffle_partitions(rows.sparkSession)
+    most = 2 * partitions
     counts = dict(
         rows.select(*keys)
         .sample(_PROBE_SHARE, seed=1)
@@ -45,7 +48,7 @@ def _hot_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for the keys that are too frequent for one task; None if there are none."""
-    shares = _hot_shares(rows, keys)
+    shares = _hot_shares(rows, keys, shuffle_partitions(rows.sparkSession))
     return F.xxhash64(*keys).isin(*shares) if shares else None
 
 
@@ -55,6 +58,7 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     probe: DataFrame | None = None,
+    keep_pieces: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join of ``rows`` to a table with one row per key.
 
@@ -64,21 +68,31 @@ def salted_join(
 
     Finding the hot keys reads the keys of ``rows``. If they are costly to compute, pass a cheaper
     table with a similar spread of keys as ``probe``.
+
+    A plain join leaves each key's rows together, so that grouping them takes no further shuffle. With
+    ``keep_pieces``, a join that did cut keys returns ``PIECE`` too, and the same holds per key and piece.
+    A hot key's pieces then count from 1, and any other key has all its rows in piece 0.
     """
     probe = rows if probe is None else probe
     if not rows.select(*keys).dtypes == table.select(*keys).dtypes == probe.select(*keys).dtypes:
         raise TypeError(f"join keys must have the same types on both sides: {', '.join(keys)}")
-    shares = _hot_shares(probe, keys)
+    # A task that holds its rows for the join and again for the caller's grouping gets half as many.
+    partitions = shuffle_partitions(rows.sparkSession) * (2 if keep_pieces else 1)
+    shares = _hot_shares(probe, keys, partitions)
     if not shares:
         return rows.join(table, list(keys), how)
-    key_hash, all_pieces = F.xxhash64(*keys), _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    key_hash, all_pieces = F.xxhash64(*keys), _PIECES_PER_PARTITION * partitions
     counts = array_of((math.ceil(share * all_pieces) for share in shares.values()), "int")
     pieces_by_key = F.map_from_arrays(array_of(shares, "bigint"), counts)
-    pieces = F.when(key_hash.isin(*shares), pieces_by_key[key_hash]).otherwise(1)
+    is_hot = key_hash.isin(*shares)
+    pieces = F.when(is_hot, pieces_by_key[key_hash]).otherwise(1)
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    spread = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), pieces))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    spread = rows.withColumn(PIECE, F.pmod(F.hash(F.spark_partition_id(), *hashable), pieces))
+    repeated = table.withColumn(PIECE, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    if not keep_pieces:
+        return spread.join(repeated, [*keys, PIECE], how).drop(PIECE)
+    spread, repeated = (side.withColumn(PIECE, F.col(PIECE) + is_hot.cast("int")) for side in (spread, repeated))
+    return spread.join(repeated.repartition(partitions, *keys, PIECE), [*keys, PIECE], how)
 
 
 def _row_bytes(table: DataFrame) -> Column:

@@ -23,7 +23,7 @@ _LOSSES = f"({sql.VALID_CLAIMS} AND claim_amount > 0)"
 
 def branch_monthly_claims(spark: SparkSession, folder: str) -> DataFrame:
     """Each branch's valid claims by month and status, with the year's running total."""
-    return claims.branch_months(claims_known_customers(spark, folder))
+    return claims.branch_months(claims_known_customers(spark, folder, keep_pieces=True))
 
 
 BRANCH_MONTHLY_CLAIMS_SQL = f"""

@@ -32,10 +32,10 @@ def claims_clean(spark: SparkSession, folder: str) -> DataFrame:
 CLAIMS_CLEAN_SQL = sql.CLEAN_CLAIMS
 
 
-def claims_known_customers(spark: SparkSession, folder: str) -> DataFrame:
+def claims_known_customers(spark: SparkSession, folder: str, keep_pieces: bool = False) -> DataFrame:
     """The valid claims: clean claims whose customer appears in the policy file."""
     data = Warehouse(spark, folder)
-    return valid_claims(data.claims(), data.policies())
+    return valid_claims(data.claims(), data.policies(), keep_pieces)
 
 
 CLAIMS_KNOWN_CUSTOMERS_SQL = sql.VALID_CLAIMS

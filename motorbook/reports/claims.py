@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from motorbook.functions.columns import money_sum, or_zero, quotient, ratio
 from motorbook.operators.ordered import Ranking
-from motorbook.operators.skew import Lookup, hot_key_test
+from motorbook.operators.skew import PIECE, Lookup, hot_key_test
 from motorbook.schemas import TOTAL
 from motorbook.scratch import materialize
 
@@ -16,11 +16,20 @@ CUSTOMER_DAY = ("customer_id", "claim_date")
 
 
 def branch_months(valid: DataFrame) -> DataFrame:
-    """Each branch's claims by month and status, with the running total of the calendar year."""
-    status, amount = F.col("claim_status"), F.col("claim_amount")
-    months = valid.groupBy("branch", F.trunc("claim_date", "month").alias("claim_month")).agg(
+    """Each branch's claims by month and status, with the running total of the calendar year.
+
+    If the claims have kept their ``PIECE`` from the customer check, customers are counted where that
+    join left them. Only fleet accounts, which it spread out, must then be told apart across tasks.
+    """
+    status, amount, customer = F.col("claim_status"), F.col("claim_amount"), F.col("customer_id")
+    claims, customers = valid.withColumn("claim_month", F.trunc("claim_date", "month")), F.count_distinct(customer)
+    if PIECE in valid.columns:
+        same_month = Window.partitionBy(customer, PIECE, "branch", "claim_month").orderBy(customer)
+        claims, is_fleet = claims.withColumn("is_first", F.row_number().over(same_month) == 1), F.col(PIECE) > 0
+        customers = F.count_if(F.col("is_first") & ~is_fleet) + F.count_distinct(F.when(is_fleet, customer))
+    months = claims.groupBy("branch", "claim_month").agg(
         F.count("*").alias("claims"),
-        F.count_distinct("customer_id").alias("customers"),
+        customers.alias("customers"),
         *[money_sum(F.when(status == name, amount)).alias(f"{name.lower()}_amount") for name in STATUSES],
         money_sum(F.when(~status.isin(*STATUSES), amount)).alias("other_amount"),
         money_sum(amount).alias("total_amount"),

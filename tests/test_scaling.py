@@ -2,6 +2,7 @@
 
 import random
 import re
+from datetime import date, timedelta
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
@@ -16,10 +17,11 @@ from motorbook.files import Files
 from motorbook.operators import skew
 from motorbook.operators.components import connected_components
 from motorbook.operators.ordered import Ranking, in_order, position, predecessor, running_max, running_sum
-from motorbook.queries import cleaning, rating
+from motorbook.queries import claims, cleaning, rating
+from motorbook.schemas import CLAIM, POLICY
 from motorbook.session import side_by_side
-from tests.builders import rows_of, table
-from tests.comparing import assert_same
+from tests.builders import claim, policy, rows_of, table
+from tests.comparing import assert_matches_sql, assert_same
 
 
 @pytest.fixture
@@ -29,6 +31,28 @@ def skewed(spark):
     return spark.range(6000, numPartitions=12).withColumns({"key": key, "amount": F.hash("id") % 100})
 
 
+@pytest.fixture(scope="module")
+def fleet_book(spark, tmp_path_factory):
+    """Some 10,000 made-up claims, a fifth of them from customer 7, with repeats, gaps and unknown customers."""
+    invent, folder = random.Random(5), tmp_path_factory.mktemp("fleet")
+
+    def invented(key):
+        return claim(
+            str(key),
+            7 if invent.random() < 0.2 else invent.randrange(500),
+            invent.randrange(-1, 40),
+            claim_date=date(2023, 10, 1) + timedelta(days=invent.randrange(180)),
+            claim_status=invent.choice(["Approved", "Rejected", "Pending", "approved", ""]),
+            branch=invent.choice(["Chennai", "chennai", "Mumbai", ""]),
+        )
+
+    filed = [invented(key) for key in [*range(10_000), *range(200)]]
+    filed += filed[150:250] + [invented(f"no {name}") | {name: None} for name in CLAIM.names]
+    table(spark, filed, f"{CLAIM.schema}, source_rank int").write.parquet(f"{folder}/branch_claims.parquet")
+    table(spark, map(policy, [*range(480), 7, 8, None]), POLICY.schema).write.parquet(f"{folder}/policies.parquet")
+    return str(folder)
+
+
 @pytest.fixture
 def plan_of(capsys):
     def explained(rows):
@@ -43,6 +67,20 @@ def largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
+def shuffled_rows(rows):
+    """Run the query, and list the number of rows that each of its shuffles moved."""
+    rows.collect()
+    moved, steps = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "Exchange":
+            moved.append(step.metrics().apply("shuffleRecordsWritten").value())
+        if step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        steps += [step.children().apply(at) for at in range(step.children().size())]
+    return moved
+
+
 @pytest.mark.parametrize("coalescing", [False, True])
 @pytest.mark.parametrize("group", [[], ["key"]])
 def test_measures_across_slices_equal_a_plain_window(skewed, configure, group, coalescing):
@@ -85,6 +123,30 @@ def test_a_salted_join_spreads_the_hot_key(spark, skewed, configure):
     assert largest_share(skew.salted_join(skewed, accounts, ["key"])) < 0.25
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_kept_pieces_tell_the_hot_key_from_the_others(spark, skewed, configure, how):
+    configure("spark.sql.shuffle.partitions", 4)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    accounts = spark.range(300).toDF("key")
+    joined = skew.salted_join(skewed, accounts, ["key"], how, keep_pieces=True)
+    assert_same(joined.drop(skew.PIECE), skewed.join(accounts, "key", how))
+    assert joined.where((F.col("key") == 7) != (F.col(skew.PIECE) > 0)).isEmpty()
+    assert largest_share(joined) < 0.3
+
+
+@pytest.mark.parametrize("broadcast_limit", [-1, 10**7])
+def test_monthly_claims_are_exact_with_a_fleet_account(spark, fleet_book, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    assert_matches_sql(claims.branch_monthly_claims(spark, fleet_book), fleet_book, claims.BRANCH_MONTHLY_CLAIMS_SQL)
+
+
+@pytest.mark.parametrize("query", [claims.branch_monthly_claims])
+def test_most_claims_are_shuffled_only_to_be_cleaned_and_checked(spark, fleet_book, configure, query):
+    configure("spark.sql.shuffle.partitions", 6)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert len([moved for moved in shuffled_rows(query(spark, fleet_book)) if moved > 4000]) == 2
+
+
 def test_a_lookup_is_broadcast_only_within_its_limit(spark, skewed, configure, monkeypatch, plan_of):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     accounts = skew.Lookup(spark.range(300).toDF("key"), ["key"])
