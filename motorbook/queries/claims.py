@@ -71,7 +71,8 @@ CLAIMS_TRAILING_YEAR_SQL = f"""
 
 def double_claims(spark: SparkSession, folder: str) -> DataFrame:
     """Losses that seem to be filed twice under different claim ids."""
-    return review.double_claims(claims_known_customers(spark, folder), probe=Warehouse(spark, folder).claims())
+    valid = claims_known_customers(spark, folder, keep_pieces=True)
+    return review.double_claims(valid, probe=Warehouse(spark, folder).claims())
 
 
 DOUBLE_CLAIMS_SQL = f"""

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorbook.functions.columns import quotient
 from motorbook.operators.claims import of_known_customers
 from motorbook.operators.components import connected_components
 from motorbook.operators.ordered import in_order, predecessor, running_sum
-from motorbook.operators.skew import Lookup, salted_join
+from motorbook.operators.skew import PIECE, Lookup, salted_join
 from motorbook.operators.survivors import repeated_rows
 from motorbook.schemas import PRICE, TOTAL
 from motorbook.scratch import materialize
@@ -20,13 +20,28 @@ def _losses(valid: DataFrame) -> DataFrame:
     return valid.where(F.col("claim_amount") > 0)
 
 
+def _possible_doubles(losses: DataFrame, days: int) -> DataFrame:
+    """Without the claims that have none of the same customer and amount within ``days`` before or after.
+
+    This takes no shuffle after the customer check. A fleet account's claims all stay, since the check
+    may have put a claim and its double in different pieces.
+    """
+    alike = Window.partitionBy("customer_id", PIECE, "claim_amount").orderBy("claim_date")
+    since = F.datediff("claim_date", F.lag("claim_date").over(alike))
+    until = F.datediff(F.lead("claim_date").over(alike), "claim_date")
+    spaced = losses.withColumn("_gap", F.least(since, until))
+    return spaced.where((F.col("_gap") <= days) | (F.col(PIECE) > 0)).drop("_gap", PIECE)
+
+
 def double_claims(valid: DataFrame, days: int = 7, probe: DataFrame | None = None) -> DataFrame:
     """Claims that follow one of the same customer and amount within ``days``, under another id.
 
-    See ``in_order`` for ``probe``; the raw claims make a good one.
+    See ``in_order`` for ``probe``; the raw claims make a good one. If the claims have kept their
+    ``PIECE`` from the customer check, only possible doubles are shuffled again.
     """
+    losses = _losses(valid).drop("claim_status")
     paired = in_order(
-        _losses(valid).drop("claim_status"),
+        _possible_doubles(losses, days) if PIECE in losses.columns else losses,
         ["customer_id", "claim_amount"],
         ["claim_date", "claim_id"],
         probe,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from motorbook.operators.history import policy_versions, ratings_as_of
 from motorbook.operators.messages import first_claims, rated_messages
 from motorbook.operators.policies import premiums, with_rating
+from motorbook.operators.skew import PIECE
 from motorbook.plans.renewal import BonusScale, renewals
 from motorbook.reports import development, feeds, review
 from motorbook.reports.claims import concentration, with_trailing_record
@@ -108,6 +109,15 @@ def test_a_double_claim_follows_its_twin_within_a_week(spark):
     assert rows_of(doubles, "claim_id", "previous_claim_id", "days_apart") == [("b", "a", 7)]
 
 
+@pytest.mark.parametrize("piece", ["0", "1 + ascii(claim_id) % 2"], ids=["together", "apart"])
+def test_double_claims_are_found_in_whatever_pieces_they_lie(spark, piece):
+    days = {"a": 1, "b": 8, "c": 16, "d": 25, "e": 25}
+    rows = [claim(key, claim_date=date(2024, 1, day)) for key, day in days.items()]
+    valid = claims(spark, *rows, claim("undated", claim_date=None)).withColumn(PIECE, F.expr(piece))
+    assert rows_of(review.double_claims(valid), "claim_id", "previous_claim_id") == [("b", "a"), ("e", "d")]
+    assert rows_of(review.double_claims(valid, days=8), "claim_id", "days_apart") == [("b", 7), ("c", 8), ("e", 0)]
+
+
 def test_concentration_bands_go_by_rank(spark):
     totals = table(spark, enumerate(map(Decimal, [10, 50, 5, 30, 5])), "customer_id int, total_claim_amount decimal")
     assert rows_of(concentration(totals, bands=2)) == [(1, 2, 80, 30, 0.8), (2, 3, 20, 5, 1.0)]

@@ -140,7 +140,14 @@ def test_monthly_claims_are_exact_with_a_fleet_account(spark, fleet_book, config
     assert_matches_sql(claims.branch_monthly_claims(spark, fleet_book), fleet_book, claims.BRANCH_MONTHLY_CLAIMS_SQL)
 
 
-@pytest.mark.parametrize("query", [claims.branch_monthly_claims])
+@pytest.mark.parametrize("broadcast_limit", [-1, 10**7])
+def test_double_claims_are_exact_with_a_fleet_account(spark, fleet_book, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    assert skew.PIECE in cleaning.claims_known_customers(spark, fleet_book, keep_pieces=True).columns
+    assert_matches_sql(claims.double_claims(spark, fleet_book), fleet_book, claims.DOUBLE_CLAIMS_SQL)
+
+
+@pytest.mark.parametrize("query", [claims.branch_monthly_claims, claims.double_claims])
 def test_most_claims_are_shuffled_only_to_be_cleaned_and_checked(spark, fleet_book, configure, query):
     configure("spark.sql.shuffle.partitions", 6)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
